@@ -71,6 +71,8 @@ def adam_pass(
 ) -> None:
     """One pass over the rows in mini-batches. ``state`` holds the parameters and Adam's two moving averages."""
     parameters, momentum, variance = state
+    # A dead unit's momentum decays for ever, and arithmetic on subnormal numbers is very slow.
+    momentum[np.abs(momentum) < 1e-30] = 0
     slope = np.empty_like(parameters)
     layers, slopes = as_layers(parameters, sizes), as_layers(slope, sizes)
     starts = range(0, len(y), batch_size)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.functions.numbers import varies
-from hazeline.operators.frames import small_table
+from hazeline.operators.frames import small_table, stacked
 from hazeline.sources.tables import SCHEMAS
 
 
@@ -21,18 +21,15 @@ class Scale(NamedTuple):
     spread: float | None
 
     def apply(self) -> Column:
-        return (F.col(self.feature) - F.lit(self.center).cast("double")) / F.lit(self.spread).cast("double")
+        return (F.col(self.feature) - self.center) / self.spread
 
 
 def fit_scales(train: DataFrame, features: Sequence[str]) -> list[Scale]:
     """Each feature's mean and population standard deviation; a constant feature gets spread 1."""
-
-    def center_and_spread(feature: str) -> Column:
-        constant = F.array(F.min(feature), F.when(F.count(feature) > 0, 1.0))
-        return F.when(varies(feature), F.array(F.avg(feature), F.stddev_pop(feature))).otherwise(constant)
-
-    fitted = train.agg(*[center_and_spread(feature) for feature in features]).first()
-    return [Scale(feature, *numbers) for feature, numbers in zip(features, fitted, strict=True)]
+    center = F.when(varies("value"), F.avg("value")).otherwise(F.min("value"))
+    spread = F.when(varies("value"), F.stddev_pop("value")).otherwise(1.0)
+    fitted = {number: pair for number, *pair in stacked(train, features).groupBy("column_no").agg(center, spread).collect()}
+    return [Scale(feature, *fitted.get(number, (None, None))) for number, feature in enumerate(features)]
 
 
 def scales_table(spark: SparkSession, scales: Sequence[Scale]) -> DataFrame:

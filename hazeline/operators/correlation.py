@@ -10,13 +10,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazeline.functions.numbers import clamp, pair_count, pearson
+from hazeline.functions.numbers import clamp, pair_count, pearson, varies
 from hazeline.operators.frames import small_table
 from hazeline.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_MOMENTS = ("n", "mean_x", "mean_y", "sxx", "syy", "sxy", "min_x", "min_y", "max_x", "max_y")
+_MOMENTS = ("n", "mean_x", "mean_y", "sxx", "syy", "sxy")
+# A spread below this share of the raw sum of squares has lost too many digits and is computed again.
+_CANCELLATION = 1e-4
 
 
 def correlate(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
@@ -53,7 +55,7 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         }
     )
     sxx, syy, sxy = (F.sum(F.col(f"s{a}{b}") + n * F.col(f"d{a}") * F.col(f"d{b}")) for a, b in ("xx", "yy", "xy"))
-    both_vary = (F.min("min_x") < F.max("max_x")) & (F.min("min_y") < F.max("max_y"))
+    both_vary = (varies("mean_x") | (F.max("sxx") > 0)) & (varies("mean_y") | (F.max("syy") > 0))
     pooled = centred.groupBy("pair_no").agg(
         F.sum(n).cast("long").alias("pairs"),
         F.when(both_vary, clamp(F.try_divide(sxy, F.sqrt(sxx * syy)), -1.0, 1.0)).alias("r"),
@@ -72,30 +74,37 @@ def _with_names(results: DataFrame, names: list[tuple[int, str, str]]) -> DataFr
 
 
 def _task_moments(batches: Iterator[pa.RecordBatch], pairs: list[tuple[int, int]]) -> Iterator[pa.RecordBatch]:
-    pooled: dict[int, np.ndarray] = {}
+    pooled = np.zeros((len(_MOMENTS), len(pairs)))
     for batch in batches:
-        values = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
-        present = [~np.isnan(column) for column in values]
-        for number, (a, b) in enumerate(pairs):
-            rows = np.flatnonzero(present[a] & present[b])
-            if rows.size:
-                moments = _moments(values[a][rows], values[b][rows])
-                pooled[number] = _pool(pooled[number], moments) if number in pooled else moments
-    if pooled:
-        yield pa.record_batch([list(pooled), *np.array(list(pooled.values())).T], ["pair_no", *_MOMENTS])
-
-
-def _moments(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    mean_x, mean_y = x.mean(), y.mean()
-    dx, dy = x - mean_x, y - mean_y
-    products = [np.einsum("i,i", a, b) for a, b in ((dx, dx), (dy, dy), (dx, dy))]
-    return np.array([x.size, mean_x, mean_y, *products, x.min(), y.min(), x.max(), y.max()])
+        pooled = _pool(pooled, _batch_moments(np.asarray(batch.to_tensor(null_to_nan=True, row_major=False)), pairs))
+    seen = np.flatnonzero(pooled[0])
+    yield pa.record_batch([seen, *pooled[:, seen]], ["pair_no", *_MOMENTS])
+
+
+def _batch_moments(values: np.ndarray, pairs: list[tuple[int, int]]) -> np.ndarray:
+    """The moments of all pairs from four matrix products. A constant side gets its exact value and no spread."""
+    present = ~np.isnan(values)
+    origin = np.nansum(values, axis=0) / np.maximum(present.sum(axis=0), 1)
+    shifted, weights = np.where(present, values - origin, 0), present.astype(float)
+    sums, squares = shifted.T @ weights, np.square(shifted).T @ weights
+    x, y = np.array(pairs).T
+    n, products = (weights.T @ weights)[x, y], (shifted.T @ shifted)[x, y]
+    dx, dy = sums[x, y] / np.maximum(n, 1), sums[y, x] / np.maximum(n, 1)
+    sxx, syy = squares[x, y] - n * dx * dx, squares[y, x] - n * dy * dy
+    moments = np.array([n, origin[x] + dx, origin[y] + dy, sxx, syy, products - n * dx * dy])
+
+    doubtful = (sxx <= _CANCELLATION * squares[x, y]) | (syy <= _CANCELLATION * squares[y, x])
+    for number in np.flatnonzero(doubtful & (n > 0)):
+        both = values[present[:, x[number]] & present[:, y[number]]][:, pairs[number]]
+        means = both[0] + (both - both[0]).mean(axis=0)
+        spread = (both - means).T @ (both - means)
+        moments[1:, number] = *means, spread[0, 0], spread[1, 1], spread[0, 1]
+    return moments
 
 
 def _pool(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The moments of two sets of rows together (Chan, Golub and LeVeque, 1979)."""
-    n = a[0] + b[0]
+    share = b[0] / np.maximum(a[0] + b[0], 1)
     dx, dy = shift = b[1:3] - a[1:3]
-    products = a[3:6] + b[3:6] + np.array([dx * dx, dy * dy, dx * dy]) * (a[0] * b[0] / n)
-    ranges = np.minimum(a[6:8], b[6:8]), np.maximum(a[8:], b[8:])
-    return np.concatenate([[n], a[1:3] + shift * (b[0] / n), products, *ranges])
+    spreads = a[3:] + b[3:] + np.array([dx * dx, dy * dy, dx * dy]) * a[0] * share
+    return np.vstack([a[0] + b[0], a[1:3] + shift * share, spreads])

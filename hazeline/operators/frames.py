@@ -42,6 +42,16 @@ def one_row_each(label: str, rows: Mapping[str, Mapping[str, Column]]) -> Column
     return F.inline(F.array(*structs))
 
 
+def stacked(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per present number: ``column_no``, its column's place in ``columns``, and ``value``.
+
+    Grouping these by ``column_no`` is several times faster than a hundred aggregates side by side, which is
+    more than Spark and the JVM compile.
+    """
+    values = ", ".join(f"double(`{column}`)" for column in columns)
+    return df.selectExpr(f"posexplode(array({values})) AS (column_no, value)").where("value IS NOT NULL")
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few local rows as a DataFrame. Going through Arrow gives Spark their size and needs no Python task."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -28,10 +28,10 @@ def hexbin(
     """
     layers = layers or {"all": F.lit(True)}
     located = points.dropna(subset=["latitude", "longitude"])
-    extents = located.agg(*[_extent(member) for member in layers.values()]).first()
+    extents = located.agg(*[_extent(member).alias(name) for name, member in layers.items()]).first().asDict()
     frames = small_table(
         points.sparkSession,
-        [(name, *_frame(box, grid_size)) for name, box in zip(layers, extents, strict=True) if None not in box],
+        [(name, *_frame(box, grid_size)) for name, box in extents.items() if box[0] is not None],
         "layer string, west double, south double, step_x double, step_y double",
     )
     memberships = F.array(*[F.when(member, name) for name, member in layers.items()])

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.operators.joins import salted_join
-from hazeline.operators.quantiles import exact_quantiles, extent
+from hazeline.functions.sketches import sketched_quantile
+from hazeline.operators.joins import lookup_join
+from hazeline.operators.quantiles import Distributions
 
-# The sketch's rank error is at most one over this number.
-MEDIAN_SKETCH_ACCURACY = 1_000
+# Keeps a sketched median within about 0.3% of the middle rank.
+MEDIAN_SKETCH_SIZE = 1_024
 
 
 def null_counts(df: DataFrame, columns: Sequence[str] | None = None) -> tuple[int, dict[str, int]]:
@@ -33,9 +34,7 @@ def fill_with_city_median(days: DataFrame, columns: Sequence[str]) -> DataFrame:
     ``days`` has one row per city and date, so the calendar bounds every window. For raw readings use
     :func:`approx_city_medians`.
     """
-    return days.withColumns(
-        {column: F.coalesce(column, F.median(column).over(Window.partitionBy("city"))) for column in columns}
-    )
+    return days.withColumns({c: F.expr(f"coalesce(`{c}`, median(`{c}`) OVER (PARTITION BY city))") for c in columns})
 
 
 def fill_with_median(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -43,10 +42,8 @@ def fill_with_median(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     ``df`` is scanned more than once, so it should be a stored or checkpointed table.
     """
-    rows, *spans = df.agg(F.count("*"), *[extent(column) for column in columns]).first()
-    with_gaps = {column: span for column, span in zip(columns, spans, strict=True) if 0 < span.n < rows}
-    medians = {column: median for column, (median,) in exact_quantiles(df, with_gaps, [0.5]).items()}
-    return df.withColumns({column: F.coalesce(column, F.lit(median)) for column, median in medians.items()})
+    medians = Distributions(df, columns).quantiles([0.5])
+    return df.withColumns({c: F.expr(f"coalesce(`{c}`, double('{median!r}'))") for c, (median,) in medians.items()})
 
 
 def approx_city_medians(readings: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -54,17 +51,17 @@ def approx_city_medians(readings: DataFrame, columns: Sequence[str]) -> DataFram
 
     Every scan task reduces its part of a city to a small sketch, so a city of any size is cheap.
     """
-    return readings.groupBy("city").agg(
+    sketched = readings.groupBy("city").agg(
         F.count("*").alias("readings"),
-        *[F.count(column).alias(f"{column}_count") for column in columns],
-        *[F.percentile_approx(c, 0.5, MEDIAN_SKETCH_ACCURACY).alias(f"{c}_median") for c in columns],
+        *[F.expr(f"count(`{c}`) AS `{c}_count`") for c in columns],
+        *[F.expr(f"kll_sketch_agg_double(`{c}`, {MEDIAN_SKETCH_SIZE}) AS `{c}`") for c in columns],
     )
+    return sketched.withColumns({f"{c}_median": sketched_quantile(c, f"{c}_count", 0.5) for c in columns}).drop(*columns)
 
 
 def fill_from_city_medians(readings: DataFrame, medians: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace each null by its city's value in ``medians``, a result of :func:`approx_city_medians`."""
-    lookup = medians.select("city", *[f"{column}_median" for column in columns])
-    sizes = medians.select("city", F.col("readings").alias("count"))
-    joined = salted_join(readings, lookup, ["city"], "left", key_counts=sizes)
-    filled = joined.withColumns({column: F.coalesce(column, f"{column}_median") for column in columns})
-    return filled.select(*readings.columns)
+    """Replace each null by its city's value in ``medians``, a checkpointed :func:`approx_city_medians`."""
+    joined = lookup_join(readings, medians.select("city", *[f"{c}_median" for c in columns]), ["city"], "left")
+    return joined.selectExpr(
+        *[f"coalesce(`{c}`, `{c}_median`) AS `{c}`" if c in columns else f"`{c}`" for c in readings.columns]
+    )

@@ -1,4 +1,4 @@
-"""Joins that need more care than ``DataFrame.join``: hot keys, and cities without coordinates."""
+"""Joins that need more care than ``DataFrame.join``: checked broadcasts, hot keys and unknown cities."""
 
 from __future__ import annotations
 
@@ -7,28 +7,49 @@ from pyspark.sql import functions as F
 
 from hazeline.operators.frames import small_table
 
+MAX_BROADCAST_BYTES = 32 * 1024**2
+
 
 class UnknownCityError(ValueError):
     """A city has data but is not in the city list."""
 
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner", key_counts: DataFrame | None = None
-) -> DataFrame:
+def fits_broadcast(df: DataFrame) -> bool:
+    """Measure whether a checkpointed table of plain columns is small enough to send to every executor.
+
+    Spark has no size for a checkpoint, and adaptive execution only learns it after the large side of the join
+    has been shuffled. A session that has broadcasts turned off is respected.
+    """
+    if df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    texts = [f"sum(octet_length(`{name}`))" for name, kind in df.dtypes if kind == "string"]
+    sizes = df.selectExpr(f"count(*) * {8 * (len(df.columns) + 1)}", *texts).first()
+    return sum(size or 0 for size in sizes) <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """``df`` marked for broadcast if it :func:`fits_broadcast`; otherwise joins with it shuffle as usual."""
+    return F.broadcast(df) if fits_broadcast(df) else df
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join skewed ``rows`` with a checkpointed ``lookup``: by broadcast if that is small, else by salting."""
+    return rows.join(F.broadcast(lookup), keys, how) if fits_broadcast(lookup) else salted_join(rows, lookup, keys, how)
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """An inner or left equi-join in which no key of ``rows`` can overload one task.
 
     A key is hot if it has more rows than a shuffle partition would get on average. Its rows are dealt into
-    that many slices and its ``lookup`` rows are repeated for each. There are always fewer hot keys than
-    shuffle partitions, which bounds what is collected and broadcast. ``key_counts`` (the keys and
-    ``count``) saves a scan if the caller already knows the sizes.
+    slices well below that size, and its ``lookup`` rows are repeated for each. There are always fewer hot keys
+    than shuffle partitions, which bounds what is collected and broadcast.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is inner or left, not {how}")
     spark = rows.sparkSession
-    counts = rows.groupBy(*keys).count() if key_counts is None else key_counts
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    fair_share = counts.agg(F.sum("count") / partitions).scalar()
-    sliced = counts.select(*keys, F.ceil(F.col("count") / fair_share).alias("_slices")).where("_slices > 1")
+    counts, count = rows.groupBy(*keys).count(), F.col("count")
+    fair_share = counts.agg(F.sum(count) / int(spark.conf.get("spark.sql.shuffle.partitions"))).scalar()
+    sliced = counts.where(count > fair_share).select(*keys, F.ceil(8 * count / fair_share).alias("_slices"))
     hot_keys = sliced.collect()
     if not hot_keys:
         return rows.join(lookup, keys, how)

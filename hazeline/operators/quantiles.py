@@ -1,24 +1,27 @@
 """Exact quantiles of whole columns, without sorting them or gathering them in one task.
 
-Spark's exact ``percentile`` holds every distinct value of a column in one task's memory. Here each wanted
-rank is instead kept in a bracket of values. One scan cuts all open brackets into equal-width bins and
-counts them, and the bin that holds the rank becomes the next bracket. A scan shuffles only bin counts and
-narrows a bracket about 65,000-fold, so three scans settle trillions of values. Sensor data, with its few
-decimals, mostly needs one.
+Spark's exact ``percentile`` holds every distinct value of a column in one task's memory. Here a first scan
+counts the values in narrow bins, which shows the bin that each wanted rank lies in. Every further scan cuts
+only those bins into finer ones, until each rank's value is known. Nothing but bin counts is shuffled or
+collected, and their number has a fixed bound. Sensor data, with its few decimals, takes two scans; trillions
+of distinct values take four.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.operators.frames import small_table
+from hazeline.functions.numbers import clamp
+from hazeline.operators.frames import stacked
 
-BINS = 65_536
+FINE_BINS = 16_384
 
 
 class _Bracket(NamedTuple):
@@ -37,76 +40,78 @@ class _Bracket(NamedTuple):
         return self.high if rank == self.below + self.size - 1 else None
 
 
-def extent(column: str) -> Column:
-    """Aggregate: a struct of the column's count ``n``, least value ``low`` and greatest value ``high``."""
-    return F.expr(f"named_struct('n', count(`{column}`), 'low', min(`{column}`), 'high', max(`{column}`))")
+class Distributions:
+    """The distributions of some columns. ``df`` is scanned more than once, so it should be stored or checkpointed.
 
-
-def exact_quantiles(
-    df: DataFrame, extents: Mapping[str, Row], fractions: Sequence[float], bins: int = BINS
-) -> dict[str, list[float | None]]:
-    """Per column, the value at position ``fraction * (n - 1)`` of its sorted values, linearly interpolated.
-
-    ``extents`` maps each wanted column to its :func:`extent`, which callers compute along with their other
-    statistics. ``df`` is scanned more than once, so it should be a stored or checkpointed table.
+    ``bins`` maps each column that has values to its coarse bins in ascending order: ``least``, ``greatest``,
+    ``n``, and any further aggregates of the column ``value`` that the caller asks for.
     """
-    positions = {column: [fraction * (span.n - 1) for fraction in fractions] for column, span in extents.items()}
-    brackets = [
-        _Bracket(column, float(span.low), float(span.high), span.n, 0, _ranks_beside(positions[column]))
-        for column, span in extents.items()
-        if span.n
-    ]
-    values = _values_at_ranks(df, brackets, bins)
-
-    def interpolate(column: str, position: float) -> float:
-        lower, upper = values[column, math.floor(position)], values[column, math.ceil(position)]
-        share = position % 1
-        return lower if lower == upper else lower * (1 - share) + upper * share
 
-    return {
-        column: [interpolate(column, position) if span.n else None for position in positions[column]]
-        for column, span in extents.items()
-    }
+    def __init__(self, df: DataFrame, columns: Sequence[str], *per_bin: Column):
+        self._df = df
+        counted = _count_bins(stacked(df, columns), _leading_bits(F.col("value")), *per_bin)
+        self.bins = {columns[number]: bins for number, bins in counted.items()}
+
+    def quantiles(self, fractions: Sequence[float], fine_bins: int = FINE_BINS) -> dict[str, list[float]]:
+        """Per column with values: those at ``fraction * (n - 1)`` of its sorted values, linearly interpolated."""
+        positions = {c: [fraction * (int(bins.n.sum()) - 1) for fraction in fractions] for c, bins in self.bins.items()}
+        brackets = [
+            bracket
+            for column, bins in self.bins.items()
+            for bracket in _brackets(column, bins, 0, _ranks_beside(positions[column]))
+        ]
+        values = self._settle(brackets, fine_bins)
+
+        def interpolate(column: str, position: float) -> float:
+            lower, upper = values[column, math.floor(position)], values[column, math.ceil(position)]
+            return lower if lower == upper else lower * (1 - position % 1) + upper * (position % 1)
+
+        return {column: [interpolate(column, position) for position in positions[column]] for column in positions}
+
+    def _settle(self, brackets: list[_Bracket], fine_bins: int) -> dict[tuple[str, int], float]:
+        values = {}
+        while brackets:
+            unsettled = []
+            for bracket in brackets:
+                values |= {(bracket.column, rank): bracket.known_value(rank) for rank in bracket.ranks}
+                if ranks := [rank for rank in bracket.ranks if values[bracket.column, rank] is None]:
+                    unsettled.append(bracket._replace(ranks=ranks))
+            brackets = list(self._narrow(unsettled, fine_bins)) if unsettled else []
+        return values
+
+    def _narrow(self, brackets: list[_Bracket], fine_bins: int) -> Iterator[_Bracket]:
+        """Scan once and yield, for every bracket, those of its finer bins that hold a wanted rank."""
+        columns, *bounds = zip(*[(b.column, b.low, b.high, b.size) for b in brackets], strict=True)
+        low, high, size = (F.lit(np.array(numbers))[F.col("column_no")] for numbers in bounds)
+        value = F.col("value")
+        # With no more values than bins, every distinct value gets a bin of its own, which settles the bracket.
+        value_bin = F.when(size <= fine_bins, value).otherwise(F.width_bucket(value, low, high, fine_bins))
+        for number, bins in _count_bins(stacked(self._df, columns).where(value.between(low, high)), value_bin).items():
+            yield from _brackets(columns[number], bins, brackets[number].below, brackets[number].ranks)
+
+
+def _leading_bits(value: Column) -> Column:
+    """The nearest number with nine significant bits (Veltkamp's splitting): ordered bins that need no known range."""
+    value = clamp(value, -1e290, 1e290)
+    stretched = value * float(2**44 + 1)
+    return stretched - (stretched - value)
+
+
+def _count_bins(values: DataFrame, value_bin: Column, *per_bin: Column) -> dict[int, pd.DataFrame]:
+    counted = values.groupBy("column_no", value_bin.alias("bin")).agg(
+        F.min("value").alias("least"), F.max("value").alias("greatest"), F.count("*").alias("n"), *per_bin
+    )
+    return dict(iter(counted.drop("bin").toArrow().to_pandas().sort_values("least").groupby("column_no")))
 
 
 def _ranks_beside(positions: Sequence[float]) -> list[int]:
     return sorted({side(position) for position in positions for side in (math.floor, math.ceil)})
 
 
-def _values_at_ranks(df: DataFrame, brackets: list[_Bracket], bins: int) -> dict[tuple[str, int], float]:
-    values = {}
-    while brackets:
-        unsettled = []
-        for bracket in brackets:
-            values |= {(bracket.column, rank): bracket.known_value(rank) for rank in bracket.ranks}
-            if ranks := [rank for rank in bracket.ranks if values[bracket.column, rank] is None]:
-                unsettled.append(bracket._replace(ranks=ranks))
-        brackets = list(_narrow(df, unsettled, bins)) if unsettled else []
-    return values
-
-
-def _narrow(df: DataFrame, brackets: list[_Bracket], bins: int) -> Iterator[_Bracket]:
-    """Scan once and yield, for every bracket, those of its bins that hold a wanted rank."""
-    columns = sorted({bracket.column for bracket in brackets})
-    bounds = small_table(
-        df.sparkSession,
-        [(number, columns.index(bracket.column), *bracket[1:]) for number, bracket in enumerate(brackets)],
-        "bracket int, pos int, low double, high double, size long, below long, ranks array<long>",
-    )
-    value = F.col("col")
-    # With no more values than bins, every distinct value gets a bin of its own, which settles the bracket.
-    value_bin = F.when(F.col("size") <= bins, value).otherwise(F.width_bucket(value, "low", "high", bins))
-    counted = (
-        df.select(F.posexplode(F.array(*columns).cast("array<double>")))
-        .join(F.broadcast(bounds), "pos")
-        .where(value.between(F.col("low"), F.col("high")))
-        .groupBy("bracket", value_bin.alias("bin"))
-        .agg(F.min(value).alias("least"), F.max(value).alias("greatest"), F.count("*").alias("n"))
-        .withColumn("running", F.sum("n").over(Window.partitionBy("bracket").orderBy("bin")))
-        .join(F.broadcast(bounds), "bracket")
-    )
-    end = F.col("below") + F.col("running")
-    start = end - F.col("n")
-    held = F.filter("ranks", lambda rank: (rank >= start) & (rank < end))
-    for pos, *bin_ in counted.where(F.size(held) > 0).select("pos", "least", "greatest", "n", start, held).collect():
-        yield _Bracket(columns[pos], *bin_)
+def _brackets(column: str, bins: pd.DataFrame, below: int, ranks: list[int]) -> Iterator[_Bracket]:
+    """The bins that hold the ranks, given that ``below`` values come before the first bin."""
+    ends = below + bins.n.to_numpy().cumsum()
+    for place in np.unique(np.searchsorted(ends, ranks, side="right")):
+        low, high, size = (bins[name].iloc[place].item() for name in ("least", "greatest", "n"))
+        start = int(ends[place]) - size
+        yield _Bracket(column, low, high, size, start, [rank for rank in ranks if start <= rank < start + size])

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions.geo import EARTH_RADIUS_KM, distance_km
-from hazeline.operators.joins import salted_join
+from hazeline.operators.joins import lookup_join
+from hazeline.storage import materialize
 
 # With cells a third of the radius wide, about two candidates are measured for each match.
 _CELLS_PER_RADIUS = 3
@@ -20,7 +21,7 @@ def within_radius(events: DataFrame, places: DataFrame, radius_km: float) -> Dat
 
     Both tables have ``latitude`` and ``longitude``; the result keeps the event's. An event lies in one cell
     and a place is listed under every cell that its circle can reach, across the date line and the poles too.
-    Crowded cells are split between tasks.
+    A crowded cell is shared between tasks.
     """
     reach = math.degrees(radius_km / EARTH_RADIUS_KM) * (1 + 1e-9)
     cells_per_turn = math.ceil(360 * _CELLS_PER_RADIUS / reach)
@@ -44,4 +45,4 @@ def within_radius(events: DataFrame, places: DataFrame, radius_km: float) -> Dat
         }
     )
     near = distance_km(lat, lon, F.col("latitude"), F.col("longitude")) <= radius_km
-    return salted_join(located, covered, _CELL).where(near).drop(*_CELL, "place_lat", "place_lon")
+    return lookup_join(located, materialize(covered), _CELL).where(near).drop(*_CELL, "place_lat", "place_lon")

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hazeline.operators.frames import small_table
 from hazeline.storage import materialize
 
 # ``monotonically_increasing_id`` keeps the row's place within its partition in the lower 33 bits.
@@ -15,7 +18,7 @@ def dense_codes(df: DataFrame, key: str, code_as: str) -> DataFrame:
     """Number the distinct values of ``key`` from 0 in code point order, however many there are.
 
     The values are sorted across partitions; a code is the value's place in its partition plus the sizes of
-    the partitions before. Only those sizes, one row per partition, meet in one task and are broadcast.
+    the partitions before. Only those sizes, one row per partition, are collected and broadcast.
     """
     ordered = materialize(
         df.select(key)
@@ -27,8 +30,9 @@ def dense_codes(df: DataFrame, key: str, code_as: str) -> DataFrame:
             F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK).alias("place"),
         )
     )
-    before = F.sum("count").over(Window.orderBy("part")) - F.col("count")
-    offsets = ordered.groupBy("part").count().select("part", before.alias("before"))
+    sizes = dict(sorted(ordered.groupBy("part").count().collect()))
+    starts = accumulate(sizes.values(), initial=0)
+    offsets = small_table(df.sparkSession, zip(sizes, starts, strict=False), "part int, before long")
     code = (F.col("before") + F.col("place")).cast("int")
     return ordered.join(F.broadcast(offsets), "part").select(key, code.alias(code_as))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.numbers import denoised, mask_negative
 from hazeline.operators.frames import one_row_each
-from hazeline.schema import COMPOSITE_SEASONS, PIXEL
+from hazeline.schema import ALL_MONTHS, COMPOSITE_SEASONS, PIXEL
 
 HOTSPOT_ZSCORE = 2.0
 
@@ -103,7 +103,10 @@ def hotspots_by_month(scored: DataFrame) -> DataFrame:
 
 def hotspots_by_pixel(scored: DataFrame, series: Sequence[str] = PIXEL) -> DataFrame:
     """Per series of :func:`with_zscores` rows: in how many months, and in which, it is a hotspot."""
-    return scored.groupBy(*series).agg(
-        F.count_if("is_hotspot").alias("hotspot_months"),
-        F.sort_array(F.collect_list(F.when(F.col("is_hotspot"), F.col("month_no")))).alias("month_list"),
+    month_bit = F.when(F.col("is_hotspot"), F.expr("shiftleft(1, month_no)")).otherwise(0)
+    months = [F.when(F.bit_get("bits", F.lit(month)) == 1, month) for month in ALL_MONTHS]
+    return scored.groupBy(*series).agg(F.bit_or(month_bit).alias("bits")).select(
+        *series,
+        F.bit_count("bits").cast("long").alias("hotspot_months"),
+        F.array_compact(F.array(*months)).alias("month_list"),
     )

@@ -40,7 +40,7 @@ def monthly_means(df: DataFrame, measures: Sequence[str], time: str, count_as: s
 
 
 def _count_and_means(count_as: str, measures: Sequence[str]) -> list[Column]:
-    return [F.count("*").alias(count_as), *[F.avg(measure).alias(measure) for measure in measures]]
+    return [F.count("*").alias(count_as), *[F.expr(f"avg(`{m}`) AS `{m}`") for m in measures]]
 
 
 def daily_counts(events: DataFrame, date: str, count_as: str) -> DataFrame:
@@ -59,20 +59,19 @@ def totals(measures: Sequence[str]) -> list[Column]:
     """Aggregates for the row count and each measure's sum and count. Unlike means, these add up over loads."""
     return [
         F.count("*").alias("readings"),
-        *[F.sum(measure).alias(f"{measure}_sum") for measure in measures],
-        *[F.count(measure).alias(f"{measure}_count") for measure in measures],
+        *[F.expr(f"{part}(`{m}`) AS `{m}_{part}`") for part in ("sum", "count") for m in measures],
     ]
 
 
 def added_totals(measures: Sequence[str]) -> list[Column]:
     """Aggregates that add up rows of :func:`totals`."""
     names = ["readings", *[f"{measure}_{part}" for part in ("sum", "count") for measure in measures]]
-    return [F.sum(name).alias(name) for name in names]
+    return [F.expr(f"sum(`{name}`) AS `{name}`") for name in names]
 
 
 def means_of_totals(measures: Sequence[str]) -> list[Column]:
     """Each measure's mean from its :func:`totals`."""
-    return [F.try_divide(f"{measure}_sum", f"{measure}_count").alias(measure) for measure in measures]
+    return [F.expr(f"try_divide(`{m}_sum`, `{m}_count`) AS `{m}`") for m in measures]
 
 
 def with_lag(days: DataFrame, measure: str) -> DataFrame:

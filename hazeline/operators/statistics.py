@@ -4,23 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions.numbers import varies
-from hazeline.operators.frames import one_row_each, small_table
-from hazeline.operators.quantiles import exact_quantiles, extent
+from hazeline.functions.sketches import sketched_quantile
+from hazeline.operators.frames import small_table
+from hazeline.operators.quantiles import Distributions
 
-QUARTILES = (0.25, 0.5, 0.75)
-# The sketch's rank error is at most one over this number.
-QUARTILE_SKETCH_ACCURACY = 4_000
+QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
+# Keeps a sketched quartile within about 0.02% of its rank.
+QUARTILE_SKETCH_SIZE = 16_384
 # One task merges the scan tasks' sketches, so their number must not grow with the input.
 MAX_SKETCH_TASKS = 4_096
 
-_SUMMARY = (
-    "measure string, n long, mean double, std double, "
-    "min_value double, q25 double, q50 double, q75 double, max_value double"
-)
+_SPREAD = {"min_value": 0.0, **QUARTILES, "max_value": 1.0}
 
 
 def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -28,27 +28,36 @@ def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     ``df`` is scanned more than once, so it should be a stored or checkpointed table.
     """
-    moments = df.agg(
-        *[F.struct(extent(c).alias("span"), F.avg(c), F.stddev_samp(c)).alias(c) for c in columns]
-    ).first()
-    spread = exact_quantiles(df, {column: moments[column].span for column in columns}, (0, *QUARTILES, 1))
-    rows = [(c, span.n, mean, std, *spread[c]) for c, (span, mean, std) in zip(columns, moments, strict=True)]
-    return small_table(df.sparkSession, rows, _SUMMARY)
+    distributions = Distributions(df, columns, F.avg("value").alias("center"), F.var_pop("value").alias("variance"))
+    spread = distributions.quantiles(list(_SPREAD.values()))
+    rows = [
+        (column, *_moments(distributions.bins[column]), *spread[column])
+        if column in spread
+        else (column, 0, None, None, *[None for _ in _SPREAD])
+        for column in columns
+    ]
+    schema = "measure string, n long, mean double, std double, " + ", ".join(f"{name} double" for name in _SPREAD)
+    return small_table(df.sparkSession, rows, schema)
 
 
-def approx_quartiles(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per column, from a single scan: exact count and range, and sketched quartiles."""
-    sketched = df.coalesce(MAX_SKETCH_TASKS).agg(
-        *[extent(column).alias(f"{column}_span") for column in columns],
-        *[F.percentile_approx(c, QUARTILES, QUARTILE_SKETCH_ACCURACY).alias(c) for c in columns],
-    )
+def _moments(bins: pd.DataFrame) -> tuple[int, float, float | None]:
+    """Count, mean and sample standard deviation of a column, pooled from those of its bins."""
+    n, mean = bins.n.sum(), np.dot(bins.center, bins.n / bins.n.sum())
+    squares = np.dot(bins.n, bins.variance * (bins.least < bins.greatest) + (bins.center - mean) ** 2)
+    return n, mean, np.sqrt(squares / (n - 1)) if n > 1 else None
 
-    def summary(column: str) -> dict[str, Column]:
-        span, quartiles = F.col(f"{column}_span"), F.col(column)
-        middle = {name: quartiles[place] for place, name in enumerate(("q25", "q50", "q75"))}
-        return {"n": span["n"], "min_value": span["low"], **middle, "max_value": span["high"]}
 
-    return sketched.select(one_row_each("measure", {column: summary(column) for column in columns}))
+def approx_quartiles(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per column, from a single scan: sketched quartiles, and the count and range, which stay exact."""
+    sketches = df.coalesce(MAX_SKETCH_TASKS).selectExpr(
+        *[f"kll_sketch_agg_double(`{column}`, {QUARTILE_SKETCH_SIZE}) AS `{column}`" for column in columns]
+    )
+    counted = sketches.unpivot([], list(columns), "measure", "sketch").withColumn(
+        "n", F.kll_sketch_get_n_double("sketch")
+    )
+    return counted.withColumns({name: sketched_quantile("sketch", "n", at) for name, at in _SPREAD.items()}).drop(
+        "sketch"
+    )
 
 
 def value_range(df: DataFrame, column: str) -> tuple[float | None, float | None]:

@@ -18,7 +18,7 @@ from hazeline.operators.ranking import with_rank
 from hazeline.operators.rollups import daily_means
 from hazeline.plans.fires import fires_per_day, with_fire_count
 from hazeline.plans.stations import codes_of, report_gaps, with_calendar_and_code, with_pm25_lags
-from hazeline.plans.weather import weather_by_city
+from hazeline.plans.weather import CityWeather
 from hazeline.schema import CITY_DAY, CORE_MEASURES, DAILY_FEATURES, FEATURE_SETS, TARGET, WEATHER_VARIABLES
 from hazeline.sinks.outputs import Outputs
 from hazeline.sources.tables import Tables
@@ -70,13 +70,13 @@ def merge_days(tables: Tables, means: DataFrame | None = None) -> MergedDays:
     def station_side() -> tuple[DataFrame, DataFrame]:
         filled = fill_with_city_median(means.select(*CITY_DAY, *CORE_MEASURES), CORE_MEASURES)
         days = materialize(with_pm25_lags(filled).drop("gap_days"))
-        return days, codes_of(days)
+        codes = codes_of(days)
+        return with_calendar_and_code(days, codes), codes
 
     (days, codes), weather = concurrently(
-        tables.spark, station_side, lambda: weather_by_city(tables.cities, tables.weather)
+        tables.spark, station_side, lambda: CityWeather.of(tables.cities, tables.weather)
     )
-    with_weather = with_calendar_and_code(days, codes).join(weather, CITY_DAY, "left")
-    return MergedDays(with_fire_count(with_weather, fires_per_day(tables.fires)), codes)
+    return MergedDays(with_fire_count(weather.attach_to(days), fires_per_day(tables.fires)), codes)
 
 
 def daily_merged_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

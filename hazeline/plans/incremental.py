@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazeline.operators.joins import broadcast_if_small
 from hazeline.operators.rollups import added_totals, means_of_totals, totals, with_obs_date
 from hazeline.schema import CITY_DAY, CORE_MEASURES
 from hazeline.sinks.outputs import Outputs
 from hazeline.sinks.upserts import UpsertTable, by_month
 from hazeline.sources.strips import PIXEL_KEY, newest_pixels, place_strips, strip_pixels
-from hazeline.sources.tables import Tables
+from hazeline.sources.tables import SCHEMAS, Tables
 from hazeline.storage import materialize
 
 
@@ -43,25 +44,28 @@ def _add_load(stored: DataFrame, load: DataFrame) -> DataFrame:
     )
 
 
+def current_pixels(out: Outputs) -> UpsertTable:
+    """The stored pixels, each with the delivery it came from; the original ones have none."""
+    schema = f"{SCHEMAS['raster_pixels']}, delivered_at timestamp_ntz, file_path string"
+    return UpsertTable(out.spark, out.path("current_pixels"), schema, F.concat_ws("-", "pollutant", "month_no"))
+
+
 def raster_redelivery_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge later raster deliveries into a stored copy of the pixel table; the newest file wins each pixel.
 
     Pixels remember their delivery, so files can be applied in any order and any number of times.
     """
-    tables = Tables(spark, data_dir)
-    delivered = strip_pixels(place_strips(tables.read("raster_strips"), tables.read("raster_grids")))
-    changes = materialize(newest_pixels(delivered))
-    raster = F.concat_ws("-", "pollutant", "month_no")
-    table = UpsertTable(spark, Outputs(spark, out_dir).path("current_pixels"), changes.schema, raster)
+    tables, table = Tables(spark, data_dir), current_pixels(Outputs(spark, out_dir))
     if table.progress is None:
-        originals = tables.pixels.unionByName(changes.limit(0), allowMissingColumns=True)
-        table.replace_sections(originals, progress="copied")
-    table.merge(changes, _keep_newest, progress="merged")
+        table.replace_sections(tables.pixels, progress="copied")
+    delivered = strip_pixels(place_strips(tables.read("raster_strips"), tables.read("raster_grids")))
+    table.merge(materialize(newest_pixels(delivered)), _keep_newest, progress="merged")
     return table.read().select(*PIXEL_KEY, "density", F.col("file_path").alias("source_file"))
 
 
 def _keep_newest(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """Only redelivered pixels are compared, so a small delivery does not shuffle the rasters it patches."""
-    untouched = stored.join(changes, PIXEL_KEY, "left_anti")
-    contested = stored.dropna(subset=["delivered_at"]).join(changes, PIXEL_KEY, "left_semi")
+    redelivered = broadcast_if_small(changes.select(*PIXEL_KEY))
+    untouched = stored.join(redelivered, PIXEL_KEY, "left_anti")
+    contested = stored.where("delivered_at IS NOT NULL").join(redelivered, PIXEL_KEY, "left_semi")
     return untouched.unionByName(newest_pixels(contested.unionByName(changes)))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.operators.frames import one_row_each
-from hazeline.operators.joins import salted_join
+from hazeline.operators.joins import lookup_join
 from hazeline.operators.rasters import composites, locate, sample, strict_annual_mean
 from hazeline.schema import ALL_MONTHS, CITY_MONTH, COMPOSITE_SEASONS, PIXEL, SATELLITE_COLUMNS
 from hazeline.sinks.outputs import Outputs
@@ -68,11 +68,10 @@ def composite_value_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def point_no2_sampling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each exported NO2 point with the mean of the monthly NO2 rasters under it."""
     tables = Tables(spark, data_dir)
-    exports = with_position(tables.read("point_exports")).drop("geo")
-    points = materialize(locate(exports, tables.grid("NO2")))
-    under_points = tables.pixels_of("NO2").groupBy(*PIXEL).agg(F.count("density").alias("n"), F.avg("density").alias("mean"))
+    points = locate(with_position(tables.read("point_exports")).drop("geo"), tables.grid("NO2"))
+    means = tables.pixels_of("NO2").groupBy(*PIXEL).agg(F.count("density").alias("n"), F.avg("density").alias("mean"))
     raster_mean = F.when(F.col("on_grid"), F.col("mean"))
-    return salted_join(points, under_points, PIXEL, "left").select(
+    return lookup_join(points, materialize(means), PIXEL, "left").select(
         "system_index",
         "latitude",
         "longitude",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.aqi import AQI_COLORS, aqi_from_pm25, pm25_category, pm25_color
 from hazeline.functions.numbers import denoised
+from hazeline.operators.frames import one_row_each
 from hazeline.operators.imputation import (
     approx_city_medians,
     fill_from_city_medians,
@@ -17,7 +18,7 @@ from hazeline.operators.imputation import (
     null_counts,
     sparse_columns,
 )
-from hazeline.operators.frames import one_row_each
+from hazeline.operators.joins import broadcast_if_small
 from hazeline.operators.ranking import dense_codes
 from hazeline.operators.rollups import daily_means, monthly_means, with_lag
 from hazeline.schema import ALL_MEASURES, CITY_DAY, CORE_MEASURES
@@ -44,7 +45,7 @@ def codes_of(df: DataFrame) -> DataFrame:
 def with_calendar_and_code(days: DataFrame, codes: DataFrame) -> DataFrame:
     """Add the features ``month_no``, ``day_of_year`` and ``city_id``."""
     dated = days.withColumns({"month_no": F.month("obs_date"), "day_of_year": F.dayofyear("obs_date")})
-    return dated.join(codes, "city")
+    return dated.join(broadcast_if_small(codes), "city")
 
 
 def clean_days(readings: DataFrame) -> DataFrame:

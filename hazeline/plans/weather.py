@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazeline.operators.joins import broadcast_if_small
 from hazeline.operators.nearest import nearest_cells
 from hazeline.operators.rollups import daily_means
 from hazeline.schema import CITY_DAY, WEATHER_VARIABLES
@@ -19,12 +22,30 @@ def _daily_by_cell(grid: DataFrame) -> DataFrame:
     return daily_means(grid, WEATHER_VARIABLES, keys=_CELL, time="valid_time", count_as="time_steps")
 
 
-def weather_by_city(cities: DataFrame, grid: DataFrame) -> DataFrame:
-    """Daily means at each city's nearest cell. Only cells with a city are averaged, each of them once."""
-    nearest = nearest_cells(cities, grid)
-    cells = materialize(nearest.select("city", F.col("cell_lat").alias("lat"), F.col("cell_lon").alias("lon")))
-    days = _daily_by_cell(grid.join(cells, _CELL, "left_semi"))
-    return cells.join(days, _CELL).select(*CITY_DAY, *WEATHER_VARIABLES)
+@dataclass(frozen=True)
+class CityWeather:
+    """Each city's nearest grid cell, and the daily means of those cells; a shared cell is averaged only once."""
+
+    cells: DataFrame
+    by_cell: DataFrame
+
+    @classmethod
+    def of(cls, cities: DataFrame, grid: DataFrame) -> CityWeather:
+        nearest = nearest_cells(cities, grid).select("city", *[F.col(f"cell_{axis}").alias(axis) for axis in _CELL])
+        cells = broadcast_if_small(materialize(nearest))
+        return cls(cells, _daily_by_cell(grid.join(cells, _CELL, "left_semi")))
+
+    def materialized(self) -> CityWeather:
+        return CityWeather(self.cells, materialize(self.by_cell))
+
+    def all_days(self) -> DataFrame:
+        """One row per city and day on which its cell has weather."""
+        return self.by_cell.join(self.cells, _CELL).select(*CITY_DAY, *WEATHER_VARIABLES)
+
+    def attach_to(self, days: DataFrame) -> DataFrame:
+        """Add the weather variables to city-days; they are null for an unknown city or a day without weather."""
+        joined = days.join(self.cells, "city", "left").join(self.by_cell, [*_CELL, "obs_date"], "left")
+        return joined.select(*days.columns, *WEATHER_VARIABLES)
 
 
 def nearest_weather_cell(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +57,7 @@ def nearest_weather_cell(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every city the daily mean weather of its nearest grid cell."""
     tables = Tables(spark, data_dir)
-    return weather_by_city(tables.cities, tables.weather)
+    return CityWeather.of(tables.cities, tables.weather).all_days()
 
 
 def weather_grid_daily(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable
 from typing import Any
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hazeline.operators.frames import small_table
+from hazeline.operators.joins import broadcast_if_small
 from hazeline.storage import join_path, read_json, write_json
 
 # Takes the stored rows of some sections and the changes to them, and gives those sections' new rows.
@@ -30,7 +32,7 @@ class UpsertTable:
         self._spark = spark
         self._folder = folder
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._section = F.regexp_replace(section.cast("string"), "[^A-Za-z0-9-]|^$", "_")
+        self._section = section.cast("string")
         records = [read_json(spark, self._record_path(version)) for version in (0, 1)]
         empty = {"version": 0, "live": {}, "progress": None}
         self._record = max(filter(None, records), key=lambda record: record["version"], default=empty)
@@ -62,7 +64,7 @@ class UpsertTable:
 
     def _read(self, sections: Iterable[str]) -> DataFrame:
         live = self._record["live"]
-        paths = [join_path(self._folder, f"section={s}", f"slot={live[s]}") for s in sections if s in live]
+        paths = [join_path(self._folder, f"section={_folder_name(s)}", f"slot={live[s]}") for s in sections if s in live]
         if not paths:
             return small_table(self._spark, [], self._schema)
         return self._spark.read.schema(self._schema).parquet(*paths)
@@ -70,8 +72,9 @@ class UpsertTable:
     def _commit(self, rows: DataFrame, sections: list[str], progress: Any) -> None:
         idle = {section: 1 - self._record["live"].get(section, 1) for section in sections}
         if idle:
-            slot = F.col("section").isin([section for section in idle if idle[section]]).cast("int")
-            placed = rows.select(*self._schema.names).withColumn("section", self._section).withColumn("slot", slot)
+            targets = [(section, _folder_name(section), slot) for section, slot in idle.items()]
+            folders = F.broadcast(small_table(self._spark, targets, "_section string, section string, slot int"))
+            placed = rows.withColumn("_section", self._section).join(folders, "_section").drop("_section")
             writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             writer.partitionBy("section", "slot").parquet(self._folder)
         record = {"version": self._record["version"] + 1, "live": self._record["live"] | idle, "progress": progress}
@@ -82,6 +85,11 @@ class UpsertTable:
         return join_path(self._folder, f"_record_{version % 2}.json")
 
 
+def _folder_name(section: str) -> str:
+    """The section with every character spelt out that a path or a glob would treat specially."""
+    return re.sub("[^A-Za-z0-9-]", lambda special: f"_{ord(special[0]):x}_", section) or "_"
+
+
 def by_month(date: str) -> Column:
     """The calendar month of a date, as in ``2024-03``."""
     return F.substring_index(F.col(date).cast("string"), "-", 2)
@@ -89,4 +97,8 @@ def by_month(date: str) -> Column:
 
 def replace_by_key(keys: list[str]) -> Combine:
     """A ``combine`` for :meth:`UpsertTable.merge` in which a changed row takes the place of the stored one."""
-    return lambda stored, changes: stored.join(changes, keys, "left_anti").unionByName(changes)
+
+    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return stored.join(broadcast_if_small(changes.select(*keys)), keys, "left_anti").unionByName(changes)
+
+    return combine

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -24,6 +25,6 @@ def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
 
 
 def open_file(uri: str) -> pa.NativeFile:
-    """Open a listed file for random access. Arrow knows Hadoop's ``s3a`` scheme as ``s3``."""
-    filesystem, path = FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+    """Open a listed file for random access. Arrow wants pure ASCII, and knows Hadoop's ``s3a`` scheme as ``s3``."""
+    filesystem, path = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe=":/@%"))
     return filesystem.open_input_file(path)

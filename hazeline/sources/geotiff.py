@@ -211,7 +211,7 @@ def _decode(
     data: bytes, height: int, dtype: str, compression: int, predictor: int, bands: int, width: int, nodata: float | None
 ) -> np.ndarray:
     """Band 1 of one block as doubles, with NaN for no-data."""
-    decompress = {1: bytes, 5: _unpack_lzw, 8: zlib.decompress, 32946: zlib.decompress}.get(compression)
+    decompress = {1: bytes, 5: unpack_lzw, 8: zlib.decompress, 32946: zlib.decompress}.get(compression)
     if decompress is None:
         raise ValueError(f"TIFF compression {compression} is not supported")
     size, shape = np.dtype(dtype).itemsize, (height, width, bands)
@@ -227,7 +227,7 @@ def _decode(
     return band.astype("f8") if nodata is None else np.where(band == nodata, np.nan, band.astype("f8"))
 
 
-def _unpack_lzw(data: bytes) -> bytes:
+def unpack_lzw(data: bytes) -> bytes:
     """Undo the LZW compression of section 13 of the TIFF specification."""
     clear, end = 256, 257
     table = [bytes([byte]) for byte in range(256)] + [b"", b""]

@@ -66,7 +66,7 @@ def csv_lines(landing: DataFrame, **per_file: Column) -> DataFrame:
     ``per_file`` adds columns that depend on ``file_path`` and ``headers`` only, computed once for each file.
     """
     if "body" in landing.columns:
-        headed = landing.withColumn("headers", _header_names(F.substring_index("body", "\n", 1)))
+        headed = landing.withColumn("headers", computed_once(_header_names(F.substring_index("body", "\n", 1))))
         lines = headed.withColumns(per_file).select("*", F.posexplode(F.split("body", "\n")).alias("at", "line"))
         lines = lines.withColumn("is_first", F.col("at") == 0)
     else:
@@ -88,7 +88,7 @@ def _with_headers(lines: DataFrame, per_file: Mapping[str, Column]) -> DataFrame
     headers = blocks.where("block_start = 0").select(
         "file_path",
         F.col("opening.at").alias("header_at"),
-        _header_names(F.col("opening.line")).alias("headers"),
+        computed_once(_header_names(F.col("opening.line"))).alias("headers"),
     )
     headed_blocks = blocks.drop("opening").join(headers.withColumns(dict(per_file)), "file_path")
     joined = numbered.join(headed_blocks, ["file_path", "block_start"])
@@ -115,24 +115,32 @@ def _parse(
     **per_file: Column,
 ) -> ParsedLines:
     """Bind fields by header name. A line needs a real time and no more fields than its header."""
-    wanted = F.lit([time_header, *number_headers.values()])
-    places = F.transform(wanted, lambda header: (F.array_position("headers", header) - 1).cast("int"))
-    lines = csv_lines(landing, places=places, width=F.size("headers"), **per_file).dropna(subset=["line"])
-    split = lines.withColumn("fields", computed_once(split_fields(F.col("line"))))
-
-    texts = {
-        name: field_text(F.get("fields", F.col("places")[number]))
-        for number, name in enumerate([time, *number_headers])
+
+    def place(header: Column) -> Column:
+        return (F.array_position("headers", header) - 1).cast("int")
+
+    def text_at(at: Column) -> Column:
+        return field_text(F.get("fields", at))
+
+    layout = {
+        "width": F.size("headers"),
+        "time_place": place(F.lit(time_header)),
+        "number_places": F.transform(F.lit(list(number_headers.values())), place),
     }
-    typed = split.withColumns(texts).withColumns(
-        {time: parse_time(F.col(time)), **{name: parse_number(F.col(name)) for name in number_headers}}
+    typed = (
+        csv_lines(landing, **layout, **per_file)
+        .dropna(subset=["line"])
+        .withColumn("fields", computed_once(split_fields(F.col("line"))))
+        .withColumn(time, computed_once(parse_time(text_at(F.col("time_place")))))
+        .withColumn("numbers", F.transform(F.transform("number_places", text_at), parse_number))
     )
     reason = (
-        F.when(F.col("places")[0] < 0, f"the file has no {time_header} column")
+        F.when(F.col("time_place") < 0, f"the file has no {time_header} column")
         .when(F.size("fields") > F.col("width"), "more fields than the header")
         .when(F.col(time).isNull(), f"no valid {time_header}")
     )
+    numbers = [f"numbers[{at}] AS {name}" for at, name in enumerate(number_headers)]
     return ParsedLines(
-        accepted=typed.where(reason.isNull()).select("file_path", *per_file, time, *number_headers),
+        accepted=typed.where(reason.isNull()).selectExpr("file_path", *per_file, time, *numbers),
         rejected=typed.where(reason.isNotNull()).select("file_path", "line", reason.alias("reason")),
     )

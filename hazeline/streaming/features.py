@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hazeline.operators.rollups import means_of_totals, totals, with_obs_date
 from hazeline.plans.fires import fires_per_day, with_fire_count
-from hazeline.plans.weather import weather_by_city
+from hazeline.plans.weather import CityWeather
 from hazeline.schema import CITY_DAY, WEATHER_VARIABLES
 from hazeline.sinks.outputs import Outputs
 from hazeline.sinks.upserts import UpsertTable, replace_by_key
@@ -44,7 +44,7 @@ def stream_daily_features(
     arrive after a day's readings revise the stored days of their date.
     """
     tables, out = Tables(spark, data_dir), Outputs(spark, out_dir)
-    weather = materialize(weather_by_city(tables.cities, tables.weather))
+    weather = CityWeather.of(tables.cities, tables.weather).materialized()
     fire_counts = _fire_count_table(out, "feature_fire_counts")
     features = daily_totals_table(out, "daily_features", ["pm25"], doubles(WEATHER_VARIABLES), "fire_count long")
 
@@ -53,7 +53,7 @@ def stream_daily_features(
 
     def refresh(stored: DataFrame, changes: DataFrame) -> DataFrame:
         days = add_totals(["pm25"])(stored, changes)
-        return with_fire_count(days.join(weather, CITY_DAY, "left"), fire_counts.read())
+        return with_fire_count(weather.attach_to(days), fire_counts.read())
 
     def fold(events: DataFrame, batch_id: int) -> None:
         days = materialize(events.groupBy("is_fire", *CITY_DAY).agg(*totals(["pm25"])))
