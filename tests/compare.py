@@ -7,7 +7,10 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.sources.tables import SCHEMAS
 
@@ -25,16 +28,24 @@ _SPARK_TYPES = {
 
 
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view for each table of the folder."""
+    """An in-process DuckDB with a copy of each table of the folder.
+
+    The tables go in through Arrow, because Parquet statistics leave out NaN and mislead DuckDB's optimiser.
+    """
     connection = duckdb.connect()
     for name in SCHEMAS:
         path = Path(data_dir, f"{name}.parquet")
         if path.exists():
-            files = path / "**" / "*.parquet" if path.is_dir() else path
-            connection.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+            connection.register(f"{name}_file", pq.read_table(path))
+            connection.sql(f"CREATE TABLE {name} AS SELECT * FROM {name}_file")
     return connection
 
 
+def from_pandas(spark: SparkSession, frame: pd.DataFrame) -> DataFrame:
+    """The frame in Spark, with null where pandas has NaN."""
+    return spark.createDataFrame(pa.Table.from_pandas(frame))
+
+
 def rows_of(df: DataFrame) -> list[tuple]:
     return list(zip(*[column.to_pylist() for column in df.toArrow().columns], strict=True))
 
@@ -68,4 +79,4 @@ def _close(a, b) -> bool:
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if value is not None and not isinstance(value, float)]
     rough = [f"{value:.7g}" if isinstance(value, float) else "" for value in row]
-    return exact, rough
+    return exact, rough, [value for value in row if isinstance(value, float)]
