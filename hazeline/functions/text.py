@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DECIMAL = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+_PLAIN_DECIMAL = r"^-?\d{1,30}+(?:\.\d++)?+\z"
+_ANY_DECIMAL = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 _DATE = r"^(?!0000)\d{4}-\d\d-\d\d"
 _FIELD_AFTER_COMMA = r',( *+"(?:[^"]++|"")*+" *+(?=,|\z)|[^,]*+)'
 
@@ -15,13 +16,17 @@ def file_name(path: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The raw fields of one CSV line; a comma between enclosing double quotes does not split."""
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+    """The fields of one CSV line without enclosing double quotes and outer spaces; quotes protect commas.
 
+    Most lines have neither quotes nor padding, and for those a plain split is several times faster.
+    """
+    fenced = F.concat(F.lit(","), line, F.lit(","))
+    is_plain = ~(line.contains('"') | fenced.contains(", ") | fenced.contains(" ,"))
+    raw_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA), 1)
+    return F.when(is_plain, F.split(line, ",")).otherwise(F.transform(raw_fields, _unquoted))
 
-def field_text(field: Column) -> Column:
-    """A raw field without its enclosing double quotes and outer spaces."""
+
+def _unquoted(field: Column) -> Column:
     field = F.trim(field)
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.like('"%"'), F.trim(inner)).otherwise(field)
@@ -30,13 +35,7 @@ def field_text(field: Column) -> Column:
 def parse_number(text: Column) -> Column:
     """A finite decimal number. A plain cast would also take ``NaN``, ``Infinity``, ``1d`` and ``0x1p3``."""
     number = text.cast("double")
-    return F.when(text.rlike(_DECIMAL) & ~_overflows(text), number)
-
-
-def _overflows(text: Column) -> Column:
-    """Only an exponent or hundreds of digits can overflow, so plain numbers are not parsed twice."""
-    may_overflow = text.contains("e") | text.contains("E") | (F.octet_length(text) > 300)
-    return may_overflow & (F.abs(text.cast("double")) == float("inf"))
+    return F.when(text.rlike(_PLAIN_DECIMAL) | text.rlike(_ANY_DECIMAL) & (F.abs(number) < float("inf")), number)
 
 
 def parse_date(text: Column) -> Column:

@@ -61,7 +61,7 @@ class DenseNet:
             for layer_no, (weights, biases) in enumerate(self.layers, start=1)
             for unit_no, bias in enumerate(biases)
         ]
-        return small_table(spark, rows, SCHEMAS["net_units"]).coalesce(1)
+        return small_table(spark, rows, SCHEMAS["net_units"])
 
     def save(self, out: Outputs) -> None:
         """Store the net as the tables ``net_inputs`` and ``net_units``."""

@@ -29,6 +29,9 @@ from hazeline.tasks import ship_with_tasks
 ship_with_tasks(__name__)
 
 MAX_ROWS_PER_SHARD = 50_000
+# Shards drift apart between averages. Full shards are averaged after every pass, and small ones less often.
+MAX_STEPS_PER_AVERAGE = 1_000
+MAX_PASSES_PER_AVERAGE = 20
 
 _HISTORY = "pass_no int, train_mse double, train_mae double, validation_mse double, validation_mae double"
 
@@ -40,7 +43,6 @@ class NetRecipe:
     hidden_units: tuple[int, ...]
     passes: int = 200
     batch_size: int = 16
-    passes_per_average: int = 10
     seed: int = SEED
 
 
@@ -66,14 +68,17 @@ def train_net(rows: DataFrame, keys: Sequence[str], inputs: Sequence[Scale], rec
     if not counts[0]:
         raise ValueError(f"there are no rows with {TARGET} to learn from")
     (target,) = fit_scales(labelled.where("NOT _validates"), [TARGET])
-    shards = _deal(labelled, keys, [*inputs, target], sum(counts))
+    shard_count = _shard_count(sum(counts))
+    shards = _deal(labelled, keys, [*inputs, target], shard_count)
+    steps_per_pass = math.ceil(counts[0] / shard_count / recipe.batch_size)
+    stride = min(max(MAX_STEPS_PER_AVERAGE // steps_per_pass, 1), MAX_PASSES_PER_AVERAGE)
 
     sizes = (len(inputs), *recipe.hidden_units, 1)
     parameters = initial_parameters(sizes, recipe.seed)
     state = np.stack([parameters, np.zeros_like(parameters), np.zeros_like(parameters)])
     error_sums = []
-    for first in range(0, recipe.passes, recipe.passes_per_average):
-        passes = range(first, min(first + recipe.passes_per_average, recipe.passes))
+    for first in range(0, recipe.passes, stride):
+        passes = range(first, min(first + stride, recipe.passes))
         sums = _summed_over_shards(shards, state, sizes, passes, recipe)
         # Single precision hides the order in which Spark added the shards, so that reruns agree.
         state = (sums[: state.size] / counts[0]).astype("f4").astype("f8").reshape(state.shape)
@@ -82,12 +87,16 @@ def train_net(rows: DataFrame, keys: Sequence[str], inputs: Sequence[Scale], rec
     *hidden, (weights, biases) = as_layers(state[0], sizes)
     net = DenseNet(inputs, [*hidden, (weights * target.spread, biases * target.spread + target.center)])
     history = [(number, *_mean_errors(sums, counts, target.spread)) for number, sums in enumerate(error_sums, 1)]
-    return TrainedNet(net, small_table(rows.sparkSession, history, _HISTORY).coalesce(1))
+    return TrainedNet(net, small_table(rows.sparkSession, history, _HISTORY))
 
 
-def _deal(labelled: DataFrame, keys: Sequence[str], scales: Sequence[Scale], rows: int) -> DataFrame:
-    """The standardised rows in random shards, one per partition. Small tables get few, to keep steps many."""
-    shards = max(math.ceil(rows / MAX_ROWS_PER_SHARD), math.ceil(math.sqrt(rows) / 8))
+def _shard_count(rows: int) -> int:
+    """Enough shards to bound their size. A small table gets few, so that a pass still has several steps."""
+    return max(math.ceil(rows / MAX_ROWS_PER_SHARD), math.ceil(math.sqrt(rows) / 8))
+
+
+def _deal(labelled: DataFrame, keys: Sequence[str], scales: Sequence[Scale], shards: int) -> DataFrame:
+    """The standardised rows in random shards, one per partition."""
     standardised = [F.coalesce(scale.apply(), F.lit(0.0)).alias(scale.feature) for scale in scales]
     dealt = labelled.repartition(shards, *keys).sortWithinPartitions(*keys)
     return materialize(dealt.select(*standardised, F.col("_validates").cast("double")))

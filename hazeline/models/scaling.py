@@ -28,11 +28,12 @@ def fit_scales(train: DataFrame, features: Sequence[str]) -> list[Scale]:
     """Each feature's mean and population standard deviation; a constant feature gets spread 1."""
     center = F.when(varies("value"), F.avg("value")).otherwise(F.min("value"))
     spread = F.when(varies("value"), F.stddev_pop("value")).otherwise(1.0)
-    fitted = {number: pair for number, *pair in stacked(train, features).groupBy("column_no").agg(center, spread).collect()}
+    by_feature = stacked(train, features).groupBy("column_no").agg(center, spread)
+    fitted = {number: pair for number, *pair in by_feature.collect()}
     return [Scale(feature, *fitted.get(number, (None, None))) for number, feature in enumerate(features)]
 
 
 def scales_table(spark: SparkSession, scales: Sequence[Scale]) -> DataFrame:
     """The scales in the layout of ``net_inputs``."""
     rows = [(scale.feature, number, scale.center, scale.spread) for number, scale in enumerate(scales)]
-    return small_table(spark, rows, SCHEMAS["net_inputs"]).coalesce(1)
+    return small_table(spark, rows, SCHEMAS["net_inputs"])

@@ -37,13 +37,17 @@ def fill_with_city_median(days: DataFrame, columns: Sequence[str]) -> DataFrame:
     return days.withColumns({c: F.expr(f"coalesce(`{c}`, median(`{c}`) OVER (PARTITION BY city))") for c in columns})
 
 
-def fill_with_median(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace each null by the exact median of its whole column; a column without any value stays null.
+def fill_with_median(df: DataFrame, columns: Sequence[str], approximate: bool = False) -> DataFrame:
+    """Replace each null by the median of its whole column; a column without any value stays null.
 
-    ``df`` is scanned more than once, so it should be a stored or checkpointed table.
+    ``df`` is scanned more than once, so it should be a stored or checkpointed table. The medians are exact
+    unless ``approximate``, which sketches them in a single scan.
     """
-    medians = Distributions(df, columns).quantiles([0.5])
-    return df.withColumns({c: F.expr(f"coalesce(`{c}`, double('{median!r}'))") for c, (median,) in medians.items()})
+    if approximate:
+        medians = dict(approx_quartiles(df, columns).where("n > 0").select("measure", "q50").collect())
+    else:
+        medians = {column: median for column, (median,) in Distributions(df, columns).quantiles([0.5]).items()}
+    return df.withColumns({c: F.expr(f"coalesce(`{c}`, double('{median!r}'))") for c, median in medians.items()})
 
 
 def approx_city_medians(readings: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -56,7 +60,8 @@ def approx_city_medians(readings: DataFrame, columns: Sequence[str]) -> DataFram
         *[F.expr(f"count(`{c}`) AS `{c}_count`") for c in columns],
         *[F.expr(f"kll_sketch_agg_double(`{c}`, {MEDIAN_SKETCH_SIZE}) AS `{c}`") for c in columns],
     )
-    return sketched.withColumns({f"{c}_median": sketched_quantile(c, f"{c}_count", 0.5) for c in columns}).drop(*columns)
+    medians = {f"{c}_median": sketched_quantile(c, f"{c}_count", 0.5) for c in columns}
+    return sketched.withColumns(medians).drop(*columns)
 
 
 def fill_from_city_medians(readings: DataFrame, medians: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -33,15 +33,20 @@ def hcho_hotspot_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def _store_pixel_maps(tables: Tables, out: Outputs) -> DataFrame:
-    """The three composites, the annual spread and the hotspot frequency, all from one shuffle by pixel."""
-    scored = with_zscores(tables.pixels_of("HCHO"))
+    """Composites, annual spread, hotspot frequency and monthly statistics, all from one shuffle by pixel."""
     annual_mean, *seasonal_means = season_means()
-    annual_std = F.stddev_pop("density") * varies("density").cast("int")
-    maps = scored.groupBy(*PIXEL).agg(
-        annual_mean, annual_std.alias("annual_std"), *seasonal_means, F.count_if("is_hotspot").alias("hotspot_months")
+    by_pixel = with_zscores(tables.pixels_of("HCHO")).groupBy(*PIXEL)
+    maps = materialize(
+        by_pixel.agg(
+            annual_mean,
+            (F.stddev_pop("density") * varies("density").cast("int")).alias("annual_std"),
+            *seasonal_means,
+            F.count_if("is_hotspot").alias("hotspot_months"),
+            F.collect_list(F.struct("month_no", "zscore", "is_hotspot")).alias("months"),
+        )
     )
-    stored = out.table("hcho_pixel_maps", maps)
-    months = out.report("monthly_hotspot_stats", hotspots_by_month(scored).orderBy("month_no"))
+    stored = out.table("hcho_pixel_maps", maps.drop("months"))
+    months = out.report("monthly_hotspot_stats", hotspots_by_month(maps.select(F.inline("months"))).orderBy("month_no"))
     out.report(
         "hcho_rasters",
         {"months": [month["month_no"] for month in months], "annual_range": value_range(stored, "annual_mean")},

@@ -11,7 +11,7 @@ from hazeline.schema import MEASURE_HEADERS, SATELLITE_COLUMNS, TIMESTAMP_HEADER
 from hazeline.sinks.outputs import Outputs
 from hazeline.sources.file_names import fire_area, raster_month, raster_pollutant, station_city
 from hazeline.sources.landing import csv_lines, landing_paths, parse_fire_files, parse_station_files, read_landing
-from hazeline.sources.points import with_position
+from hazeline.sources.points import read_point_csv, with_position
 from hazeline.sources.strips import losses_by_file, place_strips, strip_pixels
 from hazeline.sources.tables import Tables
 
@@ -41,9 +41,15 @@ def fire_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return store_with_rejects(Outputs(spark, out_dir), "fire_lines", fires, parsed.rejected)
 
 
-def point_export_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Turn exported NO2 points with GeoJSON text into plain rows of latitude, longitude and density."""
-    exports = with_position(Tables(spark, data_dir).read("point_exports"))
+def point_export_ingest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_path: str | None = None
+) -> DataFrame:
+    """Turn exported NO2 points with GeoJSON text into plain rows of latitude, longitude and density.
+
+    The export is the table ``point_exports``, or the CSV files at ``csv_path`` as the exporter wrote them.
+    """
+    export = read_point_csv(spark, csv_path) if csv_path else Tables(spark, data_dir).read("point_exports")
+    exports = with_position(export)
     points = exports.where("latitude IS NOT NULL").select("latitude", "longitude", "no2_density")
     unusable = exports.where("latitude IS NULL").select("system_index", "no2_density", "geo")
     return store_with_rejects(Outputs(spark, out_dir), "no2_points", points, unusable)

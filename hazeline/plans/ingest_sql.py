@@ -33,7 +33,8 @@ def _field(header: str) -> str:
 def _numbers(headers: dict[str, str]) -> str:
     decimal = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
     return ", ".join(
-        f"""CASE WHEN regexp_full_match({_field(header)}, '{decimal}') AND isfinite(try_cast({_field(header)} AS DOUBLE))
+        f"""CASE WHEN regexp_full_match({_field(header)}, '{decimal}')
+            AND isfinite(try_cast({_field(header)} AS DOUBLE))
             THEN try_cast({_field(header)} AS DOUBLE) END AS {name}"""
         for name, header in headers.items()
     )

@@ -28,7 +28,7 @@ def geotiff_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     out = Outputs(spark, out_dir)
     files = list_files(spark, join_path(data_dir, RAW_FOLDER), "*.tif")
     headers = geotiff.read_headers(files.where(raster_pollutant().isin(*SATELLITE_COLUMNS)))
-    placed = materialize(geotiff.on_common_grids(headers.withColumn("pollutant", raster_pollutant())))
+    placed = geotiff.on_common_grids(materialize(headers.withColumn("pollutant", raster_pollutant())))
     grids = out.table("raster_grids", geotiff.common_grids(placed))
 
     pixels = strip_pixels(place_strips(geotiff.read_strips(placed), grids))

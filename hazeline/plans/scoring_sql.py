@@ -18,7 +18,8 @@ def _predictions(values: str, keys: str) -> str:
     return f"SELECT {keys}, signal[1] AS pred_pm25 FROM ({layer})"
 
 
-_MONTHLY_VALUES = f"SELECT * FROM months UNPIVOT INCLUDE NULLS (amount FOR feature IN ({each('{c}', MONTHLY_FEATURES)}))"
+_MONTHLY_VALUES = f"""
+SELECT * FROM months UNPIVOT INCLUDE NULLS (amount FOR feature IN ({each("{c}", MONTHLY_FEATURES)}))"""
 
 SAVED_NET_AQI = f"""
 WITH months AS ({MONTHLY_DATABASE})

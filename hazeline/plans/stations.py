@@ -103,10 +103,10 @@ def monthly_means_direct(spark: SparkSession, data_dir: str) -> DataFrame:
     return months_of_readings(Tables(spark, data_dir).readings)
 
 
-def readings_median_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill every gap in the raw readings with the measure's exact median over the whole table."""
+def readings_median_fill(spark: SparkSession, data_dir: str, approximate: bool = False) -> DataFrame:
+    """Fill every gap in the raw readings with the measure's median over the whole table, exact by default."""
     readings = Tables(spark, data_dir).readings.select(*_READING_KEYS, *CORE_MEASURES)
-    return fill_with_median(readings, CORE_MEASURES)
+    return fill_with_median(readings, CORE_MEASURES, approximate)
 
 
 def approx_city_median_fill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hazeline.operators.joins import broadcast_if_small
 from hazeline.operators.nearest import nearest_cells
-from hazeline.operators.rollups import daily_means
+from hazeline.operators.rollups import daily_means, shift_clock
 from hazeline.schema import CITY_DAY, WEATHER_VARIABLES
 from hazeline.sinks.outputs import Outputs
 from hazeline.sources.tables import Tables
@@ -54,10 +54,14 @@ def nearest_weather_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_cells(tables.cities, tables.weather)
 
 
-def city_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every city the daily mean weather of its nearest grid cell."""
+def city_daily_weather(spark: SparkSession, data_dir: str, time_zone: str | None = None) -> DataFrame:
+    """Give every city the daily mean weather of its nearest grid cell.
+
+    Days run by the grid's own clock, UTC, or by that of ``time_zone`` to line them up with the stations' days.
+    """
     tables = Tables(spark, data_dir)
-    return CityWeather.of(tables.cities, tables.weather).all_days()
+    grid = shift_clock(tables.weather, "valid_time", "UTC", time_zone) if time_zone else tables.weather
+    return CityWeather.of(tables.cities, grid).all_days()
 
 
 def weather_grid_daily(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -64,7 +64,11 @@ class UpsertTable:
 
     def _read(self, sections: Iterable[str]) -> DataFrame:
         live = self._record["live"]
-        paths = [join_path(self._folder, f"section={_folder_name(s)}", f"slot={live[s]}") for s in sections if s in live]
+        paths = [
+            join_path(self._folder, f"section={_folder_name(section)}", f"slot={live[section]}")
+            for section in sections
+            if section in live
+        ]
         if not paths:
             return small_table(self._spark, [], self._schema)
         return self._spark.read.schema(self._schema).parquet(*paths)

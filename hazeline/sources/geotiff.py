@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -81,10 +81,13 @@ def on_common_grids(headers: DataFrame) -> DataFrame:
     """Add each file's ``row_shift`` and ``col_shift`` on the smallest grid around its ``pollutant``'s files.
 
     Fails on a file that is not on that grid's lattice, since its pixels would silently land elsewhere.
+    ``headers`` is scanned twice, so it should be checkpointed.
     """
-    gas = Window.partitionBy("pollutant")
-    dx, dy = F.min("dx").over(gas), F.min("dy").over(gas)
-    rows, cols = (F.max("y0").over(gas) - F.col("y0")) / dy, (F.col("x0") - F.min("x0").over(gas)) / dx
+    lattices = headers.groupBy("pollutant").agg(
+        F.struct(*[F.min(name).alias(name) for name in ("x0", "dx", "dy")], F.max("y0").alias("y0")).alias("grid")
+    )
+    dx, dy = F.col("grid.dx"), F.col("grid.dy")
+    rows, cols = (F.col("grid.y0") - F.col("y0")) / dy, (F.col("x0") - F.col("grid.x0")) / dx
     misfit = F.greatest(
         F.abs(rows - F.rint(rows)),
         F.abs(cols - F.rint(cols)),
@@ -92,12 +95,11 @@ def on_common_grids(headers: DataFrame) -> DataFrame:
         (F.col("dy") / dy - 1) * F.col("n_rows"),
     )
     problem = F.raise_error(F.concat("file_path", F.lit(" is not on the grid of its pollutant's other files")))
-    return headers.withColumns(
-        {
-            name: F.when(misfit <= _ALIGNMENT_TOLERANCE, F.rint(shift).cast("long")).otherwise(problem)
-            for name, shift in (("row_shift", rows), ("col_shift", cols))
-        }
-    )
+    shifts = {
+        name: F.when(misfit <= _ALIGNMENT_TOLERANCE, F.rint(shift).cast("long")).otherwise(problem)
+        for name, shift in (("row_shift", rows), ("col_shift", cols))
+    }
+    return headers.join(F.broadcast(lattices), "pollutant").withColumns(shifts).drop("grid")
 
 
 def common_grids(placed: DataFrame) -> DataFrame:

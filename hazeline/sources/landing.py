@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.functions.text import field_text, parse_date, parse_number, parse_timestamp, split_fields
+from hazeline.functions.text import parse_date, parse_number, parse_timestamp, split_fields
 from hazeline.operators.frames import computed_once, small_table
 from hazeline.schema import MEASURE_HEADERS, TIMESTAMP_HEADER
 from hazeline.sources.file_names import fire_area, station_city
@@ -78,7 +78,7 @@ def csv_lines(landing: DataFrame, **per_file: Column) -> DataFrame:
 
 def _header_names(first_line: Column) -> Column:
     text = F.rtrim(F.ltrim(first_line, F.lit("\N{BYTE ORDER MARK}")), F.lit("\r"))
-    return F.when(F.trim(text) != "", F.transform(split_fields(text), field_text)).otherwise(F.array())
+    return F.when(F.trim(text) != "", split_fields(text)).otherwise(F.array())
 
 
 def _with_headers(lines: DataFrame, per_file: Mapping[str, Column]) -> DataFrame:
@@ -120,7 +120,7 @@ def _parse(
         return (F.array_position("headers", header) - 1).cast("int")
 
     def text_at(at: Column) -> Column:
-        return field_text(F.get("fields", at))
+        return F.get("fields", at)
 
     layout = {
         "width": F.size("headers"),

@@ -11,7 +11,7 @@ from pyspark.sql.types import DoubleType
 
 from hazeline.operators.rasters import Grid
 from hazeline.schema import ALL_MEASURES, WEATHER_VARIABLES
-from hazeline.storage import exists, join_path
+from hazeline.storage import exists, is_file, join_path
 
 
 def doubles(columns: Iterable[str]) -> str:
@@ -71,9 +71,13 @@ class Tables:
         return nan_to_null(self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name)))
 
     def stream(self, name: str) -> DataFrame:
-        """The table as a stream of its files. The one-name glob lets the table be a single file too."""
+        """The table as a stream of its files."""
+        path = self.path(name)
+        if is_file(self.spark, path):
+            # A file stream takes a folder or a glob, so a table of one file is named by a glob.
+            path = join_path(self.folder, f"{{{name}.parquet}}")
         reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", BYTES_PER_BATCH)
-        return nan_to_null(reader.parquet(join_path(self.folder, f"{{{name}.parquet}}")))
+        return nan_to_null(reader.parquet(path))
 
     @property
     def readings(self) -> DataFrame:

@@ -48,6 +48,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    filesystem, location = _locate(spark, path)
+    return filesystem.exists(location) and filesystem.getFileStatus(location).isFile()
+
+
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Write one small JSON document, replacing an earlier one."""
     filesystem, location = _locate(spark, path)

@@ -22,7 +22,7 @@ def stream_hotspot_refresh(
 ) -> DataFrame:
     """Keep the formaldehyde hotspots current as monthly rasters arrive and shift each pixel's baseline.
 
-    The stream's state is twelve densities per pixel. Each pixel that a batch touches is judged afresh and its
+    The stream's state is twelve densities per pixel. Each pixel that a batch touches is scored afresh and its
     stored list of hotspots replaced, which adds, revises and withdraws them alike.
     """
     out = Outputs(spark, out_dir)

@@ -71,7 +71,7 @@ def stream_closed_day_aqi(
 ) -> DataFrame:
     """Publish a daily AQI that is final after two days; later and undated readings go to a side table.
 
-    Lateness is judged by each reading's own delivery date. A watermark would make it depend on batch
+    Lateness goes by each reading's own delivery date. A watermark would make it depend on batch
     boundaries, let one wrong clock close days early, and drop the late rows without a trace.
     """
     out = Outputs(spark, out_dir)

@@ -57,13 +57,14 @@ def test_only_real_times_in_the_exact_form_are_parsed(spark):
 
 def test_fields_lose_their_quotes_and_padding(spark):
     expected = {
-        "a,,c,": ["a", "", "c", ""],
+        "a,,c d,": ["a", "", "c d", ""],
+        " a,b ": ["a", "b"],
         ' a , " b " ,""': ["a", "b", ""],
         '"x, y","say ""hi""",z': ["x, y", 'say "hi"', "z"],
         '5" pipe,"open,"': ['5" pipe', "open,"],
         '"never closed,b': ['"never closed', "b"],
     }
-    assert_maps(spark, lambda line: F.transform(text.split_fields(line), text.field_text), expected)
+    assert_maps(spark, text.split_fields, expected)
 
 
 @pytest.mark.parametrize("decimals", [1, 6])

@@ -30,7 +30,8 @@ def test_the_newest_raster_wins_in_any_order_of_arrival(spark, data, out_dir, tm
     early, late = datetime(2025, 1, 1), datetime(2025, 2, 1)
     data.add("raster_grids", [unit_grid("CO")])
     data.add("raster_pixels", [("CO", 1, 0, col, NAN if col == 0 else 1) for col in range(4)] + [("N/A?", 2, 0, 0, 5)])
-    data.add("raster_strips", [("a/CO_2024_Month_1.tif", 0, 2, [7, 7], late), ("b/CO_2024_Month_1.tif", 0, 3, [NAN], late)])
+    data.add("raster_strips", [("a/CO_2024_Month_1.tif", 0, 2, [7, 7], late)])
+    data.add("raster_strips", [("b/CO_2024_Month_1.tif", 0, 3, [NAN], late)])
     with stopped_at_record(upserts, 2):
         incremental.raster_redelivery_upsert(spark, data.path, out_dir)
     assert incremental.current_pixels(Outputs(spark, out_dir)).read().where("file_path IS NULL").count() == 5

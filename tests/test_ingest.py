@@ -5,14 +5,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from hazeline.plans import ingest, ingest_sql
-from hazeline.sources.points import read_point_csv, with_position
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.folders import NAN, report, station_file, unit_grid
 
 # Made-up deliveries, damaged on purpose.
 FILES = {
     station_file("St. Öl+Port, 50% [East]"): (
-        '﻿"NO2 (µg/m³)", Timestamp ,Remark,PM2.5 (µg/m³)\r\n'
+        '\N{BYTE ORDER MARK}"NO2 (µg/m³)", Timestamp ,Remark,PM2.5 (µg/m³)\r\n'
         '" 7.5 ","2024-01-01 00:00:00","inlet, cleaned",NA\r\n'
         "\r\n"
         "8,2024-01-01 00:15:00\r\n"
@@ -27,7 +26,9 @@ FILES = {
     station_file("Empty"): "",
     station_file("Backup") + ".bak": "Timestamp\n2024-01-02 10:00:00\n",
     station_file("Lower").lower(): "Timestamp\n2024-01-02 10:00:00\n",
-    "fires/viirs-jpss1_2024_North.csv": "frp,acq_date,confidence,latitude\n1.5,2024-03-01,n,30\nx,2024-10-02\n2,03/01/24\n",
+    "fires/viirs-jpss1_2024_North.csv": (
+        "frp,acq_date,confidence,latitude\n1.5,2024-03-01,n,30\nx,2024-10-02\n2,03/01/24\n"
+    ),
 }
 
 
@@ -55,7 +56,8 @@ def test_station_fields_bind_by_header_and_bad_lines_are_set_aside(spark, landin
         "9,2024-01-01 00:30:00,,1,extra": "more fields than the header",
         "2024-01-02 10:00:00,3": "the file has no Timestamp column",
     }
-    assert_same_rows(spark.read.parquet(f"{out_dir}/station_lines_rejected.parquet").drop("file_path"), rejected.items())
+    set_aside = spark.read.parquet(f"{out_dir}/station_lines_rejected.parquet")
+    assert_same_rows(set_aside.drop("file_path"), rejected.items())
 
 
 def test_fire_files_are_typed(spark, landing):
@@ -111,4 +113,4 @@ def test_unusable_points_are_set_aside(spark, data, out_dir):
 def test_point_export_csv(spark, tmp_path):
     file = tmp_path / "points.csv"
     file.write_text('system:index,NO2_density,.geo\n0,1e-5,"{""type"":""Point"",""coordinates"":[77.2,28.6]}"\n')
-    assert_same_rows(with_position(read_point_csv(spark, str(file))).drop("geo"), [("0", 1e-5, 28.6, 77.2)])
+    assert_same_rows(ingest.point_export_ingest(spark, str(tmp_path), csv_path=str(file)), [(28.6, 77.2, 1e-5)])

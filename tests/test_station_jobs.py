@@ -85,7 +85,8 @@ def test_sketched_city_medians_are_central_and_only_fill_gaps(spark, data, out_d
 
 
 def test_csv_export_reads_back_without_loss_and_replaces_itself(spark, data, out_dir):
-    names = ["Port, Upper", ' padded "quote" ', "back\\slash\\", "दिल्ली", "#1", "two\nlines", "a\r\nb", "", " ", "null"]
+    names = ["Port, Upper", ' padded "quote" ', "back\\slash\\", "दिल्ली", "#1"]
+    names += ["two\nlines", "a\r\nb", "", " ", "null"]
     data.add("station_readings", [reading(name, "2024-01-01", pm25=0.1 + 0.2, co=1e-7) for name in names])
     stations.daily_csv_export(spark, data.path, out_dir)
     exported = stations.daily_csv_export(spark, data.path, out_dir).select("city", "pm25", "co", "no2")

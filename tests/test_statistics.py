@@ -60,11 +60,14 @@ def test_sketched_quartiles_keep_their_rank_error(spark):
             assert (values > estimate).mean() <= 1.001 - fraction
 
 
-@pytest.mark.parametrize("values", [[0, 1, 5], [7, 7], np.linspace(-0.3, 0.9, 31).tolist(), [0.1 * i for i in range(61)]])
+@pytest.mark.parametrize(
+    "values", [[0, 1, 5], [7, 7], np.linspace(-0.3, 0.9, 31).tolist(), [0.1 * step for step in range(61)]]
+)
 def test_histogram_agrees_with_numpy(spark, values):
     counts, edges = np.histogram(values, 30)
     df = small_table(spark, zip([*values, None]), "error double")
-    assert_same_rows(histogram(df, "error", 30, "n"), zip(range(30), edges[:-1], edges[1:], counts.tolist(), strict=True))
+    expected = zip(range(30), edges[:-1], edges[1:], counts.tolist(), strict=True)
+    assert_same_rows(histogram(df, "error", 30, "n"), expected)
 
 
 def test_histogram_of_nothing_has_no_bins(spark):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hazeline.models.split import with_split
 from hazeline.models.trees import TreeModel, boosting, forest
 from hazeline.plans import daily, daily_models, daily_sql
-from hazeline.schema import BASE_FEATURES, DAILY_FEATURES, WEATHER_VARIABLES
+from hazeline.schema import BASE_FEATURES, CITY_DAY, DAILY_FEATURES, WEATHER_VARIABLES
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.folders import NAN, DataFolder, map_features, reading, report
 
@@ -28,7 +28,8 @@ def land(spark, tmp_path_factory) -> str:
     readings = [reading("Low", None, pm25=1_000)]
     for city, level in levels.items():
         for day in days:
-            measures = dict(zip(BASE_FEATURES, random.random(9), strict=True)) | {"co": level * random.uniform(0.5, 1.5)}
+            measures = dict(zip(BASE_FEATURES, random.random(9), strict=True))
+            measures["co"] = level * random.uniform(0.5, 1.5)
             pm25 = NAN if city == "Silent" else 40 * measures["co"] + random.normal()
             readings.append(reading(city, str(day), pm25=pm25, **measures))
     data.add("station_readings", readings).add("fire_detections", [{"acq_date": date(2024, 3, 1)}, {}])
@@ -54,7 +55,8 @@ def test_the_split_is_even_in_every_group_and_ignores_row_order(spark):
 
 def test_the_split_job_covers_the_training_rows(spark, land):
     split = daily.train_test_split(spark, land)
-    assert_matches_sql(split.drop("is_train"), f"SELECT city, obs_date, pm25 FROM ({daily_sql.DAILY_TRAINING_ROWS})", land)
+    training_rows = f"SELECT city, obs_date, pm25 FROM ({daily_sql.DAILY_TRAINING_ROWS})"
+    assert_matches_sql(split.drop("is_train"), training_rows, land)
     sides = dict(split.groupBy("is_train").count().collect())
     assert abs(sides[False] - sum(sides.values()) / 5) <= 1.5 * sum(sides.values()) ** 0.5
 
@@ -87,10 +89,12 @@ def test_importances_find_the_feature_that_matters(spark, land):
 
 def test_models_are_compared_on_their_stored_held_out_days(spark, land, out_dir):
     results = daily_models.model_comparison(spark, land, out_dir, [*SMALL_FORESTS, SMALL_BOOSTED]).collect()
-    assert [(row.feature_count, row.complete_rows) for row in results] == [(9, 1_000), (12, 1_000), (20, 776), (20, 776)]
+    sizes = [(row.feature_count, row.complete_rows) for row in results]
+    assert sizes == [(9, 1_000), (12, 1_000), (20, 776), (20, 776)]
     held_out = {row.model: spark.read.parquet(f"{out_dir}/{row.model}_held_out.parquet").toPandas() for row in results}
     for row in results:
-        assert (row.test_rows, row.mae) == pytest.approx((len(held_out[row.model]), held_out[row.model].residual.abs().mean()))
+        assert row.test_rows == len(held_out[row.model])
+        assert row.mae == pytest.approx(held_out[row.model].residual.abs().mean())
     assert sorted(held_out["forest_full"].pm25) == sorted(held_out["boosted_full"].pm25)
 
 
@@ -107,4 +111,4 @@ def test_the_whole_job_scores_incomplete_days_and_saves_reloadable_models(spark,
     for name in ("forest_full", "boosted_full"):
         rescored = TreeModel.load(spark, f"{out_dir}/models/{name}").score(rows)
         stored = spark.read.parquet(f"{out_dir}/{name}_predictions.parquet")
-        assert_same_rows(rescored.select("city", "obs_date", "pred_pm25"), stored.select("city", "obs_date", "pred_pm25"))
+        assert_same_rows(rescored.select(*CITY_DAY, "pred_pm25"), stored.select(*CITY_DAY, "pred_pm25"))
