@@ -1,0 +1,182 @@
+"""Gradient-boosted trees under squared error, trained across the cluster in a few dozen passes.
+
+Spark ML's ``GBTRegressor`` does not express this model: it gives its first tree full weight whatever the
+learning rate, which at depth 8 overfits for good. It also makes one pass over the data per tree level, 4,000
+in all. Here trees are added fifty at a time, in three passes each:
+
+1. Shards boost on their own rows from the shared residuals, and take turns to supply the next tree's splits.
+2. Every shard runs through those trees in order and tallies its rows per leaf. Spark adds up the tallies, so
+   all training rows decide the leaf values.
+3. The new trees are subtracted from the residuals, which are checkpointed.
+
+Splits from one shard with leaf values from all follow Yamamoto, Ozawa and Wang (2022).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from hazeline.models.shards import deal, shard_count, sum_over_shards
+from hazeline.models.split import SEED
+from hazeline.models.tree_steps import bin_features, explained, grow, leaves_of, predict, tally
+from hazeline.operators.frames import small_table
+from hazeline.schema import PREDICTION, TARGET
+from hazeline.sinks.outputs import Outputs
+from hazeline.storage import join_path, materialize, read_json, write_json
+from hazeline.tasks import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+MAX_ROWS_PER_SHARD = 50_000
+TREES_PER_STEP = 50
+
+_TREES = "tree_no int, features array<double>, thresholds array<double>, leaf_values array<double>"
+
+
+@dataclass(frozen=True)
+class BoostedModel:
+    """A sum of trees on top of the mean PM2.5. A null feature is scored as its training mean.
+
+    ``means`` has the features in order and then the target; ``gains`` is the error removed by each feature.
+    """
+
+    means: dict[str, float]
+    gains: list[float]
+    shapes: np.ndarray
+    leaf_values: np.ndarray
+
+    @property
+    def features(self) -> list[str]:
+        return [name for name in self.means if name != TARGET]
+
+    def score(self, df: DataFrame) -> DataFrame:
+        """Add the prediction."""
+        filled = [F.coalesce(feature, F.lit(self.means[feature])) for feature in self.features]
+        return df.withColumn(PREDICTION, self.means[TARGET] + _sum_of_trees(self.shapes, self.leaf_values, filled))
+
+    def importances(self) -> dict[str, float]:
+        """Each feature's share of the squared error that the splits removed."""
+        total = sum(self.gains) or 1
+        return {feature: gain / total for feature, gain in zip(self.features, self.gains, strict=True)}
+
+    def save(self, out: Outputs) -> None:
+        trees = zip(range(len(self.shapes)), self.shapes[:, 0], self.shapes[:, 1], self.leaf_values, strict=True)
+        out.table("trees", small_table(out.spark, trees, _TREES))
+        write_json(out.spark, out.path("model.json"), {"means": self.means, "gains": self.gains})
+        write_json(out.spark, out.path("features.json"), self.features)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> BoostedModel:
+        trees = sorted(spark.read.schema(_TREES).parquet(join_path(folder, "trees.parquet")).collect())
+        return cls(
+            **read_json(spark, join_path(folder, "model.json")),
+            shapes=np.array([(tree.features, tree.thresholds) for tree in trees]),
+            leaf_values=np.array([tree.leaf_values for tree in trees]),
+        )
+
+
+@dataclass(frozen=True)
+class Boosting:
+    """The settings of boosted trees. Each tree draws its own share of the rows and of the features."""
+
+    trees: int = 500
+    learning_rate: float = 0.05
+    depth: int = 8
+    row_share: float = 0.8
+    feature_share: float = 0.8
+    seed: int = SEED
+
+    def fit(self, train: DataFrame, keys: Sequence[str], features: Sequence[str]) -> BoostedModel:
+        """Learn PM2.5 from complete rows."""
+        rows, *averages = train.agg(F.count("*"), *map(F.avg, [*features, TARGET])).first()
+        if not rows:
+            raise ValueError("there are no complete rows to learn from")
+        means = dict(zip([*features, TARGET], averages, strict=True))
+        count = shard_count(rows, MAX_ROWS_PER_SHARD, coarseness=40)
+        inputs = [F.col(feature).cast("double") for feature in features]
+        shards = deal(train, keys, [*inputs, (F.col(TARGET) - means[TARGET]).alias("_residual")], count)
+
+        shapes, tallies = np.zeros((self.trees, 2, 2**self.depth - 1)), np.zeros((self.trees, 2, 2**self.depth))
+        for first in range(0, self.trees, TREES_PER_STEP):
+            step = range(first, min(first + TREES_PER_STEP, self.trees))
+            new_shapes, new_tallies = shapes[first : step.stop], tallies[first : step.stop]
+            new_shapes.flat = sum_over_shards(shards, new_shapes.size, partial(_propose_shapes, self, step, count))
+            new_tallies.flat = sum_over_shards(shards, new_tallies.size, partial(_tally_leaves, self, step, new_shapes))
+            if step.stop < self.trees:
+                learned = _sum_of_trees(new_shapes, _leaf_values(self, new_tallies), inputs)
+                shards = materialize(shards.withColumn("_residual", F.col("_residual") - learned))
+        return BoostedModel(means, _gains(shapes, tallies, len(features)), shapes, _leaf_values(self, tallies))
+
+
+def _sum_of_trees(shapes: np.ndarray, leaf_values: np.ndarray, inputs: Sequence[Column]) -> Column:
+    def added(*columns: pa.Array) -> pa.Array:
+        return pa.array(predict(shapes, leaf_values, np.column_stack(columns)))
+
+    return F.arrow_udf(added, "double")(*inputs)
+
+
+def _leaf_values(settings: Boosting, tallies: np.ndarray) -> np.ndarray:
+    """Shrunken mean residuals. The extra row in the divisor pulls small leaves towards zero."""
+    return settings.learning_rate * tallies[..., 0, :] / (tallies[..., 1, :] + 1)
+
+
+def _drawn_rows(settings: Boosting, tree_no: int, shard_no: int, rows: int) -> np.ndarray:
+    return np.random.default_rng([settings.seed, tree_no, shard_no]).random(rows) < settings.row_share
+
+
+def _advance(
+    settings: Boosting, shape: np.ndarray, x: np.ndarray, residuals: np.ndarray, drawn: np.ndarray
+) -> np.ndarray:
+    """Tally a tree's drawn rows per leaf, and take what they teach off the shard's residuals."""
+    leaves = leaves_of(shape, x)
+    tallies = tally(leaves[drawn], residuals[drawn], 2**settings.depth)
+    residuals -= _leaf_values(settings, tallies)[leaves]
+    return tallies
+
+
+def _propose_shapes(settings: Boosting, step: range, shards: int, shard: np.ndarray, shard_no: int) -> np.ndarray:
+    """The shapes of the step's trees that it is this shard's turn to supply, and zeros for the others."""
+    shapes = np.zeros((len(step), 2, 2**settings.depth - 1))
+    turns = [tree_no for tree_no in step if tree_no % shards == shard_no]
+    if not turns:
+        return shapes
+    x, residuals = shard[:, :-1].copy(), shard[:, -1].copy()
+    thresholds, binned = bin_features(x)
+    for tree_no in range(step.start, turns[-1] + 1):
+        order = np.random.default_rng([settings.seed, tree_no]).permutation(x.shape[1])
+        features = order[: max(1, int(settings.feature_share * len(order)))]
+        drawn = _drawn_rows(settings, tree_no, shard_no, len(x))
+        shape = grow(thresholds[features], binned[features].compress(drawn, axis=1), residuals[drawn], settings.depth)
+        shape[0] = features[shape[0].astype(int)]
+        _advance(settings, shape, x, residuals, drawn)
+        if tree_no in turns:
+            shapes[tree_no - step.start] = shape
+    return shapes
+
+
+def _tally_leaves(settings: Boosting, step: range, shapes: np.ndarray, shard: np.ndarray, shard_no: int) -> np.ndarray:
+    x, residuals = shard[:, :-1].copy(), shard[:, -1].copy()
+    return np.array(
+        [
+            _advance(settings, shape, x, residuals, _drawn_rows(settings, tree_no, shard_no, len(x)))
+            for tree_no, shape in zip(step, shapes, strict=True)
+        ]
+    )
+
+
+def _gains(shapes: np.ndarray, tallies: np.ndarray, features: int) -> list[float]:
+    """Per feature, the squared error that its splits removed from all shards' rows, worked up from the leaves."""
+    gains, children = np.zeros(features), tallies.swapaxes(0, 1)
+    while (width := children.shape[-1] // 2) > 0:
+        left, right = children[..., ::2], children[..., 1::2]
+        children = left + right
+        gain = np.maximum(explained(left) + explained(right) - explained(children), 0)
+        np.add.at(gains, shapes[:, 0, width - 1 : 2 * width - 1].astype(int), gain)
+    return gains.tolist()

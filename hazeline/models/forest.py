@@ -1,0 +1,76 @@
+"""Random forests for PM2.5, as Spark ML pipelines."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import Imputer, VectorAssembler
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import DataFrame, SparkSession
+
+from hazeline.models.shards import deal, shard_count
+from hazeline.models.split import SEED
+from hazeline.schema import PREDICTION, TARGET
+from hazeline.sinks.outputs import Outputs
+from hazeline.storage import join_path, read_json, write_json
+
+MAX_ROWS_PER_SHARD = 100_000
+
+
+@dataclass(frozen=True)
+class ForestModel:
+    """A fitted forest with its ordered features. A null feature is scored as its training mean."""
+
+    features: Sequence[str]
+    fitted: PipelineModel
+
+    def score(self, df: DataFrame) -> DataFrame:
+        """Add the prediction."""
+        return self.fitted.transform(df).select(*df.columns, PREDICTION)
+
+    def importances(self) -> dict[str, float]:
+        """Each feature's share of the squared error that the splits removed, averaged over the trees."""
+        return dict(zip(self.features, self.fitted.stages[-1].featureImportances.toArray().tolist(), strict=True))
+
+    def save(self, out: Outputs) -> None:
+        self.fitted.write().overwrite().save(out.path("estimator"))
+        write_json(out.spark, out.path("features.json"), list(self.features))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> ForestModel:
+        features = read_json(spark, join_path(folder, "features.json"))
+        return cls(features, PipelineModel.load(join_path(folder, "estimator")))
+
+
+@dataclass(frozen=True)
+class Forest:
+    """The settings of a random forest. Its depth is bounded so that the model does not grow with the data."""
+
+    trees: int
+    depth: int = 8
+    min_rows_per_leaf: int = 5
+    seed: int = SEED
+
+    def fit(self, train: DataFrame, keys: Sequence[str], features: Sequence[str]) -> ForestModel:
+        """Learn PM2.5 from complete rows."""
+        if not (rows := train.count()):
+            raise ValueError("there are no complete rows to learn from")
+        shards = deal(train, keys, [*features, TARGET], shard_count(rows, MAX_ROWS_PER_SHARD, coarseness=40))
+        filled = [f"_filled_{feature}" for feature in features]
+        stages = [
+            Imputer(inputCols=list(features), outputCols=filled),
+            VectorAssembler(inputCols=filled, outputCol="_features"),
+            RandomForestRegressor(
+                featuresCol="_features",
+                labelCol=TARGET,
+                predictionCol=PREDICTION,
+                numTrees=self.trees,
+                maxDepth=self.depth,
+                minInstancesPerNode=self.min_rows_per_leaf,
+                cacheNodeIds=True,
+                seed=self.seed,
+            ),
+        ]
+        return ForestModel(features, Pipeline(stages=stages).fit(shards))

@@ -10,20 +10,20 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.models.backprop import adam_pass, as_layers, initial_parameters, predict
 from hazeline.models.dense_net import DenseNet
 from hazeline.models.scaling import Scale, fit_scales
+from hazeline.models.shards import deal, shard_count, sum_over_shards
 from hazeline.models.split import SEED, is_held_out
 from hazeline.operators.frames import small_table
 from hazeline.schema import TARGET
-from hazeline.storage import materialize
 from hazeline.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -68,9 +68,10 @@ def train_net(rows: DataFrame, keys: Sequence[str], inputs: Sequence[Scale], rec
     if not counts[0]:
         raise ValueError(f"there are no rows with {TARGET} to learn from")
     (target,) = fit_scales(labelled.where("NOT _validates"), [TARGET])
-    shard_count = _shard_count(sum(counts))
-    shards = _deal(labelled, keys, [*inputs, target], shard_count)
-    steps_per_pass = math.ceil(counts[0] / shard_count / recipe.batch_size)
+    count = shard_count(sum(counts), MAX_ROWS_PER_SHARD, coarseness=8)
+    standardised = [F.coalesce(scale.apply(), F.lit(0.0)).alias(scale.feature) for scale in (*inputs, target)]
+    shards = deal(labelled, keys, [*standardised, F.col("_validates").cast("double")], count)
+    steps_per_pass = math.ceil(counts[0] / count / recipe.batch_size)
     stride = min(max(MAX_STEPS_PER_AVERAGE // steps_per_pass, 1), MAX_PASSES_PER_AVERAGE)
 
     sizes = (len(inputs), *recipe.hidden_units, 1)
@@ -79,7 +80,8 @@ def train_net(rows: DataFrame, keys: Sequence[str], inputs: Sequence[Scale], rec
     error_sums = []
     for first in range(0, recipe.passes, stride):
         passes = range(first, min(first + stride, recipe.passes))
-        sums = _summed_over_shards(shards, state, sizes, passes, recipe)
+        work = partial(_train_shard, recipe, sizes, passes, state)
+        sums = sum_over_shards(shards, state.size + 4 * len(passes), work)
         # Single precision hides the order in which Spark added the shards, so that reruns agree.
         state = (sums[: state.size] / counts[0]).astype("f4").astype("f8").reshape(state.shape)
         error_sums.extend(sums[state.size :].reshape(-1, 2, 2))
@@ -90,41 +92,14 @@ def train_net(rows: DataFrame, keys: Sequence[str], inputs: Sequence[Scale], rec
     return TrainedNet(net, small_table(rows.sparkSession, history, _HISTORY))
 
 
-def _shard_count(rows: int) -> int:
-    """Enough shards to bound their size. A small table gets few, so that a pass still has several steps."""
-    return max(math.ceil(rows / MAX_ROWS_PER_SHARD), math.ceil(math.sqrt(rows) / 8))
-
-
-def _deal(labelled: DataFrame, keys: Sequence[str], scales: Sequence[Scale], shards: int) -> DataFrame:
-    """The standardised rows in random shards, one per partition."""
-    standardised = [F.coalesce(scale.apply(), F.lit(0.0)).alias(scale.feature) for scale in scales]
-    dealt = labelled.repartition(shards, *keys).sortWithinPartitions(*keys)
-    return materialize(dealt.select(*standardised, F.col("_validates").cast("double")))
-
-
-def _summed_over_shards(
-    shards: DataFrame, state: np.ndarray, sizes: Sequence[int], passes: range, recipe: NetRecipe
-) -> np.ndarray:
-    """Run :func:`_train_shard` on every shard and add up the vectors, position by position."""
-
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if blocks := [np.asarray(batch.to_tensor()) for batch in batches]:
-            values = _train_shard(np.concatenate(blocks), state.copy(), sizes, passes, recipe)
-            yield pa.record_batch({"position": np.arange(len(values)), "value": values})
-
-    added = shards.mapInArrow(train, "position long, value double").groupBy("position").sum("value").toArrow()
-    return added.sort_by("position").column(1).to_numpy()
-
-
 def _train_shard(
-    shard: np.ndarray, state: np.ndarray, sizes: Sequence[int], passes: range, recipe: NetRecipe
+    recipe: NetRecipe, sizes: Sequence[int], passes: range, state: np.ndarray, shard: np.ndarray, shard_no: int
 ) -> np.ndarray:
     """The state after the passes, weighted by the rows learned from, followed by each pass's summed errors."""
     x, y, validates = shard[:, :-2], shard[:, -2], shard[:, -1] == 1
-    learning = np.flatnonzero(~validates)
-    errors = []
+    state, learning, errors = state.copy(), np.flatnonzero(~validates), []
     for pass_no in passes:
-        order = np.random.default_rng([recipe.seed, pass_no]).permutation(learning)
+        order = np.random.default_rng([recipe.seed, pass_no, shard_no]).permutation(learning)
         adam_pass(state, sizes, x[order], y[order], recipe.batch_size, pass_no)
         misses = np.abs(predict(as_layers(state[0], sizes), x) - y)
         errors += [np.sum(misses[part] ** power) for part in (~validates, validates) for power in (2, 1)]

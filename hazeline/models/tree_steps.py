@@ -1,0 +1,76 @@
+"""The arithmetic that one task does for boosted trees: choosing splits, and sending rows to their leaves.
+
+A tree is complete. Its *shape* holds a feature number and a threshold for each inner node in heap order, and
+a node that does not split has an infinite threshold, which sends all rows left.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+from hazeline.tasks import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+BINS = 64
+MIN_ROWS_PER_LEAF = 5
+
+
+def leaves_of(shape: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """The leaf number of each row."""
+    features, thresholds = shape[0].astype(np.intp), shape[1]
+    row_starts, node = np.arange(len(x)) * x.shape[1], np.zeros(len(x), np.intp)
+    for _ in range(len(thresholds).bit_length()):
+        node = 2 * node + 1 + (x.take(row_starts + features[node]) > thresholds[node])
+    return node - len(thresholds)
+
+
+def predict(shapes: np.ndarray, leaf_values: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """What the trees add up to for each row."""
+    return sum(values[leaves_of(shape, x)] for shape, values in zip(shapes, leaf_values, strict=True))
+
+
+def tally(groups: np.ndarray, residuals: np.ndarray, size: int) -> np.ndarray:
+    """The summed residuals and the number of rows of each group."""
+    return np.array([np.bincount(groups, residuals, size), np.bincount(groups, minlength=size)])
+
+
+def explained(tallies: np.ndarray) -> np.ndarray:
+    """The squared error that predicting each group's mean removes."""
+    return tallies[0] ** 2 / np.maximum(tallies[1], 1)
+
+
+def bin_features(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One row per feature of its candidate thresholds, and one of how many of them lie below each value."""
+    thresholds = np.quantile(x, np.arange(1, BINS) / BINS, axis=0).T
+    return thresholds, np.array([np.searchsorted(*pair) for pair in zip(thresholds, x.T, strict=True)], np.uint8)
+
+
+def grow(thresholds: np.ndarray, binned: np.ndarray, residuals: np.ndarray, depth: int) -> np.ndarray:
+    """The shape whose splits, level by level, remove the most squared error."""
+    shape = np.array([np.zeros(2**depth - 1), np.full(2**depth - 1, np.inf)])
+    node = np.zeros(len(residuals), np.intp)
+    for _ in range(depth):
+        nodes = np.flatnonzero(np.bincount(node) >= 2 * MIN_ROWS_PER_LEAF)
+        if not len(nodes):
+            break
+        rows = np.flatnonzero(np.isin(node, nodes))
+        binned, residuals, place = binned.take(rows, axis=1), residuals[rows], np.searchsorted(nodes, node[rows])
+        feature, cut, splits = _best_splits(binned, residuals, place, len(nodes))
+        shape[:, nodes[splits]] = feature[splits], thresholds[feature, cut][splits]
+        goes_right = splits[place] & (binned[feature[place], np.arange(len(rows))] > cut[place])
+        node = 2 * nodes[place] + 1 + goes_right
+    return shape
+
+
+def _best_splits(binned: np.ndarray, residuals: np.ndarray, place: np.ndarray, nodes: int) -> tuple[np.ndarray, ...]:
+    """For each node: the best feature, the last bin to go left, and whether that split gains anything."""
+    sums, sizes = tally(place, residuals, nodes)
+    centred = np.tile(residuals - (sums / sizes)[place], len(binned))
+    cells = (place * len(binned) * BINS + binned) + np.arange(len(binned))[:, None] * BINS
+    tallies = tally(cells.ravel(), centred, nodes * len(binned) * BINS)
+    left_sum, left = tallies.reshape(2, nodes, -1, BINS).cumsum(axis=3)
+    right = sizes[:, None, None] - left
+    divisor = np.where(np.minimum(left, right) < MIN_ROWS_PER_LEAF, np.inf, left * right)
+    gains = (left_sum**2 / divisor).reshape(nodes, -1)
+    return *np.divmod(gains.argmax(axis=1), BINS), gains.max(axis=1) > 0

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hazeline.functions.sketches import sketched_quantile
 from hazeline.operators.joins import lookup_join
 from hazeline.operators.quantiles import Distributions
+from hazeline.operators.statistics import approx_quartiles
 
 # Keeps a sketched median within about 0.3% of the middle rank.
 MEDIAN_SKETCH_SIZE = 1_024

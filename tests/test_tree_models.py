@@ -1,22 +1,24 @@
-"""The daily models. The jobs are run with small ensembles; the full sizes differ only in their tree count."""
+"""The daily models: their mechanics on made-up tables with small ensembles, and their accuracy at full size."""
 
 from dataclasses import replace
 from datetime import date, datetime, timedelta
-from functools import partial
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from hazeline.models import boosting, tree_steps
+from hazeline.models.boosting import BoostedModel, Boosting
+from hazeline.models.forest import Forest, ForestModel
 from hazeline.models.split import with_split
-from hazeline.models.trees import TreeModel, boosting, forest
 from hazeline.plans import daily, daily_models, daily_sql
 from hazeline.schema import BASE_FEATURES, CITY_DAY, DAILY_FEATURES, WEATHER_VARIABLES
-from tests.compare import assert_matches_sql, assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows, from_pandas
 from tests.folders import NAN, DataFolder, map_features, reading, report
 
-SMALL_FORESTS = [replace(spec, learner=partial(forest, 12)) for spec in daily_models.COMPARED_MODELS[:3]]
-SMALL_BOOSTED = replace(daily_models.BOOSTED_FULL, learner=partial(boosting, 3))
+SMALL_FORESTS = [replace(spec, learner=Forest(12)) for spec in daily_models.COMPARED_MODELS[:3]]
+SMALL_BOOSTED = replace(daily_models.BOOSTED_FULL, learner=Boosting(trees=60))
 
 
 @pytest.fixture(scope="module")
@@ -38,11 +40,53 @@ def land(spark, tmp_path_factory) -> str:
     return data.path
 
 
-def test_the_full_models_have_their_stated_sizes(spark):
-    *forests, boosted = (spec.learner() for spec in daily_models.COMPARED_MODELS)
-    assert [(learner.getNumTrees(), learner.getSeed()) for learner in forests] == [(200, 42), (200, 42), (300, 42)]
-    assert (boosted.getMaxIter(), boosted.getStepSize(), boosted.getMaxDepth()) == (500, 0.05, 8)
-    assert (boosted.getSubsamplingRate(), boosted.getFeatureSubsetStrategy(), boosted.getSeed()) == (0.8, "0.8", 42)
+def searched_tree(x: np.ndarray, residuals: np.ndarray, candidates: np.ndarray, depth: int) -> np.ndarray:
+    """Each row's leaf value in the tree found by trying every split of every node."""
+    splits = [x[:, feature] <= threshold for feature in range(x.shape[1]) for threshold in candidates[feature]]
+    splits = [left for left in splits if min(left.sum(), (~left).sum()) >= tree_steps.MIN_ROWS_PER_LEAF]
+    values = np.full(len(x), residuals.sum() / (len(x) + 1))
+    if depth and splits:
+        left = min(splits, key=lambda left: sum(residuals[side].var() * side.sum() for side in (left, ~left)))
+        for side in (left, ~left):
+            values[side] = searched_tree(x[side], residuals[side], candidates, depth - 1)
+    return values
+
+
+@pytest.fixture(scope="module")
+def curve() -> pd.DataFrame:
+    random = np.random.default_rng(13)
+    frame = pd.DataFrame({"id": range(900), "a": random.uniform(-2, 2, 900), "b": random.integers(0, 4, 900), "c": 7})
+    return frame.assign(pm25=100 + 20 * frame.a**2 + 5 * frame.a * frame.b + random.normal(0, 3, 900))
+
+
+def test_boosting_on_one_shard_is_plain_sequential_boosting(spark, curve, monkeypatch):
+    monkeypatch.setattr(boosting, "TREES_PER_STEP", 3)
+    x, y = curve[["a", "b", "c"]].to_numpy(float), curve.pm25.to_numpy()
+    expected = np.full(len(y), y.mean())
+    for _ in range(7):
+        expected += 0.05 * searched_tree(x, y - expected, tree_steps.bin_features(x)[0], depth=3)
+
+    rows = from_pandas(spark, curve)
+    model = Boosting(trees=7, depth=3, row_share=1, feature_share=1).fit(rows, ["id"], ["a", "b", "c"])
+    assert_same_rows(model.score(rows).select("id", "pred_pm25"), enumerate(expected.tolist()))
+    assert model.importances()["c"] == 0
+
+
+def test_boosting_on_more_shards_than_trees_still_learns_from_every_row(spark, curve, monkeypatch):
+    monkeypatch.setattr(boosting, "MAX_ROWS_PER_SHARD", 100)
+    rows = from_pandas(spark, curve)
+    model = Boosting(trees=1, learning_rate=1, depth=2, row_share=1, feature_share=1).fit(rows, ["id"], ["a", "b"])
+    scored = model.score(rows).toPandas()
+    leaves = (scored.pm25 - scored.pm25.mean()).groupby(scored.pred_pm25 - scored.pm25.mean()).agg(["sum", "count"])
+    assert len(leaves) > 1 and np.allclose(leaves["sum"] / (leaves["count"] + 1), leaves.index)
+
+
+@pytest.mark.parametrize("job", [daily_models.forest_baseline, daily_models.forest_pm25, daily_models.boosted_pm25])
+def test_full_models_beat_the_mean_on_held_out_days(spark, sample_dir, job):
+    scored = job(spark, sample_dir).toPandas()
+    train, test = scored[scored.is_train], scored[~scored.is_train]
+    assert abs(len(test) - len(scored) / 5) <= 1.5 * len(scored) ** 0.5
+    assert test.residual.abs().mean() <= 0.6 * (test.pm25 - train.pm25.mean()).abs().mean()
 
 
 def test_the_split_is_even_in_every_group_and_ignores_row_order(spark):
@@ -70,7 +114,7 @@ def test_the_split_job_covers_the_training_rows(spark, land):
     ],
     ids=["baseline", "forest", "boosted"],
 )
-def test_models_beat_the_mean_on_held_out_days(spark, land, out_dir, job, spec, rows):
+def test_models_use_complete_days_and_report_held_out_errors(spark, land, out_dir, job, spec, rows):
     scored = job(spark, land, out_dir, spec).toPandas()
     train, test = scored[scored.is_train], scored[~scored.is_train]
     assert len(scored) == rows and np.allclose(scored.residual, scored.pm25 - scored.pred_pm25)
@@ -108,7 +152,7 @@ def test_the_whole_job_scores_incomplete_days_and_saves_reloadable_models(spark,
     assert len(map_features(out_dir, "pm25_markers")) == len(map_features(out_dir, "pm25_heat_points")) == 5
 
     rows = daily.daily_training_rows(spark, land)
-    for name in ("forest_full", "boosted_full"):
-        rescored = TreeModel.load(spark, f"{out_dir}/models/{name}").score(rows)
+    for name, kind in (("forest_full", ForestModel), ("boosted_full", BoostedModel)):
+        rescored = kind.load(spark, f"{out_dir}/models/{name}").score(rows)
         stored = spark.read.parquet(f"{out_dir}/{name}_predictions.parquet")
         assert_same_rows(rescored.select(*CITY_DAY, "pred_pm25"), stored.select(*CITY_DAY, "pred_pm25"))
