@@ -24,15 +24,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.models.shards import deal, shard_count, sum_over_shards
-from hazeline.models.split import SEED
-from hazeline.models.tree_steps import bin_features, explained, grow, leaves_of, predict, tally
+from hazeline.models.tree_steps import TreeRules, explained, predict
 from hazeline.operators.frames import small_table
 from hazeline.schema import PREDICTION, TARGET
 from hazeline.sinks.outputs import Outputs
 from hazeline.storage import join_path, materialize, read_json, write_json
-from hazeline.tasks import ship_with_tasks
-
-ship_with_tasks(__name__)
 
 MAX_ROWS_PER_SHARD = 50_000
 TREES_PER_STEP = 50
@@ -84,14 +80,10 @@ class BoostedModel:
 
 @dataclass(frozen=True)
 class Boosting:
-    """The settings of boosted trees. Each tree draws its own share of the rows and of the features."""
+    """The settings of boosted trees."""
 
     trees: int = 500
-    learning_rate: float = 0.05
-    depth: int = 8
-    row_share: float = 0.8
-    feature_share: float = 0.8
-    seed: int = SEED
+    rules: TreeRules = TreeRules()
 
     def fit(self, train: DataFrame, keys: Sequence[str], features: Sequence[str]) -> BoostedModel:
         """Learn PM2.5 from complete rows."""
@@ -103,16 +95,17 @@ class Boosting:
         inputs = [F.col(feature).cast("double") for feature in features]
         shards = deal(train, keys, [*inputs, (F.col(TARGET) - means[TARGET]).alias("_residual")], count)
 
-        shapes, tallies = np.zeros((self.trees, 2, 2**self.depth - 1)), np.zeros((self.trees, 2, 2**self.depth))
+        rules, leaves = self.rules, 2**self.rules.depth
+        shapes, tallies = np.zeros((self.trees, 2, leaves - 1)), np.zeros((self.trees, 2, leaves))
         for first in range(0, self.trees, TREES_PER_STEP):
             step = range(first, min(first + TREES_PER_STEP, self.trees))
             new_shapes, new_tallies = shapes[first : step.stop], tallies[first : step.stop]
-            new_shapes.flat = sum_over_shards(shards, new_shapes.size, partial(_propose_shapes, self, step, count))
-            new_tallies.flat = sum_over_shards(shards, new_tallies.size, partial(_tally_leaves, self, step, new_shapes))
+            new_shapes.flat = sum_over_shards(shards, new_shapes.size, partial(rules.propose_shapes, step, count))
+            new_tallies.flat = sum_over_shards(shards, new_tallies.size, partial(rules.tally_leaves, step, new_shapes))
             if step.stop < self.trees:
-                learned = _sum_of_trees(new_shapes, _leaf_values(self, new_tallies), inputs)
+                learned = _sum_of_trees(new_shapes, rules.leaf_values(new_tallies), inputs)
                 shards = materialize(shards.withColumn("_residual", F.col("_residual") - learned))
-        return BoostedModel(means, _gains(shapes, tallies, len(features)), shapes, _leaf_values(self, tallies))
+        return BoostedModel(means, _gains(shapes, tallies, len(features)), shapes, rules.leaf_values(tallies))
 
 
 def _sum_of_trees(shapes: np.ndarray, leaf_values: np.ndarray, inputs: Sequence[Column]) -> Column:
@@ -122,55 +115,6 @@ def _sum_of_trees(shapes: np.ndarray, leaf_values: np.ndarray, inputs: Sequence[
     return F.arrow_udf(added, "double")(*inputs)
 
 
-def _leaf_values(settings: Boosting, tallies: np.ndarray) -> np.ndarray:
-    """Shrunken mean residuals. The extra row in the divisor pulls small leaves towards zero."""
-    return settings.learning_rate * tallies[..., 0, :] / (tallies[..., 1, :] + 1)
-
-
-def _drawn_rows(settings: Boosting, tree_no: int, shard_no: int, rows: int) -> np.ndarray:
-    return np.random.default_rng([settings.seed, tree_no, shard_no]).random(rows) < settings.row_share
-
-
-def _advance(
-    settings: Boosting, shape: np.ndarray, x: np.ndarray, residuals: np.ndarray, drawn: np.ndarray
-) -> np.ndarray:
-    """Tally a tree's drawn rows per leaf, and take what they teach off the shard's residuals."""
-    leaves = leaves_of(shape, x)
-    tallies = tally(leaves[drawn], residuals[drawn], 2**settings.depth)
-    residuals -= _leaf_values(settings, tallies)[leaves]
-    return tallies
-
-
-def _propose_shapes(settings: Boosting, step: range, shards: int, shard: np.ndarray, shard_no: int) -> np.ndarray:
-    """The shapes of the step's trees that it is this shard's turn to supply, and zeros for the others."""
-    shapes = np.zeros((len(step), 2, 2**settings.depth - 1))
-    turns = [tree_no for tree_no in step if tree_no % shards == shard_no]
-    if not turns:
-        return shapes
-    x, residuals = shard[:, :-1].copy(), shard[:, -1].copy()
-    thresholds, binned = bin_features(x)
-    for tree_no in range(step.start, turns[-1] + 1):
-        order = np.random.default_rng([settings.seed, tree_no]).permutation(x.shape[1])
-        features = order[: max(1, int(settings.feature_share * len(order)))]
-        drawn = _drawn_rows(settings, tree_no, shard_no, len(x))
-        shape = grow(thresholds[features], binned[features].compress(drawn, axis=1), residuals[drawn], settings.depth)
-        shape[0] = features[shape[0].astype(int)]
-        _advance(settings, shape, x, residuals, drawn)
-        if tree_no in turns:
-            shapes[tree_no - step.start] = shape
-    return shapes
-
-
-def _tally_leaves(settings: Boosting, step: range, shapes: np.ndarray, shard: np.ndarray, shard_no: int) -> np.ndarray:
-    x, residuals = shard[:, :-1].copy(), shard[:, -1].copy()
-    return np.array(
-        [
-            _advance(settings, shape, x, residuals, _drawn_rows(settings, tree_no, shard_no, len(x)))
-            for tree_no, shape in zip(step, shapes, strict=True)
-        ]
-    )
-
-
 def _gains(shapes: np.ndarray, tallies: np.ndarray, features: int) -> list[float]:
     """Per feature, the squared error that its splits removed from all shards' rows, worked up from the leaves."""
     gains, children = np.zeros(features), tallies.swapaxes(0, 1)

@@ -6,8 +6,11 @@ a node that does not split has an infinite threshold, which sends all rows left.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 
+from hazeline.models.split import SEED
 from hazeline.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -16,6 +19,58 @@ BINS = 64
 MIN_ROWS_PER_LEAF = 5
 
 
+@dataclass(frozen=True)
+class TreeRules:
+    """How each tree is fitted. A shard is a matrix of the features and, last, the residual."""
+
+    learning_rate: float = 0.05
+    depth: int = 8
+    row_share: float = 0.8
+    feature_share: float = 0.8
+    seed: int = SEED
+
+    def leaf_values(self, tallies: np.ndarray) -> np.ndarray:
+        """Shrunken mean residuals. The extra row in the divisor pulls small leaves towards zero."""
+        return self.learning_rate * tallies[..., 0, :] / (tallies[..., 1, :] + 1)
+
+    def propose_shapes(self, trees: range, shards: int, shard: np.ndarray, shard_no: int) -> np.ndarray:
+        """The shapes of those trees that it is this shard's turn to supply, and zeros for the others."""
+        shapes = np.zeros((len(trees), 2, 2**self.depth - 1))
+        turns = [tree_no for tree_no in trees if tree_no % shards == shard_no]
+        if not turns:
+            return shapes
+        x, residuals = shard[:, :-1].copy(), shard[:, -1].copy()
+        thresholds, binned = bin_features(x)
+        for tree_no in range(trees.start, turns[-1] + 1):
+            features, drawn = self._drawn_features(tree_no, x.shape[1]), self._drawn_rows(tree_no, shard_no, len(x))
+            shape = grow(thresholds[features], binned[features].compress(drawn, axis=1), residuals[drawn], self.depth)
+            shape[0] = features[shape[0].astype(int)]
+            self._advance(shape, x, residuals, drawn)
+            if tree_no in turns:
+                shapes[tree_no - trees.start] = shape
+        return shapes
+
+    def tally_leaves(self, trees: range, shapes: np.ndarray, shard: np.ndarray, shard_no: int) -> np.ndarray:
+        """The shard's :func:`tally` of each tree's leaves, every tree seeing what those before it left over."""
+        x, residuals = shard[:, :-1].copy(), shard[:, -1].copy()
+        draws = (self._drawn_rows(tree_no, shard_no, len(x)) for tree_no in trees)
+        return np.array([self._advance(shape, x, residuals, drawn) for shape, drawn in zip(shapes, draws, strict=True)])
+
+    def _drawn_rows(self, tree_no: int, shard_no: int, rows: int) -> np.ndarray:
+        return np.random.default_rng([self.seed, tree_no, 1 + shard_no]).random(rows) < self.row_share
+
+    def _drawn_features(self, tree_no: int, features: int) -> np.ndarray:
+        order = np.random.default_rng([self.seed, tree_no]).permutation(features)
+        return order[: max(1, int(self.feature_share * features))]
+
+    def _advance(self, shape: np.ndarray, x: np.ndarray, residuals: np.ndarray, drawn: np.ndarray) -> np.ndarray:
+        """Tally a tree's drawn rows per leaf, and take what they teach off the residuals."""
+        leaves = leaves_of(shape, x)
+        tallies = tally(leaves[drawn], residuals[drawn], 2**self.depth)
+        residuals -= self.leaf_values(tallies)[leaves]
+        return tallies
+
+
 def leaves_of(shape: np.ndarray, x: np.ndarray) -> np.ndarray:
     """The leaf number of each row."""
     features, thresholds = shape[0].astype(np.intp), shape[1]

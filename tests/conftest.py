@@ -10,11 +10,12 @@ from tests.folders import DataFolder
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session(
-        "local[*]",
-        {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false"},
-    )
+def spark(tmp_path_factory):
+    """Started outside the repository, so that tasks cannot import the package, just as on a bare cluster."""
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+    with pytest.MonkeyPatch.context() as patch:
+        patch.chdir(tmp_path_factory.mktemp("spark"))
+        session = build_session("local[*]", settings | {"spark.ui.showConsoleProgress": "false"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -12,6 +12,7 @@ from hazeline.models import boosting, tree_steps
 from hazeline.models.boosting import BoostedModel, Boosting
 from hazeline.models.forest import Forest, ForestModel
 from hazeline.models.split import with_split
+from hazeline.models.tree_steps import TreeRules
 from hazeline.plans import daily, daily_models, daily_sql
 from hazeline.schema import BASE_FEATURES, CITY_DAY, DAILY_FEATURES, WEATHER_VARIABLES
 from tests.compare import assert_matches_sql, assert_same_rows, from_pandas
@@ -67,7 +68,7 @@ def test_boosting_on_one_shard_is_plain_sequential_boosting(spark, curve, monkey
         expected += 0.05 * searched_tree(x, y - expected, tree_steps.bin_features(x)[0], depth=3)
 
     rows = from_pandas(spark, curve)
-    model = Boosting(trees=7, depth=3, row_share=1, feature_share=1).fit(rows, ["id"], ["a", "b", "c"])
+    model = Boosting(7, TreeRules(depth=3, row_share=1, feature_share=1)).fit(rows, ["id"], ["a", "b", "c"])
     assert_same_rows(model.score(rows).select("id", "pred_pm25"), enumerate(expected.tolist()))
     assert model.importances()["c"] == 0
 
@@ -75,7 +76,7 @@ def test_boosting_on_one_shard_is_plain_sequential_boosting(spark, curve, monkey
 def test_boosting_on_more_shards_than_trees_still_learns_from_every_row(spark, curve, monkeypatch):
     monkeypatch.setattr(boosting, "MAX_ROWS_PER_SHARD", 100)
     rows = from_pandas(spark, curve)
-    model = Boosting(trees=1, learning_rate=1, depth=2, row_share=1, feature_share=1).fit(rows, ["id"], ["a", "b"])
+    model = Boosting(1, TreeRules(learning_rate=1, depth=2, row_share=1, feature_share=1)).fit(rows, ["id"], ["a", "b"])
     scored = model.score(rows).toPandas()
     leaves = (scored.pm25 - scored.pm25.mean()).groupby(scored.pred_pm25 - scored.pm25.mean()).agg(["sum", "count"])
     assert len(leaves) > 1 and np.allclose(leaves["sum"] / (leaves["count"] + 1), leaves.index)
