@@ -68,5 +68,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     results = Outputs(spark, out_dir).within("results")
     stored = results.table(job.__name__, job(spark, **options))
     if as_csv:
-        write_csv(stored, results.path(f"{job.__name__}.csv"))
+        write_csv(results, job.__name__, stored)
     stored.show(PREVIEW_ROWS)

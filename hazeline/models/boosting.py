@@ -65,8 +65,8 @@ class BoostedModel:
     def save(self, out: Outputs) -> None:
         trees = zip(range(len(self.shapes)), self.shapes[:, 0], self.shapes[:, 1], self.leaf_values, strict=True)
         out.table("trees", small_table(out.spark, trees, _TREES))
-        write_json(out.spark, out.path("model.json"), {"means": self.means, "gains": self.gains})
-        write_json(out.spark, out.path("features.json"), self.features)
+        write_json(out.spark, out.claim("model.json"), {"means": self.means, "gains": self.gains})
+        write_json(out.spark, out.claim("features.json"), self.features)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> BoostedModel:

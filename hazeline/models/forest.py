@@ -35,8 +35,8 @@ class ForestModel:
         return dict(zip(self.features, self.fitted.stages[-1].featureImportances.toArray().tolist(), strict=True))
 
     def save(self, out: Outputs) -> None:
-        self.fitted.write().overwrite().save(out.path("estimator"))
-        write_json(out.spark, out.path("features.json"), list(self.features))
+        self.fitted.write().overwrite().save(out.claim("estimator"))
+        write_json(out.spark, out.claim("features.json"), list(self.features))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> ForestModel:

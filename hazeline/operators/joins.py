@@ -15,7 +15,7 @@ class UnknownCityError(ValueError):
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Measure whether a checkpointed table of plain columns is small enough to send to every executor.
+    """Measure whether a checkpointed table is small enough to send to every executor.
 
     Spark has no size for a checkpoint, and adaptive execution only learns it after the large side of the join
     has been shuffled. A session that has broadcasts turned off is respected.
@@ -23,7 +23,9 @@ def fits_broadcast(df: DataFrame) -> bool:
     if df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
     texts = [f"sum(octet_length(`{name}`))" for name, kind in df.dtypes if kind == "string"]
-    sizes = df.selectExpr(f"count(*) * {8 * (len(df.columns) + 1)}", *texts).first()
+    # An element of a nested value takes at most eight bytes for each character of its JSON form.
+    nested = [f"sum(octet_length(to_json(`{name}`))) * 8" for name, kind in df.dtypes if kind.endswith(">")]
+    sizes = df.selectExpr(f"count(*) * {8 * (len(df.columns) + 1)}", *texts, *nested).first()
     return sum(size or 0 for size in sizes) <= MAX_BROADCAST_BYTES
 
 

@@ -86,7 +86,7 @@ def daily_merged_table(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def daily_training_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Assemble the city-days that have PM2.5 and all twenty features, and store the features' order."""
-    write_json(spark, Outputs(spark, out_dir).path("features.json"), list(DAILY_FEATURES))
+    write_json(spark, Outputs(spark, out_dir).claim("features.json"), list(DAILY_FEATURES))
     return merge_days(Tables(spark, data_dir)).complete_rows()
 
 

@@ -26,7 +26,7 @@ def daily_means_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
     by_load = readings.groupBy(by_month("delivered_on").alias("load"), *CITY_DAY).agg(
         F.lit(1).cast("long").alias("loads"), F.max("delivered_on").alias("last_delivered_on"), *totals(CORE_MEASURES)
     )
-    table = UpsertTable(spark, out.path("daily_totals"), by_load.drop("load").schema, by_month("obs_date"))
+    table = UpsertTable(spark, out.claim("daily_totals"), by_load.drop("load").schema, by_month("obs_date"))
 
     applied = table.progress or []
     pending = out.table("pending_loads", by_load.where(~F.col("load").isin(applied)), partition_by=["load"])
@@ -47,7 +47,7 @@ def _add_load(stored: DataFrame, load: DataFrame) -> DataFrame:
 def current_pixels(out: Outputs) -> UpsertTable:
     """The stored pixels, each with the delivery it came from; the original ones have none."""
     schema = f"{SCHEMAS['raster_pixels']}, delivered_at timestamp_ntz, file_path string"
-    return UpsertTable(out.spark, out.path("current_pixels"), schema, F.concat_ws("-", "pollutant", "month_no"))
+    return UpsertTable(out.spark, out.claim("current_pixels"), schema, F.concat_ws("-", "pollutant", "month_no"))
 
 
 def raster_redelivery_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

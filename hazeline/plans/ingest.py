@@ -10,7 +10,14 @@ from hazeline.functions.numbers import sum_or_zero
 from hazeline.schema import MEASURE_HEADERS, SATELLITE_COLUMNS, TIMESTAMP_HEADER
 from hazeline.sinks.outputs import Outputs
 from hazeline.sources.file_names import fire_area, raster_month, raster_pollutant, station_city
-from hazeline.sources.landing import csv_lines, landing_paths, parse_fire_files, parse_station_files, read_landing
+from hazeline.sources.landing import (
+    csv_lines,
+    landing_paths,
+    lines_after_first,
+    parse_fire_files,
+    parse_station_files,
+    read_landing,
+)
 from hazeline.sources.points import read_point_csv, with_position
 from hazeline.sources.strips import losses_by_file, place_strips, strip_pixels
 from hazeline.sources.tables import Tables
@@ -93,7 +100,7 @@ def station_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     is_station_file = station_city().isNotNull()
     lines = csv_lines(read_landing(tables).where(is_station_file))
-    contents = lines.groupBy("file_path", "headers").agg(F.count("line").alias("data_lines"))
+    contents = lines.groupBy("file_path", "headers").agg(lines_after_first().alias("data_lines"))
     files = landing_paths(tables).where(is_station_file).join(contents, "file_path", "left")
 
     headers = F.coalesce("headers", F.array())

@@ -157,6 +157,5 @@ def daily_city_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the daily means as CSV under display headers, and return the files read back."""
     days = station_daily_means(spark, data_dir).drop("readings")
-    path = Outputs(spark, out_dir).path("station_daily_means.csv")
-    write_csv(days, path)
+    path = write_csv(Outputs(spark, out_dir), "station_daily_means", days)
     return read_csv(spark, path, days.schema).fillna({"city": ""})

@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # A whole job compiles more than the default hundred classes, and a recompiled class starts out slow again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column makes plans with dozens of measures slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from hazeline.schema import MEASURE_HEADERS, SATELLITE_COLUMNS, TIMESTAMP_HEADER
-from hazeline.sinks.outputs import replacing
+from hazeline.sinks.outputs import Outputs, replacing
 
 # Column names as they appear in exported files.
 DISPLAY_HEADERS = {
@@ -42,9 +43,15 @@ def _header(column: str) -> str:
     return DISPLAY_HEADERS.get(column, column)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Export a table, replacing an earlier export. Nulls become empty fields and numbers keep all digits."""
-    replacing(df.toDF(*map(_header, df.columns))).options(**_DIALECT).csv(path)
+def write_csv(out: Outputs, name: str, df: DataFrame) -> str:
+    """Export a table as the folder ``<name>.csv``, replacing an earlier export, and return its path.
+
+    Nulls become empty fields, numbers keep all their digits, and lists are written as JSON.
+    """
+    path = out.claim(f"{name}.csv")
+    flat = df.withColumns({column: F.to_json(column) for column, kind in df.dtypes if kind.startswith("array")})
+    replacing(flat.toDF(*map(_header, df.columns))).options(**_DIALECT).csv(path)
+    return path
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

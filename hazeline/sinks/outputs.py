@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from hazeline.storage import join_path, new_run_folder, write_json
+from hazeline.storage import exists, join_path, new_run_folder, write_json
 
 log = logging.getLogger(__name__)
 
@@ -34,9 +34,21 @@ class Outputs:
     def within(self, *names: str) -> Outputs:
         return Outputs(self.spark, self.path(*names))
 
+    def claim(self, *names: str) -> str:
+        """The path of an output that may be replaced: either it is new, or an earlier run claimed it.
+
+        This keeps a mistaken ``out_dir``, such as the data folder itself, from costing anyone their files.
+        """
+        path, record = self.path(*names), self.path("_outputs", *names) + ".json"
+        if not exists(self.spark, record):
+            if exists(self.spark, path):
+                raise FileExistsError(f"{path} was not written by these jobs and will not be replaced")
+            write_json(self.spark, record, {"path": path})
+        return path
+
     def table(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store ``<name>.parquet`` and return it read back, so that later steps start from the stored rows."""
-        path = self.path(f"{name}.parquet")
+        path = self.claim(f"{name}.parquet")
         replacing(df).partitionBy(*partition_by).parquet(path)
         log.info("wrote %s", path)
         return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
@@ -50,7 +62,7 @@ class Outputs:
             F.lit("Feature").alias("type"), geometry.alias("geometry"), F.struct(*properties).alias("properties")
         )
         features = stored.select(F.to_json(feature), *partition_by)
-        replacing(features).partitionBy(*partition_by).text(self.path("maps", name))
+        replacing(features).partitionBy(*partition_by).text(self.claim("maps", name))
         return stored
 
     def report(self, name: str, content: Any) -> Any:
@@ -60,5 +72,5 @@ class Outputs:
             if len(content) > MAX_REPORT_ROWS:
                 raise ValueError(f"{name} is too large for a report; store it as a table")
         log.info("%s: %s", name, content)
-        write_json(self.spark, self.path("reports", f"{name}.json"), content)
+        write_json(self.spark, self.claim("reports", f"{name}.json"), content)
         return content

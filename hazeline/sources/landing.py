@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.text import parse_date, parse_number, parse_timestamp, split_fields
 from hazeline.operators.frames import computed_once, small_table
+from hazeline.operators.joins import lookup_join
 from hazeline.schema import MEASURE_HEADERS, TIMESTAMP_HEADER
 from hazeline.sources.file_names import fire_area, station_city
 from hazeline.sources.tables import BYTES_PER_BATCH, Tables
-from hazeline.storage import join_path
+from hazeline.storage import join_path, materialize
 
 RAW_FOLDER = "raw"
 FIRE_HEADERS = {"latitude": "latitude", "longitude": "longitude", "frp": "frp"}
@@ -26,7 +27,7 @@ FIRE_HEADERS = {"latitude": "latitude", "longitude": "longitude", "frp": "frp"}
 
 @dataclass(frozen=True)
 class ParsedLines:
-    """Typed rows, and the ``file_path``, ``line`` and ``reason`` of the lines that gave none."""
+    """Typed rows, and for the lines that gave none their ``file_path``, ``line``, ``reason`` and ``times`` seen."""
 
     accepted: DataFrame
     rejected: DataFrame
@@ -61,38 +62,40 @@ def _decoded(uri: Column) -> Column:
 
 
 def csv_lines(landing: DataFrame, **per_file: Column) -> DataFrame:
-    """``file_path``, ``headers`` and ``line`` for every line, with null for the header and for blank lines.
+    """Each non-blank ``line``, the first included, with its ``file_path``, its ``headers`` and ``is_header``.
 
-    ``per_file`` adds columns that depend on ``file_path`` and ``headers`` only, computed once for each file.
+    ``is_header`` marks the first line and any exact repeat of it. ``per_file`` adds columns that depend on
+    ``file_path`` and ``headers`` only, computed once for each file.
     """
+
+    def with_headers(files: DataFrame, first_line: Column) -> DataFrame:
+        headed = files.withColumn("first_line", first_line)
+        return headed.withColumn("headers", computed_once(_header_names(F.col("first_line")))).withColumns(per_file)
+
     if "body" in landing.columns:
-        headed = landing.withColumn("headers", computed_once(_header_names(F.substring_index("body", "\n", 1))))
-        lines = headed.withColumns(per_file).select("*", F.posexplode(F.split("body", "\n")).alias("at", "line"))
-        lines = lines.withColumn("is_first", F.col("at") == 0)
+        texts = landing.withColumn("body", F.ltrim("body", F.lit("\N{BYTE ORDER MARK}")))
+        files = with_headers(texts, F.substring_index("body", "\n", 1))
+        lines = files.withColumn("line", F.explode(F.split("body", "\n")))
     else:
-        lines = _with_headers(landing, per_file)
-    line = F.rtrim("line", F.lit("\r"))
-    is_data = ~F.col("is_first") & (F.ltrim(line) != "")
-    return lines.select("file_path", "headers", *per_file, F.when(is_data, line).alias("line"))
+        # The text reader has dropped byte order marks, and numbers the lines of a block in their order.
+        openings = landing.where("block_start = 0").withColumn("at", F.monotonically_increasing_id())
+        first_lines = openings.groupBy("file_path").agg(F.min_by("line", "at").alias("first_line"))
+        files = materialize(with_headers(first_lines, F.col("first_line")))
+        lines = lookup_join(landing.drop("block_start"), files, ["file_path"])
+    line, is_header = F.rtrim("line", F.lit("\r")), F.col("line") == F.col("first_line")
+    return lines.where(F.ltrim(line) != "").select(
+        "file_path", "headers", *per_file, line.alias("line"), is_header.alias("is_header")
+    )
 
 
-def _header_names(first_line: Column) -> Column:
-    text = F.rtrim(F.ltrim(first_line, F.lit("\N{BYTE ORDER MARK}")), F.lit("\r"))
-    return F.when(F.trim(text) != "", split_fields(text)).otherwise(F.array())
+def lines_after_first() -> Column:
+    """Aggregate over one file's :func:`csv_lines`: how many they are, not counting the file's first line."""
+    return F.count("*") - F.bool_or("is_header").cast("int")
 
 
-def _with_headers(lines: DataFrame, per_file: Mapping[str, Column]) -> DataFrame:
-    """Join loose lines to their file's first line. The key is the file block, which bounds every join group."""
-    numbered = lines.withColumn("at", F.monotonically_increasing_id())
-    blocks = numbered.groupBy("file_path", "block_start").agg(F.min(F.struct("at", "line")).alias("opening"))
-    headers = blocks.where("block_start = 0").select(
-        "file_path",
-        F.col("opening.at").alias("header_at"),
-        computed_once(_header_names(F.col("opening.line"))).alias("headers"),
-    )
-    headed_blocks = blocks.drop("opening").join(headers.withColumns(dict(per_file)), "file_path")
-    joined = numbered.join(headed_blocks, ["file_path", "block_start"])
-    return joined.withColumn("is_first", F.col("at") == F.col("header_at"))
+def _header_names(first_line: Column) -> Column:
+    text = F.rtrim(first_line, F.lit("\r"))
+    return F.when(F.trim(text) != "", split_fields(text)).otherwise(F.array())
 
 
 def parse_station_files(landing: DataFrame) -> ParsedLines:
@@ -129,7 +132,6 @@ def _parse(
     }
     typed = (
         csv_lines(landing, **layout, **per_file)
-        .dropna(subset=["line"])
         .withColumn("fields", computed_once(split_fields(F.col("line"))))
         .withColumn(time, computed_once(parse_time(text_at(F.col("time_place")))))
         .withColumn("numbers", F.transform(F.transform("number_places", text_at), parse_number))
@@ -140,7 +142,8 @@ def _parse(
         .when(F.col(time).isNull(), f"no valid {time_header}")
     )
     numbers = [f"numbers[{at}] AS {name}" for at, name in enumerate(number_headers)]
+    unreadable = typed.where(reason.isNotNull()).groupBy("file_path", "line", reason.alias("reason"))
     return ParsedLines(
         accepted=typed.where(reason.isNull()).selectExpr("file_path", *per_file, time, *numbers),
-        rejected=typed.where(reason.isNotNull()).select("file_path", "line", reason.alias("reason")),
+        rejected=unreadable.agg(lines_after_first().alias("times")).where("times > 0"),
     )

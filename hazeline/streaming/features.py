@@ -17,7 +17,7 @@ from hazeline.streaming.runner import add_totals, daily_totals_table, merge_batc
 
 
 def _fire_count_table(out: Outputs, name: str) -> UpsertTable:
-    return UpsertTable(out.spark, out.path(name), "acq_date date, fire_count long", F.year("acq_date"))
+    return UpsertTable(out.spark, out.claim(name), "acq_date date, fire_count long", F.year("acq_date"))
 
 
 def stream_daily_fire_counts(

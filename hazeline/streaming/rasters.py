@@ -27,7 +27,7 @@ def stream_hotspot_refresh(
     """
     out = Outputs(spark, out_dir)
     band = F.floor(F.col("pixel_row") / PIXEL_ROWS_PER_SECTION)
-    table = UpsertTable(spark, out.path("pixel_hotspots"), _STORED, band)
+    table = UpsertTable(spark, out.claim("pixel_hotspots"), _STORED, band)
 
     def fold(years: DataFrame, batch_id: int) -> None:
         merge_batch(table, batch_id, _hotspot_lists(years), replace_by_key(PIXEL))

@@ -34,7 +34,7 @@ def stream_reading_aqi(
     labelled = Tables(spark, data_dir).stream("station_readings").select(
         "city", "station_id", "ts", pm25, aqi_from_pm25(pm25).alias("aqi"), pm25_category(pm25).alias("aqi_category")
     )
-    path = out.path("reading_aqi.parquet")
+    path = out.claim("reading_aqi.parquet")
     run_stream(labelled.writeStream.format("parquet").option("path", path), out, "reading_aqi", every)
     return spark.read.schema(labelled.schema).parquet(path)
 

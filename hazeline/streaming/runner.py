@@ -11,7 +11,7 @@ from hazeline.operators.rollups import added_totals
 from hazeline.schema import CITY_DAY
 from hazeline.sinks.outputs import Outputs, replacing
 from hazeline.sinks.upserts import Combine, UpsertTable, by_month
-from hazeline.storage import materialize
+from hazeline.storage import join_path, materialize
 
 
 def run_stream(writer: DataStreamWriter, out: Outputs, name: str, every: str | None) -> None:
@@ -38,7 +38,7 @@ def merge_batch(table: UpsertTable, batch_id: int, changes: DataFrame, combine:
 
 def set_aside(out: Outputs, name: str, batch_id: int, rows: DataFrame) -> None:
     """Add rows to a side table. A repeated batch replaces its own part."""
-    replacing(rows).parquet(out.path(f"{name}.parquet", f"batch={batch_id}"))
+    replacing(rows).parquet(join_path(out.claim(f"{name}.parquet"), f"batch={batch_id}"))
 
 
 def daily_totals_table(out: Outputs, name: str, measures: Sequence[str], *more_columns: str) -> UpsertTable:
@@ -49,7 +49,7 @@ def daily_totals_table(out: Outputs, name: str, measures: Sequence[str], *more_c
     """
     parts = [f"{measure}_sum double, {measure}_count long" for measure in measures]
     schema = ", ".join(["city string, obs_date date, readings long", *parts, *more_columns])
-    return UpsertTable(out.spark, out.path(name), schema, by_month("obs_date"))
+    return UpsertTable(out.spark, out.claim(name), schema, by_month("obs_date"))
 
 
 def add_totals(measures: Sequence[str], *more: Column) -> Combine:

@@ -21,7 +21,7 @@ FILES = {
         "9,2024-01-01 00:30:00,,1,extra"
     ),
     station_file("B", "stations/deep/er"): "Timestamp,PM2.5 (µg/m³),NO2 (µg/m³)\n  \n2024-01-02 10:00:00,-1,2\n",
-    station_file("B"): "From Date,PM2.5 (µg/m³)\n2024-01-02 10:00:00,3\n",
+    station_file("B"): "From Date,PM2.5 (µg/m³)\n2024-01-02 10:00:00,3\nFrom Date,PM2.5 (µg/m³)\n",
     station_file("Header"): "Timestamp",
     station_file("Empty"): "",
     station_file("Backup") + ".bak": "Timestamp\n2024-01-02 10:00:00\n",
@@ -55,9 +55,10 @@ def test_station_fields_bind_by_header_and_bad_lines_are_set_aside(spark, landin
         "9,2024-02-30 00:00:00,,1": "no valid Timestamp",
         "9,2024-01-01 00:30:00,,1,extra": "more fields than the header",
         "2024-01-02 10:00:00,3": "the file has no Timestamp column",
+        "From Date,PM2.5 (µg/m³)": "the file has no Timestamp column",
     }
     set_aside = spark.read.parquet(f"{out_dir}/station_lines_rejected.parquet")
-    assert_same_rows(set_aside.drop("file_path"), rejected.items())
+    assert_same_rows(set_aside.drop("file_path"), [(*rejection, 1) for rejection in rejected.items()])
 
 
 def test_fire_files_are_typed(spark, landing):
@@ -70,7 +71,7 @@ def test_audit_and_discovery_see_every_file_even_an_empty_one(spark, landing):
     expected = [
         ("St. Öl+Port, 50% [East]", True, 20, ["Remark"], 6),
         ("B", True, 20, [], 1),
-        ("B", False, 21, ["From Date"], 1),
+        ("B", False, 21, ["From Date"], 2),
         ("Header", True, 22, [], 0),
         ("Empty", False, 22, [], 0),
     ]
