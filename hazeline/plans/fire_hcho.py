@@ -25,10 +25,16 @@ def _city_pairs(tables: Tables) -> DataFrame:
 
 
 def _with_local_fires(pixel_months: DataFrame, tables: Tables) -> DataFrame:
-    """Add the ``fire_count`` and ``total_frp`` of each HCHO pixel and month; fires are summed before the join."""
+    """Add the ``fire_count`` and ``total_frp`` of each HCHO pixel and month.
+
+    The fires are reduced to one row per pixel, so the join shares its shuffle with other per-pixel work.
+    """
     located = locate(tables.fires.dropna(subset=["acq_date"]), tables.grid("HCHO"))
-    local = located.groupBy(F.month("acq_date").alias("month_no"), *PIXEL).agg(*count_and_power())
-    return pixel_months.join(local, ["month_no", *PIXEL], "left").fillna(0, ["fire_count", "total_frp"])
+    monthly = located.groupBy(F.month("acq_date").alias("month_no"), *PIXEL).agg(*count_and_power())
+    by_month = F.map_from_entries(F.collect_list(F.struct("month_no", F.struct("fire_count", "total_frp"))))
+    joined = pixel_months.join(monthly.groupBy(*PIXEL).agg(by_month.alias("fires")), PIXEL, "left")
+    fires = F.try_element_at("fires", "month_no")
+    return joined.withColumns({name: F.coalesce(fires[name], F.lit(0)) for name in ("fire_count", "total_frp")})
 
 
 def fire_hcho_scatter(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -36,7 +36,7 @@ FROM (
     FROM (
         SELECT [{each("{c}", CORE_MEASURES)}] AS measures, unnest({list(CORE_MEASURES)}) AS measure_x,
             unnest(measures) AS x
-        FROM ({READINGS})))
+        FROM ({READINGS} UNION ALL BY NAME SELECT 'a blank row, so that every pair appears' AS city)))
 GROUP BY ALL"""
 
 RASTER_MONTH_COVERAGE = f"""

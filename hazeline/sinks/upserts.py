@@ -46,6 +46,10 @@ class UpsertTable:
         """The table as of the last finished merge."""
         return self._read(self._record["live"])
 
+    def read_sections_of(self, rows: DataFrame) -> DataFrame:
+        """Only the sections that ``rows`` would fall in."""
+        return self._read(self._sections_of(rows))
+
     def merge(self, changes: DataFrame, combine: Combine, progress: Any) -> None:
         """Rewrite the sections that ``changes`` touches as ``combine(their stored rows, changes)``.
 

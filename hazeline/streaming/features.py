@@ -59,7 +59,8 @@ def stream_daily_features(
         days = materialize(events.groupBy("is_fire", *CITY_DAY).agg(*totals(["pm25"])))
         fire_days = days.where("is_fire").select("obs_date", F.col("readings").alias("fire_count"))
         merge_batch(fire_counts, batch_id, fire_days.withColumnRenamed("obs_date", "acq_date"), add_counts)
-        revised = features.read().select(*CITY_DAY).join(F.broadcast(fire_days), "obs_date", "left_semi")
+        stored_days = features.read_sections_of(fire_days).select(*CITY_DAY)
+        revised = stored_days.join(F.broadcast(fire_days), "obs_date", "left_semi")
         changes = days.where("NOT is_fire").drop("is_fire").unionByName(revised, allowMissingColumns=True)
         merge_batch(features, batch_id, changes, refresh)
 

@@ -1,6 +1,7 @@
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,6 +87,13 @@ def test_damaged_files_match_the_sql(spark, data):
     assert_matches_sql(ingest.station_header_audit(spark, data.path), ingest_sql.STATION_HEADER_AUDIT, data.path)
 
 
+def test_the_sample_files_read_the_same_from_a_folder_tree(spark, data, sample_dir):
+    for file in pq.read_table(f"{sample_dir}/landing_files.parquet").to_pylist():
+        data.add_file(file["file_path"], file["body"])
+    for job in (ingest.station_csv_ingest, ingest.fire_csv_ingest, ingest.station_header_audit):
+        assert_same_rows(job(spark, data.path).drop("file_path"), job(spark, sample_dir).drop("file_path"))
+
+
 def test_a_large_file_is_shared_between_tasks(spark, data, configure, no_broadcasts):
     configure("spark.sql.files.maxPartitionBytes", "4096")
     lines = [f"{number},2024-01-01 00:00:00" for number in range(2_000)]

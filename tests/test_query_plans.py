@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from hazeline.plans import daily, fires, hotspots, satellite, stations, weather
+from hazeline.plans import daily, fire_hcho, fires, hotspots, satellite, stations, weather
 
 
 @pytest.fixture
@@ -40,6 +40,11 @@ def test_whole_map_jobs_shuffle_once(plan_of, job):
     assert shuffles(plan_of(job)) == 1
 
 
+@pytest.mark.parametrize("job", [fire_hcho.pixel_fire_hcho_correlation, fire_hcho.hotspot_fire_overlap])
+def test_pixels_are_shuffled_once_when_joined_with_fires(plan_of, no_broadcasts, job):
+    assert len(re.findall(r"\) Exchange\nInput.*density", plan_of(job))) == 1
+
+
 @pytest.mark.parametrize("job", [weather.nearest_weather_cell, fires.regional_fire_counts, daily.daily_training_rows])
 def test_spatial_joins_are_equi_joins_in_the_jvm(plan_of, no_broadcasts, job):
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|Python", plan_of(job))
