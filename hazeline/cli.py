@@ -9,9 +9,11 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from hazeline import plans, streaming
+from hazeline.operators.joins import UnknownCityError
 from hazeline.session import build_session
 from hazeline.sinks.csv_export import write_csv
 from hazeline.sinks.outputs import Outputs
@@ -66,7 +68,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     spark = build_session()
     results = Outputs(spark, out_dir).within("results")
-    stored = results.table(job.__name__, job(spark, **options))
+    try:
+        stored = results.table(job.__name__, job(spark, **options))
+    except (AnalysisException, FileExistsError, UnknownCityError) as problem:
+        raise SystemExit(f"hazeline: {problem}") from problem
     if as_csv:
         write_csv(results, job.__name__, stored)
     stored.show(PREVIEW_ROWS)

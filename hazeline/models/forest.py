@@ -17,6 +17,8 @@ from hazeline.sinks.outputs import Outputs
 from hazeline.storage import join_path, read_json, write_json
 
 MAX_ROWS_PER_SHARD = 100_000
+# Split statistics that one task holds at a time. With Spark's 256, a few tasks exhaust a default heap.
+HISTOGRAM_MB_PER_TASK = 32
 
 
 @dataclass(frozen=True)
@@ -69,6 +71,7 @@ class Forest:
                 numTrees=self.trees,
                 maxDepth=self.depth,
                 minInstancesPerNode=self.min_rows_per_leaf,
+                maxMemoryInMB=HISTOGRAM_MB_PER_TASK,
                 cacheNodeIds=True,
                 seed=self.seed,
             ),

@@ -70,7 +70,7 @@ def require_known_cities(df: DataFrame, cities: DataFrame) -> None:
     unknown = df.select("city").distinct().join(cities, "city", "left_anti")
     count, first = unknown.agg(F.count("*"), F.min("city")).first()
     if count:
-        raise UnknownCityError(f"{count} cities have no coordinates, the first being {first!r}")
+        raise UnknownCityError(f"cities without coordinates: {count}, the first being {first!r}")
 
 
 def with_coordinates(df: DataFrame, cities: DataFrame, strict: bool = False) -> DataFrame:

@@ -6,7 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions.numbers import clamp
+from hazeline.operators.frames import stacked
+from hazeline.operators.joins import broadcast_if_small
+from hazeline.storage import materialize
 
+_AXES = {"lat": "latitude", "lon": "longitude"}
 _MAX_DEGREES = 360.0
 
 
@@ -17,8 +21,9 @@ def nearest_cells(points: DataFrame, grid: DataFrame) -> DataFrame:
     The work depends on the lengths of the two axes (1,440 and 721 for the globe at a quarter degree), never
     on points times cells.
     """
-    for coordinate, axis in (("latitude", "lat"), ("longitude", "lon")):
-        points = _snap(points, coordinate, _gaps(grid, axis), f"cell_{axis}")
+    gaps = broadcast_if_small(materialize(_gaps(stacked(grid, list(_AXES)))))
+    for number, (axis, coordinate) in enumerate(_AXES.items()):
+        points = _snap(points, coordinate, gaps.where(F.col("column_no") == number), f"cell_{axis}")
     return points
 
 
@@ -26,10 +31,10 @@ def _whole_degree(value: Column) -> Column:
     return F.floor(clamp(value, -_MAX_DEGREES, _MAX_DEGREES))
 
 
-def _gaps(grid: DataFrame, axis: str) -> DataFrame:
-    """Each ``tick`` of an axis with its neighbours, once for every whole ``degree`` between those."""
-    along = Window.orderBy("tick")
-    ticks = grid.select(F.col(axis).alias("tick")).distinct()
+def _gaps(axes: DataFrame) -> DataFrame:
+    """Each ``tick`` of the stacked axes with its neighbours, once for every whole ``degree`` between those."""
+    along = Window.partitionBy("column_no").orderBy("tick")
+    ticks = axes.withColumnRenamed("value", "tick").distinct()
     neighbours = ticks.withColumns(
         {
             "tick_before": F.lag("tick", default=float("-inf")).over(along),
