@@ -52,11 +52,11 @@ def approx_quartiles(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     sketches = df.coalesce(MAX_SKETCH_TASKS).selectExpr(
         *[f"kll_sketch_agg_double(`{column}`, {QUARTILE_SKETCH_SIZE}) AS `{column}`" for column in columns]
     )
-    counted = sketches.unpivot([], list(columns), "measure", "sketch").withColumn(
-        "n", F.kll_sketch_get_n_double("sketch")
-    )
-    return counted.withColumns({name: sketched_quantile("sketch", "n", at) for name, at in _SPREAD.items()}).drop(
-        "sketch"
+    return (
+        sketches.unpivot([], list(columns), "measure", "sketch")
+        .withColumn("n", F.kll_sketch_get_n_double("sketch"))
+        .withColumns({name: sketched_quantile("sketch", "n", fraction) for name, fraction in _SPREAD.items()})
+        .drop("sketch")
     )
 
 

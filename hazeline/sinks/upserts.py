@@ -33,9 +33,7 @@ class UpsertTable:
         self._folder = folder
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._section = section.cast("string")
-        records = [read_json(spark, self._record_path(version)) for version in (0, 1)]
-        empty = {"version": 0, "live": {}, "progress": None}
-        self._record = max(filter(None, records), key=lambda record: record["version"], default=empty)
+        self._record = _latest_record(spark, folder)
 
     @property
     def progress(self) -> Any:
@@ -67,12 +65,7 @@ class UpsertTable:
         return [section for (section,) in rows.select(self._section).distinct().collect()]
 
     def _read(self, sections: Iterable[str]) -> DataFrame:
-        live = self._record["live"]
-        paths = [
-            join_path(self._folder, f"section={_folder_name(section)}", f"slot={live[section]}")
-            for section in sections
-            if section in live
-        ]
+        paths = _live_paths(self._folder, self._record, sections)
         if not paths:
             return small_table(self._spark, [], self._schema)
         return self._spark.read.schema(self._schema).parquet(*paths)
@@ -86,11 +79,30 @@ class UpsertTable:
             writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             writer.partitionBy("section", "slot").parquet(self._folder)
         record = {"version": self._record["version"] + 1, "live": self._record["live"] | idle, "progress": progress}
-        write_json(self._spark, self._record_path(record["version"]), record)
+        write_json(self._spark, _record_path(self._folder, record["version"]), record)
         self._record = record
 
-    def _record_path(self, version: int) -> str:
-        return join_path(self._folder, f"_record_{version % 2}.json")
+
+def current_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Read an :class:`UpsertTable` that some job keeps. Reading its folder directly would include idle slots."""
+    record = _latest_record(spark, folder)
+    if not record["live"]:
+        raise FileNotFoundError(f"no rows have been merged into {folder}")
+    return spark.read.parquet(*_live_paths(folder, record, record["live"]))
+
+
+def _record_path(folder: str, version: int) -> str:
+    return join_path(folder, f"_record_{version % 2}.json")
+
+
+def _latest_record(spark: SparkSession, folder: str) -> dict:
+    records = filter(None, [read_json(spark, _record_path(folder, version)) for version in (0, 1)])
+    return max(records, key=lambda record: record["version"], default={"version": 0, "live": {}, "progress": None})
+
+
+def _live_paths(folder: str, record: dict, sections: Iterable[str]) -> list[str]:
+    live = record["live"]
+    return [join_path(folder, f"section={_folder_name(s)}", f"slot={live[s]}") for s in sections if s in live]
 
 
 def _folder_name(section: str) -> str:

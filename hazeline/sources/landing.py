@@ -24,6 +24,9 @@ from hazeline.storage import join_path, materialize
 RAW_FOLDER = "raw"
 FIRE_HEADERS = {"latitude": "latitude", "longitude": "longitude", "frp": "frp"}
 
+# Up to 65,536 characters, and on to the end of that line.
+_PIECE = r"(?s).{1,65536}+[^\n]*+"
+
 
 @dataclass(frozen=True)
 class ParsedLines:
@@ -65,23 +68,9 @@ def csv_lines(landing: DataFrame, **per_file: Column) -> DataFrame:
     """Each non-blank ``line``, the first included, with its ``file_path``, its ``headers`` and ``is_header``.
 
     ``is_header`` marks the first line and any exact repeat of it. ``per_file`` adds columns that depend on
-    ``file_path`` and ``headers`` only, computed once for each file.
+    ``file_path`` and ``headers`` only, and that are not computed again for every line.
     """
-
-    def with_headers(files: DataFrame, first_line: Column) -> DataFrame:
-        headed = files.withColumn("first_line", first_line)
-        return headed.withColumn("headers", computed_once(_header_names(F.col("first_line")))).withColumns(per_file)
-
-    if "body" in landing.columns:
-        texts = landing.withColumn("body", F.ltrim("body", F.lit("\N{BYTE ORDER MARK}")))
-        files = with_headers(texts, F.substring_index("body", "\n", 1))
-        lines = files.withColumn("line", F.explode(F.split("body", "\n")))
-    else:
-        # The text reader has dropped byte order marks, and numbers the lines of a block in their order.
-        openings = landing.where("block_start = 0").withColumn("at", F.monotonically_increasing_id())
-        first_lines = openings.groupBy("file_path").agg(F.min_by("line", "at").alias("first_line"))
-        files = materialize(with_headers(first_lines, F.col("first_line")))
-        lines = lookup_join(landing.drop("block_start"), files, ["file_path"])
+    lines = _packed_lines(landing, per_file) if "body" in landing.columns else _loose_lines(landing, per_file)
     line, is_header = F.rtrim("line", F.lit("\r")), F.col("line") == F.col("first_line")
     return lines.where(F.ltrim(line) != "").select(
         "file_path", "headers", *per_file, line.alias("line"), is_header.alias("is_header")
@@ -93,9 +82,28 @@ def lines_after_first() -> Column:
     return F.count("*") - F.bool_or("is_header").cast("int")
 
 
-def _header_names(first_line: Column) -> Column:
-    text = F.rtrim(first_line, F.lit("\r"))
-    return F.when(F.trim(text) != "", split_fields(text)).otherwise(F.array())
+def _packed_lines(files: DataFrame, per_file: dict[str, Column]) -> DataFrame:
+    """Cut the bodies into pieces and spread those, since parsing costs far more than shuffling the text."""
+    pieces = (
+        files.withColumn("body", F.ltrim("body", F.lit("\N{BYTE ORDER MARK}")))
+        .withColumn("first_line", F.substring_index("body", "\n", 1))
+        .select("file_path", "first_line", F.posexplode(F.regexp_extract_all("body", F.lit(_PIECE), 0)))
+        .repartition("file_path", "pos")
+    )
+    return _with_headers(pieces, per_file).withColumn("line", F.explode(F.split("col", "\n")))
+
+
+def _loose_lines(lines: DataFrame, per_file: dict[str, Column]) -> DataFrame:
+    """Join the lines with their file's first one. The text reader has already dropped byte order marks."""
+    openings = lines.where("block_start = 0").withColumn("at", F.monotonically_increasing_id())
+    files = openings.groupBy("file_path").agg(F.min_by("line", "at").alias("first_line"))
+    return lookup_join(lines.drop("block_start"), materialize(_with_headers(files, per_file)), ["file_path"])
+
+
+def _with_headers(files: DataFrame, per_file: dict[str, Column]) -> DataFrame:
+    text = F.rtrim("first_line", F.lit("\r"))
+    headers = F.when(F.trim(text) != "", split_fields(text)).otherwise(F.array())
+    return files.withColumn("headers", computed_once(headers)).withColumns(per_file)
 
 
 def parse_station_files(landing: DataFrame) -> ParsedLines:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hazeline.plans import ingest, ingest_sql
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.folders import NAN, report, station_file, unit_grid
+from tests.folders import NAN, DataFolder, report, station_file, unit_grid
 
 # Made-up deliveries, damaged on purpose.
 FILES = {
@@ -33,15 +33,19 @@ FILES = {
 }
 
 
-@pytest.fixture(params=["loose", "packed"])
-def landing(request, data):
-    if request.param == "packed":
-        return data.add("landing_files", FILES.items())
-    for path, body in FILES.items():
+def deliver(data: DataFolder, form: str, files: dict[str, str]) -> DataFolder:
+    if form == "packed":
+        return data.add("landing_files", files.items())
+    for path, body in files.items():
         data.add_file(path, body)
     return data
 
 
+@pytest.fixture(params=["loose", "packed"])
+def landing(request, data):
+    return deliver(data, request.param, FILES)
+
+
 def test_station_fields_bind_by_header_and_bad_lines_are_set_aside(spark, landing, out_dir):
     lines = ingest.station_csv_ingest(spark, landing.path, out_dir).select("city", "ts", "pm25", "no2", "co")
     city = "St. Öl+Port, 50% [East]"
@@ -94,11 +98,15 @@ def test_the_sample_files_read_the_same_from_a_folder_tree(spark, data, sample_d
         assert_same_rows(job(spark, data.path).drop("file_path"), job(spark, sample_dir).drop("file_path"))
 
 
-def test_a_large_file_is_shared_between_tasks(spark, data, configure, no_broadcasts):
-    configure("spark.sql.files.maxPartitionBytes", "4096")
-    lines = [f"{number},2024-01-01 00:00:00" for number in range(2_000)]
-    data.add_file(station_file("Big"), "\n".join(["PM2.5 (µg/m³),Timestamp", *lines]))
-    assert_same_rows(ingest.station_csv_ingest(spark, data.path).select("pm25"), [(float(n),) for n in range(2_000)])
+@pytest.mark.parametrize("form", ["loose", "packed"])
+def test_a_large_file_is_shared_between_tasks(spark, data, configure, no_broadcasts, form):
+    configure("spark.sql.files.maxPartitionBytes", "32768")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    lines = [f"{number},2024-01-01 00:00:00" for number in range(12_000)]
+    deliver(data, form, {station_file("Big"): "\r\n".join(["PM2.5 (µg/m³),Timestamp", *lines])})
+    readings = ingest.station_csv_ingest(spark, data.path)
+    assert_same_rows(readings.select("pm25"), [(float(number),) for number in range(12_000)])
+    assert len(readings.select(F.input_file_name()).distinct().collect()) > 1
 
 
 def test_strips_are_clipped_to_the_grid_and_losses_reported(spark, data, out_dir):

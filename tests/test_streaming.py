@@ -71,6 +71,7 @@ def test_fire_counts_take_detections_of_any_age(spark, data, out_dir):
         features.stream_daily_fire_counts(spark, data.path, out_dir)
     counts = features.stream_daily_fire_counts(spark, data.path, out_dir)
     assert_matches_sql(counts, fires_sql.DAILY_FIRE_COUNTS, data.path)
+    assert_same_rows(upserts.current_rows(spark, f"{out_dir}/daily_fire_counts"), counts)
 
 
 def test_features_follow_whichever_stream_advances(spark, data, out_dir):
