@@ -52,6 +52,8 @@ def build_parser() -> argparse.ArgumentParser:
                 command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
             elif isinstance(default, int | float):
                 command.add_argument(flag, type=type(default), default=default, help="default: %(default)s")
+            elif isinstance(default, tuple) and isinstance(default[0], int):
+                command.add_argument(flag, type=int, nargs="+", default=default, help="default: %(default)s")
             elif default is None and option != "out_dir":
                 command.add_argument(flag)
     return parser

@@ -82,10 +82,14 @@ def aqi_category_counts(spark: SparkSession, data_dir: str, net_dir: str | None
 
 
 def aqi_map_markers(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, net_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    net_dir: str | None = None,
+    months: Sequence[int] = MAP_MONTHS,
 ) -> DataFrame:
-    """Store coloured city markers of predicted AQI for January, June, October and December."""
-    return store_aqi_markers(_scored_months(spark, data_dir, net_dir), MAP_MONTHS, Outputs(spark, out_dir))
+    """Store coloured city markers of predicted AQI, by default for January, June, October and December."""
+    return store_aqi_markers(_scored_months(spark, data_dir, net_dir), months, Outputs(spark, out_dir))
 
 
 def _heat_points(spark: SparkSession, data_dir: str, net_dir: str | None) -> DataFrame:

@@ -10,7 +10,7 @@ from hazeline.plans.fires import fires_per_day, with_fire_count
 from hazeline.plans.weather import CityWeather
 from hazeline.schema import CITY_DAY, WEATHER_VARIABLES
 from hazeline.sinks.outputs import Outputs
-from hazeline.sinks.upserts import UpsertTable, replace_by_key
+from hazeline.sinks.upserts import UpsertTable
 from hazeline.sources.tables import Tables, doubles
 from hazeline.storage import materialize
 from hazeline.streaming.runner import add_totals, daily_totals_table, merge_batch, run_stream
@@ -20,18 +20,22 @@ def _fire_count_table(out: Outputs, name: str) -> UpsertTable:
     return UpsertTable(out.spark, out.claim(name), "acq_date date, fire_count long", F.year("acq_date"))
 
 
+def _add_counts(stored: DataFrame, new: DataFrame) -> DataFrame:
+    return stored.unionByName(new).groupBy("acq_date").agg(F.sum("fire_count").alias("fire_count"))
+
+
 def stream_daily_fire_counts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep the national daily fire count current. The state is one number a day, so no date is ever closed."""
+    """Keep the national daily fire count current as detections arrive, however late."""
     out = Outputs(spark, out_dir)
     table = _fire_count_table(out, "daily_fire_counts")
 
-    def fold(counts: DataFrame, batch_id: int) -> None:
-        merge_batch(table, batch_id, counts, replace_by_key(["acq_date"]))
+    def fold(fires: DataFrame, batch_id: int) -> None:
+        merge_batch(table, batch_id, fires_per_day(fires), _add_counts)
 
-    counts = fires_per_day(Tables(spark, data_dir).stream("fire_detections"))
-    run_stream(counts.writeStream.outputMode("update").foreachBatch(fold), out, "daily_fire_counts", every)
+    stream = Tables(spark, data_dir).stream("fire_detections").select("acq_date")
+    run_stream(stream.writeStream.foreachBatch(fold), out, "daily_fire_counts", every)
     return table.read()
 
 
@@ -48,9 +52,6 @@ def stream_daily_features(
     fire_counts = _fire_count_table(out, "feature_fire_counts")
     features = daily_totals_table(out, "daily_features", ["pm25"], doubles(WEATHER_VARIABLES), "fire_count long")
 
-    def add_counts(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return stored.unionByName(new).groupBy("acq_date").agg(F.sum("fire_count").alias("fire_count"))
-
     def refresh(stored: DataFrame, changes: DataFrame) -> DataFrame:
         days = add_totals(["pm25"])(stored, changes)
         return with_fire_count(weather.attach_to(days), fire_counts.read())
@@ -58,7 +59,7 @@ def stream_daily_features(
     def fold(events: DataFrame, batch_id: int) -> None:
         days = materialize(events.groupBy("is_fire", *CITY_DAY).agg(*totals(["pm25"])))
         fire_days = days.where("is_fire").select("obs_date", F.col("readings").alias("fire_count"))
-        merge_batch(fire_counts, batch_id, fire_days.withColumnRenamed("obs_date", "acq_date"), add_counts)
+        merge_batch(fire_counts, batch_id, fire_days.withColumnRenamed("obs_date", "acq_date"), _add_counts)
         stored_days = features.read_sections_of(fire_days).select(*CITY_DAY)
         revised = stored_days.join(F.broadcast(fire_days), "obs_date", "left_semi")
         changes = days.where("NOT is_fire").drop("is_fire").unionByName(revised, allowMissingColumns=True)

@@ -18,9 +18,12 @@ LATER_READINGS = [
     reading("A", "2024-01-01", "2024-01-04", pm25=900),
     reading("a", "2024-06-01", "2024-06-02", pm25=-3),
 ]
+AT_EITHER_MOMENT = pytest.mark.parametrize(
+    "completed", [False, True], ids=["before the table's record", "before the stream's commit"]
+)
 
 
-@pytest.mark.parametrize("completed", [False, True], ids=["before the table's record", "before the stream's commit"])
+@AT_EITHER_MOMENT
 def test_daily_means_survive_a_stop(spark, data, out_dir, completed):
     readings.stream_daily_means(spark, data.add("station_readings", FIRST_READINGS).path, out_dir)
     data.add("station_readings", LATER_READINGS)
@@ -90,7 +93,8 @@ def test_features_follow_whichever_stream_advances(spark, data, out_dir):
     assert_current()
 
 
-def test_hotspots_are_added_and_withdrawn_as_the_baseline_moves(spark, data, out_dir):
+@AT_EITHER_MOMENT
+def test_hotspots_are_added_and_withdrawn_as_the_baseline_moves(spark, data, out_dir, completed):
     years = {0: [1, 1, 1, 1, 1, 9, 9, 9, 9], 1: [5, 1, 1, -1, NAN, 1, 1, 1, 1], 5_000: [1, 7, 1, 1, 1, 1]}
     pixels = [("HCHO", month, row, 0, value) for row in years for month, value in enumerate(years[row], start=1)]
     data.add("raster_pixels", [pixel for pixel in pixels if pixel[1] <= 6] + [("CO", 7, 5_000, 0, 99)])
@@ -98,7 +102,7 @@ def test_hotspots_are_added_and_withdrawn_as_the_baseline_moves(spark, data, out
     assert_same_rows(hotspots.select("pixel_row", "month_no"), [(0, 6), (5_000, 2)])
 
     data.add("raster_pixels", [pixel for pixel in pixels if pixel[1] > 6])
-    with stopped_at_record(upserts, 1):
+    with stopped_at_record(upserts, 1, completed):
         rasters.stream_hotspot_refresh(spark, data.path, out_dir)
     hotspots = rasters.stream_hotspot_refresh(spark, data.path, out_dir)
     assert_same_rows(hotspots.select("pixel_row", "month_no"), [(1, 1), (5_000, 2)])
