@@ -123,6 +123,14 @@ def test_models_use_complete_days_and_report_held_out_errors(spark, land, out_di
     assert report(out_dir, f"{spec.name}_test_metrics")[0]["mae"] == pytest.approx(test.residual.abs().mean())
 
 
+@pytest.mark.parametrize("learner", [Forest(3), Boosting(3)], ids=["forest", "boosted"])
+def test_held_out_days_do_not_reach_the_model(spark, curve, learner):
+    spec = daily_models.ModelSpec("curve", ["a", "b"], learner)
+    days = spec.rows(from_pandas(spark, curve.assign(city=curve.id.astype(str), obs_date=date(2024, 1, 1))))
+    spoiled = days.withColumns({name: F.when(days.is_train, days[name]).otherwise(1e6) for name in ("a", "pm25")})
+    assert_same_rows(spec.fit(spoiled).score(days), spec.fit(days).score(days))
+
+
 def test_importances_find_the_feature_that_matters(spark, land):
     ranking = daily_models.feature_importances(spark, land, SMALL_FORESTS[2], SMALL_BOOSTED).toPandas()
     assert set(ranking.model) == {"forest", "boosted"}
