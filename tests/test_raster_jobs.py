@@ -5,7 +5,7 @@ import pytest
 from hazeline.plans import fire_hcho_sql, fires_sql, hcho_job, hotspots, hotspots_sql, satellite
 from hazeline.schema import ALL_MONTHS, SATELLITE_COLUMNS
 from tests.compare import assert_matches_sql, assert_same_rows, connect
-from tests.folders import NAN, map_features, report, unit_grid
+from tests.folders import NAN, map_features, reading, report, unit_grid
 
 
 def year(col: int, densities: list, pollutant: str = "HCHO", row: int = 0) -> list[tuple]:
@@ -49,6 +49,15 @@ def test_cities_in_one_pixel_are_ranked_by_name_and_cloudy_ones_last(spark, data
     assert_same_rows(hotspots.top_hcho_cities(spark, data.path).drop("mean_hcho"), [(1, "a"), (2, "b"), (3, "A")])
 
 
+def test_exposure_has_the_annual_mean_even_without_readings_in_the_hotspot_month(spark, data):
+    data.add("raster_grids", [unit_grid("HCHO")]).add("raster_pixels", year(0, [0] * 11 + [1]))
+    data.add("cities", [("A", 29.5, 70.5), ("silent", 29.5, 70.5)])
+    values = {"2024-01-01": 10, "2024-01-02": 20, "2024-02-01": 60, "2024-03-01": NAN, None: 999}
+    data.add("station_readings", [reading("A", day, pm25=pm25) for day, pm25 in values.items()])
+    exposure = hotspots.city_hotspot_exposure(spark, data.path).drop("hcho", "zscore")
+    assert_same_rows(exposure, [("A", 12, None, 30.0), ("silent", 12, None, None)])
+
+
 def test_a_month_needs_all_four_rasters_and_absent_ones_are_named(spark, data, out_dir, caplog):
     data.add("raster_grids", map(unit_grid, SATELLITE_COLUMNS)).add("cities", [("A", 29.5, 70.5)])
     densities = {"HCHO": [1, 1], "NO2": [-2, 2], "SO2": [NAN, 3], "CO": [4]}
