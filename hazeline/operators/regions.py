@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hazeline.operators.components import component_roots, local_roots
 from hazeline.schema import PIXEL
 from hazeline.storage import materialize
 from hazeline.tasks import ship_with_tasks
@@ -37,7 +38,7 @@ def label_regions(pixels: DataFrame, by: Sequence[str] = (), tile_size: int = TI
     pieces = materialize(tiled.groupBy(*by, "_tile").applyInArrow(lambda tile: _label_tile(tile), schema))
     pieces = pieces.withColumn("node", F.struct(*by, "top_row", "top_col"))
 
-    roots = _roots(_border_links(pieces, by, tile_size))
+    roots = component_roots(_border_links(pieces, by, tile_size))
     region = F.coalesce("parent", "node")
     return pieces.join(roots, "node", "left").select(
         *pixels.columns, region["top_row"].alias("top_row"), region["top_col"].alias("top_col")
@@ -49,20 +50,15 @@ def _tile(row: Column, col: Column, tile_size: int) -> Column:
 
 
 def _label_tile(tile: pa.Table) -> pa.Table:
-    """Label one tile by hooking each piece under its smallest neighbour until none is left to hook."""
+    """Give each pixel of one tile the first pixel that it can reach without leaving the tile."""
     tile = tile.drop_columns("_tile").sort_by([(name, "ascending") for name in PIXEL])
     rows, cols = (tile[name].to_numpy() for name in PIXEL)
     y, x = rows - rows.min(), cols - cols.min() + 1
-    first = np.arange(len(tile))
+    numbers = np.arange(len(tile))
     number_at = np.full((y.max() + 2, x.max() + 2), -1)
-    number_at[y, x] = first
+    number_at[y, x] = numbers
     others = np.concatenate([number_at[y + down, x + right] for down, right in _FORWARD])
-    ones, others = np.tile(first, len(_FORWARD))[others >= 0], others[others >= 0]
-
-    while not np.array_equal(a := first[ones], b := first[others]):
-        np.minimum.at(first, np.maximum(a, b), np.minimum(a, b))
-        while not np.array_equal(first, shortcut := first[first]):
-            first = shortcut
+    first = local_roots(len(tile), np.tile(numbers, len(_FORWARD))[others >= 0], others[others >= 0])
     return tile.append_column("top_row", [rows[first]]).append_column("top_col", [cols[first]])
 
 
@@ -75,42 +71,3 @@ def _border_links(pieces: DataFrame, by: Sequence[str], tile_size: int) -> DataF
     reaching = border.select(*by, F.col("node").alias("other"), F.inline(F.array(*steps)))
     touching = reaching.join(border.select(*by, *PIXEL, "node"), [*by, *PIXEL]).where("node != other")
     return touching.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("parent"))
-
-
-def _roots(links: DataFrame) -> DataFrame:
-    """Rewire the links until each ``node`` has the smallest node of its component as its only ``parent``.
-
-    These are the alternating large-star and small-star steps of Kiveris et al. (2014), whose number grows
-    with the logarithm of a component's size.
-    """
-    links = materialize(links.distinct())
-    while not _is_settled(links):
-        links = materialize(_small_star(_large_star(links)))
-    return links
-
-
-def _is_settled(links: DataFrame) -> bool:
-    """Whether every node that has a parent appears in no other link."""
-    ends = links.select(F.posexplode(F.array("node", "parent")).alias("side", "end"))
-    return ends.groupBy("end").agg(F.count("*").alias("n"), F.min("side").alias("side")).where(
-        "n > 1 AND side = 0"
-    ).isEmpty()
-
-
-def _smallest_parents(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("parent").alias("smallest"))
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Move every link from a parent on to that parent's smallest parent."""
-    above = _smallest_parents(links).withColumnRenamed("node", "parent")
-    return links.join(above, "parent", "left").select("node", F.coalesce("smallest", "parent").alias("parent"))
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Hang every node, and its other parents, under its smallest parent."""
-    moved = links.join(_smallest_parents(links), "node").select(
-        F.when(F.col("parent") == F.col("smallest"), F.col("node")).otherwise(F.col("parent")).alias("node"),
-        F.col("smallest").alias("parent"),
-    )
-    return moved.distinct()

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import tempfile
 import uuid
 from typing import Any
 
@@ -13,15 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives them.
 
-    A cluster names it in ``spark.checkpoint.dir``. Only a local session may go without, and then gets a
-    temporary one.
+    A cluster names it in ``spark.checkpoint.dir``. A session that names none gets a folder in its warehouse.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="hazeline-")
+    folder = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or context.getCheckpointDir()
+        or join_path(spark.conf.get("spark.sql.warehouse.dir"), "hazeline-scratch")
+    )
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -38,6 +36,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet: compressed, of known size and readable column by column."""
+    folder = new_run_folder(df.sparkSession)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def join_path(folder: str, *names: str) -> str:
     """Join parts of a local path or a URI."""
     return "/".join([str(folder).rstrip("/"), *names])

@@ -1,10 +1,28 @@
 """Lets the few NumPy helpers run on executors that do not have this package installed."""
 
+import pickle
 import sys
+from typing import Any
 
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import SparkSession
 
 
 def ship_with_tasks(module_name: str) -> None:
     """Send the module's functions inside each task that uses them, instead of importing them there."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def share(spark: SparkSession, model: Any) -> Broadcast:
+    """Broadcast a model of bounded size together with its class, so that a worker unpacks it only once."""
+    return spark.sparkContext.broadcast(_Packed(cloudpickle.dumps(model)))
+
+
+class _Packed:
+    """Broadcasts use plain pickle, which names classes instead of sending them."""
+
+    def __init__(self, content: bytes):
+        self.content = content
+
+    def __reduce__(self):
+        return pickle.loads, (self.content,)
