@@ -1,0 +1,17 @@
+"""Telling rows apart when their ids cannot."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def content_hash(df: DataFrame) -> Column:
+    """A hash of all columns, to break ties alike on every run."""
+    return F.xxhash64(*[_hashable(name, kind) for name, kind in df.dtypes])
+
+
+def _hashable(name: str, kind: str) -> Column:
+    """Spark can hash maps and variants only as text."""
+    column = F.col("`" + name.replace("`", "``") + "`")
+    return column.cast("string") if "map<" in kind or "variant" in kind else column
