@@ -119,6 +119,8 @@ class _Page:
             self.leaves.append((_decoded(text), self.stack[-1]))
 
     def open(self, tag: str, attributes: str) -> None:
+        if self.stack[-1].tag == "svg" and tag != "svg":
+            return
         if tag == "br":
             self.add_text(" ")
         elif tag not in _INLINE:
