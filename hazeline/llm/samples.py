@@ -5,12 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazeline.operators.joins import lookup_join
-from hazeline.storage import materialize
-
 
 def bounded_sample(df: DataFrame, max_rows: int, by: str | None = None) -> DataFrame:
-    """The ``max_rows`` distinct rows with the smallest hashes, for each non-null value of ``by`` if given.
+    """The ``max_rows`` distinct rows with the smallest hashes, for each of the few non-null values of ``by``.
 
     The sample depends on the rows' content alone, not on their order or partitioning, and copies count once.
     A first scan counts the rows so that the second can drop nearly all of them before the shuffle.
@@ -20,7 +17,8 @@ def bounded_sample(df: DataFrame, max_rows: int, by: str | None = None) -> DataF
         F.shiftrightunsigned(F.xxhash64(*df.columns), 1).alias("lot"),
         F.struct(*df.columns).alias("row"),
     )
-    sizes = materialize(rows.groupBy("stratum").agg(F.approx_count_distinct("lot").alias("size")))
-    drawn = lookup_join(rows, sizes, ["stratum"]).where(F.col("lot") / 2.0**63 * F.col("size") <= 2 * max_rows + 32)
+    sizes = rows.dropna(subset="stratum").groupBy("stratum").agg(F.approx_count_distinct("lot")).collect()
+    size = F.create_map(*[F.lit(value) for pair in sizes for value in pair])[F.col("stratum")] if sizes else F.lit(None)
+    drawn = rows.where(F.col("lot") / 2.0**63 * size <= 2 * max_rows + 32)
     place = F.row_number().over(Window.partitionBy("stratum").orderBy("lot"))
     return drawn.distinct().withColumn("place", place).where(F.col("place") <= max_rows).select("row.*")
