@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -23,6 +23,15 @@ PART_BYTES = 1 << 18
 ROW_BYTES = 16
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python 2 MB of rows at a time, unless the session names a size of its own.
+
+    Spark's default suits narrow rows. With texts, every Python worker would hold hundreds of megabytes.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.set(setting, spark.conf.get(setting, "2m"))
+
+
 def as_text(column: str) -> Column:
     """A text column with null as empty and malformed UTF-8 replaced by U+FFFD."""
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))

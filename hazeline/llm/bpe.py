@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import unicodedata
+from array import array
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
@@ -42,7 +43,8 @@ _WORD_NORMALIZERS = (
     *({"type": name} for name in ("NFC", "NFD", "NFKC", "NFKD", "Lowercase")),
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
-_MAX_KNOWN_WORDS = 1_000_000
+# About 80 MB of remembered words for each Python worker.
+_MAX_KNOWN_WORDS = 600_000
 _MAX_KNOWN_BYTES = 32
 _FIRST_WINDOW = 128
 
@@ -121,19 +123,19 @@ class LeafEncoder(dict):
 
     def __call__(self, text: str) -> np.ndarray:
         if not self.by_word:
-            return self._ids(text)
+            return np.frombuffer(self._ids(text), np.int32)
         return np.frombuffer(b"".join(map(self.__getitem__, text.encode().split())), np.int32)
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self._ids(word.decode()).tobytes()
+        ids = self._ids(word.decode())
         if len(self) >= _MAX_KNOWN_WORDS:
             self.clear()
         if len(word) <= _MAX_KNOWN_BYTES:
             self[word] = ids
         return ids
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
+    def _ids(self, text: str) -> bytes:
+        return array("i", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
 
 def halves(text: str, leaf_chars: int) -> list[str]:
