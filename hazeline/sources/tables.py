@@ -34,10 +34,14 @@ SCHEMAS = {
     ),
     "fire_detections": "acq_date date, latitude double, longitude double, frp double",
     "landing_files": "file_path string, body string",
+    "geotiff_files": "file_path string, content binary",
+    "netcdf_files": "file_path string, content binary",
     "point_exports": "system_index string, no2_density double, geo string",
     "scenarios": "scenario_id long, settings array<struct<feature: string, amount: double>>",
     "net_inputs": "feature string, input_no long, center double, spread double",
     "net_units": "layer_no long, unit_no long, bias double, weights array<double>",
+    "city_codes": "city string, city_id int",
+    "training_days": "city string, obs_date date",
 }
 
 # A backlog is taken in micro-batches of about this many bytes.
@@ -70,6 +74,11 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         return nan_to_null(self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name)))
 
+    def fingerprint(self, name: str) -> str:
+        """Changes whenever a file of the table is added, removed or rewritten. No content is read."""
+        files = self.spark.read.load(self.path(name), format="binaryFile", recursiveFileLookup=True)
+        return f"{self.path(name)}@{files.agg(F.bit_xor(F.xxhash64('path', 'length', 'modificationTime'))).first()[0]}"
+
     def stream(self, name: str) -> DataFrame:
         """The table as a stream of its files."""
         path = self.path(name)

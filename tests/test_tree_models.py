@@ -1,5 +1,6 @@
 """The daily models: their mechanics on made-up tables with small ensembles, and their accuracy at full size."""
 
+import shutil
 from dataclasses import replace
 from datetime import date, datetime, timedelta
 
@@ -8,18 +9,17 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from hazeline.models import boosting, tree_steps
-from hazeline.models.boosting import BoostedModel, Boosting
-from hazeline.models.forest import Forest, ForestModel
+from hazeline.models import shards
 from hazeline.models.split import with_split
-from hazeline.models.tree_steps import TreeRules
+from hazeline.models.trees import Boosting, Forest, TreeModel
 from hazeline.plans import daily, daily_models, daily_sql
 from hazeline.schema import BASE_FEATURES, CITY_DAY, DAILY_FEATURES, WEATHER_VARIABLES
 from tests.compare import assert_matches_sql, assert_same_rows, from_pandas
 from tests.folders import NAN, DataFolder, map_features, reading, report
+from tests.stops import file_times
 
 SMALL_FORESTS = [replace(spec, learner=Forest(12)) for spec in daily_models.COMPARED_MODELS[:3]]
-SMALL_BOOSTED = replace(daily_models.BOOSTED_FULL, learner=Boosting(trees=60))
+SMALL_BOOSTED = replace(daily_models.BOOSTED_FULL, learner=Boosting(trees=12))
 
 
 @pytest.fixture(scope="module")
@@ -41,18 +41,6 @@ def land(spark, tmp_path_factory) -> str:
     return data.path
 
 
-def searched_tree(x: np.ndarray, residuals: np.ndarray, candidates: np.ndarray, depth: int) -> np.ndarray:
-    """Each row's leaf value in the tree found by trying every split of every node."""
-    splits = [x[:, feature] <= threshold for feature in range(x.shape[1]) for threshold in candidates[feature]]
-    splits = [left for left in splits if min(left.sum(), (~left).sum()) >= tree_steps.MIN_ROWS_PER_LEAF]
-    values = np.full(len(x), residuals.sum() / (len(x) + 1))
-    if depth and splits:
-        left = min(splits, key=lambda left: sum(residuals[side].var() * side.sum() for side in (left, ~left)))
-        for side in (left, ~left):
-            values[side] = searched_tree(x[side], residuals[side], candidates, depth - 1)
-    return values
-
-
 @pytest.fixture(scope="module")
 def curve() -> pd.DataFrame:
     random = np.random.default_rng(13)
@@ -60,26 +48,37 @@ def curve() -> pd.DataFrame:
     return frame.assign(pm25=100 + 20 * frame.a**2 + 5 * frame.a * frame.b + random.normal(0, 3, 900))
 
 
-def test_boosting_on_one_shard_is_plain_sequential_boosting(spark, curve, monkeypatch):
-    monkeypatch.setattr(boosting, "TREES_PER_STEP", 3)
-    x, y = curve[["a", "b", "c"]].to_numpy(float), curve.pm25.to_numpy()
-    expected = np.full(len(y), y.mean())
-    for _ in range(7):
-        expected += 0.05 * searched_tree(x, y - expected, tree_steps.bin_features(x)[0], depth=3)
+@pytest.mark.parametrize("rows_per_task", [100, 1_000])
+def test_each_boosted_tree_takes_the_best_split_of_all_rows_residuals(spark, curve, monkeypatch, rows_per_task):
+    def best_stump(residuals: pd.Series) -> pd.Series:
+        sides = [steps[name] <= value for name in "ab" for value in steps[name].unique()]
+        stumps = [residuals.groupby(side).transform("mean") for side in sides]
+        return min(stumps, key=lambda stump: ((residuals - stump) ** 2).sum())
+
+    monkeypatch.setattr(shards, "MAX_ROWS_PER_TASK", rows_per_task)
+    steps = curve.assign(a=curve.a.round())
+    expected = best_stump(steps.pm25)
+    for _ in range(3):
+        # The slope of the squared error is twice the residual.
+        expected += 0.05 * best_stump(2 * (steps.pm25 - expected))
 
-    rows = from_pandas(spark, curve)
-    model = Boosting(7, TreeRules(depth=3, row_share=1, feature_share=1)).fit(rows, ["id"], ["a", "b", "c"])
+    rows = from_pandas(spark, steps)
+    model = Boosting(trees=4, depth=1, drawn=1).fit(rows, ["id"], ["a", "b", "c"])
     assert_same_rows(model.score(rows).select("id", "pred_pm25"), enumerate(expected.tolist()))
     assert model.importances()["c"] == 0
 
 
-def test_boosting_on_more_shards_than_trees_still_learns_from_every_row(spark, curve, monkeypatch):
-    monkeypatch.setattr(boosting, "MAX_ROWS_PER_SHARD", 100)
-    rows = from_pandas(spark, curve)
-    model = Boosting(1, TreeRules(learning_rate=1, depth=2, row_share=1, feature_share=1)).fit(rows, ["id"], ["a", "b"])
-    scored = model.score(rows).toPandas()
-    leaves = (scored.pm25 - scored.pm25.mean()).groupby(scored.pred_pm25 - scored.pm25.mean()).agg(["sum", "count"])
-    assert len(leaves) > 1 and np.allclose(leaves["sum"] / (leaves["count"] + 1), leaves.index)
+def test_the_learners_are_fitted_with_their_stated_settings(spark, curve):
+    rows = from_pandas(spark, curve[:40])
+    forest = daily_models.FOREST_FULL.learner.fit(rows, ["id"], ["a", "b"]).fitted.stages[-1]
+    assert (len(forest.treeWeights), forest.getMaxDepth(), forest.getSeed()) == (300, 10, 42)
+    assert (forest.getFeatureSubsetStrategy(), forest.getMinInstancesPerNode()) == ("all", 1)
+    assert daily_models.FOREST_FULL.with_depth(14).learner == Forest(300, depth=14)
+
+    assert daily_models.BOOSTED_FULL.learner == Boosting(trees=500)
+    boosted = Boosting(trees=1).fit(rows, ["id"], ["a", "b"]).fitted.stages[-1]
+    assert (boosted.getStepSize(), boosted.getMaxDepth(), boosted.getSeed()) == (0.05, 8, 42)
+    assert (boosted.getSubsamplingRate(), boosted.getFeatureSubsetStrategy()) == (0.8, "0.8")
 
 
 @pytest.mark.parametrize("job", [daily_models.forest_baseline, daily_models.forest_pm25, daily_models.boosted_pm25])
@@ -161,7 +160,26 @@ def test_the_whole_job_scores_incomplete_days_and_saves_reloadable_models(spark,
     assert len(map_features(out_dir, "pm25_markers")) == len(map_features(out_dir, "pm25_heat_points")) == 5
 
     rows = daily.daily_training_rows(spark, land)
-    for name, kind in (("forest_full", ForestModel), ("boosted_full", BoostedModel)):
-        rescored = kind.load(spark, f"{out_dir}/models/{name}").score(rows)
+    for name in ("forest_full", "boosted_full"):
+        rescored = TreeModel.load(spark, f"{out_dir}/models/{name}").score(rows)
         stored = spark.read.parquet(f"{out_dir}/{name}_predictions.parquet")
         assert_same_rows(rescored.select(*CITY_DAY, "pred_pm25"), stored.select(*CITY_DAY, "pred_pm25"))
+
+
+def test_saved_trees_score_new_data_without_shifting_city_codes(spark, land, out_dir, tmp_path):
+    first = daily_models.saved_trees_daily_scoring(spark, land, out_dir, spec=SMALL_BOOSTED)
+    codes = {"High": 0, "Highest": 1, "Low": 2, "Middle": 3, "Silent": 4, "Unlisted": None}
+    assert dict(first.select("city", "city_id").collect()) == codes
+    days = first.toPandas()
+    assert (len(days), days.is_complete.sum()) == (6 * 200, 4 * 194) and np.isfinite(days.pred_pm25).all()
+    assert days.is_complete[days.is_train].all() and abs(days.is_train.sum() - 0.8 * 776) <= 1.5 * 776**0.5
+
+    grown = DataFolder(shutil.copytree(land, tmp_path / "grown")).add("cities", [("Aardvark", 25, 77)])
+    grown.add("station_readings", [reading("Aardvark", "2024-02-01", co=1)])
+    model_dir, later_dir = f"{out_dir}/models/boosted_full", str(tmp_path / "later")
+    saved_files = file_times(model_dir)
+    later = daily_models.saved_trees_daily_scoring(spark, grown.path, later_dir, model_dir)
+    assert_same_rows(later.where("city != 'Aardvark'"), first)
+    assert later.where("city = 'Aardvark' AND city_id IS NULL AND NOT is_train AND pred_pm25 > 0").count() == 1
+    assert_same_rows(spark.read.parquet(f"{later_dir}/cities_without_code.parquet"), [("Aardvark",), ("Unlisted",)])
+    assert file_times(model_dir) == saved_files
