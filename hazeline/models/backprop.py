@@ -1,6 +1,6 @@
-"""The arithmetic that one task does for a dense net: forward pass, gradient and Adam steps.
+"""The arithmetic of a dense net: forward pass, gradient and Adam steps.
 
-All of a net's weights and biases lie in one flat vector, so that Spark can average them position by position.
+All of a net's weights and biases lie in one flat vector, so that Spark can add gradients position by position.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ ship_with_tasks(__name__)
 Layer = tuple[np.ndarray, np.ndarray]
 
 # Adam's customary settings (Kingma and Ba, 2015).
-LEARNING_RATE = 0.001
 MOMENTUM_DECAY = 0.9
 VARIANCE_DECAY = 0.999
 EPSILON = 1e-7
@@ -66,19 +65,18 @@ def gradient(layers: Sequence[Layer], x: np.ndarray, y: np.ndarray, into: Sequen
             delta = (delta @ layers[depth][0].T) * (values[depth] > 0)
 
 
-def adam_pass(
-    state: np.ndarray, sizes: Sequence[int], x: np.ndarray, y: np.ndarray, batch_size: int, passes_before: int
-) -> None:
-    """One pass over the rows in mini-batches. ``state`` holds the parameters and Adam's two moving averages."""
-    parameters, momentum, variance = state
-    # A dead unit's momentum decays for ever, and arithmetic on subnormal numbers is very slow.
-    momentum[np.abs(momentum) < 1e-30] = 0
-    slope = np.empty_like(parameters)
-    layers, slopes = as_layers(parameters, sizes), as_layers(slope, sizes)
-    starts = range(0, len(y), batch_size)
-    for step, start in enumerate(starts, start=passes_before * len(starts) + 1):
-        gradient(layers, x[start : start + batch_size], y[start : start + batch_size], slopes)
-        momentum += (1 - MOMENTUM_DECAY) * (slope - momentum)
-        variance += (1 - VARIANCE_DECAY) * (slope * slope - variance)
-        rate = LEARNING_RATE * (1 - VARIANCE_DECAY**step) ** 0.5 / (1 - MOMENTUM_DECAY**step)
-        parameters -= rate * momentum / (np.sqrt(variance) + EPSILON)
+class Adam:
+    """Parameters with Adam's two moving averages, and weight decay apart from them (Loshchilov and Hutter, 2019)."""
+
+    def __init__(self, parameters: np.ndarray, weight_decay: float):
+        self.parameters, self.weight_decay = parameters, weight_decay
+        self.momentum, self.variance = np.zeros((2, len(parameters)))
+        self.steps = 0
+
+    def step(self, slope: np.ndarray, rate: float) -> None:
+        self.steps += 1
+        self.momentum += (1 - MOMENTUM_DECAY) * (slope - self.momentum)
+        self.variance += (1 - VARIANCE_DECAY) * (slope * slope - self.variance)
+        mean = self.momentum / (1 - MOMENTUM_DECAY**self.steps)
+        spread = np.sqrt(self.variance / (1 - VARIANCE_DECAY**self.steps))
+        self.parameters = self.parameters - rate * (mean / (spread + EPSILON) + self.weight_decay * self.parameters)

@@ -1,26 +1,26 @@
 """Train a dense regression net across the cluster, which Spark ML has no estimator for.
 
-The method is local SGD with periodic averaging (McMahan et al., 2017). The rows are dealt at random into
-shards of bounded size. In one Spark job every shard makes a few mini-batch passes from the same starting
-point, and Spark averages the resulting weights. Only that average, of the size of the net, is collected.
+There is one net and one method at every size. For each Adam step, all tasks sum the gradients of their rows at the
+same weights and Spark adds those sums in a tree, so the result does not depend on the partitioning. Only the
+total, of the size of the net, is collected.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from hazeline.models.backprop import adam_pass, as_layers, initial_parameters, predict
+from hazeline.models.backprop import Adam, as_layers, gradient, initial_parameters, predict
 from hazeline.models.dense_net import DenseNet
 from hazeline.models.scaling import Scale, fit_scales
-from hazeline.models.shards import deal, shard_count, sum_over_shards
+from hazeline.models.shards import deal
 from hazeline.models.split import SEED, is_held_out
 from hazeline.operators.frames import small_table
 from hazeline.schema import TARGET
@@ -28,21 +28,23 @@ from hazeline.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-MAX_ROWS_PER_SHARD = 50_000
-# Shards drift apart between averages. Full shards are averaged after every pass, and small ones less often.
-MAX_STEPS_PER_AVERAGE = 1_000
-MAX_PASSES_PER_AVERAGE = 20
+ROWS_PER_TASK = 5_000
+_ROWS_PER_BLOCK = 4_096
+# The batch number of the rows that only validate.
+_VALIDATION = -1
 
 _HISTORY = "pass_no int, train_mse double, train_mae double, validation_mse double, validation_mae double"
 
 
 @dataclass(frozen=True)
 class NetRecipe:
-    """The shape of a net and how long it is trained."""
+    """The shape of a net and how it is trained. A pass takes one step, and one Spark job, for each of ``batches``."""
 
     hidden_units: tuple[int, ...]
     passes: int = 200
-    batch_size: int = 16
+    batches: int = 1
+    learning_rate: float = 0.01
+    weight_decay: float = 1.0
     seed: int = SEED
 
 
@@ -51,14 +53,14 @@ SMALL_NET = NetRecipe((64, 32, 16))
 
 
 class TrainedNet(NamedTuple):
-    """A net, and its errors after each pass as the shards measured them on their own copies of it."""
+    """A net, and its errors on all rows after each pass. The last of those are the errors of the net itself."""
 
     net: DenseNet
     history: DataFrame
 
 
 def train_net(rows: DataFrame, keys: Sequence[str], inputs: Sequence[Scale], recipe: NetRecipe) -> TrainedNet:
-    """Learn PM2.5 by squared error. A fifth of the rows, drawn by ``keys``, serves only for validation.
+    """Learn PM2.5 by squared error. A hash of ``keys`` picks a fifth of the rows for validation, and each one's batch.
 
     The target is standardised for training and the last layer is rescaled afterwards, so the net predicts in
     the target's own units. A null input counts as the feature's centre.
@@ -68,42 +70,58 @@ def train_net(rows: DataFrame, keys: Sequence[str], inputs: Sequence[Scale], rec
     if not counts[0]:
         raise ValueError(f"there are no rows with {TARGET} to learn from")
     (target,) = fit_scales(labelled.where("NOT _validates"), [TARGET])
-    count = shard_count(sum(counts), MAX_ROWS_PER_SHARD, coarseness=8)
     standardised = [F.coalesce(scale.apply(), F.lit(0.0)).alias(scale.feature) for scale in (*inputs, target)]
-    shards = deal(labelled, keys, [*standardised, F.col("_validates").cast("double")], count)
-    steps_per_pass = math.ceil(counts[0] / count / recipe.batch_size)
-    stride = min(max(MAX_STEPS_PER_AVERAGE // steps_per_pass, 1), MAX_PASSES_PER_AVERAGE)
+    batch = F.when(F.col("_validates"), _VALIDATION).otherwise(F.pmod(F.xxhash64(*keys), F.lit(recipe.batches)))
+    shards = deal(labelled, keys, [*standardised, batch.alias("_batch")], sum(counts), ROWS_PER_TASK)
 
     sizes = (len(inputs), *recipe.hidden_units, 1)
-    parameters = initial_parameters(sizes, recipe.seed)
-    state = np.stack([parameters, np.zeros_like(parameters), np.zeros_like(parameters)])
-    error_sums = []
-    for first in range(0, recipe.passes, stride):
-        passes = range(first, min(first + stride, recipe.passes))
-        work = partial(_train_shard, recipe, sizes, passes, state)
-        sums = sum_over_shards(shards, state.size + 4 * len(passes), work)
-        # Single precision hides the order in which Spark added the shards, so that reruns agree.
-        state = (sums[: state.size] / counts[0]).astype("f4").astype("f8").reshape(state.shape)
-        error_sums.extend(sums[state.size :].reshape(-1, 2, 2))
-
-    *hidden, (weights, biases) = as_layers(state[0], sizes)
+    parameters, error_sums = _descend(shards, sizes, recipe, counts[0])
+    *hidden, (weights, biases) = as_layers(parameters, sizes)
     net = DenseNet(inputs, [*hidden, (weights * target.spread, biases * target.spread + target.center)])
     history = [(number, *_mean_errors(sums, counts, target.spread)) for number, sums in enumerate(error_sums, 1)]
     return TrainedNet(net, small_table(rows.sparkSession, history, _HISTORY))
 
 
-def _train_shard(
-    recipe: NetRecipe, sizes: Sequence[int], passes: range, state: np.ndarray, shard: np.ndarray, shard_no: int
-) -> np.ndarray:
-    """The state after the passes, weighted by the rows learned from, followed by each pass's summed errors."""
-    x, y, validates = shard[:, :-2], shard[:, -2], shard[:, -1] == 1
-    state, learning, errors = state.copy(), np.flatnonzero(~validates), []
-    for pass_no in passes:
-        order = np.random.default_rng([recipe.seed, pass_no, shard_no]).permutation(learning)
-        adam_pass(state, sizes, x[order], y[order], recipe.batch_size, pass_no)
-        misses = np.abs(predict(as_layers(state[0], sizes), x) - y)
-        errors += [np.sum(misses[part] ** power) for part in (~validates, validates) for power in (2, 1)]
-    return np.concatenate([state.ravel() * len(learning), errors])
+def _descend(
+    shards: DataFrame, sizes: Sequence[int], recipe: NetRecipe, n_rows: int
+) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The final parameters, and the summed errors after each pass, which the first step of the next one measures.
+
+    Like Spark ML's own optimisers, this loops over a cached RDD of matrices, which needs no query plan per step.
+    """
+    blocks = shards.rdd.mapPartitions(_blocks).cache()
+    adam = Adam(initial_parameters(sizes, recipe.seed), recipe.weight_decay)
+    n_steps, error_sums = recipe.passes * recipe.batches, []
+    try:
+        for step in range(n_steps + 1):
+            batch_no = step % recipe.batches
+            sums = blocks.map(partial(_block_sums, adam.parameters, sizes, batch_no)).treeReduce(np.add, depth=3)
+            if step and not batch_no:
+                error_sums.append(sums[-4:].reshape(2, 2))
+            if step < n_steps:
+                adam.step(sums[:-4] * recipe.batches / n_rows, recipe.learning_rate * (1 - step / n_steps))
+    finally:
+        blocks.unpersist()
+    return adam.parameters, error_sums
+
+
+def _blocks(rows: Iterable[Row]) -> Iterator[np.ndarray]:
+    rows = iter(rows)
+    while block := list(islice(rows, _ROWS_PER_BLOCK)):
+        yield np.array(block, float)
+
+
+def _block_sums(parameters: np.ndarray, sizes: Sequence[int], batch_no: int, block: np.ndarray) -> np.ndarray:
+    """The summed gradient of the block's rows in one batch. With the first batch, the errors of all rows follow."""
+    x, y, batch = block[:, :-2], block[:, -2], block[:, -1]
+    layers, sums, chosen = as_layers(parameters, sizes), np.zeros(len(parameters) + 4), batch == batch_no
+    if chosen.any():
+        gradient(layers, x[chosen], y[chosen], as_layers(sums, sizes))
+        sums *= chosen.sum()
+    if not batch_no:
+        misses, validates = np.abs(predict(layers, x) - y), batch == _VALIDATION
+        sums[-4:] = [np.sum(misses[part] ** power) for part in (~validates, validates) for power in (2, 1)]
+    return sums
 
 
 def _mean_errors(sums: np.ndarray, counts: Sequence[int], spread: float) -> Iterator[float | None]:
