@@ -14,7 +14,7 @@ from pyspark.sql.types import NumericType, StructType
 def select_present(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Those of ``columns`` that the table has, in the order given."""
     present = set(df.columns)
-    return df.select(*[column for column in columns if column in present])
+    return df.select(*[f"`{column}`" for column in columns if column in present])
 
 
 def numeric_columns(df: DataFrame, exclude: Iterable[str] = ()) -> list[str]:

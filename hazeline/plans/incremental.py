@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,29 +20,45 @@ from hazeline.storage import materialize
 def daily_means_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fold each month's deliveries into the stored daily table, revising the days that late readings touch.
 
-    A load is applied once, so run this after its month has closed. The readings are scanned once for all
-    pending loads, and each load rewrites only the months it has readings for.
+    A load is all that was delivered in one month. Each stored day keeps its totals by load, and a load whose
+    readings have changed since it was applied, such as the month still open, is replaced. So the readings table
+    must hold a month's deliveries whole or not at all. It is scanned once, and each load rewrites only the months
+    that it has or had readings for.
     """
     out = Outputs(spark, out_dir)
     readings = with_obs_date(Tables(spark, data_dir).readings)
+    checksum = F.sum(F.hash("city", "ts", "delivered_on", *CORE_MEASURES)).alias("checksum")
     by_load = readings.groupBy(by_month("delivered_on").alias("load"), *CITY_DAY).agg(
-        F.lit(1).cast("long").alias("loads"), F.max("delivered_on").alias("last_delivered_on"), *totals(CORE_MEASURES)
+        F.max("delivered_on").alias("last_delivered_on"), *totals(CORE_MEASURES), checksum
     )
-    table = UpsertTable(spark, out.claim("daily_totals"), by_load.drop("load").schema, by_month("obs_date"))
-
-    applied = table.progress or []
-    pending = out.table("pending_loads", by_load.where(~F.col("load").isin(applied)), partition_by=["load"])
-    for (load,) in sorted(pending.select("load").distinct().collect()):
-        applied = [*applied, load]
-        table.merge(pending.where(F.col("load") == load).drop("load"), _add_load, progress=applied)
+    loads = out.table("delivered_loads", by_load.where("load IS NOT NULL"), partition_by=["load"])
+    parts = loads.drop("checksum")
+    table = UpsertTable(spark, out.claim("daily_totals"), _days_of_parts(parts).schema, by_month("obs_date"))
+
+    digest = F.concat_ws(":", F.sum("readings"), F.sum(F.col("checksum").cast("decimal(38, 0)")))
+    summaries = loads.groupBy("load").agg(digest, F.collect_set(by_month("obs_date")))
+    applied = table.progress or {}
+    for load, content, months in sorted(summaries.collect()):
+        before = applied.get(load, {"content": None, "months": []})
+        if before["content"] != content:
+            applied = applied | {load: {"content": content, "months": sorted(months)}}
+            replace_load = partial(_with_load, load, parts.where(F.col("load") == load))
+            table.revise(sorted({*months, *before["months"]}), replace_load, progress=applied)
     return table.read().select(*CITY_DAY, "readings", "loads", "last_delivered_on", *means_of_totals(CORE_MEASURES))
 
 
-def _add_load(stored: DataFrame, load: DataFrame) -> DataFrame:
-    return stored.unionByName(load).groupBy(*CITY_DAY).agg(
-        F.sum("loads").alias("loads"),
+def _with_load(load: str, parts: DataFrame, stored_days: DataFrame) -> DataFrame:
+    other_parts = stored_days.select(*CITY_DAY, F.inline("parts")).where(F.col("load") != load)
+    return _days_of_parts(other_parts.unionByName(parts))
+
+
+def _days_of_parts(parts: DataFrame) -> DataFrame:
+    """Each city-day's totals over all loads, with the ``parts`` that the loads contributed."""
+    return parts.groupBy(*CITY_DAY).agg(
+        F.count("*").alias("loads"),
         F.max("last_delivered_on").alias("last_delivered_on"),
         *added_totals(CORE_MEASURES),
+        F.collect_list(F.struct(*parts.drop(*CITY_DAY).columns)).alias("parts"),
     )
 
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazeline.concurrency import concurrently
 from hazeline.models.scaling import fit_scales, scales_table
 from hazeline.models.split import with_split
 from hazeline.operators.correlation import correlate_each
 from hazeline.operators.imputation import fill_with_median
 from hazeline.plans.satellite import satellite_by_city
 from hazeline.plans.stations import clean_days, filled_days, months_of_days, months_of_readings
-from hazeline.schema import CITY_MONTH, MONTHLY_FEATURES, MONTHLY_MEASURES, SATELLITE_MEASURES
+from hazeline.schema import CITY_MONTH, MONTHLY_FEATURES, MONTHLY_MEASURES, SATELLITE_MEASURES, TARGET
 from hazeline.sinks.outputs import Outputs
 from hazeline.sinks.stages import Stage, run_stage
 from hazeline.sources.tables import Tables
@@ -27,10 +28,18 @@ def join_and_fill(ground: DataFrame, satellite: DataFrame) -> DataFrame:
     return fill_with_median(joined, MONTHLY_MEASURES)
 
 
-def monthly_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join monthly means of the cleaned days with the satellite columns, and fill the gaps."""
+def monthly_database(spark: SparkSession, data_dir: str, impute_target: bool = True) -> DataFrame:
+    """Join monthly means of the cleaned days with the satellite columns, and fill the gaps.
+
+    Without ``impute_target``, the days on which no PM2.5 was measured are left out instead of being filled.
+    """
     tables = Tables(spark, data_dir)
-    return join_and_fill(months_of_days(materialize(filled_days(tables.readings))), satellite_by_city(tables))
+    ground, satellite = concurrently(
+        spark,
+        lambda: months_of_days(materialize(filled_days(tables.readings, required=[] if impute_target else [TARGET]))),
+        lambda: materialize(satellite_by_city(tables)),
+    )
+    return join_and_fill(ground, satellite)
 
 
 def direct_monthly_database(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,15 +49,17 @@ def direct_monthly_database(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_stage(tables: Tables, out: Outputs) -> Stage:
-    return run_stage(out, "station_daily_clean", [tables.folder], lambda: clean_days(tables.readings))
+    inputs = [tables.fingerprint("station_readings")]
+    return run_stage(out, "station_daily_clean", inputs, lambda: clean_days(tables.readings))
 
 
 def satellite_stage(tables: Tables, out: Outputs) -> Stage:
-    return run_stage(out, "satellite_database", [tables.folder], lambda: satellite_by_city(tables))
+    inputs = [tables.fingerprint(name) for name in ("cities", "raster_grids", "raster_pixels")]
+    return run_stage(out, "satellite_database", inputs, lambda: satellite_by_city(tables))
 
 
 def staged_monthly_database(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the monthly table in three stored stages; a rerun on the same folders does only what is unfinished."""
+    """Build the monthly table in three stored stages; a rerun redoes only what is unfinished or has new input."""
     tables, out = Tables(spark, str(data_dir)), Outputs(spark, out_dir)
     days, satellite = daily_stage(tables, out), satellite_stage(tables, out)
     monthly = run_stage(

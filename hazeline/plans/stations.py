@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.aqi import AQI_COLORS, aqi_from_pm25, pm25_category, pm25_color
 from hazeline.functions.numbers import denoised
-from hazeline.operators.frames import one_row_each
+from hazeline.operators.frames import numeric_columns, one_row_each, select_present
 from hazeline.operators.imputation import (
     approx_city_medians,
     fill_from_city_medians,
@@ -32,9 +32,12 @@ MAX_NULL_SHARE = 0.5
 _READING_KEYS = ["city", "station_id", "ts"]
 
 
-def filled_days(readings: DataFrame, measures: Sequence[str] = CORE_MEASURES) -> DataFrame:
-    """Daily means per city, with each gap filled by the city's median day."""
-    return fill_with_city_median(daily_means(readings, measures).drop("readings"), measures)
+def filled_days(
+    readings: DataFrame, measures: Sequence[str] = CORE_MEASURES, required: Sequence[str] = ()
+) -> DataFrame:
+    """Daily means per city, with each gap filled by the city's median day. Days that lack a ``required`` one go."""
+    days = daily_means(readings, measures).drop("readings")
+    return fill_with_city_median(days.dropna(subset=list(required)) if required else days, measures)
 
 
 def codes_of(df: DataFrame) -> DataFrame:
@@ -136,6 +139,20 @@ def sparse_column_pruning(
     return values.where(~F.col("measure").isin(list(dropped)))
 
 
+def any_measures_monthly(spark: SparkSession, data_dir: str, measures: str | None = None) -> DataFrame:
+    """Average per city and month whichever numeric columns the readings table has, such as those of new sensors.
+
+    ``measures`` narrows them to a comma-separated list, in which names that the table lacks are passed over.
+    """
+    readings = spark.read.parquet(Tables(spark, data_dir).path("station_readings"), mergeSchema=True)
+    if measures:
+        readings = select_present(readings, ["city", "ts", *measures.split(",")])
+    found = numeric_columns(readings, exclude=_READING_KEYS)
+    means = [F.avg(F.nanvl(F.col(f"`{name}`").cast("double"), F.lit(None))).alias(name) for name in found]
+    by_month = readings.dropna(subset=["city", "ts"]).groupBy("city", F.month("ts").alias("month_no"))
+    return by_month.agg(F.count("*").alias("readings"), *means)
+
+
 def city_codes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Number the cities with dated readings from 0 in name order, and store the mapping for later scoring."""
     dated = Tables(spark, data_dir).readings.dropna(subset=["ts"])

@@ -28,7 +28,7 @@ class Stage(NamedTuple):
 def run_stage(out: Outputs, name: str, inputs: Sequence[str], build: Callable[[], DataFrame]) -> Stage:
     """The stored table ``name``, which is built first unless it was finished from the same ``inputs``.
 
-    ``inputs`` identifies what the stage is made from: source folders and the tokens of earlier stages. The
+    ``inputs`` identifies what the stage is made from: table fingerprints and tokens of earlier stages. The
     record of completion is written last and lies inside the table's folder, so a rebuild begins by voiding it.
     """
     path = out.path(f"{name}.parquet")

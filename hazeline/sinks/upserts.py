@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from hazeline.operators.frames import small_table
 from hazeline.operators.joins import broadcast_if_small
-from hazeline.storage import join_path, read_json, write_json
+from hazeline.storage import join_path, materialize, read_json, write_json
 
 # Takes the stored rows of some sections and the changes to them, and gives those sections' new rows.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -57,6 +57,11 @@ class UpsertTable:
         touched = self._sections_of(changes)
         self._commit(combine(self._read(touched), changes), touched, progress)
 
+    def revise(self, sections: Sequence[str], change: Callable[[DataFrame], DataFrame], progress: Any) -> None:
+        """Rewrite the named sections as ``change(their stored rows)``, which may leave some of them empty."""
+        rows = materialize(change(self._read(sections)))
+        self._commit(rows, self._sections_of(rows), progress, cleared=sections)
+
     def replace_sections(self, rows: DataFrame, progress: Any) -> None:
         """Make ``rows`` the whole content of the sections they fall in."""
         self._commit(rows, self._sections_of(rows), progress)
@@ -70,15 +75,16 @@ class UpsertTable:
             return small_table(self._spark, [], self._schema)
         return self._spark.read.schema(self._schema).parquet(*paths)
 
-    def _commit(self, rows: DataFrame, sections: list[str], progress: Any) -> None:
+    def _commit(self, rows: DataFrame, sections: list[str], progress: Any, cleared: Sequence[str] = ()) -> None:
         idle = {section: 1 - self._record["live"].get(section, 1) for section in sections}
         if idle:
             targets = [(section, _folder_name(section), slot) for section, slot in idle.items()]
             folders = F.broadcast(small_table(self._spark, targets, "_section string, section string, slot int"))
             placed = rows.withColumn("_section", self._section).join(folders, "_section").drop("_section")
-            writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            writer.partitionBy("section", "slot").parquet(self._folder)
-        record = {"version": self._record["version"] + 1, "live": self._record["live"] | idle, "progress": progress}
+            writer = placed.hint("rebalance", "section").write.option("partitionOverwriteMode", "dynamic")
+            writer.mode("overwrite").partitionBy("section", "slot").parquet(self._folder)
+        live = {section: slot for section, slot in self._record["live"].items() if section not in cleared} | idle
+        record = {"version": self._record["version"] + 1, "live": live, "progress": progress}
         write_json(self._spark, _record_path(self._folder, record["version"]), record)
         self._record = record
 

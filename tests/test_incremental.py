@@ -3,6 +3,7 @@ from datetime import date, datetime
 from hazeline.plans import incremental, incremental_sql, monthly, monthly_sql
 from hazeline.sinks import stages, upserts
 from hazeline.sinks.outputs import Outputs
+from hazeline.sources.tables import Tables
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.folders import NAN, DataFolder, reading, unit_grid
 from tests.stops import file_times, stopped_at_record
@@ -26,6 +27,30 @@ def test_loads_count_once_through_stops_reruns_and_late_arrivals(spark, data, ou
     assert march and file_times(f"{out_dir}/daily_totals/section=2024-03") == march
 
 
+def test_a_load_that_grows_or_shrinks_is_replaced(spark, data, out_dir, tmp_path):
+    def run(folder):
+        return incremental.daily_means_upsert(spark, folder.path, out_dir).select("obs_date", "readings", "loads", "pm25")
+
+    data.add("station_readings", [reading("A", "2024-01-05", pm25=10)])
+    assert_same_rows(run(data), [(date(2024, 1, 5), 1, 1, 10.0)])
+    data.add("station_readings", [reading("A", day, "2024-01-20", pm25=90) for day in ("2024-01-05", "2023-12-31")])
+    expected = [(date(2024, 1, 5), 2, 1, 50.0), (date(2023, 12, 31), 1, 1, 90.0)]
+    assert_same_rows(run(data), expected)
+    files = file_times(f"{out_dir}/daily_totals")
+    assert_same_rows(run(data), expected)
+    assert file_times(f"{out_dir}/daily_totals") == files
+
+    corrected = DataFolder(tmp_path / "corrected").add("station_readings", [reading("A", "2024-01-05", pm25=7)] * 3)
+    assert_same_rows(run(corrected), [(date(2024, 1, 5), 3, 1, 7.0)])
+
+
+def test_a_stage_is_rebuilt_after_a_delivery_to_its_source_table(spark, data, out_dir):
+    tables, out = Tables(spark, data.path), Outputs(spark, out_dir)
+    for pm25, mean in ((10, 10), (90, 50)):
+        data.add("station_readings", [reading("A", "2024-01-05", pm25=pm25)])
+        assert monthly.daily_stage(tables, out).rows.first().pm25 == mean
+
+
 def test_the_newest_raster_wins_in_any_order_of_arrival(spark, data, out_dir, tmp_path):
     early, late = datetime(2025, 1, 1), datetime(2025, 2, 1)
     data.add("raster_grids", [unit_grid("CO")])
