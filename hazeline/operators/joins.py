@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from hazeline.operators.frames import small_table
 
 MAX_BROADCAST_BYTES = 32 * 1024**2
+# With ten million keys, a filter of this many 64-bit words lets through one row in fifteen that it need not.
+BLOOM_FILTER_WORDS = 1 << 20
 
 
 class UnknownCityError(ValueError):
@@ -34,6 +36,19 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if fits_broadcast(df) else df
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
+    """Every row whose keys are in ``wanted`` and few others, without a shuffle of ``rows``. An exact join must follow.
+
+    What is broadcast is a blocked Bloom filter, at most ``BLOOM_FILTER_WORDS`` rows however many keys there are.
+    """
+    hashed = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
+    word = F.pmod("_hash", F.lit(BLOOM_FILTER_WORDS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(_hash, {shift}) & 63))" for shift in (40, 46, 52)))
+    bloom = wanted.select(hashed.alias("_hash")).groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return rows.withColumn("_hash", hashed).join(F.broadcast(bloom), passes, "left_semi").drop("_hash")
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join skewed ``rows`` with a checkpointed ``lookup``: by broadcast if that is small, else by salting."""
     return rows.join(F.broadcast(lookup), keys, how) if fits_broadcast(lookup) else salted_join(rows, lookup, keys, how)

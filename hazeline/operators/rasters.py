@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.numbers import denoised, mask_negative
 from hazeline.operators.frames import one_row_each
+from hazeline.operators.joins import prefilter
 from hazeline.schema import ALL_MONTHS, COMPOSITE_SEASONS, PIXEL
 
 HOTSPOT_ZSCORE = 2.0
@@ -44,10 +45,14 @@ def locate(points: DataFrame, grid: Grid) -> DataFrame:
 
 
 def sample(points: DataFrame, pixels: DataFrame, grids: Iterable[Grid]) -> DataFrame:
-    """Each point with every pixel row under it, for all the grids in one join. Points off a grid get none."""
+    """Each point with every pixel row under it, for all the grids in one join. Points off a grid get none.
+
+    Pixels under no point are dropped as they are read, so they are not shuffled even if the points are many.
+    """
     placements = {grid.pollutant: grid.pixel_of_point() for grid in grids}
     placed = points.select("*", one_row_each("pollutant", placements)).where("on_grid").drop("on_grid")
-    return placed.join(pixels.where(F.col("pollutant").isin(*placements)), ["pollutant", *PIXEL])
+    keys = ["pollutant", *PIXEL]
+    return placed.join(prefilter(pixels.where(F.col("pollutant").isin(*placements)), placed, keys), keys)
 
 
 def valid_only(pixels: DataFrame) -> DataFrame:

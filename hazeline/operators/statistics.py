@@ -15,10 +15,10 @@ from hazeline.operators.frames import small_table
 from hazeline.operators.quantiles import Distributions
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
-# Keeps a sketched quartile within about 0.02% of its rank.
-QUARTILE_SKETCH_SIZE = 16_384
-# One task merges the scan tasks' sketches, so their number must not grow with the input.
-MAX_SKETCH_TASKS = 4_096
+# The rank error has a standard deviation of about 0.02%, which keeps a quartile safely within 0.1%.
+QUARTILE_SKETCH_SIZE = 6_144
+# The sketches of a million scan tasks are merged a thousand at a time, twice.
+SKETCH_GROUPS = 1_024
 
 _SPREAD = {"min_value": 0.0, **QUARTILES, "max_value": 1.0}
 
@@ -48,12 +48,21 @@ def _moments(bins: pd.DataFrame) -> tuple[int, float, float | None]:
 
 
 def approx_quartiles(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per column, from a single scan: sketched quartiles, and the count and range, which stay exact."""
-    sketches = df.coalesce(MAX_SKETCH_TASKS).selectExpr(
-        *[f"kll_sketch_agg_double(`{column}`, {QUARTILE_SKETCH_SIZE}) AS `{column}`" for column in columns]
-    )
+    """One row per column, from a single scan: sketched quartiles, and the count and range, which stay exact.
+
+    Every scan task makes one sketch per column, and those are merged column by column in two levels.
+    """
+    sketches = [F.kll_sketch_agg_double(f"`{column}`", QUARTILE_SKETCH_SIZE).alias(column) for column in columns]
+    # One row of nulls gives every column a sketch, even in an empty table.
+    values = df.select(*columns).unionByName(df.sparkSession.range(1, numPartitions=1).select(), True)
+    by_task = values.groupBy(F.spark_partition_id().alias("_task")).agg(*sketches)
+    merged = F.kll_merge_agg_double("sketch").alias("sketch")
     return (
-        sketches.unpivot([], list(columns), "measure", "sketch")
+        by_task.unpivot("_task", list(columns), "measure", "sketch")
+        .groupBy("measure", F.col("_task") % SKETCH_GROUPS)
+        .agg(merged)
+        .groupBy("measure")
+        .agg(merged)
         .withColumn("n", F.kll_sketch_get_n_double("sketch"))
         .withColumns({name: sketched_quantile("sketch", "n", fraction) for name, fraction in _SPREAD.items()})
         .drop("sketch")

@@ -7,8 +7,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazeline.concurrency import concurrently
 from hazeline.operators.frames import one_row_each
-from hazeline.operators.joins import lookup_join
+from hazeline.operators.joins import lookup_join, prefilter
 from hazeline.operators.rasters import composites, locate, sample, strict_annual_mean
 from hazeline.schema import ALL_MONTHS, CITY_MONTH, COMPOSITE_SEASONS, PIXEL, SATELLITE_COLUMNS
 from hazeline.sinks.outputs import Outputs
@@ -30,15 +31,24 @@ def satellite_by_city(tables: Tables) -> DataFrame:
     return wide.where(F.col("rasters") == len(SATELLITE_COLUMNS)).drop("rasters")
 
 
-def store_satellite_database(tables: Tables, out: Outputs) -> DataFrame:
-    """Store :func:`satellite_by_city`, after warning about each monthly raster that never came."""
-    expected = tables.pixels.where(F.col("pollutant").isin(*SATELLITE_COLUMNS) & F.col("month_no").isin(*ALL_MONTHS))
+def report_absent_rasters(rasters: DataFrame, out: Outputs) -> None:
+    """Warn about each ``pollutant`` and ``month_no`` that has no row."""
+    expected = rasters.where(F.col("pollutant").isin(*SATELLITE_COLUMNS) & F.col("month_no").isin(*ALL_MONTHS))
     found = set(map(tuple, expected.select("pollutant", "month_no").distinct().collect()))
     absent = [(gas, month) for gas in SATELLITE_COLUMNS for month in ALL_MONTHS if (gas, month) not in found]
     for gas, month in absent:
         log.warning("no %s raster for month %d, so that month is left out", gas, month)
     out.report("absent_rasters", [{"pollutant": gas, "month_no": month} for gas, month in absent])
-    return out.table("satellite_database", satellite_by_city(tables))
+
+
+def store_satellite_database(tables: Tables, out: Outputs) -> DataFrame:
+    """Store :func:`satellite_by_city`, and warn about each monthly raster that never came."""
+    stored, _ = concurrently(
+        out.spark,
+        lambda: out.table("satellite_database", satellite_by_city(tables)),
+        lambda: report_absent_rasters(tables.pixels, out),
+    )
+    return stored
 
 
 def satellite_database(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -68,8 +78,9 @@ def composite_value_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def point_no2_sampling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each exported NO2 point with the mean of the monthly NO2 rasters under it."""
     tables = Tables(spark, data_dir)
-    points = locate(with_position(tables.read("point_exports")).drop("geo"), tables.grid("NO2"))
-    means = tables.pixels_of("NO2").groupBy(*PIXEL).agg(F.count("density").alias("n"), F.avg("density").alias("mean"))
+    points = materialize(locate(with_position(tables.read("point_exports")).drop("geo"), tables.grid("NO2")))
+    under_points = prefilter(tables.pixels_of("NO2"), points.where("on_grid"), PIXEL)
+    means = under_points.groupBy(*PIXEL).agg(F.count("density").alias("n"), F.avg("density").alias("mean"))
     raster_mean = F.when(F.col("on_grid"), F.col("mean"))
     return lookup_join(points, materialize(means), PIXEL, "left").select(
         "system_index",

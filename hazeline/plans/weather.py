@@ -44,7 +44,10 @@ class CityWeather:
 
     def attach_to(self, days: DataFrame) -> DataFrame:
         """Add the weather variables to city-days; they are null for an unknown city or a day without weather."""
-        joined = days.join(self.cells, "city", "left").join(self.by_cell, [*_CELL, "obs_date"], "left")
+        # Each unknown city gets its own latitude off the globe, so that they do not all meet at one null key.
+        nowhere = 1_000.0 + F.pmod(F.hash("city"), F.lit(1_000_000))
+        placed = days.join(self.cells, "city", "left").withColumn("lat", F.coalesce("lat", nowhere))
+        joined = placed.join(self.by_cell, [*_CELL, "obs_date"], "left")
         return joined.select(*days.columns, *WEATHER_VARIABLES)
 
 
