@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from hazeline.concurrency import concurrently
 from hazeline.functions.numbers import sum_or_zero
-from hazeline.schema import MEASURE_HEADERS, SATELLITE_COLUMNS, TIMESTAMP_HEADER
+from hazeline.operators.rollups import with_obs_date
+from hazeline.schema import CITY_DAY, MEASURE_HEADERS, SATELLITE_COLUMNS, TIMESTAMP_HEADER
 from hazeline.sinks.outputs import Outputs
 from hazeline.sources.file_names import fire_area, raster_month, raster_pollutant, station_city
 from hazeline.sources.landing import (
@@ -17,12 +18,16 @@ from hazeline.sources.landing import (
     parse_fire_files,
     parse_station_files,
     read_landing,
+    station_fields,
 )
 from hazeline.sources.points import read_point_csv, with_position
 from hazeline.sources.strips import losses_by_file, place_strips, strip_pixels
 from hazeline.sources.tables import Tables
+from hazeline.storage import materialize
 
 RASTER_PARTITIONS = ["pollutant", "month_no"]
+# Every city-day gets a row for each measure, so a number of headers beyond this points to damaged files.
+MAX_DISCOVERED_MEASURES = 10_000
 
 
 def store_with_rejects(out: Outputs, name: str, accepted: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -48,6 +53,28 @@ def fire_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return store_with_rejects(Outputs(spark, out_dir), "fire_lines", fires, parsed.rejected)
 
 
+def discovered_measures_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average per city and day whichever columns of the station files hold numbers, known to this package or not.
+
+    A city-day has a row for every ``measure`` of any file, with its ``readings``, those in which the measure is
+    ``present``, and their ``mean_value``.
+    """
+    fields = with_obs_date(station_fields(read_landing(Tables(spark, data_dir))))
+    found = materialize(
+        fields.groupBy(*CITY_DAY, F.col("header").alias("measure")).agg(
+            F.count("*").alias("readings"), F.count("number").alias("present"), F.avg("number").alias("mean_value")
+        )
+    )
+    numeric = found.where((F.col("present") > 0) & ~F.col("measure").isin("", TIMESTAMP_HEADER)).drop("readings")
+    measures = [measure for (measure,) in numeric.select("measure").distinct().take(MAX_DISCOVERED_MEASURES + 1)]
+    if len(measures) > MAX_DISCOVERED_MEASURES:
+        raise ValueError(f"the station files have more than {MAX_DISCOVERED_MEASURES} numeric headers")
+    # Every accepted line has a time, so the rows of that header count the readings.
+    days = found.where(F.col("measure") == TIMESTAMP_HEADER)
+    wanted = days.select(*CITY_DAY, F.explode(F.lit(measures).cast("array<string>")).alias("measure"), "readings")
+    return wanted.join(numeric, [*CITY_DAY, "measure"], "left").fillna({"present": 0})
+
+
 def point_export_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_path: str | None = None
 ) -> DataFrame:

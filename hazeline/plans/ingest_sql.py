@@ -30,14 +30,14 @@ def _field(header: str) -> str:
     return f"fields[list_position(headers, '{header}')]"
 
 
-def _numbers(headers: dict[str, str]) -> str:
+def _number(text: str) -> str:
     decimal = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
-    return ", ".join(
-        f"""CASE WHEN regexp_full_match({_field(header)}, '{decimal}')
-            AND isfinite(try_cast({_field(header)} AS DOUBLE))
-            THEN try_cast({_field(header)} AS DOUBLE) END AS {name}"""
-        for name, header in headers.items()
-    )
+    return f"""CASE WHEN regexp_full_match({text}, '{decimal}') AND isfinite(try_cast({text} AS DOUBLE))
+        THEN try_cast({text} AS DOUBLE) END"""
+
+
+def _numbers(headers: dict[str, str]) -> str:
+    return ", ".join(f"{_number(_field(header))} AS {name}" for name, header in headers.items())
 
 
 def _timed_lines(pattern: str, header: str, form: str) -> str:
@@ -95,3 +95,15 @@ FROM (SELECT *, CASE WHEN json_valid(geo) THEN geo -> '$.coordinates' END AS pla
 WHERE json_array_length(place) = 2 AND list_has_all(['DOUBLE', 'BIGINT', 'UBIGINT'], json_type(place, '$[*]'))"""
 
 POINT_EXPORT_INGEST = f"SELECT latitude, longitude, no2_density FROM ({USABLE_POINTS})"
+
+DISCOVERED_MEASURES_DAILY = f"""
+    WITH lines AS MATERIALIZED ({_timed_lines(STATION_FILE, "Timestamp", "%Y-%m-%d %H:%M:%S")}),
+    numbers AS MATERIALIZED (
+        SELECT label AS city, instant::DATE AS obs_date, measure,
+            {_number("fields[list_position(headers, measure)]")} AS number
+        FROM lines, (SELECT DISTINCT unnest(headers) AS measure FROM lines)
+        WHERE measure NOT IN ('', 'Timestamp'))
+    SELECT city, obs_date, measure, count(*) AS readings, count(number) AS present, avg(number) AS mean_value
+    FROM numbers
+    WHERE measure IN (SELECT measure FROM numbers WHERE number IS NOT NULL)
+    GROUP BY ALL"""

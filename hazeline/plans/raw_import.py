@@ -1,67 +1,111 @@
 """Build a data folder from files as the providers deliver them, so that every other job can run on it.
 
-``data_dir`` holds the folder tree ``raw``; the tables are written to ``out_dir``.
+``data_dir`` holds the folder tree ``raw``, or the same files packed into the tables ``landing_files``,
+``geotiff_files`` and ``netcdf_files``. The tables are written to ``out_dir``.
 """
 
 from __future__ import annotations
 
+import logging
+from datetime import date
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.concurrency import concurrently
-from hazeline.operators.frames import small_table
 from hazeline.plans.ingest import RASTER_PARTITIONS, store_with_rejects
+from hazeline.plans.satellite import report_absent_rasters
 from hazeline.schema import ALL_MEASURES, SATELLITE_COLUMNS
 from hazeline.sinks.outputs import Outputs
 from hazeline.sources import geotiff, netcdf
-from hazeline.sources.binary import list_files
+from hazeline.sources.binary import delivered_files
 from hazeline.sources.cities import indian_cities
-from hazeline.sources.file_names import raster_month, raster_pollutant
-from hazeline.sources.landing import RAW_FOLDER, parse_fire_files, parse_station_files, read_landing
+from hazeline.sources.file_names import fire_area, is_weather_file, raster_month, raster_pollutant, station_city
+from hazeline.sources.landing import landing_paths, parse_fire_files, parse_station_files, read_landing
 from hazeline.sources.strips import PIXEL_KEY, newest_pixels, place_strips, strip_pixels
 from hazeline.sources.tables import Tables
-from hazeline.storage import join_path, materialize
+from hazeline.storage import stored
+
+log = logging.getLogger(__name__)
 
 
 def geotiff_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read monthly GeoTIFF files into ``raster_grids`` and ``raster_pixels``; where they overlap the newest wins."""
     out = Outputs(spark, out_dir)
-    files = list_files(spark, join_path(data_dir, RAW_FOLDER), "*.tif")
-    headers = geotiff.read_headers(files.where(raster_pollutant().isin(*SATELLITE_COLUMNS)))
-    placed = geotiff.on_common_grids(materialize(headers.withColumn("pollutant", raster_pollutant())))
-    grids = out.table("raster_grids", geotiff.common_grids(placed))
-
+    files = delivered_files(Tables(spark, data_dir), "geotiff_files").where(raster_pollutant().isin(*SATELLITE_COLUMNS))
+    headers = geotiff.read_headers(files).withColumns({"pollutant": raster_pollutant(), "month_no": raster_month()})
+    headers = _readable(stored(headers), out, "raster_files")
+    placed = geotiff.on_common_grids(headers)
+    grids, overlapping, _ = concurrently(
+        spark,
+        lambda: out.table("raster_grids", geotiff.common_grids(placed)),
+        lambda: geotiff.any_overlap(placed, RASTER_PARTITIONS),
+        lambda: report_absent_rasters(headers, out),
+    )
     pixels = strip_pixels(place_strips(geotiff.read_strips(placed), grids))
-    # With one file per pollutant and month nothing can overlap, and the pixels need no shuffle.
-    if not placed.groupBy("pollutant", raster_month()).count().where("count > 1").isEmpty():
-        pixels = newest_pixels(pixels)
+    pixels = newest_pixels(pixels) if overlapping else pixels
     return out.table("raster_pixels", pixels.select(*PIXEL_KEY, "density"), RASTER_PARTITIONS)
 
 
 def netcdf_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read NetCDF weather files into ``weather_grid``, one row per time and cell."""
-    files = list_files(spark, join_path(data_dir, RAW_FOLDER), "*.nc")
-    return Outputs(spark, out_dir).table("weather_grid", netcdf.read_weather(files))
+    out = Outputs(spark, out_dir)
+    files = delivered_files(Tables(spark, data_dir), "netcdf_files").where(is_weather_file())
+    shapes = _readable(stored(netcdf.read_shapes(files)), out, "weather_files")
+    return out.table("weather_grid", netcdf.read_weather(shapes))
 
 
-def import_raw_folder(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Turn station, fire, raster and weather files into source tables, and return each table's row count.
+def import_raw_folder(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, delivered_on: str | None = None
+) -> DataFrame:
+    """Turn station, fire, raster and weather files into source tables, and return those stacked by ``source_table``.
 
-    A station file holds one series for its whole city, which is stored as one station delivered today. The
-    cities are the table ``cities`` of ``data_dir`` if there is one, else the built-in list.
+    A station file holds one series for its whole city, which is stored as one station. Its readings count as
+    delivered on ``delivered_on`` (yyyy-mm-dd), or else each on its own day. The cities are the table ``cities`` of
+    ``data_dir`` if there is one, else the built-in list. Files of no known name are listed in ``skipped_files``.
     """
     tables, out = Tables(spark, data_dir), Outputs(spark, out_dir)
-    stations, fires = parse_station_files(read_landing(tables)), parse_fire_files(read_landing(tables))
-    readings = stations.accepted.select(
-        "city", F.xxhash64("city").alias("station_id"), "ts", F.current_date().alias("delivered_on"), *ALL_MEASURES
+    delivery = F.lit(date.fromisoformat(delivered_on)) if delivered_on else F.col("ts").cast("date")
+
+    def readings() -> DataFrame:
+        parsed = parse_station_files(read_landing(tables))
+        rows = parsed.accepted.select(
+            "city", F.xxhash64("city").alias("station_id"), "ts", delivery.alias("delivered_on"), *ALL_MEASURES
+        )
+        return store_with_rejects(out, "station_readings", rows, parsed.rejected).drop("station_id", "delivered_on")
+
+    def fires() -> DataFrame:
+        parsed = parse_fire_files(read_landing(tables))
+        return store_with_rejects(out, "fire_detections", parsed.accepted.drop("file_path"), parsed.rejected)
+
+    *imported, _, _ = concurrently(
+        spark,
+        readings,
+        fires,
+        lambda: netcdf_ingest(spark, data_dir, out.folder),
+        lambda: geotiff_ingest(spark, data_dir, out.folder),
+        lambda: out.table("cities", tables.cities if tables.has("cities") else indian_cities(spark)),
+        lambda: out.report("skipped_files", {"files": out.table("skipped_files", _stray_files(tables)).count()}),
     )
-    detections = fires.accepted.drop("file_path")
-    steps = {
-        "station_readings": lambda: store_with_rejects(out, "station_readings", readings, stations.rejected),
-        "fire_detections": lambda: store_with_rejects(out, "fire_detections", detections, fires.rejected),
-        "raster_pixels": lambda: geotiff_ingest(spark, data_dir, out.folder),
-        "weather_grid": lambda: netcdf_ingest(spark, data_dir, out.folder),
-        "cities": lambda: out.table("cities", tables.cities if tables.has("cities") else indian_cities(spark)),
-    }
-    sizes = [stored.count() for stored in concurrently(spark, *steps.values())]
-    return small_table(spark, zip(steps, sizes, strict=True), "table_name string, row_count long")
+    imported.append(Tables(spark, out.folder).read("raster_grids"))
+    named = [
+        table.select(F.lit(name).alias("source_table"), "*")
+        for name, table in zip(("readings", "fires", "weather", "pixels", "grids"), imported, strict=True)
+    ]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
+
+
+def _readable(files: DataFrame, out: Outputs, name: str) -> DataFrame:
+    """The files without a ``problem``. The others are listed in ``<name>_rejected``, with a warning."""
+    rejected = out.table(f"{name}_rejected", files.where("problem IS NOT NULL").select("file_path", "problem"))
+    if count := rejected.count():
+        log.warning("%d files could not be read; see %s_rejected", count, name)
+    return files.where("problem IS NULL")
+
+
+def _stray_files(tables: Tables) -> DataFrame:
+    packed = [tables.read(name).select("file_path") for name in ("geotiff_files", "netcdf_files") if tables.has(name)]
+    raster = F.when(raster_pollutant().isin(*SATELLITE_COLUMNS), raster_pollutant())
+    has_no_known_name = F.coalesce(station_city(), fire_area(), raster).isNull() & ~is_weather_file()
+    return reduce(DataFrame.union, packed, landing_paths(tables)).where(has_no_known_name)

@@ -1,30 +1,73 @@
-"""Listing binary files with Spark and reading byte ranges of them inside tasks."""
+"""Delivered files, listed and opened inside tasks. They lie loose in a folder tree, or packed as rows of a table."""
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from functools import reduce
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazeline.operators.frames import small_table
+from hazeline.sources.tables import Tables
+from hazeline.storage import join_path, materialize, qualified
 from hazeline.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+RAW_FOLDER = "raw"
 
-def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """``file_path`` (a URI) and ``delivered_at`` of the matching files in a folder tree; no content is read."""
-    files = spark.read.load(folder, format="binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
-    return files.select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("delivered_at"),
-    )
 
+def delivered_files(tables: Tables, packed_as: str) -> DataFrame:
+    """``file_path``, ``delivered_at`` and ``content`` from the table ``packed_as``, or else from the tree ``raw``.
 
-def open_file(uri: str) -> pa.NativeFile:
-    """Open a listed file for random access. Arrow wants pure ASCII, and knows Hadoop's ``s3a`` scheme as ``s3``."""
-    filesystem, path = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe=":/@%"))
+    Packed files have no time of delivery. Loose ones have no ``content``, since tasks fetch just what they need.
+    """
+    if tables.has(packed_as):
+        return tables.read(packed_as).withColumn("delivered_at", F.lit(None).cast("timestamp_ntz"))
+    loose = list_tree(tables.spark, join_path(tables.folder, RAW_FOLDER))
+    return loose.withColumn("content", F.lit(None).cast("binary"))
+
+
+def list_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_path`` and ``delivered_at`` of every file in a folder tree, empty ones included, hidden ones not.
+
+    Tasks list the folders of one level side by side, so no machine ever holds the whole listing.
+    """
+    folders, levels = small_table(spark, [(qualified(spark, folder),)], "file_path string"), []
+    while n_folders := folders.count():
+        spread = folders.repartition(min(n_folders, spark.sparkContext.defaultParallelism), "file_path")
+        entries = materialize(spread.mapInArrow(_entries, "file_path string, seconds double, is_file boolean"))
+        levels.append(entries.where("is_file"))
+        folders = entries.where("NOT is_file")
+    delivered_at = F.timestamp_seconds("seconds").cast("timestamp_ntz").alias("delivered_at")
+    return reduce(DataFrame.union, levels).select("file_path", delivered_at)
+
+
+def open_file(file_path: str, content: bytes | None = None) -> pa.NativeFile:
+    """Open a delivered file for random access."""
+    if content is not None:
+        return pa.BufferReader(content)
+    filesystem, path = _locate(file_path)
     return filesystem.open_input_file(path)
+
+
+def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for folder in (folder for batch in batches for folder in batch["file_path"].to_pylist()):
+        filesystem, path = _locate(folder)
+        entries = [
+            {"file_path": f"{folder}/{info.base_name}", "seconds": (info.mtime_ns or 0) / 1e9, "is_file": info.is_file}
+            for info in filesystem.get_file_info(FileSelector(path))
+            if not info.base_name.startswith(("_", "."))
+        ]
+        if entries:
+            yield pa.RecordBatch.from_pylist(entries)
+
+
+def _locate(file_path: str) -> tuple[FileSystem, str]:
+    """Arrow wants an escaped URI, and knows Hadoop's ``s3a`` scheme as ``s3``."""
+    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", file_path), safe=":/@"))

@@ -11,6 +11,7 @@ from hazeline.functions.text import file_name
 STATION_FILE = r"City_wise_raw_data_15Min_2024_(.+)_15Min\.csv"
 FIRE_FILE = r"viirs-jpss1_2024_(.+)\.csv"
 RASTER_FILE = r"(.+)_2024_Month_([1-9]|1[0-2])\.tif"
+WEATHER_FILE = "data_stream-oper_stepType-instant.nc"
 
 
 def _part(pattern: str, group: int) -> Column:
@@ -36,3 +37,8 @@ def raster_pollutant() -> Column:
 def raster_month() -> Column:
     """The month in a monthly raster's ``file_path``; null for any other file."""
     return _part(RASTER_FILE, 2).cast("int")
+
+
+def is_weather_file() -> Column:
+    """Whether ``file_path`` names a file of instantaneous weather values."""
+    return file_name(F.col("file_path")) == WEATHER_FILE

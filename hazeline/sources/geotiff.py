@@ -10,11 +10,11 @@ from __future__ import annotations
 import math
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,6 +26,7 @@ from hazeline.tasks import ship_with_tasks
 ship_with_tasks(__name__)
 
 SAMPLES_PER_TASK = 8_000_000
+MAX_BLOCK_BYTES = 8 * 1024**2
 # Files of one pollutant may be off its pixel lattice by this share of a pixel.
 _ALIGNMENT_TOLERANCE = 1e-6
 
@@ -61,18 +62,30 @@ _HEADER = (
     "file_path string, delivered_at timestamp_ntz, x0 double, dx double, y0 double, dy double, "
     "n_rows long, n_cols long, crs string, "
     "coding struct<dtype: string, compression: int, predictor: int, bands: int, width: long, nodata: double>, "
-    "blocks array<struct<row: long, col: long, n_rows: long, n_cols: long, offset: long, length: long>>"
+    "blocks array<struct<row: long, col: long, n_rows: long, n_cols: long, offset: long, length: long, data: binary>>, "
+    "problem string"
 )
 
+# LZW's two control codes, and the widths of the codes that follow each clear code.
+_CLEAR, _END = 256, 257
+_CODE_WIDTHS = np.repeat([9, 10, 11, 12], [254, 512, 1024, 2052])
+
 
 def read_headers(files: DataFrame) -> DataFrame:
-    """For each listed file: its placement (as in ``raster_grids``), its ``coding`` and its ``blocks``."""
+    """For each delivered file: its placement (as in ``raster_grids``), its ``coding`` and its ``blocks``.
+
+    A file that cannot be read has only a ``problem``. The blocks of a packed file carry their ``data``.
+    """
     schema = to_arrow_schema(StructType.fromDDL(_HEADER))
 
     def headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file in batch.to_pylist():
-                yield pa.RecordBatch.from_pylist([file | _header(file["file_path"])], schema)
+                try:
+                    header = _header(file["file_path"], file["content"])
+                except (ValueError, KeyError, struct.error) as problem:
+                    header = {"problem": repr(problem)}
+                yield pa.RecordBatch.from_pylist([file | header], schema)
 
     return files.mapInArrow(headers, _HEADER)
 
@@ -115,6 +128,14 @@ def common_grids(placed: DataFrame) -> DataFrame:
     )
 
 
+def any_overlap(placed: DataFrame, by: Sequence[str]) -> bool:
+    """Whether two of the :func:`on_common_grids` files with the same ``by`` share a pixel."""
+    row = F.explode(F.sequence("row_shift", F.col("row_shift") + F.col("n_rows") - 1)).alias("row")
+    stretches = placed.select(*by, row, "col_shift", (F.col("col_shift") + F.col("n_cols")).alias("end"))
+    end_before = F.lag("end").over(Window.partitionBy(*by, "row").orderBy("col_shift"))
+    return stretches.withColumn("end_before", end_before).where("end_before > col_shift").count() > 0
+
+
 def read_strips(placed: DataFrame) -> DataFrame:
     """The samples of :func:`on_common_grids` rows in the layout of ``raster_strips``."""
     samples = placed.agg(F.sum(F.col("n_rows") * F.col("n_cols"))).first()[0] or 0
@@ -127,14 +148,14 @@ def read_strips(placed: DataFrame) -> DataFrame:
             for block in batch.to_pylist():
                 yield pa.RecordBatch.from_pydict(_strips(block), schema)
 
-    return blocks.repartition(tasks, "file_path", "offset").mapInArrow(strips, SCHEMAS["raster_strips"])
+    return blocks.repartition(tasks, "file_path", "row", "col").mapInArrow(strips, SCHEMAS["raster_strips"])
 
 
-def _read_tags(uri: str) -> tuple[str, dict[str, list]]:
+def _read_tags(uri: str, content: bytes | None) -> tuple[str, dict[str, list]]:
     """The byte order, and the values of the first image's known tags."""
-    with open_file(uri) as file:
+    with open_file(uri, content) as file:
         start = file.read_at(16, 0)
-        order = {b"II": "<", b"MM": ">"}.get(start[:2])
+        order = {b"II*\0": "<", b"II+\0": "<", b"MM\0*": ">", b"MM\0+": ">"}.get(start[:4])
         if order is None:
             raise ValueError(f"{uri} is not a TIFF file")
         is_big = struct.unpack_from(order + "H", start, 2)[0] == 43
@@ -170,36 +191,45 @@ def _placement(uri: str, tags: dict[str, list]) -> dict:
     return {"x0": x0, "dx": dx, "y0": y0, "dy": dy, "crs": f"EPSG:{keys.get(_GEOGRAPHIC_CRS_KEY, 4326)}"}
 
 
-def _header(uri: str) -> dict:
-    order, tags = _read_tags(uri)
+def _header(uri: str, content: bytes | None) -> dict:
+    order, tags = _read_tags(uri, content)
     tag = {name: values[0] for name, values in tags.items()}
     height, width = tag["height"], tag["width"]
     block_height, block_width = tag.get("block_height", height), tag.get("block_width", width)
     corners = [(row, col) for row in range(0, height, block_height) for col in range(0, width, block_width)]
-    return _placement(uri, tags) | {
-        "n_rows": height,
-        "n_cols": width,
-        "coding": {
-            "dtype": f"{order}{_SAMPLE_KINDS[tag['sample_format']]}{tag['bits'] // 8}",
-            "compression": tag["compression"],
-            "predictor": tag["predictor"],
-            "bands": tag["bands"] if tag["planar"] == 1 else 1,
-            "width": block_width,
-            "nodata": float(bytes(tags["nodata"]).rstrip(b"\0")) if "nodata" in tags else None,
-        },
-        # Band 1's blocks come first; a block of no bytes was never written.
-        "blocks": [
-            (row, col, min(block_height, height - row), min(block_width, width - col), offset, length)
-            for (row, col), offset, length in zip(corners, tags["offsets"], tags["lengths"], strict=False)
-            if length
-        ],
+    bands = tag["bands"] if tag["planar"] == 1 else 1
+    row_bytes, blocks = block_width * bands * tag["bits"] // 8, []
+    # Band 1's blocks come first. A compressed block must be decoded from its start, but any other can be cut by rows.
+    for (row, col), offset, length in zip(corners, tags["offsets"], tags["lengths"], strict=False):
+        n_rows, n_cols = min(block_height, height - row), min(block_width, width - col)
+        step = n_rows if length and tag["compression"] != 1 else max(1, MAX_BLOCK_BYTES // row_bytes)
+        for top in range(0, n_rows, step):
+            rows = min(step, n_rows - top)
+            start, size = offset + top * row_bytes, length if rows == n_rows else min(length, rows * row_bytes)
+            blocks.append((row + top, col, rows, n_cols, start, size, content and content[start : start + size]))
+    coding = {
+        "dtype": f"{order}{_SAMPLE_KINDS[tag['sample_format']]}{tag['bits'] // 8}",
+        "compression": tag["compression"],
+        "predictor": tag["predictor"],
+        "bands": bands,
+        "width": block_width,
+        "nodata": float(bytes(tags["nodata"]).rstrip(b"\0")) if "nodata" in tags else None,
     }
+    return _placement(uri, tags) | {"n_rows": height, "n_cols": width, "coding": coding, "blocks": blocks}
+
+
+def _samples(block: dict) -> np.ndarray:
+    """A block of no bytes was never written, and its pixels are missing."""
+    if not block["length"]:
+        return np.full((block["n_rows"], block["n_cols"]), np.nan)
+    if (data := block["data"]) is None:
+        with open_file(block["file_path"]) as file:
+            data = file.read_at(block["length"], block["offset"])
+    return _decode(data, block["n_rows"], **block["coding"])[:, : block["n_cols"]]
 
 
 def _strips(block: dict) -> dict:
-    with open_file(block["file_path"]) as file:
-        data = file.read_at(block["length"], block["offset"])
-    samples = _decode(data, block["n_rows"], **block["coding"])[:, : block["n_cols"]]
+    samples = _samples(block)
     return {
         "file_path": [block["file_path"]] * len(samples),
         "pixel_row": block["row_shift"] + block["row"] + np.arange(len(samples)),
@@ -230,24 +260,33 @@ def _decode(
 
 
 def unpack_lzw(data: bytes) -> bytes:
-    """Undo the LZW compression of section 13 of the TIFF specification."""
-    clear, end = 256, 257
-    table = [bytes([byte]) for byte in range(256)] + [b"", b""]
-    pieces, previous, buffer, bits, width = [], b"", 0, 0, 9
-    for byte in data:
-        buffer, bits = buffer << 8 | byte, bits + 8
-        if bits < width:
-            continue
-        bits -= width
-        code, buffer = buffer >> bits, buffer & ((1 << bits) - 1)
-        if code == end:
+    """Undo the LZW compression of section 13 of the TIFF specification, a whole code table at a time."""
+    words = np.ndarray(len(data), ">u4", data + bytes(3), strides=1)
+    code_ends, pieces, position = np.cumsum(_CODE_WIDTHS), [], 0
+    while n_codes := np.searchsorted(code_ends, 8 * len(data) - position, "right"):
+        ends, widths = position + code_ends[:n_codes], _CODE_WIDTHS[:n_codes]
+        first_bytes = (ends - widths) >> 3
+        codes = words[first_bytes] >> (8 * first_bytes + 32 - ends) & (1 << widths) - 1
+        stop = np.append((codes == _CLEAR) | (codes == _END), True).argmax()
+        pieces.append(_spell_out(codes[:stop]))
+        if stop == n_codes or codes[stop] == _END:
             break
-        if code == clear:
-            table, previous, width = table[: end + 1], b"", 9
-            continue
-        piece = table[code] if code < len(table) else previous + previous[:1]
-        if previous:
-            table.append(previous + piece[:1])
-        pieces.append(piece)
-        previous, width = piece, min((len(table) + 1).bit_length(), 12)
+        position = ends[stop]
     return b"".join(pieces)
+
+
+def _spell_out(codes: np.ndarray) -> bytes:
+    """Code ``258 + n`` repeats what the ``n``-th code gave and one byte more, so every byte leads back to a literal."""
+    is_copy = codes > _END
+    origins = np.where(is_copy, codes - (_END + 1), np.arange(len(codes)))
+    if np.any(origins + is_copy > np.arange(len(codes))):
+        raise ValueError("damaged LZW data")
+    extra, ancestors = is_copy.astype(np.int64), origins
+    while (more := extra[ancestors]).any():
+        extra, ancestors = extra + more, ancestors[ancestors]
+    lengths = extra + 1
+    starts = np.cumsum(lengths) - lengths
+    sources = np.arange(lengths.sum()) + np.repeat(starts[origins] - starts, lengths)
+    while not np.array_equal(sources, further := sources[sources]):
+        sources = further
+    return np.repeat(codes.astype(np.uint8), lengths)[sources].tobytes()

@@ -7,21 +7,21 @@ of many small files, the table ``landing_files`` with one row per file. Both giv
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions.text import parse_date, parse_number, parse_timestamp, split_fields
-from hazeline.operators.frames import computed_once, small_table
+from hazeline.operators.frames import computed_once
 from hazeline.operators.joins import lookup_join
 from hazeline.schema import MEASURE_HEADERS, TIMESTAMP_HEADER
+from hazeline.sources.binary import RAW_FOLDER, list_tree
 from hazeline.sources.file_names import fire_area, station_city
 from hazeline.sources.tables import BYTES_PER_BATCH, Tables
 from hazeline.storage import join_path, materialize
 
-RAW_FOLDER = "raw"
 FIRE_HEADERS = {"latitude": "latitude", "longitude": "longitude", "frp": "frp"}
 
 # Up to 65,536 characters, and on to the end of that line.
@@ -54,9 +54,7 @@ def landing_paths(tables: Tables) -> DataFrame:
     """The ``file_path`` of every file in the landing area, empty ones included."""
     if tables.has("landing_files"):
         return tables.read("landing_files").select("file_path")
-    listing = tables.spark.read.text(join_path(tables.folder, RAW_FOLDER), recursiveFileLookup=True)
-    uris = small_table(tables.spark, [(uri,) for uri in listing.inputFiles()], "uri string")
-    return uris.select(_decoded(F.col("uri")).alias("file_path"))
+    return list_tree(tables.spark, join_path(tables.folder, RAW_FOLDER)).select("file_path")
 
 
 def _decoded(uri: Column) -> Column:
@@ -108,50 +106,66 @@ def _with_headers(files: DataFrame, per_file: dict[str, Column]) -> DataFrame:
 
 def parse_station_files(landing: DataFrame) -> ParsedLines:
     """``file_path``, ``city``, ``ts`` and all measures from the station files of a landing area."""
-    stations = landing.where(station_city().isNotNull())
-    return _parse(stations, "ts", TIMESTAMP_HEADER, parse_timestamp, MEASURE_HEADERS, city=station_city())
+    lines = _station_lines(landing, number_places=_places(MEASURE_HEADERS))
+    return _parse_once(lines, ["city", "ts"], MEASURE_HEADERS)
 
 
 def parse_fire_files(landing: DataFrame) -> ParsedLines:
     """``file_path``, ``acq_date``, ``latitude``, ``longitude`` and ``frp`` from a landing area's fire files."""
-    return _parse(landing.where(fire_area().isNotNull()), "acq_date", "acq_date", parse_date, FIRE_HEADERS)
-
-
-def _parse(
-    landing: DataFrame,
-    time: str,
-    time_header: str,
-    parse_time: Callable[[Column], Column],
-    number_headers: Mapping[str, str],
-    **per_file: Column,
-) -> ParsedLines:
-    """Bind fields by header name. A line needs a real time and no more fields than its header."""
-
-    def place(header: Column) -> Column:
-        return (F.array_position("headers", header) - 1).cast("int")
-
-    def text_at(at: Column) -> Column:
-        return F.get("fields", at)
-
-    layout = {
-        "width": F.size("headers"),
-        "time_place": place(F.lit(time_header)),
-        "number_places": F.transform(F.lit(list(number_headers.values())), place),
-    }
-    typed = (
-        csv_lines(landing, **layout, **per_file)
+    files = landing.where(fire_area().isNotNull())
+    lines = _timed_lines(files, "acq_date", "acq_date", parse_date, number_places=_places(FIRE_HEADERS))
+    return _parse_once(lines, ["acq_date"], FIRE_HEADERS)
+
+
+def station_fields(landing: DataFrame) -> DataFrame:
+    """One row per accepted station line and header: ``city``, ``ts``, ``header`` and the ``number`` under it."""
+    distinct = F.array_distinct("headers")
+    lines = _station_lines(landing, distinct_headers=distinct, number_places=F.transform(distinct, _place))
+    fields = F.inline(F.arrays_zip(F.col("distinct_headers").alias("header"), _numbers().alias("number")))
+    return lines.where("reason IS NULL").select("city", "ts", fields)
+
+
+def _station_lines(landing: DataFrame, **per_file: Column) -> DataFrame:
+    files = landing.where(station_city().isNotNull())
+    return _timed_lines(files, "ts", TIMESTAMP_HEADER, parse_timestamp, city=station_city(), **per_file)
+
+
+def _timed_lines(
+    files: DataFrame, time: str, time_header: str, parse_time: Callable[[Column], Column], **per_file: Column
+) -> DataFrame:
+    """Each line's ``fields`` and time, and a ``reason`` if it lacks a real time or has more fields than its header."""
+    lines = (
+        csv_lines(files, width=F.size("headers"), time_place=_place(F.lit(time_header)), **per_file)
         .withColumn("fields", computed_once(split_fields(F.col("line"))))
-        .withColumn(time, computed_once(parse_time(text_at(F.col("time_place")))))
-        .withColumn("numbers", F.transform(F.transform("number_places", text_at), parse_number))
+        .withColumn(time, computed_once(parse_time(F.get("fields", F.col("time_place")))))
     )
     reason = (
         F.when(F.col("time_place") < 0, f"the file has no {time_header} column")
         .when(F.size("fields") > F.col("width"), "more fields than the header")
         .when(F.col(time).isNull(), f"no valid {time_header}")
     )
+    return lines.withColumn("reason", reason)
+
+
+def _parse_once(lines: DataFrame, keys: Sequence[str], number_headers: Mapping[str, str]) -> ParsedLines:
+    """Checkpoint the typed lines, with the text of the rejected ones only, and take both results from that."""
+    unread = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
+    parsed = materialize(lines.select("file_path", *keys, _numbers().alias("numbers"), "reason", unread, "is_header"))
     numbers = [f"numbers[{at}] AS {name}" for at, name in enumerate(number_headers)]
-    unreadable = typed.where(reason.isNotNull()).groupBy("file_path", "line", reason.alias("reason"))
+    unreadable = parsed.where("reason IS NOT NULL").groupBy("file_path", "line", "reason")
     return ParsedLines(
-        accepted=typed.where(reason.isNull()).selectExpr("file_path", *per_file, time, *numbers),
+        accepted=parsed.where("reason IS NULL").selectExpr("file_path", *keys, *numbers),
         rejected=unreadable.agg(lines_after_first().alias("times")).where("times > 0"),
     )
+
+
+def _place(header: Column) -> Column:
+    return (F.array_position("headers", header) - 1).cast("int")
+
+
+def _places(headers: Mapping[str, str]) -> Column:
+    return F.transform(F.lit(list(headers.values())), _place)
+
+
+def _numbers() -> Column:
+    return F.transform(F.transform("number_places", lambda at: F.get("fields", at)), parse_number)

@@ -9,8 +9,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -18,11 +16,12 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from hazeline.schema import WEATHER_VARIABLES
 from hazeline.sources.binary import open_file
 from hazeline.sources.tables import SCHEMAS, nan_to_null
-from hazeline.storage import materialize
 from hazeline.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -32,6 +31,7 @@ CELLS_PER_TASK = 4_000_000
 # Type numbers from the NetCDF file format specification.
 _TYPES = {1: "i1", 2: "S1", 3: "i2", 4: "i4", 5: "f4", 6: "f8", 7: "u1", 8: "u2", 9: "u4", 10: "i8", 11: "u8"}
 _AXES = (("valid_time", "time"), ("latitude", "lat"), ("longitude", "lon"))
+_SHAPES = "file_path string, content binary, steps long, cells long, problem string"
 
 
 class _Variable(NamedTuple):
@@ -45,35 +45,50 @@ class _Variable(NamedTuple):
     stride: int
 
 
-def read_weather(files: DataFrame) -> DataFrame:
-    """The listed files in the layout of ``weather_grid``. A variable that a file lacks is null."""
-    shapes = materialize(files.select("file_path").mapInArrow(_shapes, "file_path string, steps long, cells long"))
-    cells = shapes.agg(F.sum(F.col("steps") * F.col("cells"))).first()[0] or 0
-    tasks = max(math.ceil(cells / CELLS_PER_TASK), files.sparkSession.sparkContext.defaultParallelism)
-    step = F.explode(F.sequence(F.lit(0), F.col("steps") - 1)).alias("step")
-    steps = shapes.where("steps > 0").select("file_path", step)
-    spread = steps.repartitionByRange(tasks, "file_path", "step").sortWithinPartitions("file_path", "step")
-    return nan_to_null(spread.mapInArrow(_cells, SCHEMAS["weather_grid"]))
+def read_shapes(files: DataFrame) -> DataFrame:
+    """For each delivered file, its time ``steps`` and the ``cells`` of each, or the ``problem`` with it."""
+    schema = to_arrow_schema(StructType.fromDDL(_SHAPES))
+    return files.mapInArrow(lambda batches: _shapes(batches, schema), _SHAPES)
+
 
+def read_weather(shapes: DataFrame) -> DataFrame:
+    """The files of :func:`read_shapes` in the layout of ``weather_grid``. A variable that a file lacks is null.
 
-def _shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for uri in batch["file_path"].to_pylist():
-            with open_file(uri) as file:
+    A loose file is shared out by time steps. A packed one is a single row already, and is read by one task.
+    """
+    cells = shapes.agg(F.sum(F.col("steps") * F.col("cells"))).first()[0] or 0
+    tasks = max(math.ceil(cells / CELLS_PER_TASK), shapes.sparkSession.sparkContext.defaultParallelism)
+    loose_stride = F.ceil(cells / (8 * tasks) / F.col("cells"))
+    shares = (
+        shapes.where("steps > 0 AND cells > 0")
+        .withColumn("stride", F.when(F.col("content").isNull(), loose_stride).otherwise(F.col("steps")))
+        .withColumn("first", F.explode(F.sequence(F.lit(0), F.col("steps") - 1, "stride")))
+    )
+    return nan_to_null(shares.repartition(tasks, "file_path", "first").mapInArrow(_cells, SCHEMAS["weather_grid"]))
+
+
+def _shapes(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        uri = row["file_path"]
+        try:
+            with open_file(uri, row["content"]) as file:
                 steps, rows, cols = (axis.shape[0] for axis in _axes(uri, _read_header(uri, file)))
-            yield pa.record_batch({"file_path": [uri], "steps": [steps], "cells": [rows * cols]})
+            shape = row | {"steps": steps, "cells": rows * cols}
+        except (ValueError, LookupError) as problem:
+            shape = {"file_path": uri, "problem": repr(problem)}
+        yield pa.RecordBatch.from_pylist([shape], schema)
 
 
 def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    steps = (row for batch in batches for row in batch.to_pylist())
-    for uri, rows in groupby(steps, itemgetter("file_path")):
-        with open_file(uri) as file:
+    for share in (row for batch in batches for row in batch.to_pylist()):
+        uri = share["file_path"]
+        with open_file(uri, share["content"]) as file:
             variables = _read_header(uri, file)
             time, *axes = _axes(uri, variables)
             ticks = [_read_values(file, axis, 0, axis.shape[0]) for axis in axes]
             lat, lon = (grid.ravel() for grid in np.meshgrid(*ticks, indexing="ij"))
             unit, epoch = time.attributes["units"].tobytes().rstrip(b"\0").decode().split(" since ")
-            for step in map(itemgetter("step"), rows):
+            for step in range(share["first"], min(share["first"] + share["stride"], share["steps"])):
                 instant = pd.Timestamp(epoch) + pd.Timedelta(_read_values(file, time, step, 1)[0], unit)
                 weather = {name: _read_values(file, variables.get(name), step, lat.size) for name in WEATHER_VARIABLES}
                 valid_time = np.full(lat.size, instant.round("ms").to_datetime64(), "datetime64[us]")

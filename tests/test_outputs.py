@@ -37,7 +37,12 @@ def test_outputs_default_to_the_shared_folder(spark):
     assert Outputs(spark).folder.startswith(shared_folder(spark)) and Outputs(spark).folder != Outputs(spark).folder
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+@pytest.mark.parametrize(
+    ("named", "expected"),
+    [({"spark.checkpoint.dir": "hdfs:/shared"}, "hdfs:/shared"), ({}, "hdfs:/warehouse/hazeline-scratch")],
+)
+def test_the_shared_folder_is_the_one_the_cluster_names_or_else_in_its_warehouse(named, expected):
+    chosen = []
+    context = SimpleNamespace(getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "hdfs:/warehouse"} | named)
+    assert [shared_folder(session)] == chosen == [expected]

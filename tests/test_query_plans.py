@@ -4,7 +4,11 @@ import re
 
 import pytest
 
-from hazeline.plans import daily, fire_hcho, fires, hotspots, satellite, stations, weather
+from hazeline.plans import daily, fire_hcho, fires, hotspots, quality, satellite, stations, weather
+from hazeline.sources.landing import parse_fire_files, parse_station_files, read_landing
+from hazeline.sources.tables import Tables
+
+BLOOM_FILTER = "[_word, _bits]"
 
 
 @pytest.fixture
@@ -52,4 +56,22 @@ def test_spatial_joins_are_equi_joins_in_the_jvm(plan_of, no_broadcasts, job):
 
 @pytest.mark.parametrize("job", [weather.city_daily_weather, hotspots.city_hotspot_exposure])
 def test_cities_are_not_broadcast_unchecked(plan_of, no_broadcasts, job):
-    assert "Broadcast" not in plan_of(job)
+    broadcast_columns = re.findall(r"\) BroadcastExchange\nInput.*: (.*)", plan_of(job))
+    assert {re.sub(r"#\d+L?", "", columns) for columns in broadcast_columns} <= {BLOOM_FILTER}
+
+
+def test_pixels_are_cut_before_any_shuffle_when_the_cities_are_many(plan_of, no_broadcasts):
+    tree = plan_of(lambda spark, folder: satellite.satellite_by_city(Tables(spark, folder))).split("\n\n")[0]
+    above_the_cut, below_the_cut = tree.split("BroadcastHashJoin LeftSemi")
+    assert "SortMergeJoin" in above_the_cut
+    assert "Exchange" not in below_the_cut.split("Scan parquet")[0]
+
+
+def test_sketches_are_merged_without_a_cap_on_the_scan_or_a_single_task(plan_of):
+    assert not re.search("SinglePartition|Coalesce", plan_of(quality.approx_reading_quartiles))
+
+
+@pytest.mark.parametrize("parse", [parse_station_files, parse_fire_files])
+def test_accepted_and_rejected_lines_do_not_read_the_text_again(plan_of, spark, sample_dir, parse):
+    parsed = parse(read_landing(Tables(spark, sample_dir)))
+    assert not re.search("landing_files|split", plan_of(lambda *_: parsed.accepted) + plan_of(lambda *_: parsed.rejected))

@@ -6,11 +6,13 @@ import pytest
 from pyspark.errors import PySparkException
 
 from hazeline.plans import daily, hotspots, raw_import
+from hazeline.sources import geotiff
+from hazeline.sources.file_names import WEATHER_FILE
 from hazeline.sources.geotiff import unpack_lzw
 from hazeline.sources.tables import Tables
 from tests import encoders
 from tests.compare import assert_same_rows
-from tests.folders import station_file
+from tests.folders import DataFolder, report, station_file
 
 TIFF_VARIANTS = [
     {},
@@ -32,7 +34,19 @@ def test_lzw_reads_the_example_in_the_tiff_specification():
 
 def test_lzw_survives_wider_codes_and_a_full_table():
     data = np.random.default_rng(8).integers(0, 20, 40_000, dtype="u1").tobytes()
-    assert unpack_lzw(encoders.lzw(data)) == data
+    for content in (data, bytes(90_000), b"ab" * 9_000 + data):
+        assert unpack_lzw(encoders.lzw(content)) == content
+
+
+def test_unwritten_tiles_give_missing_pixels_and_large_blocks_are_cut(spark, data, monkeypatch):
+    monkeypatch.setattr(geotiff, "MAX_BLOCK_BYTES", 3 * 16 * 8)
+    band = np.arange(16.0 * 20).reshape(16, 20)
+    lengths = np.array([2048, 2048], "<u4").tobytes()
+    content = encoders.geotiff(band, tile=16)
+    assert content.count(lengths) == 1
+    data.add_file("CO_2024_Month_1.tif", content.replace(lengths, np.array([2048, 0], "<u4").tobytes()))
+    expected = [(row, col, value if col < 16 else None) for (row, col), value in np.ndenumerate(band)]
+    assert_same_rows(raw_import.geotiff_ingest(spark, data.path).drop("pollutant", "month_no"), expected)
 
 
 def test_every_tiff_variant_gives_its_first_band(spark, data, out_dir):
@@ -84,7 +98,7 @@ def weather_file(start: str, **layout) -> bytes:
 def test_every_netcdf_variant_gives_the_long_table(spark, data):
     expected = []
     for day, (version, unlimited) in enumerate([(1, False), (1, True), (2, True), (5, False), (5, True)], start=1):
-        data.add_file(f"weather/{day}.nc", weather_file(f"2024-01-0{day}", version=version, unlimited=unlimited))
+        data.add_file(f"request {day}/{WEATHER_FILE}", weather_file(f"2024-01-0{day}", version=version, unlimited=unlimited))
         cells = [(datetime(2024, 1, day) + timedelta(hours=h), lat) for h in (0, 6) for lat in (28.75, 28.5, 28.25)]
         values = zip([280.0, 281.0, None, 282.0, 283.0, 284.0], [None, 1.0, 2.0, 3.0, 4.0, 5.0], strict=True)
         expected += [(*cell, 77.25, *value, None) for cell, value in zip(cells, values, strict=True)]
@@ -92,21 +106,35 @@ def test_every_netcdf_variant_gives_the_long_table(spark, data):
     assert_same_rows(grid.select("valid_time", "lat", "lon", "t2m", "blh", "u10"), expected)
 
 
-def test_netcdf_4_is_refused_with_advice(spark, data):
+def test_netcdf_4_is_set_aside_with_advice(spark, data, out_dir):
     # Only the signature of an HDF5 file, made up for the test.
-    data.add_file("weather.nc", b"\x89HDF\r\n\x1a\n")
-    with pytest.raises(PySparkException, match="nccopy"):
-        raw_import.netcdf_ingest(spark, data.path)
+    data.add_file(WEATHER_FILE, b"\x89HDF\r\n\x1a\n")
+    assert raw_import.netcdf_ingest(spark, data.path, out_dir).count() == 0
+    assert "nccopy" in spark.read.parquet(f"{out_dir}/weather_files_rejected.parquet").first().problem
 
 
 def test_jobs_run_on_an_imported_raw_folder(spark, data, out_dir):
     data.add_file(station_file("Delhi"), "Timestamp,PM2.5 (µg/m³)\n2024-01-01 00:00:00,80\n2024-01-01 00:15:00,100\n")
     data.add_file("fires/viirs-jpss1_2024_India.csv", "latitude,longitude,acq_date,frp\n30,75,2024-01-01,3\n")
-    data.add_file("weather/year.nc", weather_file("2024-01-01"))
+    data.add_file(f"weather/{WEATHER_FILE}", weather_file("2024-01-01"))
     data.add_file("HCHO/HCHO_2024_Month_1.tif", encoders.geotiff(np.array([[0.25]]), (77.2, 28.7), (0.1, 0.1)))
 
-    sizes = dict(raw_import.import_raw_folder(spark, data.path, out_dir).collect())
-    assert sizes == {"station_readings": 2, "fire_detections": 1, "raster_pixels": 1, "weather_grid": 6, "cities": 28}
+    data.add_file("HCHO/HCHO_2024_Month_2.tif", "").add_file("100% done/notes.txt", "")
+
+    stacked = raw_import.import_raw_folder(spark, data.path, out_dir)
+    sizes = dict(stacked.groupBy("source_table").count().collect())
+    assert sizes == {"readings": 2, "fires": 1, "weather": 6, "pixels": 1, "grids": 1}
+    assert Tables(spark, out_dir).readings.first().delivered_on == date(2024, 1, 1)
+    assert len(report(out_dir, "absent_rasters")) == 47
+    assert "not a TIFF" in spark.read.parquet(f"{out_dir}/raster_files_rejected.parquet").first().problem
+    assert_same_rows(spark.read.parquet(f"{out_dir}/skipped_files.parquet"), [(f"file:{data.path}/raw/100% done/notes.txt",)])
+
+    packed = DataFolder(data.folder / "packed")
+    for table, ending in (("landing_files", "csv"), ("geotiff_files", "tif"), ("netcdf_files", "nc")):
+        packed.add(table, [(str(file), file.read_bytes()) for file in data.folder.rglob(f"*.{ending}")])
+    rows = stacked.collect()
+    assert_same_rows(raw_import.import_raw_folder(spark, packed.path, out_dir, "2025-01-05"), rows)
+    assert Tables(spark, out_dir).readings.first().delivered_on == date(2025, 1, 5)
     merged = daily.daily_merged_table(spark, out_dir).select("city", "obs_date", "pm25", "t2m", "fire_count")
     assert_same_rows(merged, [("Delhi", date(2024, 1, 1), 90.0, 282.0, 1)])
     assert_same_rows(hotspots.top_hcho_cities(spark, out_dir), [(1, "Delhi", 0.25)])
