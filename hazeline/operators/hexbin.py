@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.operators.frames import small_table
@@ -17,7 +17,11 @@ _EDGE_PADDING = 1e-9
 
 
 def hexbin(
-    points: DataFrame, grid_size: int, *aggregates: Column, layers: Mapping[str, Column] | None = None
+    points: DataFrame,
+    grid_size: int,
+    *aggregates: Column,
+    layers: Mapping[str, Column] | None = None,
+    extent: Sequence[float] | None = None,
 ) -> DataFrame:
     """One row per ``layer`` and occupied hexagon, with its centre in degrees and the given aggregates.
 
@@ -25,10 +29,17 @@ def hexbin(
     its own extent. Hexagon centres form two rectangular lattices, the second shifted by half a step, and a
     point goes to the nearer one. One scan finds the extents and a second bins all layers; the number of
     cells is fixed, so tasks shuffle almost nothing.
+
+    An ``extent`` of west, east, south and north gives all layers, and all runs, the same grid. It leaves out the
+    points beyond it and saves the first scan.
     """
     layers = layers or {"all": F.lit(True)}
     located = points.dropna(subset=["latitude", "longitude"])
-    extents = located.agg(*[_extent(member).alias(name) for name, member in layers.items()]).first().asDict()
+    if extent:
+        located = located.where(F.col("longitude").between(*extent[:2]) & F.col("latitude").between(*extent[2:]))
+        extents = dict.fromkeys(layers, extent)
+    else:
+        extents = located.agg(*[_extent(member).alias(name) for name, member in layers.items()]).first().asDict()
     frames = small_table(
         points.sparkSession,
         [(name, *_frame(box, grid_size)) for name, box in extents.items() if box[0] is not None],
@@ -57,7 +68,7 @@ def _extent(member: Column) -> Column:
     return F.struct(F.min(lon), F.max(lon), F.min(lat), F.max(lat))
 
 
-def _frame(box: Row, grid_size: int) -> tuple[float, float, float, float]:
+def _frame(box: Sequence[float], grid_size: int) -> tuple[float, float, float, float]:
     """South-west corner and lattice steps; the number of rows keeps the hexagons close to regular."""
     west, east, south, north = box
     padding = _EDGE_PADDING * (east - west)

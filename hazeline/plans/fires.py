@@ -68,9 +68,11 @@ def fire_source_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     return source_regions(Tables(spark, data_dir).fires)
 
 
-def fire_density_hexbins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map the number of detections in hexagons."""
-    return hexbin(Tables(spark, data_dir).fires, DENSITY_MAP_WIDTH, F.count("*").alias("fire_count")).drop("layer")
+def fire_density_hexbins(spark: SparkSession, data_dir: str, extent: str | None = None) -> DataFrame:
+    """Map the number of detections in hexagons, over their own extent or one given as "west,east,south,north"."""
+    box = extent and [float(degrees) for degrees in extent.split(",")]
+    fires = Tables(spark, data_dir).fires
+    return hexbin(fires, DENSITY_MAP_WIDTH, F.count("*").alias("fire_count"), extent=box).drop("layer")
 
 
 def fire_season_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

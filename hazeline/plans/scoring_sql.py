@@ -88,3 +88,7 @@ RESIDUAL_FEED = f"""
 SELECT city, month_no, pm25, pred_pm25, pm25 - pred_pm25 AS residual,
     min(pm25) OVER () AS line_start, max(pm25) OVER () AS line_end
 FROM ({_SCORED}) WHERE pm25 IS NOT NULL"""
+
+AQI_WITH_FEATURES = f"""
+    SELECT features.*, scored.* EXCLUDE (city, month_no, pm25)
+    FROM ({MONTHLY_DATABASE}) AS features JOIN ({SAVED_NET_AQI}) AS scored USING (city, month_no)"""

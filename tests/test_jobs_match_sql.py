@@ -18,6 +18,7 @@ from hazeline.plans import (
     ingest_sql,
     monthly,
     monthly_sql,
+    processed_csv,
     quality,
     quality_sql,
     satellite,
@@ -36,6 +37,8 @@ CASES = [
     (hcho_job.hcho_hotspot_job, hotspots_sql.HCHO_PIXEL_MAPS),
     (ingest.station_csv_ingest, ingest_sql.STATION_CSV_INGEST),
     (ingest.fire_csv_ingest, ingest_sql.FIRE_CSV_INGEST),
+    (ingest.discovered_measures_daily, ingest_sql.DISCOVERED_MEASURES_DAILY),
+    (processed_csv.processed_csv_job, scoring_sql.AQI_WITH_FEATURES),
     (ingest.point_export_ingest, ingest_sql.POINT_EXPORT_INGEST),
     (ingest.raster_ingest, ingest_sql.RASTER_INGEST),
     (ingest.raw_file_discovery, ingest_sql.RAW_FILE_DISCOVERY),
