@@ -28,6 +28,14 @@ def is_complete(columns: Sequence[str]) -> Column:
     return F.expr(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
 
 
+def content_hash(df: DataFrame) -> Column:
+    """A hash of all columns, the same on every run. Spark can hash maps and variants only as text."""
+    quoted = ["`" + name.replace("`", "``") + "`" for name in df.columns]
+    as_text = ["map<" in kind or "variant" in kind for _, kind in df.dtypes]
+    columns = [F.col(name).cast("string") if cast else name for name, cast in zip(quoted, as_text, strict=True)]
+    return F.xxhash64(*columns)
+
+
 def computed_once(value: Column) -> Column:
     """A costly expression as a one-row generator, so that later filters use it instead of repeating it."""
     return F.explode(F.array(value))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.operators.frames import small_table
+from hazeline.operators.frames import content_hash, small_table
 
 MAX_BROADCAST_BYTES = 32 * 1024**2
 # With ten million keys, a filter of this many 64-bit words lets through one row in fifteen that it need not.
@@ -74,7 +74,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str =
     hot = F.broadcast(small_table(spark, hot_keys, sliced.schema))
     slices = F.coalesce("_slices", F.lit(1))
     # Content and partition number give a retried task the same salts, and still part identical rows.
-    salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), slices)
+    salt = F.pmod(F.xxhash64(content_hash(rows), F.spark_partition_id()), slices)
     dealt = rows.join(hot, keys, "left").withColumn("_salt", salt).drop("_slices")
     repeated = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
     return dealt.join(repeated.drop("_slices"), [*keys, "_salt"], how).drop("_salt")
