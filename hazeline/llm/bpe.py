@@ -8,6 +8,7 @@ re-encodes a window around the cut, and doubles that window until its tokens agr
 from __future__ import annotations
 
 import json
+import re
 import unicodedata
 from array import array
 from collections import Counter
@@ -27,22 +28,25 @@ from hazeline.tasks import share, ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# A common pre-tokenizer: contractions, letters, digits and punctuation apart, then spelt as bytes.
+_LETTER_SPLIT = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
+_AS_BYTES = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
 # Pre-tokenizers that cut at all white space and drop it, so that each word can be encoded on its own.
-_WORD_SPLITTERS = (
-    {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
-    {
-        "type": "Split",
-        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-        "behavior": "Removed",
-        "invert": True,
-    },
-)
+_WORD_SPLITTERS = ({"type": "Whitespace"}, {"type": "WhitespaceSplit"}, _LETTER_SPLIT)
 # Normalizers that never look across white space.
 _WORD_NORMALIZERS = (
     *({"type": name} for name in ("NFC", "NFD", "NFKC", "NFKD", "Lowercase")),
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
+# Small Latin letters and the punctuation after them, which that pre-tokenizer parts and otherwise leaves alone.
+_PLAIN_WORD = re.compile("([a-zß-öø-ÿ]*)([!-&(-/:;?]*)")
+# Byte-level vocabularies spell the bytes that do not print as the characters from U+0100 on.
+_UNPRINTABLE = {byte: 0x100 + n for n, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
 # About 80 MB of remembered words for each Python worker.
 _MAX_KNOWN_WORDS = 600_000
 _MAX_KNOWN_BYTES = 32
@@ -117,7 +121,19 @@ class LeafEncoder(dict):
             raise ValueError("the tokenizer must be BPE without dropout")
         added = [token["content"] for token in definition["added_tokens"]]
         self.tokenizer = tokenizer
-        self.by_word = _splits_into_words(definition) and all(token.split() == [token] for token in added)
+        normalizers = _steps(definition["normalizer"], "normalizers")
+        splitter, *later = _steps(definition["pre_tokenizer"], "pretokenizers") or [None]
+        self.by_word = (
+            splitter in _WORD_SPLITTERS
+            and later in ([], [_AS_BYTES])
+            and all(step in _WORD_NORMALIZERS for step in normalizers)
+            and all(token.split() == [token] for token in added)
+        )
+        self.knows_plain_words = (
+            [splitter, *later] == [_LETTER_SPLIT, _AS_BYTES]
+            and {"type": "Lowercase"} in normalizers
+            and not any(_PLAIN_WORD.fullmatch(token.lower()) for token in added)
+        )
         # More tokens than a cut through an added token, or through a contraction such as 'll, can disturb.
         self.agreement = 8 + max(map(len, added), default=0)
 
@@ -127,13 +143,22 @@ class LeafEncoder(dict):
         return np.frombuffer(b"".join(map(self.__getitem__, text.encode().split())), np.int32)
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self._ids(word.decode())
+        ids = self._word_ids(word.decode())
         if len(self) >= _MAX_KNOWN_WORDS:
             self.clear()
         if len(word) <= _MAX_KNOWN_BYTES:
             self[word] = ids
         return ids
 
+    def _word_ids(self, word: str) -> bytes:
+        """Most new words are plain, and can go straight to the merges, which are the lesser part of the work."""
+        if not (plain := self.knows_plain_words and _PLAIN_WORD.fullmatch(word.lower())):
+            return self._ids(word)
+        if word not in plain.groups():
+            return self[plain[1].encode()] + self[plain[2].encode()]
+        spelling = word if word.isascii() else word.encode().decode("latin-1").translate(_UNPRINTABLE)
+        return array("i", [token.id for token in self.tokenizer.model.tokenize(spelling)]).tobytes()
+
     def _ids(self, text: str) -> bytes:
         return array("i", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
@@ -204,16 +229,9 @@ def _join_tree(tree: pa.Table, encoder: LeafEncoder) -> pa.Table:
     return pa.table({"id": tree["id"][:1], "ids": [concatenate(leaves, encoder).ids]})
 
 
-def _splits_into_words(definition: dict) -> bool:
-    def steps(part: str, plural: str) -> list[dict]:
-        return definition[part].get(plural, [definition[part]]) if definition[part] else []
-
-    first, *later = steps("pre_tokenizer", "pretokenizers") or [None]
-    return (
-        first in _WORD_SPLITTERS
-        and all(step["type"] == "ByteLevel" for step in later)
-        and all(step in _WORD_NORMALIZERS for step in steps("normalizer", "normalizers"))
-    )
+def _steps(part: dict | None, plural: str) -> list[dict]:
+    """A part of a tokenizer's definition as a list, whether it is absent, one step or a sequence."""
+    return part.get(plural, [part]) if part else []
 
 
 def _decoder(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.Array]:

@@ -39,6 +39,13 @@ def test_joined_halves_equal_the_whole_wherever_they_are_cut(tokenizer_file):
         assert joined.ids.tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_remembered_words_encode_as_in_the_library_with_any_character():
+    library = Tokenizer.from_file(default_tokenizer())
+    characters = [chr(code) for code in (*range(0x600), *range(0x1E00, 0x2200), 0x3000)]
+    text = " ".join(f"{c} ab{c} {c}Ab, a{c}b?! a.{c}" for c in characters)
+    assert bpe.LeafEncoder(library)(text).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_a_join_in_ordinary_text_encodes_only_a_small_window():
     class Counting(bpe.LeafEncoder):
         def __call__(self, text):
