@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.llm.batches import as_text, in_parts, parts, run_starts
-from hazeline.llm.characters import LETTER, MARK, characters
+from hazeline.llm.characters import MARK, characters
 from hazeline.llm.samples import bounded_sample
 from hazeline.tasks import share, ship_with_tasks
 
@@ -164,8 +164,12 @@ def _vectors(texts: pa.Array, idf: np.ndarray) -> list[tuple[np.ndarray, np.ndar
 
 
 def _count_ngrams(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, feature and count of all n-grams, sorted. Whatever is no letter or mark counts as a space."""
-    codes, kinds, offsets = characters(texts)
+    """Text number, feature and count of all n-grams, sorted.
+
+    Whatever is no letter or mark counts as a space. A text without a letter has none, not even if normalising it
+    would spell out a sign such as ™.
+    """
+    codes, kinds, offsets = characters([text if any(map(str.isalpha, text)) else "" for text in texts])
     keys, counts = np.zeros(0, np.uint32), np.zeros(0, np.int64)
     for low in range(0, len(codes), _CHARACTERS_AT_ONCE):
         stretch = slice(low, low + _CHARACTERS_AT_ONCE + 2)
@@ -185,7 +189,5 @@ def _count_ngrams(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndar
         earlier_keys, earlier_counts = keys, counts
         keys, counts = grams[starts], np.diff(starts, append=len(grams))
         counts[np.searchsorted(keys, earlier_keys)] += earlier_counts - 1
-
-    has_letter = (np.maximum.reduceat(kinds, offsets[:-1]) >= LETTER)[keys >> FEATURE_BITS]
-    keys = keys[has_letter].view(np.int32)
-    return keys >> FEATURE_BITS, keys & N_FEATURES - 1, counts[has_letter]
+    keys = keys.view(np.int32)
+    return keys >> FEATURE_BITS, keys & N_FEATURES - 1, counts

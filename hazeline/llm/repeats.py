@@ -66,7 +66,9 @@ def remove_repeats(
     alone, crowded = _lone_runs_and_crowded_anchors(runs, max_bucket)
     texts = texts.join(alone, _DOCUMENT, "left")
 
-    pieces = texts.mapInArrow(lambda rows: _pieces(rows, min_bytes), f"{_RUNS}, anchor long, piece binary")
+    # Where a run is cut depends on the rows before it, and a repeated task must cut in the same places.
+    in_order = texts.sortWithinPartitions(*_DOCUMENT)
+    pieces = in_order.mapInArrow(lambda rows: _pieces(rows, min_bytes), f"{_RUNS}, anchor long, piece binary")
     pieces = lookup_join(pieces, crowded, ["anchor"], "left")
     buckets = pieces.where("crowded IS NULL").drop("crowded").repartition("anchor").sortWithinPartitions("anchor")
     unique = buckets.mapInArrow(lambda rows: _unique_in_buckets(rows, min_bytes), _RUNS)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hazeline.llm.rows import content_hash
+from hazeline.operators.frames import content_hash
 from hazeline.operators.joins import lookup_join
 from hazeline.storage import join_path, materialize, read_json, write_json
 from hazeline.tasks import ship_with_tasks

@@ -20,9 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.llm.batches import PART_BYTES, as_bytes, in_parts, run_starts, whole_groups
-from hazeline.llm.rows import content_hash
 from hazeline.operators.components import component_roots, local_roots
-from hazeline.operators.joins import lookup_join
+from hazeline.operators.frames import content_hash
+from hazeline.operators.joins import lookup_join, prefilter
 from hazeline.storage import materialize
 from hazeline.tasks import ship_with_tasks
 
@@ -88,11 +88,13 @@ def drop_near_duplicates(
     members = _with_roots(prints, max_distance, max_bucket)
     groups = members.groupBy("root").agg(F.min("key").alias("first"), F.count("*").alias("size")).where("size > 1")
     copies = lookup_join(members, materialize(groups), ["root"]).groupBy("key", "first").count()
-    surplus = copies.where("key != first OR count > 1").select("key", F.expr("key = first AS stays_once"))
+    surplus = materialize(copies.where("key != first OR count > 1").selectExpr("key", "key = first AS stays_once"))
 
     rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    judged = lookup_join(rows, materialize(surplus), ["key"], "left")
-    kept = judged.where("stays_once IS NULL").union(judged.where("stays_once").dropDuplicates(["key"]))
+    kept = lookup_join(rows, surplus, ["key"], "left").where("stays_once IS NULL")
+    repeated = surplus.where("stays_once")
+    if repeated.count():
+        kept = kept.union(lookup_join(prefilter(rows, repeated, ["key"]), repeated, ["key"]).dropDuplicates(["key"]))
     return kept.select("row.*")
 
 

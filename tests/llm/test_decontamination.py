@@ -22,9 +22,8 @@ def weighted_shingles(words: list[str]) -> Counter:
 
 
 def best_similarity(text: str, item: str) -> float:
-    words, item_words = text.split(), item.split()
-    wanted = weighted_shingles(item_words)
-    windows = (weighted_shingles(words[n : n + len(item_words)]) for n in range(max(1, len(words) - len(item_words) + 1)))
+    words, size, wanted = text.split(), len(item.split()), weighted_shingles(item.split())
+    windows = (weighted_shingles(words[n : n + size]) for n in range(max(1, len(words) - size + 1)))
     return max((window & wanted).total() / (window | wanted).total() for window in windows)
 
 
@@ -69,7 +68,8 @@ def test_exactly_the_windows_within_the_radius_are_verified(radius):
 
 @pytest.mark.parametrize("max_index_bytes", [900, 1 << 20])
 def test_odd_rows_in_one_pass_or_several(spark, documents, max_index_bytes):
-    extra = [(7, None), (8, ""), (9, "too few words"), (10, "Die große Straße ist naß"), (11, "這是一道考試題目"), (2, ITEMS[2])]
+    extra = [(7, None), (8, ""), (9, "too few words"), (2, ITEMS[2])]
+    extra += [(10, "Die große Straße ist naß"), (11, "這是一道考試題目")]
     benchmark = benchmark_of(spark, [*enumerate(ITEMS), *extra])
     expected = [
         (None, []),

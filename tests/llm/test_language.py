@@ -32,7 +32,7 @@ def test_held_out_documents_get_their_language_and_are_kept(spark, sample_dir, s
 
 def test_texts_without_letters_and_foreign_texts_are_rejected(documents, model, sample):
     german = next(doc["text"] for doc in sample("documents") if doc["lang"] == "de" and len(doc["text"]) > 2000)
-    texts = [None, "", "12 + 3 \u0301", babble("жщюяфы", 0), babble("qxjkwzvyfp", 0), german, german, german * 700]
+    texts = [None, "", "12 + 3 ™ \u0301", babble("жщюяфы", 0), babble("qxjkwzvyfp", 0), german, german, german * 700]
     docs = documents(texts).selectExpr("*", "'old' AS score", "'fr' AS lang", "1 AS size_class")
     rows = identify_languages(docs, model).collect()
     assert [(row.lang_pred, row.score) for row in rows[:3]] == [("und", 0.0)] * 3

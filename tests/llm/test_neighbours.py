@@ -41,7 +41,8 @@ def test_the_learned_rotation_fits_signs_better_than_a_random_one():
     coder = BinaryCoder.fit(sample, 64, 10, 0.95)
     by_chance = np.linalg.qr(random.normal(size=(64, 64))).Q
     assert coder.rotation.T @ coder.rotation == pytest.approx(np.eye(64), abs=1e-9)
-    assert np.abs((sample - coder.centre) @ coder.rotation).sum() > 1.1 * np.abs((sample - coder.centre) @ by_chance).sum()
+    centred = sample - coder.centre
+    assert np.abs(centred @ coder.rotation).sum() > 1.1 * np.abs(centred @ by_chance).sum()
 
 
 def test_recall_on_the_sample_embeddings(spark, sample_dir, sample):

@@ -7,12 +7,13 @@ from hazeline.operators.frames import small_table
 from tests.llm.prose import made_up_text
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
+CLASHING = ("rejected", "score", "key", "leaks", "secrets", "ids")
 
 
 def run_on(spark, folder, rows, item):
     """Runs all stages, with extra columns named like the operators' own, and returns what each stage stored."""
     docs = small_table(spark, [(*row, "web", len(row[1] or "")) for row in rows], DOCUMENTS)
-    docs = docs.selectExpr("*", *(f"'mine' AS {name}" for name in ("rejected", "score", "key", "leaks", "secrets", "ids")))
+    docs = docs.selectExpr("*", *(f"'mine' AS {name}" for name in CLASHING))
     docs.write.parquet(f"{folder}/documents.parquet")
     small_table(spark, [(0, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     result = corpus_pipeline.run(spark, str(folder), f"{folder}/out")

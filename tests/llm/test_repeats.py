@@ -84,8 +84,8 @@ def test_an_empty_table(documents):
 
 def test_report_on_the_sample_documents(spark, sample_dir, sample):
     docs = sample("documents")
-    expected = [
-        (doc["doc_id"], size := len(doc["text"].encode()), size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc, (spans, kept) in zip(docs, by_counting([doc["text"] for doc in docs], 200), strict=True)
-    ]
+    expected = []
+    for doc, (spans, kept) in zip(docs, by_counting([doc["text"] for doc in docs], 200), strict=True):
+        size = len(doc["text"].encode())
+        expected.append((doc["doc_id"], size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
     assert sorted(map(tuple, repeated_passages(spark, sample_dir).collect())) == sorted(expected)

@@ -61,8 +61,8 @@ def test_slots_follow_the_key_over_many_files_and_a_hot_key_is_parted(spark, doc
     assert_gapless(rows)
     assert rows == sorted(rows, key=lambda row: (row.shard, row.doc_id or 0))
     assert len({row.shard for row in rows if row.doc_id is None}) == 1
-    writers = spark.read.parquet(out_dir).where("doc_id IS NULL").select(F.regexp_extract(F.input_file_name(), r"part-\d+", 0))
-    assert writers.distinct().count() > 1
+    writer = F.regexp_extract(F.input_file_name(), r"part-\d+", 0)
+    assert spark.read.parquet(out_dir).where("doc_id IS NULL").select(writer).distinct().count() > 1
 
 
 def test_an_empty_table_and_an_occupied_folder(spark, documents, out_dir):

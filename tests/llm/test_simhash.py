@@ -20,14 +20,14 @@ def plain_fingerprint(text: str) -> int:
     return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
 
 
-def smallest_reachable(prints: dict[int, int], max_distance: int = 3) -> dict[int, int]:
+def smallest_reachable(prints: dict[int, int]) -> dict[int, int]:
     smallest = {}
     for start in sorted(prints):
         waiting = [start]
         while waiting:
             if (one := waiting.pop()) not in smallest:
                 smallest[one] = start
-                waiting += [i for i, other in prints.items() if ((prints[one] ^ other) % 2**64).bit_count() <= max_distance]
+                waiting += [i for i, other in prints.items() if ((prints[one] ^ other) % 2**64).bit_count() <= 3]
     return smallest
 
 
@@ -58,14 +58,15 @@ def test_crowded_blocks_and_long_chains_lose_no_link(spark, max_bucket):
     values = {value - 2**63 for value in chain + [flipped(centre, chance.randint(1, 6)) for _ in range(400)]}
     table = small_table(spark, [(value,) for value in values], "fingerprint long")
     roots = dict(component_roots(hamming_links(table, 3, max_bucket)).collect())
-    assert {value: roots.get(value, value) for value in values} == smallest_reachable({value: value for value in values})
+    unlinked = {value: value for value in values}
+    assert unlinked | roots == smallest_reachable(unlinked)
 
 
 def test_odd_rows_without_broadcasts(documents, no_broadcasts):
     long, other, third = made_up_text(90_000, 1), made_up_text(30, 2), made_up_text(30, 3)
     texts = [None, "", " ", long + " end", long.upper(), other, other, other, third]
     docs = documents(texts, [3, 2, 4, 6, 5, 7, 7, None, None])
-    docs = docs.selectExpr("*", "1 AS key", "2 AS row", "3 AS fingerprint", "4 AS root", "5 AS id")
+    docs = docs.selectExpr("*", "1 AS key", "2 AS row", "3 AS fingerprint", "4 AS root", "map(5, 6) AS id")
     groups = [(row.doc_id, row.component_id) for row in simhash_components(docs).collect()]
     expected = [(2, 2), (3, 2), (4, 2), (5, 5), (6, 5), (7, 7), (7, 7), (None, 7), (None, None)]
     assert sorted(groups, key=str) == expected

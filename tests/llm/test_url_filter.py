@@ -29,7 +29,8 @@ def test_hosts_paths_and_the_longest_rule(spark):
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
-    assert {row.url: (row.host, row.path, row.rule, row.verdict) for row in judged(spark, expected, URL_RULES)} == expected
+    rows = judged(spark, expected, URL_RULES)
+    assert {row.url: (row.host, row.path, row.rule, row.verdict) for row in rows} == expected
 
 
 def test_one_strict_or_enough_distinct_soft_terms_block(spark):
