@@ -12,10 +12,15 @@ from tests.folders import DataFolder
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """Started outside the repository, so that tasks cannot import the package, just as on a bare cluster."""
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.python.unix.domain.socket.enabled": "true",
+    }
     with pytest.MonkeyPatch.context() as patch:
         patch.chdir(tmp_path_factory.mktemp("spark"))
-        session = build_session("local[*]", settings | {"spark.ui.showConsoleProgress": "false"})
+        session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

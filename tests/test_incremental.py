@@ -29,7 +29,8 @@ def test_loads_count_once_through_stops_reruns_and_late_arrivals(spark, data, ou
 
 def test_a_load_that_grows_or_shrinks_is_replaced(spark, data, out_dir, tmp_path):
     def run(folder):
-        return incremental.daily_means_upsert(spark, folder.path, out_dir).select("obs_date", "readings", "loads", "pm25")
+        days = incremental.daily_means_upsert(spark, folder.path, out_dir)
+        return days.select("obs_date", "readings", "loads", "pm25")
 
     data.add("station_readings", [reading("A", "2024-01-05", pm25=10)])
     assert_same_rows(run(data), [(date(2024, 1, 5), 1, 1, 10.0)])

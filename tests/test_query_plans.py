@@ -74,4 +74,5 @@ def test_sketches_are_merged_without_a_cap_on_the_scan_or_a_single_task(plan_of)
 @pytest.mark.parametrize("parse", [parse_station_files, parse_fire_files])
 def test_accepted_and_rejected_lines_do_not_read_the_text_again(plan_of, spark, sample_dir, parse):
     parsed = parse(read_landing(Tables(spark, sample_dir)))
-    assert not re.search("landing_files|split", plan_of(lambda *_: parsed.accepted) + plan_of(lambda *_: parsed.rejected))
+    plans = plan_of(lambda *_: parsed.accepted) + plan_of(lambda *_: parsed.rejected)
+    assert not re.search("landing_files|split", plans)

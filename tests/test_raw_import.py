@@ -98,7 +98,8 @@ def weather_file(start: str, **layout) -> bytes:
 def test_every_netcdf_variant_gives_the_long_table(spark, data):
     expected = []
     for day, (version, unlimited) in enumerate([(1, False), (1, True), (2, True), (5, False), (5, True)], start=1):
-        data.add_file(f"request {day}/{WEATHER_FILE}", weather_file(f"2024-01-0{day}", version=version, unlimited=unlimited))
+        content = weather_file(f"2024-01-0{day}", version=version, unlimited=unlimited)
+        data.add_file(f"request {day}/{WEATHER_FILE}", content)
         cells = [(datetime(2024, 1, day) + timedelta(hours=h), lat) for h in (0, 6) for lat in (28.75, 28.5, 28.25)]
         values = zip([280.0, 281.0, None, 282.0, 283.0, 284.0], [None, 1.0, 2.0, 3.0, 4.0, 5.0], strict=True)
         expected += [(*cell, 77.25, *value, None) for cell, value in zip(cells, values, strict=True)]
@@ -118,7 +119,6 @@ def test_jobs_run_on_an_imported_raw_folder(spark, data, out_dir):
     data.add_file("fires/viirs-jpss1_2024_India.csv", "latitude,longitude,acq_date,frp\n30,75,2024-01-01,3\n")
     data.add_file(f"weather/{WEATHER_FILE}", weather_file("2024-01-01"))
     data.add_file("HCHO/HCHO_2024_Month_1.tif", encoders.geotiff(np.array([[0.25]]), (77.2, 28.7), (0.1, 0.1)))
-
     data.add_file("HCHO/HCHO_2024_Month_2.tif", "").add_file("100% done/notes.txt", "")
 
     stacked = raw_import.import_raw_folder(spark, data.path, out_dir)
@@ -127,7 +127,8 @@ def test_jobs_run_on_an_imported_raw_folder(spark, data, out_dir):
     assert Tables(spark, out_dir).readings.first().delivered_on == date(2024, 1, 1)
     assert len(report(out_dir, "absent_rasters")) == 47
     assert "not a TIFF" in spark.read.parquet(f"{out_dir}/raster_files_rejected.parquet").first().problem
-    assert_same_rows(spark.read.parquet(f"{out_dir}/skipped_files.parquet"), [(f"file:{data.path}/raw/100% done/notes.txt",)])
+    skipped = spark.read.parquet(f"{out_dir}/skipped_files.parquet")
+    assert_same_rows(skipped, [(f"file:{data.path}/raw/100% done/notes.txt",)])
 
     packed = DataFolder(data.folder / "packed")
     for table, ending in (("landing_files", "csv"), ("geotiff_files", "tif"), ("netcdf_files", "nc")):

@@ -32,7 +32,8 @@ def towns(spark, tmp_path_factory) -> str:
         reading("D", "2024-01-01", pm25=300, co=1),
     ]
     hcho = {(1, 0): 0.0001, (1, 1): NAN, (1, 2): 0.0008, (2, 0): -0.00002, (2, 1): None, (2, 2): 0.0004}
-    pixels = [(gas, month, 0, col, value if gas == "HCHO" else 1) for gas in SATELLITE_COLUMNS for (month, col), value in hcho.items()]
+    pixels = [("HCHO", month, 0, col, value) for (month, col), value in hcho.items()]
+    pixels += [(gas, month, 0, col, 1) for gas in ("NO2", "SO2", "CO") for month, col in hcho]
     data.add("station_readings", readings).add("raster_pixels", pixels)
     data.add("cities", [("A", 29.5, 70.5), ("B", 29.5, 71.5), ("C", 29.5, 72.5)])
     data.add("raster_grids", map(unit_grid, SATELLITE_COLUMNS)).add("weather_grid", [(datetime(2024, 1, 1), *[1] * 8)])
@@ -48,7 +49,8 @@ def field(spark, tmp_path_factory) -> str:
     """
     data = DataFolder(tmp_path_factory.mktemp("field")).add("raster_grids", [unit_grid("HCHO"), unit_grid("CO")])
     pixels = [("HCHO", month, 0, 0, 7 if month == 6 else 1) for month in range(1, 7)]
-    pixels += [("HCHO", 2, 0, 1, 0), ("HCHO", 6, 0, 1, 0), ("HCHO", 6, 0, 2, -1), ("HCHO", 11, 0, 2, NAN), ("CO", 7, 0, 0, 3)]
+    pixels += [("HCHO", 2, 0, 1, 0), ("HCHO", 6, 0, 1, 0), ("HCHO", 6, 0, 2, -1), ("HCHO", 11, 0, 2, NAN)]
+    pixels += [("CO", 7, 0, 0, 3)]
     fire_rows = [(date(2024, 6, 1), 29.5, 70.5, 4)] * 2 + [
         (date(2024, 1, 1), 29.5, 70.5, NAN),
         (date(2024, 6, 1), 29.5, 71.5, 9),
@@ -85,7 +87,8 @@ def test_the_direct_monthly_table_fills_only_after_the_join(spark, towns):
 
 def test_daily_null_profile(spark, towns):
     profile = quality.daily_null_profile(spark, towns).where("measure IN ('air_temp', 'xylene', 'co', 'pm25')")
-    assert_same_rows(profile, [("air_temp", 9, 7, 7, 1), ("xylene", 9, 7, 7, 20), ("co", 2, 2, 0, 21), ("pm25", 2, 2, 1, 22)])
+    expected = [("air_temp", 9, 7, 7, 1), ("xylene", 9, 7, 7, 20), ("co", 2, 2, 0, 21), ("pm25", 2, 2, 1, 22)]
+    assert_same_rows(profile, expected)
 
 
 def test_hcho_markers(spark, towns):
@@ -178,15 +181,22 @@ def test_pixel_fire_hcho_correlation(spark, field):
 
 
 def test_hotspot_fire_overlap(spark, field):
-    expected = [(1, False, 1, 1, 1, 0.0), *[(month, False, 1, 0, 0, 0.0) for month in range(2, 6)], (6, True, 1, 1, 2, 8.0)]
+    quiet = [(month, False, 1, 0, 0, 0.0) for month in range(2, 6)]
+    expected = [(1, False, 1, 1, 1, 0.0), *quiet, (6, True, 1, 1, 2, 8.0)]
     assert_same_rows(fire_hcho.hotspot_fire_overlap(spark, field), expected)
 
 
 def test_point_no2_sampling(spark, data):
     data.add("raster_grids", [unit_grid("NO2")])
-    pixels = [("NO2", 1, 0, 0, 5), ("NO2", 2, 0, 0, -1), ("NO2", 3, 0, 0, NAN), ("CO", 1, 0, 1, 9), ("NO2", 1, 0, -1, 9)]
-    places = {"in": (3, "70.5, 29.5"), "nan": (NAN, "70, 30"), "bare": (1, "71.5, 29.5"), "west": (1, "69.5, 29.5"), "3d": (1, "70, 30, 1")}
-    data.add("raster_pixels", pixels)
+    data.add("raster_pixels", [("NO2", 1, 0, 0, 5), ("NO2", 2, 0, 0, -1), ("NO2", 3, 0, 0, NAN)])
+    data.add("raster_pixels", [("CO", 1, 0, 1, 9), ("NO2", 1, 0, -1, 9)])
+    places = {
+        "in": (3, "70.5, 29.5"),
+        "nan": (NAN, "70, 30"),
+        "bare": (1, "71.5, 29.5"),
+        "west": (1, "69.5, 29.5"),
+        "3d": (1, "70, 30, 1"),
+    }
     data.add("point_exports", [(name, own, f'{{"coordinates": [{at}]}}') for name, (own, at) in places.items()])
     expected = [
         ("in", 29.5, 70.5, 3.0, 2, 2.0, 1.0),
@@ -211,8 +221,8 @@ def test_feature_coverage_and_null_profile(spark, data):
     """A has four days, the last without weather. B has no coordinates, and C never measures ozone."""
     full = dict.fromkeys(["pm25", *BASE_FEATURES], 1)
     readings = [reading("A", f"2024-01-0{day}", **full) for day in (1, 2, 3, 4)]
-    data.add("station_readings", [*readings, reading("B", "2024-01-01", **full), reading("C", "2024-01-01", **full | {"ozone": NAN})])
-    data.add("cities", [("A", 1, 1), ("C", 1, 1)]).add("fire_detections", [])
+    readings += [reading("B", "2024-01-01", **full), reading("C", "2024-01-01", **full | {"ozone": NAN})]
+    data.add("station_readings", readings).add("cities", [("A", 1, 1), ("C", 1, 1)]).add("fire_detections", [])
     data.add("weather_grid", [(datetime(2024, 1, day), *[1] * 8) for day in (1, 2, 3)])
     expected = [("base", 9, 5, 1, 2), ("calendar", 12, 5, 1, 2), ("weather", 18, 3, 3, 1), ("fire", 19, 3, 3, 1)]
     assert_same_rows(daily.feature_set_coverage(spark, data.path), [*expected, ("lag", 20, 2, 4, 1)])
@@ -222,9 +232,11 @@ def test_feature_coverage_and_null_profile(spark, data):
 
 
 def test_measures_are_discovered_in_station_files(spark, data):
-    data.add_file(station_file("A"), "Timestamp,Radon,Note,,Radon\n2024-01-01 00:00:00,2,ok,5,9\n2024-01-01 01:00:00,NA\nlate,1,1\n")
+    lines = ["Timestamp,Radon,Note,,Radon", "2024-01-01 00:00:00,2,ok,5,9", "2024-01-01 01:00:00,NA", "late,1,1"]
+    data.add_file(station_file("A"), "\n".join(lines))
     data.add_file(station_file("B"), 'Timestamp,"radon"\n2024-01-01 00:00:00,-3\n')
-    expected = [("A", "Radon", 2, 1, 2.0), ("A", "radon", 2, 0, None), ("B", "Radon", 1, 0, None), ("B", "radon", 1, 1, -3.0)]
+    expected = [("A", "Radon", 2, 1, 2.0), ("A", "radon", 2, 0, None)]
+    expected += [("B", "Radon", 1, 0, None), ("B", "radon", 1, 1, -3.0)]
     assert_same_rows(ingest.discovered_measures_daily(spark, data.path).drop("obs_date"), expected)
 
 
