@@ -24,12 +24,13 @@ ROW_BYTES = 16
 
 
 def use_small_batches(spark: SparkSession) -> None:
-    """Have Spark hand Python 2 MB of rows at a time, unless the session names a size of its own.
+    """Have Spark read 256 rows and hand Python 2 MB at a time, unless the session names sizes of its own.
 
-    Spark's default suits narrow rows. With texts, every Python worker would hold hundreds of megabytes.
+    Spark's defaults suit narrow rows. With texts, every task and Python worker would hold hundreds of megabytes.
     """
-    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
-    spark.conf.set(setting, spark.conf.get(setting, "2m"))
+    sizes = {"spark.sql.parquet.columnarReaderBatchSize": "256", "spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
+    for setting, size in sizes.items():
+        spark.conf.set(setting, spark.conf.get(setting, size))
 
 
 def as_text(column: str) -> Column:
