@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import random
 from collections.abc import Sequence
+from functools import partial
 from html import escape
 
 from hazeline.llm.html_blocks import REGIONS
@@ -37,17 +38,20 @@ class Layout:
     def _page(self) -> str:
         if self._chance(0.06):
             return self._article()
-        before = self._some({"notice": 0.3, "header": 0.6, "menu": 0.85, "advert": 0.35, "form": 0.2, "sidebar": 0.15})
-        after = self._some({"comments": 0.45, "sidebar": 0.5, "advert": 0.3, "form": 0.2, "menu": 0.2})
-        middle = self._article() + after
-        if self._chance(0.4):
-            middle = self._region("content", self._some({"menu": 0.3, "advert": 0.2, "sidebar": 0.2}) + middle)
-        page = before + middle + self._some({"footer": 0.9}) + self._some({"notice": 0.15})
+        # Few sites name everything: some leave out the article, and others part of what surrounds it.
+        unnamed = self.random.choices(["nothing", "article", "surroundings"], [12, 3, 5])[0]
+        around = partial(self._some, named_share=0.4 if unnamed == "surroundings" else 1)
+        before = around({"notice": 0.3, "header": 0.6, "menu": 0.85, "advert": 0.35, "form": 0.2, "sidebar": 0.15})
+        after = around({"comments": 0.45, "sidebar": 0.5, "advert": 0.3, "form": 0.2, "menu": 0.2})
+        middle = self._article(named=unnamed != "article") + after
+        if unnamed == "nothing" and self._chance(0.55):
+            middle = self._region("content", around({"menu": 0.3, "advert": 0.2, "sidebar": 0.2}) + middle)
+        page = before + middle + around({"footer": 0.9}) + around({"notice": 0.15})
         # Some sites wrap the whole page in a form, or in an element named after its layout.
         wrappers = {"{}": 28, "<div>{}</div>": 10, "<form>{}</form>": 1, '<div class="with-sidebar">{}</div>': 1}
         return self.random.choices(list(wrappers), list(wrappers.values()))[0].format(page)
 
-    def _article(self) -> str:
+    def _article(self, named: bool = True) -> str:
         headline = self._main(self.random.choice(["h1", "h1", "h1", "h2"]), self._words(1, 12))
         if self._chance(0.2):
             headline = self._region("header", headline)
@@ -57,7 +61,7 @@ class Layout:
         if self._chance(0.3):
             body = self._region("content", body) if self._chance(0.5) else f"<section>{body}</section>"
         extras = self._some({"footer": 0.12, "sidebar": 0.12, "comments": 0.12}) if self.naming != "none" else ""
-        return self._region("content", (headline if self._chance(0.9) else "") + body + extras)
+        return self._region("content", (headline if self._chance(0.9) else "") + body + extras, named)
 
     def _article_part(self, paragraph: str) -> str:
         part = self._main(paragraph, self._prose())
@@ -84,18 +88,19 @@ class Layout:
             words[1:3] = [f'<a href="/">{words[1]} {words[2]}</a>']
         return f"<{tag}>{' '.join(words)}</{tag}>"
 
-    def _some(self, chances: dict[str, float]) -> str:
+    def _some(self, chances: dict[str, float], named_share: float = 1) -> str:
         regions = [region for region, chance in chances.items() if self._chance(chance)]
         if self._chance(0.3):
             self.random.shuffle(regions)
-        return "".join(map(self._furniture, regions))
+        return "".join(self._furniture(region, self._chance(named_share)) for region in regions)
 
-    def _furniture(self, region: str) -> str:
+    def _furniture(self, region: str, named: bool = True) -> str:
         line = self.random.choice(_PHRASES[region]) if region in _PHRASES and self._chance(0.4) else self._words(1, 16)
         line = self.random.choice(["{}", "{}", "<p>{}</p>", '<a href="/">{}</a>', "<div>{}</div>"]).format(escape(line))
         title = "<{0}>{1}</{0}>".format(self.random.choice(["h2", "h3", "h4"]), escape(self._words(1, 4)))
         title = title if self._chance(0.6) else ""
-        prose = f"<p>{escape(self._prose())}</p>" if self.naming != "none" and self._chance(0.35) else ""
+        n_paragraphs = self.random.randint(1, 3) if self.naming != "none" and self._chance(0.35) else 0
+        prose = "".join(f"<p>{escape(self._prose())}</p>" for _ in range(n_paragraphs))
         match region:
             case "menu":
                 inner = self._links() + (line if self._chance(0.1) else "")
@@ -103,7 +108,8 @@ class Layout:
                 inner = f"<h1>{escape(self._words(1, 3))}</h1>" * self._chance(0.3) + line
                 inner += self._links() * self._chance(0.3)
             case "sidebar":
-                inner = title + prose + self._links() * (not prose or self._chance(0.5))
+                teaser = self._region("content", title + prose) if prose and self._chance(0.5) else title + prose
+                inner = teaser + self._links() * (not prose or self._chance(0.5))
             case "comments":
                 inner = title + "".join(self._comment() for _ in range(self.random.randint(1, 5)))
             case "form":
@@ -112,7 +118,7 @@ class Layout:
                 inner = self._links() * self._chance(0.4) + prose + line
             case _:
                 inner = prose or line
-        return self._region(region, inner)
+        return self._region(region, inner, named)
 
     def _comment(self) -> str:
         signed = self.naming == "none" or self._chance(0.6)
@@ -126,11 +132,12 @@ class Layout:
         links = [f'<a href="/">{escape(text)}</a>' for text in texts[: self.random.randint(2, 7)]]
         return f"<ul><li>{'<li>'.join(links)}</ul>" if self._chance(0.7) else f"<div>{' | '.join(links)}</div>"
 
-    def _region(self, region: str, inner: str) -> str:
+    def _region(self, region: str, inner: str, named: bool = True) -> str:
+        naming = self.naming if named else "none"
         tags, names = map(str.split, REGIONS[region])
-        if self.naming == "tags" and tags and self._chance(0.85):
+        if naming == "tags" and tags and self._chance(0.85):
             return "<{0}>{1}</{0}>".format(self.random.choice(tags), inner)
-        name = "" if self.naming == "none" else f' class="{self.random.choice(names)}"'
+        name = "" if naming == "none" else f' class="{self.random.choice(names)}"'
         return "<{0}{1}>{2}</{0}>".format(self.random.choices(["div", "section", "table"], [16, 3, 1])[0], name, inner)
 
     def _prose(self) -> str:

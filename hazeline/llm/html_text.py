@@ -38,7 +38,7 @@ def fit_block_labeller(
     max_fit_pages: int = 400,
     max_fit_page_bytes: int = 200_000,
     n_layouts: int = 1600,
-    n_steps: int = 400,
+    n_steps: int = 600,
     html_col: str = "html",
     main_text_col: str | None = None,
 ) -> BiLstm:
@@ -87,7 +87,9 @@ def block_vectors(pages: Sequence[Sequence[Block]]) -> np.ndarray:
     lengths = np.array(list(map(len, texts)))
     plain = lengths * (1 - link_shares)
     _, family = np.unique(page_no << 32 | parents, return_inverse=True)
+    in_content = paths & BIT["content"] > 0
     shape = [
+        ~in_content & (np.bincount(page_no, in_content)[page_no] > 0),
         np.log1p(lengths) / 3 - 1,
         link_shares,
         [text.endswith(_SENTENCE_ENDS) for text in texts],
