@@ -20,10 +20,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructType
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from hazeline.llm.batches import as_text, in_parts
+from hazeline.llm.batches import as_text, binary_array, in_parts
 from hazeline.tasks import share, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -61,30 +61,49 @@ class Encoded(NamedTuple):
 
 
 def encode(
-    docs: DataFrame, tokenizer_file: str, *, leaf_chars: int = 32_768, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    tokenizer_file: str,
+    *,
+    packed: bool = False,
+    with_decoded: bool = False,
+    leaf_chars: int = 32_768,
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
     """One row per input row, with its id and the ``ids`` of its whole text.
 
     They equal those of the ``tokenizers`` library without special tokens added, truncation or padding. A null or
     empty text has none. ``tokenizer_file`` is a local path, or a URI that Spark can read. Only texts of more than
     ``leaf_chars`` characters are shuffled; the others are trees of one leaf.
+
+    ``packed`` ids are bytes, four to an id and little-endian, as training loaders map them. ``with_decoded`` adds
+    ``decoded``, the text that :func:`decode` gives, without the second Python worker that it would take per task.
     """
     spark = docs.sparkSession
-    encoder = share(spark, LeafEncoder(load_tokenizer(spark, tokenizer_file)))
-    leaf_ids = in_parts(lambda texts: list(map(encoder.value, texts.to_pylist())), "array<int>")("text").alias("ids")
+    tokenizer = load_tokenizer(spark, tokenizer_file)
+    encoder = share(spark, LeafEncoder(tokenizer))
+    decoder = share(spark, _decoder(tokenizer) if with_decoded else None)
+    tokens_type = f"struct<ids: {'binary' if packed else 'array<int>'}{', decoded: string' if with_decoded else ''}>"
+
+    def leaf_ids(texts: pa.Array) -> list[np.ndarray]:
+        return list(map(encoder.value, texts.to_pylist()))
+
+    def tree_tokens(tree: pa.Table) -> pa.Table:
+        tokens = _tokens([_join_tree(tree, encoder.value)], packed, decoder.value)
+        return pa.table({"id": tree["id"][:1], "tokens": tokens})
+
     texts = docs.select(F.col(id_col).alias("id"), as_text(text_col).alias("text"))
     is_long = (F.octet_length("text") > leaf_chars) & (F.length("text") > leaf_chars)
+    leaf_tokens = in_parts(lambda some: _tokens(leaf_ids(some), packed, decoder.value), tokens_type)
+    short = texts.where(~is_long).select("id", leaf_tokens("text").alias("tokens"))
 
     # Made of content, a tree's name is the same when a lost task is run again.
     name = F.concat_ws(":", F.spark_partition_id(), F.xxhash64("id"), F.sha2("text", 256))
     trees = texts.where(is_long).withColumn("tree", name)
     leaves = trees.mapInArrow(lambda rows: _leaves(rows, leaf_chars), StructType([*trees.schema]).add("leaf", "long"))
-    encoded_leaves = leaves.repartition("tree", "leaf").select("*", leaf_ids)
-    joined = encoded_leaves.groupBy("tree").applyInArrow(
-        lambda tree: _join_tree(tree, encoder.value),
-        StructType([texts.schema["id"]]).toNullable().add("ids", ArrayType(IntegerType())),
-    )
-    return texts.where(~is_long).select("id", leaf_ids).union(joined).withColumnRenamed("id", id_col)
+    encoded_leaves = leaves.repartition("tree", "leaf").withColumn("ids", in_parts(leaf_ids, "array<int>")("text"))
+    joined = encoded_leaves.groupBy("tree").applyInArrow(tree_tokens, short.schema.toNullable())
+    return short.union(joined).select(F.col("id").alias(id_col), "tokens.*")
 
 
 def decode(encoded: DataFrame, tokenizer_file: str, ids_col: str = "ids") -> DataFrame:
@@ -223,10 +242,20 @@ def _leaves(batches: Iterable[pa.RecordBatch], leaf_chars: int) -> Iterator[pa.R
             yield pa.RecordBatch.from_pylist(leaves, schema)
 
 
-def _join_tree(tree: pa.Table, encoder: LeafEncoder) -> pa.Table:
+def _join_tree(tree: pa.Table, encoder: LeafEncoder) -> np.ndarray:
     tree = tree.sort_by("leaf")
     leaves = [Encoded(text.as_py(), ids.values.to_numpy()) for text, ids in zip(tree["text"], tree["ids"], strict=True)]
-    return pa.table({"id": tree["id"][:1], "ids": [concatenate(leaves, encoder).ids]})
+    return concatenate(leaves, encoder).ids
+
+
+def _tokens(encodings: list[np.ndarray], packed: bool, decoder: Callable[[pa.Array], pa.Array] | None) -> pa.Array:
+    ids = pa.array(encodings, pa.list_(pa.int32()))
+    fields = {"ids": ids}
+    if packed:
+        fields["ids"] = binary_array(ids.flatten().to_numpy().astype("<u4"), 4 * ids.value_lengths().to_numpy())
+    if decoder:
+        fields["decoded"] = decoder(ids)
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
 def _steps(part: dict | None, plural: str) -> list[dict]:
