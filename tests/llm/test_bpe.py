@@ -71,6 +71,15 @@ def test_odd_rows_encode_and_decode_as_in_the_library(documents, tokenizer_file)
     assert sorted(map(tuple, rows), key=str) == sorted(zip(ids, encoded, decoded, strict=True), key=str)
 
 
+def test_packed_ids_and_decoded_texts_from_one_pass(documents, tokenizer_file):
+    library = Tokenizer.from_file(tokenizer_file)
+    texts = [None, "", "Short one.", made_up_text(600, 5)]
+    tokens = bpe.encode(documents(texts).coalesce(1), tokenizer_file, packed=True, with_decoded=True, leaf_chars=1000)
+    encoded = [library.encode(text or "", add_special_tokens=False).ids for text in texts]
+    expected = [(n, struct.pack(f"<{len(ids)}I", *ids), library.decode(ids)) for n, ids in enumerate(encoded)]
+    assert sorted(map(tuple, tokens.collect())) == expected
+
+
 def test_decoding_skips_what_is_no_token(spark, documents, tokenizer_file):
     encoded = small_table(spark, [(None,), ([],), ([5, None, -7, 10**6, 6],)], "ids array<int>")
     texts = [row.text for row in bpe.decode(encoded, tokenizer_file).collect()]
