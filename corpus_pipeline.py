@@ -1,12 +1,13 @@
 """From raw documents to tokens for training: ``spark-submit corpus_pipeline.py DATA_DIR OUT_DIR``.
 
 ``DATA_DIR`` holds the tables ``documents`` and ``benchmark``. Each stage works on all that the one before it kept,
-and is stored as Parquet, so that a lost executor never costs more than the stage under way.
+and is stored as Parquet, so that neither a lost executor nor a stopped run costs more than the stage under way.
 """
 
 from __future__ import annotations
 
 import argparse
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,8 @@ from hazeline.llm.language import drop_rejected, fit_languages
 from hazeline.llm.secret_scan import fit_secret_model, labelled_tokens, redact_secrets
 from hazeline.llm.simhash import drop_near_duplicates
 from hazeline.session import build_session
-from hazeline.storage import join_path, new_run_folder
+from hazeline.sources.tables import Tables
+from hazeline.storage import exists, join_path, new_run_folder, read_json, write_json
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,8 +45,8 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's ``doc_id``, token ``ids`` and ``n_tokens``."""
-    return bpe.encode(docs, default_tokenizer()).withColumn("n_tokens", F.size("ids").cast("long"))
+    """Each document's ``doc_id``, its token ``ids``, the text ``decoded`` from them, and ``n_tokens``."""
+    return bpe.encode(docs, default_tokenizer(), with_decoded=True).withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 STAGES = [
@@ -57,15 +59,35 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply all stages to ``documents``, storing each as ``<name>.parquet`` in ``out_dir`` or the shared folder."""
+    """Apply all stages to ``documents``, storing each in ``out_dir`` or in a new folder on shared storage.
+
+    A finished stage leaves ``<name>.json``, with its table and the documents that it read and kept. A rerun on the
+    same ``out_dir`` goes on after the last finished stage, or starts over if the input files have changed. No table
+    is ever replaced: the first attempt writes ``<name>.parquet``, the next ``<name>-2.parquet``.
+    """
     out_dir = out_dir or new_run_folder(spark)
     docs = read_table(spark, sf_dir, "documents")
+    inputs = [*map(Tables(spark, sf_dir).fingerprint, ("documents", "benchmark")), default_tokenizer()]
+    n_read = docs.count()
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(join_path(out_dir, f"{name}.parquet"))
-        docs = read_table(spark, out_dir, name)
+        record_path = join_path(out_dir, f"{name}.json")
+        record = read_json(spark, record_path)
+        if record is None or record["inputs"] != inputs:
+            table = _unused_table(spark, out_dir, name)
+            stage(spark, docs, sf_dir).write.parquet(join_path(out_dir, f"{table}.parquet"))
+            n_kept = read_table(spark, out_dir, table).count()
+            record = {"inputs": inputs, "table": table, "read": n_read, "kept": n_kept}
+            write_json(spark, record_path, record)
+        docs, n_read = read_table(spark, out_dir, record["table"]), record["kept"]
+        inputs = [*inputs, record["table"]]
     return docs
 
 
+def _unused_table(spark: SparkSession, out_dir: str, name: str) -> str:
+    attempts = (f"{name}-{attempt}" if attempt > 1 else name for attempt in count(1))
+    return next(table for table in attempts if not exists(spark, join_path(out_dir, f"{table}.parquet")))
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("data_dir")

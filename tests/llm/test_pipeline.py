@@ -1,3 +1,5 @@
+import json
+
 import pytest
 from tokenizers import Tokenizer
 
@@ -5,6 +7,7 @@ import corpus_pipeline
 from hazeline.llm.jobs import default_tokenizer, read_table
 from hazeline.operators.frames import small_table
 from tests.llm.prose import made_up_text
+from tests.stops import stopped_at_record
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 CLASHING = ("rejected", "score", "key", "leaks", "secrets", "ids")
@@ -46,6 +49,32 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest(spark, tmp_path, c
     assert all(row.n_chars == len(row.text) and set(row[5:]) == {"mine"} for row in redacted)
     library = Tokenizer.from_file(default_tokenizer())
     assert {row.doc_id: row.ids for row in tokens} == {n: library.encode(text).ids for n, text in expected.items()}
+    assert all(row.decoded == library.decode(row.ids, skip_special_tokens=False) for row in tokens)
+
+
+def test_a_stopped_run_resumes_and_new_documents_start_it_over(spark, tmp_path, documents, monkeypatch):
+    def dropping(doc_id):
+        def stage(spark, docs, sf_dir):
+            ran.append(doc_id)
+            return docs.where(docs.doc_id != doc_id)
+
+        return f"without_{doc_id}", stage
+
+    def kept():
+        return sorted(row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").collect())
+
+    ran = []
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(0), dropping(1)])
+    documents(["a", "b", "c"]).write.parquet(f"{tmp_path}/documents.parquet")
+    small_table(spark, [], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    with stopped_at_record(corpus_pipeline, 2):
+        kept()
+    assert kept() == kept() == [2] and ran == [0, 1, 1]
+    record = json.loads((tmp_path / "out" / "without_1.json").read_text())
+    assert (record["table"], record["read"], record["kept"]) == ("without_1-2", 2, 1)
+
+    documents(["d"], [7]).write.mode("append").parquet(f"{tmp_path}/documents.parquet")
+    assert kept() == [2, 7] and ran == [0, 1, 1, 0, 1]
 
 
 def test_an_empty_corpus(spark, tmp_path):
