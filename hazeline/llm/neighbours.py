@@ -4,6 +4,9 @@ Vectors are rotated so that their signs lose as little as possible (iterative qu
 2011) and kept as bits. Spark deals all rows into blocks of bounded size by a hash of their content and id, so a
 popular vector crowds no block. Each block is indexed, asked for every code within a query's Hamming radius, and
 what it finds is ranked by true distance.
+
+The more rows there are, the closer a query's neighbours lie. The radius is therefore measured on the whole table,
+and the share of the rows that a query has to rank falls as the table grows.
 """
 
 from __future__ import annotations
@@ -25,11 +28,11 @@ from hazeline.tasks import ship_with_tasks
 ship_with_tasks(__name__)
 
 _ROTATION_ROUNDS = 30
-_TRIAL_QUERIES = 256
+_QUERY = ["id", "hash"]
 
 
 class BinaryCoder(NamedTuple):
-    """Turns vectors into codes, and knows from a sample how far around a code its neighbours lie."""
+    """Turns vectors into codes, and knows from a sample how densely they lie around a code."""
 
     centre: np.ndarray
     rotation: np.ndarray
@@ -37,7 +40,7 @@ class BinaryCoder(NamedTuple):
     depth: int
 
     @classmethod
-    def fit(cls, sample: np.ndarray, n_bits: int, k: int, recall: float) -> BinaryCoder:
+    def fit(cls, sample: np.ndarray, n_bits: int, k: int) -> BinaryCoder:
         centre = np.median(sample, axis=0)
         directions = _directions(sample, centre)
         axes = np.linalg.svd(directions, full_matrices=False).Vh[:n_bits].T
@@ -45,8 +48,7 @@ class BinaryCoder(NamedTuple):
         rotation = _nearest_orthonormal(np.random.default_rng(0).normal(size=(axes.shape[1], n_bits)))
         for _ in range(_ROTATION_ROUNDS):
             rotation = _nearest_orthonormal(reduced.T @ np.sign(reduced @ rotation))
-        codes = _packed_signs(reduced @ rotation)
-        return cls(centre, axes @ rotation, codes, _search_depth(sample, codes, k, recall))
+        return cls(centre, axes @ rotation, _packed_signs(reduced @ rotation), 2 * (k + 1))
 
     def encode(self, vectors: np.ndarray) -> np.ndarray:
         return _packed_signs(_directions(vectors, self.centre) @ self.rotation)
@@ -66,15 +68,18 @@ def nearest_neighbours(
     n_bits: int = 128,
     recall: float = 0.97,
     max_fit_rows: int = 4096,
+    max_trials: int = 256,
     block_rows: int = 65_536,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
 ) -> DataFrame:
     """Each query's ``k`` nearest rows found: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
-    ``score`` is the exact Euclidean distance in double precision, and ties go to the smaller id. The rotation and
-    the radius that finds the share ``recall`` of true neighbours are learned from at most ``max_fit_rows``
-    vectors; every row is indexed. A task holds about ``block_rows`` rows and as many queries.
+    ``score`` is the exact Euclidean distance in double precision, and ties go to the smaller id. The rotation is
+    learned from at most ``max_fit_rows`` vectors; every row is indexed. The radius is set so that it holds the
+    share ``recall`` of the true neighbours, among all rows, of at most ``max_trials`` trial rows. A query that
+    finds fewer than ``k`` rows in it is asked again with a wider one. A task holds about ``block_rows`` rows and
+    as many queries.
 
     A row takes no part if its integer id is null, or its vector is null, zero, not wholly finite or not of the
     most common length. Rows with the same id and vector count once, and such a row is not its own neighbour.
@@ -91,19 +96,48 @@ def nearest_neighbours(
     asked = stored(_usable(queries, id_col, vector_col).where(F.col("length") == length))
 
     sample = _matrix(bounded_sample(indexed.select("vector"), max_fit_rows).toArrow())
-    coder = BinaryCoder.fit(np.unique(sample, axis=0), n_bits, k, recall)
-
+    coder = BinaryCoder.fit(np.unique(sample, axis=0), n_bits, k)
     n_row_blocks = max(math.ceil(n_rows / block_rows), min(spark.sparkContext.defaultParallelism, n_rows // 4096))
-    n_query_blocks = max(math.ceil(asked.count() / block_rows), 1)
-    indexed = indexed.withColumn("rows_no", _own_block(n_row_blocks)).withColumn("asked_no", _each(n_query_blocks))
-    asked = asked.withColumn("rows_no", _each(n_row_blocks)).withColumn("asked_no", _own_block(n_query_blocks))
-    meetings = asked.groupBy("rows_no", "asked_no").cogroup(indexed.groupBy("rows_no", "asked_no"))
-    found = meetings.applyInArrow(
-        lambda some_queries, some_rows: _search_block(some_queries, some_rows, coder, k),
-        "query_id long, query_hash long, vec_id long, score double",
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id", "query_hash").orderBy("score", "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    blocks = _Blocks(indexed, n_row_blocks, block_rows, coder, k)
+
+    margin = blocks.margin_for(recall, stored(bounded_sample(indexed, max_trials)))
+    found = blocks.search(asked, margin)
+    if margin < 0:
+        found = stored(found)
+        answered = found.where(F.col("rank") == k).select(*_QUERY)
+        again = stored(asked.join(answered, _QUERY, "left_anti"))
+        if again.count():
+            found = found.join(again, _QUERY, "left_anti").unionByName(blocks.search(again, 0))
+    return found.select(F.col("id").alias("query_id"), "rank", "vec_id", "score")
+
+
+class _Blocks(NamedTuple):
+    """All rows in ``n_blocks`` blocks, each of which meets the queries ``block_queries`` at a time."""
+
+    rows: DataFrame
+    n_blocks: int
+    block_queries: int
+    coder: BinaryCoder
+    k: int
+
+    def margin_for(self, recall: float, trials: DataFrame) -> int:
+        """The bits to add to the coder's radius so that it holds this share of the trials' true neighbours."""
+        excesses = [row.excess for row in self.search(trials, None).select("excess").collect()]
+        return int(np.quantile(excesses or [0], recall, method="higher"))
+
+    def search(self, asked: DataFrame, margin: int | None) -> DataFrame:
+        """Each query's best rows within ``margin`` bits beyond the coder's radius, or without a margin, of all."""
+        coder, k = self.coder, self.k
+        n_asked_blocks = max(math.ceil(asked.count() / self.block_queries), 1)
+        rows = self.rows.withColumn("rows_no", _own_block(self.n_blocks)).withColumn("asked_no", _each(n_asked_blocks))
+        asked = asked.withColumn("rows_no", _each(self.n_blocks)).withColumn("asked_no", _own_block(n_asked_blocks))
+        meetings = asked.groupBy("rows_no", "asked_no").cogroup(rows.groupBy("rows_no", "asked_no"))
+        found = meetings.applyInArrow(
+            lambda some_queries, some_rows: _search_block(some_queries, some_rows, coder, k, margin),
+            "id long, hash long, vec_id long, score double, excess long",
+        )
+        rank = F.row_number().over(Window.partitionBy(*_QUERY).orderBy("score", "vec_id"))
+        return found.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
 def _usable(df: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -124,37 +158,34 @@ def _each(n_blocks: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
 
 
-def _search_block(queries: pa.Table, rows: pa.Table, coder: BinaryCoder, k: int) -> pa.Table:
-    """The best ``k`` of one block of rows for each query of one block of queries."""
+def _search_block(queries: pa.Table, rows: pa.Table, coder: BinaryCoder, k: int, margin: int | None) -> pa.Table:
+    """The best ``k`` of one block of rows for each query of one block, with their bits in ``excess`` of its radius."""
     ids, hashes = rows["id"].to_numpy(), rows["hash"].to_numpy()
     query_ids, query_hashes = queries["id"].to_numpy(), queries["hash"].to_numpy()
-    best, scores = np.full((len(queries), k), -1), np.zeros((len(queries), k))
+    best = np.full((len(queries), k), -1)
+    scores, excesses = np.zeros(best.shape), np.zeros_like(best)
     if len(queries) and len(rows):
         vectors, query_vectors = _matrix(rows), _matrix(queries)
         index = HammingIndex(coder.encode(vectors))
         for n, code in enumerate(coder.encode(query_vectors)):
-            _, near = index.within(code[None], coder.radius(code))
+            radius = coder.radius(code)
+            near = np.arange(len(rows)) if margin is None else index.within(code[None], max(0, radius + margin))[1]
             near = near[(ids[near] != query_ids[n]) | (hashes[near] != query_hashes[n])]
             distances = _distances(vectors[near], query_vectors[n])
-            order = np.lexsort((ids[near], distances))[:k]
+            order = _smallest(distances, ids[near], k)
             best[n, : len(order)], scores[n, : len(order)] = near[order], distances[order]
-    query_no, place = np.nonzero(best >= 0)
-    columns = [query_ids[query_no], query_hashes[query_no], ids[best[query_no, place]], scores[query_no, place]]
-    return pa.table(columns, ["query_id", "query_hash", "vec_id", "score"])
-
-
-def _search_depth(sample: np.ndarray, codes: np.ndarray, k: int, recall: float) -> int:
-    """How many of the sample's nearest codes hold the share ``recall`` of a vector's true neighbours in it.
-
-    Neighbours in the whole table are at least as close as those in the sample, so the estimate errs on the
-    safe side.
-    """
-    depths = []
-    for n in np.random.default_rng(0).permutation(len(sample))[:_TRIAL_QUERIES]:
-        neighbours = np.argsort(_distances(sample, sample[n]))[1 : k + 1]
-        bits = hamming_distances(codes, codes[n])
-        depths.extend(np.searchsorted(np.sort(bits), bits[neighbours]) + 1)
-    return max(2 * (k + 1), math.ceil(np.quantile(depths or [0], recall)))
+            excesses[n, : len(order)] = hamming_distances(index.codes[near[order]], code) - radius
+    filled = best >= 0
+    query_no, _ = np.nonzero(filled)
+    columns = [query_ids[query_no], query_hashes[query_no], ids[best[filled]], scores[filled], excesses[filled]]
+    return pa.table(columns, [*_QUERY, "vec_id", "score", "excess"])
+
+
+def _smallest(distances: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """The places of the ``k`` smallest distances in order, ties going to the smaller id."""
+    limit = np.partition(distances, k)[k] if len(distances) > k else np.inf
+    close = np.flatnonzero(distances <= limit)
+    return close[np.lexsort((ids[close], distances[close]))[:k]]
 
 
 def _matrix(table: pa.Table) -> np.ndarray:

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from hazeline.llm import neighbours
 from hazeline.llm.hamming import HammingIndex, hamming_distances
 from hazeline.llm.jobs import nearest_embeddings
 from hazeline.llm.neighbours import BinaryCoder, nearest_neighbours
@@ -38,7 +39,7 @@ def test_probing_finds_exactly_the_codes_within_the_radius(n_codes, n_words):
 def test_the_learned_rotation_fits_signs_better_than_a_random_one():
     random = np.random.default_rng(2)
     sample = random.normal(size=(12, 64))[random.integers(12, size=600)] + 0.3 * random.normal(size=(600, 64))
-    coder = BinaryCoder.fit(sample, 64, 10, 0.95)
+    coder = BinaryCoder.fit(sample, 64, 10)
     by_chance = np.linalg.qr(random.normal(size=(64, 64))).Q
     assert coder.rotation.T @ coder.rotation == pytest.approx(np.eye(64), abs=1e-9)
     centred = sample - coder.centre
@@ -62,6 +63,23 @@ def test_recall_with_many_blocks_a_small_fit_and_a_third_of_copies(spark):
     assert sorted(found) == sorted(nearest_neighbours(rows, queries, max_fit_rows=400).collect())
 
 
+def test_close_neighbours_narrow_the_radius_and_a_lone_query_is_asked_again(spark, monkeypatch):
+    def noting_margins(blocks, asked, margin):
+        margins.append(margin)
+        return search(blocks, asked, margin)
+
+    margins, search = [], neighbours._Blocks.search
+    monkeypatch.setattr(neighbours._Blocks, "search", noting_margins)
+    random = np.random.default_rng(4)
+    vectors = np.repeat(random.normal(size=(100, 32)), 20, axis=0) + 0.05 * random.normal(size=(2000, 32))
+    vectors[0] = random.normal(size=32)
+    rows = small_table(spark, enumerate(vectors.tolist()), SCHEMA)
+    found = nearest_neighbours(rows, rows.where("vec_id % 50 = 0"), max_fit_rows=200).collect()
+    assert recall_of(found, dict(enumerate(vectors)), range(0, 2000, 50)) >= 0.9
+    _, narrowed, widened = margins
+    assert narrowed < -10 and widened == 0
+
+
 def test_unusable_rows_take_no_part_and_few_rows_are_all_returned(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0], [1.0, 2.0, 3.0]]
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (3, [1.0, 2.0]), (2, [1.0, -2.0]), (4, [-3.0, 3.0]), (None, [1.0, 0.1])]
