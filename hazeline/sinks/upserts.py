@@ -26,14 +26,22 @@ class UpsertTable:
     readers, and the repeated merge starts from the same rows, so nothing is counted twice. The record itself
     alternates between two files for the same reason. There must be one writer at a time, and what
     :meth:`read` returns stays valid until the second merge after it.
+
+    ``layout`` names the rule behind ``section``. A table begun under another is refused, since a merge would not
+    find the rows that it has to revise.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str | StructType, section: Column):
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str | StructType, section: Column, layout: str | None = None
+    ):
         self._spark = spark
         self._folder = folder
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._section = section.cast("string")
+        self._layout = layout
         self._record = _latest_record(spark, folder)
+        if self._record["live"] and self._record.get("layout") != layout:
+            raise FileExistsError(f"{folder} is split into other sections; start over in a new output folder")
 
     @property
     def progress(self) -> Any:
@@ -84,7 +92,7 @@ class UpsertTable:
             writer = placed.hint("rebalance", "section").write.option("partitionOverwriteMode", "dynamic")
             writer.mode("overwrite").partitionBy("section", "slot").parquet(self._folder)
         live = {section: slot for section, slot in self._record["live"].items() if section not in cleared} | idle
-        record = {"version": self._record["version"] + 1, "live": live, "progress": progress}
+        record = {"version": self._record["version"] + 1, "live": live, "progress": progress, "layout": self._layout}
         write_json(self._spark, _record_path(self._folder, record["version"]), record)
         self._record = record
 
@@ -121,6 +129,11 @@ def by_month(date: str) -> Column:
     return F.substring_index(F.col(date).cast("string"), "-", 2)
 
 
+def by_week(date: str) -> Column:
+    """The Monday of a date's week, as in ``2024-03-04``."""
+    return F.trunc(date, "week").cast("string")
+
+
 def replace_by_key(keys: list[str]) -> Combine:
     """A ``combine`` for :meth:`UpsertTable.merge` in which a changed row takes the place of the stored one."""
 

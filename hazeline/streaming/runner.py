@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from hazeline.operators.rollups import added_totals
 from hazeline.schema import CITY_DAY
 from hazeline.sinks.outputs import Outputs, replacing
-from hazeline.sinks.upserts import Combine, UpsertTable, by_month
+from hazeline.sinks.upserts import Combine, UpsertTable, by_week
 from hazeline.storage import join_path, materialize
 
 
@@ -45,11 +45,11 @@ def daily_totals_table(out: Outputs, name: str, measures: Sequence[str], *more_c
     """A table of sums and counts per city-day.
 
     Keeping these in the table rather than in stream state lets a reading count however late it comes, without
-    state that grows for ever.
+    state that grows for ever. A micro-batch rewrites only the weeks that it has readings for.
     """
     parts = [f"{measure}_sum double, {measure}_count long" for measure in measures]
     schema = ", ".join(["city string, obs_date date, readings long", *parts, *more_columns])
-    return UpsertTable(out.spark, out.claim(name), schema, by_month("obs_date"))
+    return UpsertTable(out.spark, out.claim(name), schema, by_week("obs_date"), layout="weeks")
 
 
 def add_totals(measures: Sequence[str], *more: Column) -> Combine:

@@ -10,7 +10,7 @@ from hazeline.sources import tables
 from hazeline.streaming import features, final_tables_sql, rasters, readings
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.folders import NAN, reading, station_file
-from tests.stops import stopped_at_record
+from tests.stops import file_times, stopped_at_record
 
 FIRST_READINGS = [reading("A", "2024-01-01", pm25=10), reading("A", "2024-06-01", pm25=NAN), reading("A", None, pm25=7)]
 LATER_READINGS = [
@@ -32,6 +32,18 @@ def test_daily_means_survive_a_stop(spark, data, out_dir, completed):
     assert_matches_sql(readings.stream_daily_means(spark, data.path, out_dir), final_tables_sql.DAILY_MEANS, data.path)
 
 
+def test_a_delivery_rewrites_only_its_own_weeks(spark, data, out_dir):
+    data.add("station_readings", [reading("A", "2024-01-07", pm25=10), reading("A", "2024-01-08", pm25=20)])
+    readings.stream_daily_means(spark, data.path, out_dir)
+    first_week = file_times(f"{out_dir}/daily_means/section=2024-01-01")
+    data.add("station_readings", [reading("A", "2024-01-08", pm25=40)])
+    days = readings.stream_daily_means(spark, data.path, out_dir)
+    assert_same_rows(days.select("obs_date", "pm25"), [(date(2024, 1, 7), 10.0), (date(2024, 1, 8), 30.0)])
+    assert first_week and file_times(f"{out_dir}/daily_means/section=2024-01-01") == first_week
+    with pytest.raises(FileExistsError, match="other sections"):
+        upserts.UpsertTable(spark, f"{out_dir}/daily_means", days.schema, upserts.by_month("obs_date"))
+
+
 def test_every_reading_is_labelled_once(spark, data, out_dir):
     for delivery in (FIRST_READINGS, LATER_READINGS, FIRST_READINGS):
         labelled = readings.stream_reading_aqi(spark, data.add("station_readings", delivery).path, out_dir)
