@@ -7,7 +7,8 @@ import importlib
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -24,22 +25,28 @@ Job = Callable[..., DataFrame]
 
 
 def find_jobs() -> dict[str, Job]:
-    """Every public function of the job packages whose first parameters are ``spark`` and ``data_dir``."""
+    """The air-quality jobs, batch and streaming, by name."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                parameters = list(inspect.signature(function).parameters)
-                if not name.startswith("_") and parameters[:2] == ["spark", "data_dir"]:
-                    jobs[name] = function
+            jobs |= jobs_of(importlib.import_module(found.name))
     return dict(sorted(jobs.items()))
 
 
-def build_parser() -> argparse.ArgumentParser:
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """The module's public functions whose first parameters are ``spark`` and ``data_dir``."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
+def build_parser(jobs: Mapping[str, Job], program: str) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of its parameters that is a plain value."""
-    parser = argparse.ArgumentParser(prog="hazeline", description="Air-quality analytics on Spark.")
+    parser = argparse.ArgumentParser(prog=program, description="Run one job on Spark and store its result.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in find_jobs().items():
+    for name, job in jobs.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.set_defaults(job=job)
@@ -59,9 +66,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None, program: str = "hazeline") -> None:
     """Run one job, store its result under ``OUT_DIR/results`` and print the first rows."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(jobs or find_jobs(), program).parse_args(argv))
     job, as_csv, out_dir = options.pop("job"), options.pop("csv"), options["out_dir"]
     if "out_dir" not in inspect.signature(job).parameters:
         del options["out_dir"]
@@ -73,7 +80,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     try:
         stored = results.table(job.__name__, job(spark, **options))
     except (AnalysisException, FileExistsError, UnknownCityError) as problem:
-        raise SystemExit(f"hazeline: {problem}") from problem
+        raise SystemExit(f"{program}: {problem}") from problem
     if as_csv:
         write_csv(results, job.__name__, stored)
     stored.show(PREVIEW_ROWS)
