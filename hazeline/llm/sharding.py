@@ -47,6 +47,17 @@ def shard_of(key: Column, n_shards: int) -> Column:
     return F.arrow_udf(jump, "int")(F.xxhash64(key.cast("string")))
 
 
+def shard_moves(rows: DataFrame, n_shards: int, n_new_shards: int, key_col: str = "doc_id") -> DataFrame:
+    """Only the rows that change place when the number of shards does, with their ``shard`` and ``new_shard``.
+
+    Appended shards take their fair share from the old ones, which exchange nothing; dropping the last shards
+    moves only their rows. Nothing is shuffled, and input columns of those two names are replaced.
+    """
+    key = F.col(key_col)
+    placed = rows.withColumns({"shard": shard_of(key, n_shards), "new_shard": shard_of(key, n_new_shards)})
+    return placed.where("shard != new_shard")
+
+
 def write_shards(rows: DataFrame, folder: str, n_shards: int, key_col: str = "doc_id") -> None:
     """Write the rows to a new ``folder``, as Parquet files in ``shard=<n>`` that continue each other in key order.
 

@@ -7,7 +7,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from hazeline.llm.jobs import document_shards
-from hazeline.llm.sharding import jump_hash, read_shards, write_shards
+from hazeline.llm.sharding import jump_hash, read_shards, shard_moves, write_shards
 
 KEYS = np.random.default_rng(0).integers(0, 2**64, 48_000, np.uint64)
 
@@ -37,6 +37,15 @@ def test_a_new_shard_takes_its_fair_share_and_nothing_else_moves():
     assert (before != after).mean() == pytest.approx(1 / 25, rel=0.1)
 
 
+def test_only_the_necessary_rows_move_there_and_back(documents):
+    docs = documents([None] * 3000)
+    there, back = (shard_moves(docs, *counts).drop("text").collect() for counts in ((8, 12), (12, 8)))
+    assert len(there) == pytest.approx(1000, rel=0.1)
+    assert {row.shard for row in there} == set(range(8)) and {row.new_shard for row in there} == {8, 9, 10, 11}
+    assert sorted(there) == sorted((doc_id, new_shard, shard) for doc_id, shard, new_shard in back)
+    assert shard_moves(docs, 8, 8).collect() == shard_moves(documents([]), 8, 12).collect() == []
+
+
 def test_the_report_describes_every_stored_document(spark, sample_dir, sample):
     rows = document_shards(spark, sample_dir).collect()
     texts = {doc["doc_id"]: doc["text"].encode() for doc in sample("documents")}
