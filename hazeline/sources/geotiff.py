@@ -2,6 +2,7 @@
 
 One step reads only the files' headers and gives a table of blocks (tiles or strips). Spark spreads those over
 the cluster, and each task fetches and decodes just its own byte ranges, so no file has to fit in one task.
+A large compressed block can only be unpacked from its start, so one task streams it into pieces for the others.
 Classic and BigTIFF files are understood, uncompressed or with Deflate or LZW.
 """
 
@@ -14,7 +15,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -27,6 +28,8 @@ ship_with_tasks(__name__)
 
 SAMPLES_PER_TASK = 8_000_000
 MAX_BLOCK_BYTES = 8 * 1024**2
+# Holds a whole LZW code table, and unpacks to about ten megabytes at most.
+_READ_BYTES = 8 * 1024
 # Files of one pollutant may be off its pixel lattice by this share of a pixel.
 _ALIGNMENT_TOLERANCE = 1e-6
 
@@ -61,10 +64,12 @@ _RASTER_TYPE_KEY, _GEOGRAPHIC_CRS_KEY, _PROJECTED_CRS_KEY = 1025, 2048, 3072
 _HEADER = (
     "file_path string, delivered_at timestamp_ntz, x0 double, dx double, y0 double, dy double, "
     "n_rows long, n_cols long, crs string, "
-    "coding struct<dtype: string, compression: int, predictor: int, bands: int, width: long, nodata: double>, "
+    "compression int, row_bytes long, "
+    "coding struct<dtype: string, predictor: int, bands: int, width: long, nodata: double>, "
     "blocks array<struct<row: long, col: long, n_rows: long, n_cols: long, offset: long, length: long, data: binary>>, "
     "problem string"
 )
+_BLOCK = ["file_path", "row", "col"]
 
 # LZW's two control codes, and the widths of the codes that follow each clear code.
 _CLEAR, _END = 256, 257
@@ -138,9 +143,14 @@ def any_overlap(placed: DataFrame, by: Sequence[str]) -> bool:
 
 def read_strips(placed: DataFrame) -> DataFrame:
     """The samples of :func:`on_common_grids` rows in the layout of ``raster_strips``."""
-    samples = placed.agg(F.sum(F.col("n_rows") * F.col("n_cols"))).first()[0] or 0
-    tasks = max(math.ceil(samples / SAMPLES_PER_TASK), placed.sparkSession.sparkContext.defaultParallelism)
-    blocks = placed.select("file_path", "delivered_at", "row_shift", "col_shift", "coding", F.inline("blocks"))
+    shared = ["file_path", "delivered_at", "row_shift", "col_shift", "compression", "row_bytes", "coding"]
+    blocks = placed.select(*shared, F.inline("blocks"))
+    large_blocks = F.size(F.filter("blocks.n_rows", _is_large))
+    samples, n_large = placed.agg(F.sum(F.col("n_rows") * F.col("n_cols")), F.sum(large_blocks)).first()
+    if n_large:
+        is_large = _is_large(F.col("n_rows"))
+        blocks = blocks.where(~is_large).union(_cut_blocks(blocks.where(is_large).repartition(n_large, *_BLOCK)))
+    tasks = max(math.ceil((samples or 0) / SAMPLES_PER_TASK), placed.sparkSession.sparkContext.defaultParallelism)
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS["raster_strips"]))
 
     def strips(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,7 +158,22 @@ def read_strips(placed: DataFrame) -> DataFrame:
             for block in batch.to_pylist():
                 yield pa.RecordBatch.from_pydict(_strips(block), schema)
 
-    return blocks.repartition(tasks, "file_path", "row", "col").mapInArrow(strips, SCHEMAS["raster_strips"])
+    return blocks.repartition(tasks, *_BLOCK).mapInArrow(strips, SCHEMAS["raster_strips"])
+
+
+def _is_large(n_rows: Column) -> Column:
+    return (n_rows > 1) & (n_rows * F.col("row_bytes") > MAX_BLOCK_BYTES)
+
+
+def _cut_blocks(blocks: DataFrame) -> DataFrame:
+    schema = to_arrow_schema(blocks.schema)
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in batch.to_pylist():
+                yield from (pa.RecordBatch.from_pylist([piece], schema) for piece in _plain_pieces(block))
+
+    return blocks.mapInArrow(pieces, blocks.schema)
 
 
 def _read_tags(uri: str, content: bytes | None) -> tuple[str, dict[str, list]]:
@@ -209,23 +234,44 @@ def _header(uri: str, content: bytes | None) -> dict:
             blocks.append((row + top, col, rows, n_cols, start, size, content and content[start : start + size]))
     coding = {
         "dtype": f"{order}{_SAMPLE_KINDS[tag['sample_format']]}{tag['bits'] // 8}",
-        "compression": tag["compression"],
         "predictor": tag["predictor"],
         "bands": bands,
         "width": block_width,
         "nodata": float(bytes(tags["nodata"]).rstrip(b"\0")) if "nodata" in tags else None,
     }
-    return _placement(uri, tags) | {"n_rows": height, "n_cols": width, "coding": coding, "blocks": blocks}
+    storage = {"compression": tag["compression"], "row_bytes": row_bytes, "coding": coding, "blocks": blocks}
+    return _placement(uri, tags) | {"n_rows": height, "n_cols": width} | storage
+
+
+def _unpacked(block: dict) -> Iterator[bytes]:
+    """A block's bytes with the compression undone, a bounded stretch at a time."""
+    unpack = {1: _stretches, 5: unpack_lzw, 8: _inflate, 32946: _inflate}.get(block["compression"])
+    if unpack is None:
+        raise ValueError(f"TIFF compression {block['compression']} is not supported")
+    with open_file(block["file_path"], block["data"]) as file:
+        stream = file.get_stream(block["offset"] if block["data"] is None else 0, block["length"])
+        yield from unpack(pa.BufferedInputStream(stream, min(block["length"], MAX_BLOCK_BYTES)))
+
+
+def _plain_pieces(block: dict) -> Iterator[dict]:
+    """A compressed block as uncompressed ones of whole rows, without ever holding all of it."""
+    step, unpacked, pending = max(1, MAX_BLOCK_BYTES // block["row_bytes"]), _unpacked(block), bytearray()
+    for top in range(0, block["n_rows"], step):
+        n_rows = min(step, block["n_rows"] - top)
+        size = n_rows * block["row_bytes"]
+        while len(pending) < size:
+            if (more := next(unpacked, None)) is None:
+                raise ValueError(f"a block of {block['file_path']} ends before its last row")
+            pending += more
+        data, pending = bytes(pending[:size]), pending[size:]
+        yield block | {"row": block["row"] + top, "n_rows": n_rows, "compression": 1, "length": size, "data": data}
 
 
 def _samples(block: dict) -> np.ndarray:
     """A block of no bytes was never written, and its pixels are missing."""
     if not block["length"]:
         return np.full((block["n_rows"], block["n_cols"]), np.nan)
-    if (data := block["data"]) is None:
-        with open_file(block["file_path"]) as file:
-            data = file.read_at(block["length"], block["offset"])
-    return _decode(data, block["n_rows"], **block["coding"])[:, : block["n_cols"]]
+    return _decode(b"".join(_unpacked(block)), block["n_rows"], **block["coding"])[:, : block["n_cols"]]
 
 
 def _strips(block: dict) -> dict:
@@ -240,14 +286,11 @@ def _strips(block: dict) -> dict:
 
 
 def _decode(
-    data: bytes, height: int, dtype: str, compression: int, predictor: int, bands: int, width: int, nodata: float | None
+    data: bytes, height: int, dtype: str, predictor: int, bands: int, width: int, nodata: float | None
 ) -> np.ndarray:
-    """Band 1 of one block as doubles, with NaN for no-data."""
-    decompress = {1: bytes, 5: unpack_lzw, 8: zlib.decompress, 32946: zlib.decompress}.get(compression)
-    if decompress is None:
-        raise ValueError(f"TIFF compression {compression} is not supported")
+    """Band 1 of one uncompressed block as doubles, with NaN for no-data."""
     size, shape = np.dtype(dtype).itemsize, (height, width, bands)
-    raw = np.frombuffer(decompress(data), "u1", math.prod(shape) * size)
+    raw = np.frombuffer(data, "u1", math.prod(shape) * size)
     if predictor == 3:
         planes = raw.reshape(height, -1, bands).cumsum(axis=1, dtype="u1").reshape(height, size, -1)
         values = planes.transpose(0, 2, 1).copy().view(">" + dtype[1:])
@@ -259,20 +302,28 @@ def _decode(
     return band.astype("f8") if nodata is None else np.where(band == nodata, np.nan, band.astype("f8"))
 
 
-def unpack_lzw(data: bytes) -> bytes:
+def _stretches(stream: pa.NativeFile) -> Iterator[bytes]:
+    return iter(lambda: stream.read(_READ_BYTES), b"")
+
+
+def _inflate(stream: pa.NativeFile) -> Iterator[bytes]:
+    return map(zlib.decompressobj().decompress, _stretches(stream))
+
+
+def unpack_lzw(stream: pa.NativeFile) -> Iterator[bytes]:
     """Undo the LZW compression of section 13 of the TIFF specification, a whole code table at a time."""
-    words = np.ndarray(len(data), ">u4", data + bytes(3), strides=1)
-    code_ends, pieces, position = np.cumsum(_CODE_WIDTHS), [], 0
+    code_ends, data, position = np.cumsum(_CODE_WIDTHS), stream.read(_READ_BYTES), 0
     while n_codes := np.searchsorted(code_ends, 8 * len(data) - position, "right"):
+        words = np.ndarray(len(data), ">u4", data + bytes(3), strides=1)
         ends, widths = position + code_ends[:n_codes], _CODE_WIDTHS[:n_codes]
         first_bytes = (ends - widths) >> 3
         codes = words[first_bytes] >> (8 * first_bytes + 32 - ends) & (1 << widths) - 1
         stop = np.append((codes == _CLEAR) | (codes == _END), True).argmax()
-        pieces.append(_spell_out(codes[:stop]))
+        yield _spell_out(codes[:stop])
         if stop == n_codes or codes[stop] == _END:
             break
-        position = ends[stop]
-    return b"".join(pieces)
+        used, position = divmod(int(ends[stop]), 8)
+        data = data[used:] + stream.read(used)
 
 
 def _spell_out(codes: np.ndarray) -> bytes:

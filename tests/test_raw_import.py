@@ -1,14 +1,18 @@
 import os
+import tracemalloc
+import zlib
 from datetime import date, datetime, timedelta
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from hazeline.plans import daily, hotspots, raw_import
 from hazeline.sources import geotiff
+from hazeline.sources.binary import delivered_files
 from hazeline.sources.file_names import WEATHER_FILE
-from hazeline.sources.geotiff import unpack_lzw
 from hazeline.sources.tables import Tables
 from tests import encoders
 from tests.compare import assert_same_rows
@@ -26,6 +30,10 @@ TIFF_VARIANTS = [
 ]
 
 
+def unpack_lzw(data: bytes) -> bytes:
+    return b"".join(geotiff.unpack_lzw(pa.BufferReader(data)))
+
+
 def test_lzw_reads_the_example_in_the_tiff_specification():
     codes = [256, 7, 258, 8, 8, 258, 6, 6, 257]
     packed = np.packbits([int(bit) for code in codes for bit in f"{code:09b}"]).tobytes()
@@ -49,7 +57,36 @@ def test_unwritten_tiles_give_missing_pixels_and_large_blocks_are_cut(spark, dat
     assert_same_rows(raw_import.geotiff_ingest(spark, data.path).drop("pollutant", "month_no"), expected)
 
 
-def test_every_tiff_variant_gives_its_first_band(spark, data, out_dir):
+def test_one_large_compressed_strip_is_shared_between_tasks(spark, data, monkeypatch):
+    monkeypatch.setattr(geotiff, "MAX_BLOCK_BYTES", 2 * 30 * 8)
+    monkeypatch.setattr(geotiff, "SAMPLES_PER_TASK", 150)
+    band = np.arange(40.0 * 30).reshape(40, 30)
+    data.add("geotiff_files", [("CO_2024_Month_1.tif", encoders.geotiff(band, compression=8))])
+    headers = geotiff.read_headers(delivered_files(Tables(spark, data.path), "geotiff_files"))
+    strips = geotiff.read_strips(geotiff.on_common_grids(headers.withColumn("pollutant", F.lit("CO"))))
+    rows = sorted(strips.select("pixel_row", "samples", F.spark_partition_id().alias("task")).collect())
+    assert [row.samples for row in rows] == band.tolist()
+    assert np.bincount([row.task for row in rows]).max() <= len(band) / 2
+
+
+def test_a_large_strip_is_never_unpacked_whole_and_a_cut_off_one_is_refused(monkeypatch):
+    monkeypatch.setattr(geotiff, "MAX_BLOCK_BYTES", 1 << 20)
+    packed = zlib.compress(bytes(200 << 20), 1)
+    strip = {"file_path": "a.tif", "row": 0, "n_rows": 800, "row_bytes": 1 << 18, "compression": 8, "data": packed}
+    tracemalloc.start()
+    try:
+        sizes = [len(piece["data"]) for piece in geotiff._plain_pieces(strip | {"length": len(packed)})]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert sizes == [1 << 20] * 200 and peak < 40 << 20
+    with pytest.raises(ValueError, match="ends before its last row"):
+        list(geotiff._plain_pieces(strip | {"length": 1_000}))
+
+
+@pytest.mark.parametrize("max_block_bytes", [600, geotiff.MAX_BLOCK_BYTES])
+def test_every_tiff_variant_gives_its_first_band(spark, data, out_dir, monkeypatch, max_block_bytes):
+    monkeypatch.setattr(geotiff, "MAX_BLOCK_BYTES", max_block_bytes)
     band = np.random.default_rng(9).integers(-3_000, 3_000, (45, 21))
     band[3, 4] = -9_999
     for month, variant in enumerate(TIFF_VARIANTS, start=1):
