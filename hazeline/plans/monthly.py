@@ -42,10 +42,14 @@ def monthly_database(spark: SparkSession, data_dir: str, impute_target: bool = T
     return join_and_fill(ground, satellite)
 
 
-def direct_monthly_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join monthly means of the raw readings with the satellite columns, and fill the gaps."""
+def direct_monthly_database(spark: SparkSession, data_dir: str, impute_target: bool = True) -> DataFrame:
+    """Join monthly means of the raw readings with the satellite columns, and fill the gaps.
+
+    Without ``impute_target``, the months in which no PM2.5 was measured are left out instead of being filled.
+    """
     tables = Tables(spark, data_dir)
-    return join_and_fill(months_of_readings(tables.readings), satellite_by_city(tables))
+    ground = months_of_readings(tables.readings)
+    return join_and_fill(ground if impute_target else ground.dropna(subset=TARGET), satellite_by_city(tables))
 
 
 def daily_stage(tables: Tables, out: Outputs) -> Stage:

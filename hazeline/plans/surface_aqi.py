@@ -12,6 +12,7 @@ from hazeline.models.net_training import LARGE_NET, SMALL_NET, NetRecipe, train_
 from hazeline.models.scaling import Scale, fit_scales
 from hazeline.models.split import with_split
 from hazeline.operators.feeds import residual_points
+from hazeline.operators.rollups import daily_means
 from hazeline.operators.statistics import regression_metrics
 from hazeline.plans.daily import merge_days
 from hazeline.plans.monthly import direct_monthly_database, join_and_fill, monthly_database
@@ -26,7 +27,7 @@ from hazeline.plans.scoring import (
     with_aqi,
 )
 from hazeline.plans.stations import months_of_days
-from hazeline.schema import CITY_MONTH, MONTHLY_FEATURES, PREDICTION, TARGET
+from hazeline.schema import CITY_MONTH, CORE_MEASURES, MONTHLY_FEATURES, PREDICTION, TARGET
 from hazeline.sinks.outputs import Outputs
 from hazeline.sources.tables import Tables
 
@@ -34,30 +35,55 @@ DECEMBER = 12
 
 
 def surface_aqi_job(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, recipe: NetRecipe = LARGE_NET
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    recipe: NetRecipe = LARGE_NET,
+    impute_target: bool = True,
 ) -> DataFrame:
-    """Go from readings, weather, fires and rasters to a trained PM2.5 net and a monthly AQI for each city."""
+    """Go from readings, weather, fires and rasters to a trained PM2.5 net and a monthly AQI for each city.
+
+    Without ``impute_target``, the days on which no PM2.5 was measured are left out, so the net learns no medians.
+    """
     tables, out = Tables(spark, data_dir), Outputs(spark, out_dir)
+    means = daily_means(tables.readings, CORE_MEASURES)
+    usable = means if impute_target else means.dropna(subset=TARGET)
     ground, satellite = concurrently(
-        spark, lambda: months_of_days(merge_days(tables).store(out)), lambda: store_satellite_database(tables, out)
+        spark,
+        lambda: months_of_days(merge_days(tables, usable).store(out)),
+        lambda: store_satellite_database(tables, out),
     )
     return _train_and_publish(join_and_fill(ground, satellite), recipe, MAP_MONTHS, tables, out)
 
 
 def direct_monthly_aqi_job(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, recipe: NetRecipe = SMALL_NET
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    recipe: NetRecipe = SMALL_NET,
+    impute_target: bool = True,
 ) -> DataFrame:
-    """Publish a monthly AQI the short way: readings averaged straight to months, and a smaller net."""
-    months = direct_monthly_database(spark, data_dir)
+    """Publish a monthly AQI the short way: readings averaged straight to months, and a smaller net.
+
+    Without ``impute_target``, the months in which no PM2.5 was measured are left out.
+    """
+    months = direct_monthly_database(spark, data_dir, impute_target)
     return _train_and_publish(months, recipe, [DECEMBER], Tables(spark, data_dir), Outputs(spark, out_dir))
 
 
 def dense_net_training(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, recipe: NetRecipe = SMALL_NET
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    recipe: NetRecipe = SMALL_NET,
+    impute_target: bool = True,
 ) -> DataFrame:
-    """Train new weights for the stored scaling on the whole monthly table, and return them like ``net_units``."""
+    """Train new weights for the stored scaling on the whole monthly table, and return them like ``net_units``.
+
+    Without ``impute_target``, the days on which no PM2.5 was measured are left out.
+    """
     scales = load_scales(Tables(spark, data_dir))
-    net = _train_and_save(monthly_database(spark, data_dir), scales, recipe, Outputs(spark, out_dir))
+    net = _train_and_save(monthly_database(spark, data_dir, impute_target), scales, recipe, Outputs(spark, out_dir))
     return net.units_table(spark)
 
 

@@ -7,8 +7,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from hazeline.models.net_training import NetRecipe
 from hazeline.plans import daily, fire_hcho, fires, hotspots, ingest, monthly, quality, satellite, scoring, stations
 from hazeline.plans.processed_csv import processed_csv_job
+from hazeline.plans.surface_aqi import direct_monthly_aqi_job, surface_aqi_job
 from hazeline.schema import BASE_FEATURES, SATELLITE_COLUMNS
 from tests.compare import assert_same_rows
 from tests.folders import NAN, DataFolder, reading, station_file, unit_grid
@@ -85,6 +87,12 @@ def test_the_direct_monthly_table_fills_only_after_the_join(spark, towns):
     assert_same_rows(months, [("A", 1, 17.5), ("A", 2, 100.0), ("B", 1, 100.0), ("C", 1, 200.0)])
 
 
+@pytest.mark.parametrize(("job", "january"), [(surface_aqi_job, 25.0), (direct_monthly_aqi_job, 17.5)])
+def test_a_net_can_be_trained_on_measured_targets_alone(spark, towns, job, january):
+    months = job(spark, towns, recipe=NetRecipe((2,), passes=2), impute_target=False).select("city", "month_no", "pm25")
+    assert_same_rows(months, [("A", 1, january), ("A", 2, 100.0), ("C", 1, 200.0)])
+
+
 def test_daily_null_profile(spark, towns):
     profile = quality.daily_null_profile(spark, towns).where("measure IN ('air_temp', 'xylene', 'co', 'pm25')")
     expected = [("air_temp", 9, 7, 7, 1), ("xylene", 9, 7, 7, 20), ("co", 2, 2, 0, 21), ("pm25", 2, 2, 1, 22)]
