@@ -16,11 +16,12 @@ from hazeline.llm.automata import Automaton
 from hazeline.llm.language import LanguageModel
 from hazeline.llm.lstm import BiLstm
 from hazeline.llm.secret_scan import Format, SecretModel
+from hazeline.llm.toxicity import Lexicon
 from hazeline.storage import exists, read_json, write_json
 
-Model = TypeVar("Model", BiLstm, LanguageModel, SecretModel)
+Model = TypeVar("Model", BiLstm, LanguageModel, Lexicon, SecretModel)
 
-_RECORDS = {kind.__name__: kind for kind in (dict, Automaton, BiLstm, Format, LanguageModel, SecretModel)}
+_RECORDS = {kind.__name__: kind for kind in (dict, Automaton, BiLstm, Format, LanguageModel, Lexicon, SecretModel)}
 
 
 def save_model(spark: SparkSession, model: Model, file: str) -> None:
