@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import NumericType, StructType
@@ -60,6 +60,12 @@ def stacked(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.selectExpr(f"posexplode(array({values})) AS (column_no, value)").where("value IS NOT NULL")
 
 
+def observed(df: DataFrame, /, **metrics: Column) -> tuple[DataFrame, Observation]:
+    """``df``, and aggregates of it that its next write gathers on the way. Read them afterwards with ``.get``."""
+    observation = Observation()
+    return df.observe(observation, *[metric.alias(name) for name, metric in metrics.items()]), observation
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few local rows as a DataFrame. Going through Arrow gives Spark their size and needs no Python task."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -17,7 +17,7 @@ from hazeline.operators.imputation import fill_with_city_median, null_counts
 from hazeline.operators.ranking import with_rank
 from hazeline.operators.rollups import daily_means
 from hazeline.plans.fires import fires_per_day, with_fire_count
-from hazeline.plans.stations import codes_of, report_gaps, with_calendar_and_code, with_pm25_lags
+from hazeline.plans.stations import codes_of, with_calendar_and_code, with_pm25_lags
 from hazeline.plans.weather import CityWeather
 from hazeline.schema import CITY_DAY, CORE_MEASURES, DAILY_FEATURES, FEATURE_SETS, TARGET, WEATHER_VARIABLES
 from hazeline.sinks.outputs import Outputs
@@ -55,10 +55,9 @@ class MergedDays:
         """Write the published table and the city codes, and report the gaps that remain."""
         stored, _ = concurrently(
             out.spark,
-            lambda: out.table("daily_merged", self.with_filled_lag()),
+            lambda: out.profiled_table("daily_merged", self.with_filled_lag()),
             lambda: out.table("city_codes", self.codes),
         )
-        report_gaps(out, "daily_merged", stored)
         return stored
 
 
@@ -66,10 +65,14 @@ def merge_days(tables: Tables, means: DataFrame | None = None) -> MergedDays:
     """Join the sources by city and date. ``means`` are the daily station means, if they are already stored."""
     if means is None:
         means = daily_means(tables.readings, CORE_MEASURES)
+    return merge_filled_days(tables, fill_with_city_median(means, CORE_MEASURES))
+
+
+def merge_filled_days(tables: Tables, filled: DataFrame) -> MergedDays:
+    """Like :func:`merge_days`, for daily station means whose gaps are already filled."""
 
     def station_side() -> tuple[DataFrame, DataFrame]:
-        filled = fill_with_city_median(means.select(*CITY_DAY, *CORE_MEASURES), CORE_MEASURES)
-        days = materialize(with_pm25_lags(filled).drop("gap_days"))
+        days = materialize(with_pm25_lags(filled.select(*CITY_DAY, *CORE_MEASURES)).drop("gap_days"))
         codes = codes_of(days)
         return with_calendar_and_code(days, codes), codes
 

@@ -77,13 +77,6 @@ def aqi_of_mean() -> dict[str, Column]:
     return {"aqi": aqi_from_pm25(F.col("pm25")), "aqi_category": pm25_category(denoised(F.col("pm25")))}
 
 
-def report_gaps(out: Outputs, name: str, df: DataFrame) -> None:
-    """Report a table's number of rows and the nulls that remain in it."""
-    rows, nulls = null_counts(df)
-    remaining = {column: count for column, count in nulls.items() if count}
-    out.report(name, {"rows": rows, "nulls": sum(remaining.values()), "nulls_by_column": remaining})
-
-
 def station_daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average all measures to one row per city and day, pooling the city's stations."""
     return daily_means(Tables(spark, data_dir).readings, ALL_MEASURES)
@@ -92,7 +85,7 @@ def station_daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_daily_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean the daily table: city medians in the gaps, no sparse measures, calendar features and city codes."""
     days = clean_days(Tables(spark, data_dir).readings)
-    report_gaps(Outputs(spark, out_dir), "station_daily_clean", days)
+    Outputs(spark, out_dir).report_gaps("station_daily_clean", *null_counts(days))
     return days
 
 

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from hazeline.operators.frames import observed
 from hazeline.storage import exists, join_path, new_run_folder, write_json
 
 log = logging.getLogger(__name__)
@@ -53,6 +54,25 @@ class Outputs:
         log.info("wrote %s", path)
         return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
+    def counted_table(self, name: str, df: DataFrame) -> int:
+        """Store a table and return its number of rows, which the write itself counts."""
+        watched, counts = observed(df, rows=F.count("*"))
+        self.table(name, watched)
+        return counts.get["rows"]
+
+    def profiled_table(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Like :meth:`table`, and :meth:`report_gaps` from counts taken during the write, with no second scan."""
+        nulls = {f"nulls of {column}": F.expr(f"count_if(`{column}` IS NULL)") for column in df.columns}
+        watched, observation = observed(df, rows=F.count("*"), **nulls)
+        stored, counts = self.table(name, watched, partition_by), observation.get
+        self.report_gaps(name, counts["rows"], dict(zip(df.columns, map(counts.get, nulls), strict=True)))
+        return stored
+
+    def report_gaps(self, name: str, rows: int, nulls: Mapping[str, int]) -> None:
+        """Report a table's number of rows and the nulls that remain in it."""
+        remaining = {column: count for column, count in nulls.items() if count}
+        self.report(name, {"rows": rows, "nulls": sum(remaining.values()), "nulls_by_column": remaining})
+
     def map_layer(self, name: str, points: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store the points as a table and as ``maps/<name>``: one GeoJSON feature per line, for mapping tools."""
         stored = self.table(name, points, partition_by)

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hazeline.operators.frames import small_table
+from hazeline.operators.frames import observed, small_table
 from hazeline.operators.joins import broadcast_if_small
-from hazeline.storage import join_path, materialize, read_json, write_json
+from hazeline.storage import join_path, read_json, write_json
 
 # Takes the stored rows of some sections and the changes to them, and gives those sections' new rows.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -59,16 +59,17 @@ class UpsertTable:
     def merge(self, changes: DataFrame, combine: Combine, progress: Any) -> None:
         """Rewrite the sections that ``changes`` touches as ``combine(their stored rows, changes)``.
 
-        ``combine`` adds and revises rows; it must not leave a touched section empty. ``changes`` is scanned
-        more than once, so it should be a stored or checkpointed table.
+        ``changes`` is scanned more than once, so it should be a stored or checkpointed table.
         """
         touched = self._sections_of(changes)
         self._commit(combine(self._read(touched), changes), touched, progress)
 
     def revise(self, sections: Sequence[str], change: Callable[[DataFrame], DataFrame], progress: Any) -> None:
-        """Rewrite the named sections as ``change(their stored rows)``, which may leave some of them empty."""
-        rows = materialize(change(self._read(sections)))
-        self._commit(rows, self._sections_of(rows), progress, cleared=sections)
+        """Rewrite the named sections as ``change(their stored rows)``, which must have no rows of other sections.
+
+        Some may be left empty. The write itself notes which, so the new rows are computed only once.
+        """
+        self._commit(change(self._read(sections)), sections, progress)
 
     def replace_sections(self, rows: DataFrame, progress: Any) -> None:
         """Make ``rows`` the whole content of the sections they fall in."""
@@ -83,15 +84,18 @@ class UpsertTable:
             return small_table(self._spark, [], self._schema)
         return self._spark.read.schema(self._schema).parquet(*paths)
 
-    def _commit(self, rows: DataFrame, sections: list[str], progress: Any, cleared: Sequence[str] = ()) -> None:
+    def _commit(self, rows: DataFrame, sections: Sequence[str], progress: Any) -> None:
         idle = {section: 1 - self._record["live"].get(section, 1) for section in sections}
         if idle:
             targets = [(section, _folder_name(section), slot) for section, slot in idle.items()]
             folders = F.broadcast(small_table(self._spark, targets, "_section string, section string, slot int"))
             placed = rows.withColumn("_section", self._section).join(folders, "_section").drop("_section")
-            writer = placed.hint("rebalance", "section").write.option("partitionOverwriteMode", "dynamic")
+            placed, written = observed(placed.hint("rebalance", "section"), folders=F.collect_set("section"))
+            writer = placed.write.option("partitionOverwriteMode", "dynamic")
             writer.mode("overwrite").partitionBy("section", "slot").parquet(self._folder)
-        live = {section: slot for section, slot in self._record["live"].items() if section not in cleared} | idle
+            filled = set(written.get["folders"])
+            idle = {section: slot for section, slot in idle.items() if _folder_name(section) in filled}
+        live = {section: slot for section, slot in self._record["live"].items() if section not in sections} | idle
         record = {"version": self._record["version"] + 1, "live": live, "progress": progress, "layout": self._layout}
         write_json(self._spark, _record_path(self._folder, record["version"]), record)
         self._record = record

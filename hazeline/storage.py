@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,14 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives them.
 
-    A cluster names it in ``spark.checkpoint.dir``. A session that names none gets a folder in its warehouse.
+    A cluster names it in ``spark.checkpoint.dir``. A session that names none gets a folder in its warehouse, unless
+    that is on one machine's disk and the executors are not.
     """
     context = spark.sparkContext
-    folder = (
-        spark.conf.get("spark.checkpoint.dir", None)
-        or context.getCheckpointDir()
-        or join_path(spark.conf.get("spark.sql.warehouse.dir"), "hazeline-scratch")
-    )
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        folder = join_path(spark.conf.get("spark.sql.warehouse.dir"), "hazeline-scratch")
+        if folder.startswith(("file:", "/")) and not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -38,7 +42,21 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def stored(df: DataFrame) -> DataFrame:
     """Like :func:`materialize`, but as Parquet: compressed, of known size and readable column by column."""
-    folder = new_run_folder(df.sparkSession)
+    return _store(df, new_run_folder(df.sparkSession))
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function like :func:`stored`, whose tables lie in one new folder that is removed when the block ends."""
+    folder = new_run_folder(spark)
+    try:
+        yield lambda df: _store(df, join_path(folder, uuid.uuid4().hex))
+    finally:
+        filesystem, location = _locate(spark, folder)
+        filesystem.delete(location, True)
+
+
+def _store(df: DataFrame, folder: str) -> DataFrame:
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 

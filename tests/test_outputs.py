@@ -5,8 +5,9 @@ import pytest
 
 from hazeline.sinks.csv_export import write_csv
 from hazeline.sinks.outputs import MAX_REPORT_ROWS, Outputs
-from hazeline.storage import shared_folder
+from hazeline.storage import scratch, shared_folder
 from tests.compare import assert_same_rows
+from tests.folders import report
 
 
 def test_a_rerun_replaces_every_partition_of_a_table(spark, out_dir, configure):
@@ -46,3 +47,29 @@ def test_the_shared_folder_is_the_one_the_cluster_names_or_else_in_its_warehouse
     context = SimpleNamespace(getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
     session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "hdfs:/warehouse"} | named)
     assert [shared_folder(session)] == chosen == [expected]
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_is_refused_a_warehouse_on_one_machine(master):
+    context = SimpleNamespace(getCheckpointDir=lambda: None, master=master)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "file:/warehouse"}))
+
+
+def test_scratch_tables_are_removed_even_after_an_error(spark):
+    with pytest.raises(InterruptedError), scratch(spark) as store:
+        folder = Path(store(spark.range(3)).inputFiles()[0].removeprefix("file://")).parents[1]
+        assert folder.is_dir()
+        raise InterruptedError
+    assert not folder.exists() and folder.parent.is_dir()
+
+
+@pytest.mark.parametrize(("rows", "nulls"), [(10, {"rows": 4, "nothing": 10}), (0, {})])
+def test_rows_and_nulls_are_counted_by_the_write_itself(spark, out_dir, rows, nulls):
+    context = spark.sparkContext
+    gappy = spark.range(rows).selectExpr("id", "nullif(id % 3, 0) AS rows", "string(null) AS nothing")
+    context.setLocalProperty("spark.jobGroup.id", out_dir)
+    Outputs(spark, out_dir).profiled_table("gappy", gappy)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup(out_dir)) == 1
+    assert report(out_dir, "gappy") == {"rows": rows, "nulls": sum(nulls.values()), "nulls_by_column": nulls}
