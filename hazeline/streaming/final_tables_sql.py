@@ -19,6 +19,17 @@ FROM (
     SELECT city, ts::DATE AS obs_date, count(*) AS readings, avg(pm25) AS pm25
     FROM ({READINGS}) WHERE delivered_on - ts::DATE <= 2 GROUP BY ALL)"""
 
+WATERMARKED_DAYS = f"""
+WITH dated AS (SELECT *, ts::DATE AS obs_date, last_day(delivered_on) AS load FROM ({READINGS}) WHERE ts IS NOT NULL),
+loads AS (
+    SELECT load, max(max(ts)) OVER () - INTERVAL 48 HOURS AS last_watermark,
+        max(max(ts)) OVER (ORDER BY load ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 48 HOURS
+            AS watermark_before
+    FROM dated GROUP BY load)
+SELECT city, obs_date, count(*) AS readings, {each("avg({c}) AS {c}", CORE_MEASURES)}
+FROM dated JOIN loads USING (load)
+WHERE obs_date + 1 <= last_watermark AND coalesce(obs_date + 1 > watermark_before, true) GROUP BY ALL"""
+
 READING_AQI = f"""
 SELECT city, station_id, ts, pm25, {aqi("pm25")} AS aqi, {band("pm25", PM25_LIMITS, CATEGORIES)} AS aqi_category
 FROM ({READINGS})"""

@@ -30,7 +30,7 @@ from hazeline.plans import (
     weather,
     weather_sql,
 )
-from hazeline.streaming import features, final_tables_sql, rasters, readings
+from hazeline.streaming import features, final_tables_sql, rasters, readings, watermarked
 from tests.compare import assert_matches_sql
 
 CASES = [
@@ -111,6 +111,7 @@ CASES = [
     (readings.stream_daily_means, final_tables_sql.DAILY_MEANS),
     (readings.stream_closed_day_aqi, final_tables_sql.CLOSED_DAY_AQI),
     (readings.stream_station_files, final_tables_sql.STATION_FILE_MEANS),
+    (watermarked.stream_watermarked_days, final_tables_sql.WATERMARKED_DAYS),
     (features.stream_daily_fire_counts, fires_sql.DAILY_FIRE_COUNTS),
     (features.stream_daily_features, final_tables_sql.DAILY_FEATURES),
     (rasters.stream_hotspot_refresh, hotspots_sql.HCHO_HOTSPOTS),
