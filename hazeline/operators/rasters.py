@@ -38,6 +38,13 @@ class Grid:
         on_grid = row.between(0, self.n_rows - 1) & col.between(0, self.n_cols - 1)
         return {"pixel_row": row, "pixel_col": col, "on_grid": on_grid}
 
+    def centre_of_pixel(self) -> dict[str, Column]:
+        """``latitude`` and ``longitude`` in the middle of ``pixel_row`` and ``pixel_col``."""
+        return {
+            "latitude": self.y0 - (F.col("pixel_row") + 0.5) * self.dy,
+            "longitude": self.x0 + (F.col("pixel_col") + 0.5) * self.dx,
+        }
+
 
 def locate(points: DataFrame, grid: Grid) -> DataFrame:
     """The points that have coordinates, with ``pixel_row``, ``pixel_col`` and ``on_grid``."""
@@ -55,18 +62,41 @@ def sample(points: DataFrame, pixels: DataFrame, grids: Iterable[Grid]) -> DataF
     return placed.join(prefilter(pixels.where(F.col("pollutant").isin(*placements)), placed, keys), keys)
 
 
+def sample_files(cities: DataFrame, files: DataFrame, pixels: DataFrame, grids: DataFrame) -> DataFrame:
+    """Each city's ``density`` by pollutant and month, found by each file's own corner; the greatest path wins.
+
+    ``files`` have their placement and their shift on the common ``grids``, and ``pixels`` have their ``file_path``.
+    A file lies less than a pixel off its grid, so only the nine pixels around a city's can be its pixel in any file.
+    """
+    row, col = F.expr("floor((y0 - latitude) / dy)"), F.expr("floor((longitude - x0) / dx)")
+    all_grids = grids.agg(F.collect_list(F.struct("pollutant", "x0", "dx", "y0", "dy"))).scalar()
+    nearby = cities.withColumn("grids", all_grids).select(*cities.columns, F.inline("grids"))
+    for name, place in zip(PIXEL, (row, col), strict=True):
+        nearby = nearby.withColumn(name, F.explode(F.sequence(place - 1, place + 1)))
+    keys = ["pollutant", *PIXEL]
+    nearby = nearby.select(*cities.columns, *keys)
+    placements = files.select("file_path", "x0", "dx", "y0", "dy", "row_shift", "col_shift")
+    found = nearby.join(prefilter(pixels, nearby, keys), keys).join(placements, "file_path")
+    own = found.where((row == F.expr("pixel_row - row_shift")) & (col == F.expr("pixel_col - col_shift")))
+    return own.groupBy("city", "pollutant", "month_no").agg(F.max_by("density", "file_path").alias("density"))
+
+
 def valid_only(pixels: DataFrame) -> DataFrame:
     """The pixels with failed, negative retrievals made null."""
     return pixels.withColumn("density", mask_negative(F.col("density")))
 
 
+def _season_means() -> dict[str, Column]:
+    seasonal = {
+        f"{season}_mean": F.avg(F.when(F.col("month_no").isin(*months), F.col("density")))
+        for season, months in COMPOSITE_SEASONS.items()
+    }
+    return {"annual_mean": F.avg("density"), **seasonal}
+
+
 def season_means() -> list[Column]:
     """Aggregates for a pixel's ``annual_mean`` and the ``<season>_mean`` of each composite season."""
-    seasonal = [
-        F.avg(F.when(F.col("month_no").isin(*months), F.col("density"))).alias(f"{season}_mean")
-        for season, months in COMPOSITE_SEASONS.items()
-    ]
-    return [F.avg("density").alias("annual_mean"), *seasonal]
+    return [mean.alias(name) for name, mean in _season_means().items()]
 
 
 def composites(pixels: DataFrame) -> DataFrame:
@@ -99,6 +129,25 @@ def with_zscores(
     return valid_only(pixels).withColumn("zscore", F.when(varies, deviation)).withColumn("is_hotspot", is_hotspot)
 
 
+def with_pixel_statistics(pixels: DataFrame) -> DataFrame:
+    """Each row as delivered, with its z-score and its pixel's composites and number of hotspot months.
+
+    These are all windows over one pixel, so pixels that are bucketed by row and column are not shuffled at all.
+    """
+    series = ["pollutant", *PIXEL]
+    year = Window.partitionBy(*series)
+    return with_zscores(pixels.withColumn("delivered", F.col("density")), series).select(
+        *series,
+        "month_no",
+        F.col("delivered").alias("density"),
+        F.count("density").over(year).alias("valid_months"),
+        *[mean.over(year).alias(name) for name, mean in _season_means().items()],
+        "zscore",
+        "is_hotspot",
+        F.count_if("is_hotspot").over(year).alias("hotspot_months"),
+    )
+
+
 def hotspots_by_month(scored: DataFrame) -> DataFrame:
     """Per month of :func:`with_zscores` rows: the number of hotspots and the greatest z-score."""
     return scored.groupBy("month_no").agg(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 from hazeline.concurrency import concurrently
 from hazeline.operators.frames import one_row_each
 from hazeline.operators.joins import lookup_join, prefilter
-from hazeline.operators.rasters import composites, locate, sample, strict_annual_mean
-from hazeline.schema import ALL_MONTHS, CITY_MONTH, COMPOSITE_SEASONS, PIXEL, SATELLITE_COLUMNS
+from hazeline.operators.rasters import Grid, composites, locate, sample, strict_annual_mean
+from hazeline.schema import ALL_MONTHS, COMPOSITE_SEASONS, PIXEL, SATELLITE_COLUMNS
 from hazeline.sinks.outputs import Outputs
 from hazeline.sources.points import with_position
 from hazeline.sources.tables import Tables
@@ -22,12 +23,21 @@ log = logging.getLogger(__name__)
 
 def satellite_by_city(tables: Tables) -> DataFrame:
     """One column per pollutant, for the city-months that all four rasters cover. Negative values are kept."""
-    samples = sample(tables.cities, tables.pixels, tables.grids(SATELLITE_COLUMNS))
+    return satellite_at(tables.cities, ["city"], tables.pixels, tables.grids(SATELLITE_COLUMNS))
+
+
+def satellite_at(points: DataFrame, keys: Sequence[str], pixels: DataFrame, grids: Sequence[Grid]) -> DataFrame:
+    """Like :func:`satellite_by_city`, for any points that ``keys`` tell apart."""
+    return one_column_each(sample(points, pixels, grids), [*keys, "month_no"])
+
+
+def one_column_each(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The samples' densities side by side, for the ``keys`` that have one of every pollutant."""
     columns = [
         F.max(F.when(F.col("pollutant") == pollutant, F.col("density"))).alias(column)
         for pollutant, column in SATELLITE_COLUMNS.items()
     ]
-    wide = samples.groupBy(*CITY_MONTH).agg(F.count("*").alias("rasters"), *columns)
+    wide = samples.groupBy(*keys).agg(F.count("*").alias("rasters"), *columns)
     return wide.where(F.col("rasters") == len(SATELLITE_COLUMNS)).drop("rasters")
 
 

@@ -7,8 +7,9 @@ from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import DoubleType, StructType
 
+from hazeline.buckets import read_parquet
 from hazeline.operators.rasters import Grid
 from hazeline.schema import ALL_MEASURES, WEATHER_VARIABLES
 from hazeline.storage import exists, is_file, join_path
@@ -72,7 +73,8 @@ class Tables:
         return exists(self.spark, self.path(name))
 
     def read(self, name: str) -> DataFrame:
-        return nan_to_null(self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name)))
+        rows = read_parquet(self.spark, self.path(name), SCHEMAS[name])
+        return nan_to_null(rows.selectExpr(*StructType.fromDDL(SCHEMAS[name]).names))
 
     def fingerprint(self, name: str) -> str:
         """Changes whenever a file of the table is added, removed or rewritten. No content is read."""
