@@ -9,10 +9,13 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from hazeline.concurrency import concurrently
 from hazeline.models import shards
+from hazeline.models.error_accounts import error_accounts
 from hazeline.models.split import with_split
-from hazeline.models.trees import Boosting, Forest, TreeModel
+from hazeline.models.trees import BOOSTING_ROWS_PER_TASK, Boosting, Forest, TreeModel
 from hazeline.plans import daily, daily_models, daily_sql
+from hazeline.plans.booster_audit import audit_booster, saved_booster_audit
 from hazeline.schema import BASE_FEATURES, CITY_DAY, DAILY_FEATURES, WEATHER_VARIABLES
 from tests.compare import assert_matches_sql, assert_same_rows, from_pandas
 from tests.folders import NAN, DataFolder, map_features, reading, report
@@ -81,9 +84,52 @@ def test_the_learners_are_fitted_with_their_stated_settings(spark, curve):
     assert (boosted.getSubsamplingRate(), boosted.getFeatureSubsetStrategy()) == (0.8, "0.8")
 
 
-@pytest.mark.parametrize("job", [daily_models.forest_baseline, daily_models.forest_pm25, daily_models.boosted_pm25])
-def test_full_models_beat_the_mean_on_held_out_days(spark, sample_dir, job):
-    scored = job(spark, sample_dir).toPandas()
+def test_shares_follow_the_error_that_a_worked_ensemble_removes(spark):
+    # PM2.5 is 20 a + 10 b, of variance 100 + 25. The first stump removes the 100. Each of the others splits on b
+    # and takes a tenth off residuals of 5, so their squares go from 25 to 20.25 and 16.4025.
+    rows = spark.range(8).selectExpr("id", "id % 2 AS a", "id div 2 % 2 AS b", "double(20 * a + 10 * b) AS pm25")
+    model = Boosting(trees=3, depth=1, drawn=1).fit(rows, ["id"], ["a", "b"])
+    accounts = error_accounts(model.fitted, rows)
+    assert accounts.remaining == pytest.approx([25, 20.25, 16.4025])
+    assert accounts.parts == pytest.approx(np.array([[100, 0], [0, 4.75], [0, 3.8475]]))
+    assert model.importances() == pytest.approx({"a": 100 / 108.5975, "b": 8.5975 / 108.5975})
+
+
+@pytest.mark.parametrize(
+    ("n_rows", "cores", "tasks"), [(20_000, 8, 4), (2_000_000, 8, 8), (2_000_000, 400, 400), (10**9, 400, 1_000)]
+)
+def test_the_booster_gets_tasks_in_proportion_to_its_rows_up_to_the_cores(n_rows, cores, tasks):
+    assert shards.task_count(n_rows, BOOSTING_ROWS_PER_TASK, cores) == tasks
+
+
+@pytest.fixture(scope="module")
+def full_models(spark, sample_dir, tmp_path_factory) -> str:
+    """An output folder with the three models at their full size."""
+    folder = str(tmp_path_factory.mktemp("full"))
+    concurrently(
+        spark,
+        lambda: daily_models.boosted_pm25(spark, sample_dir, folder),
+        lambda: [job(spark, sample_dir, folder) for job in (daily_models.forest_baseline, daily_models.forest_pm25)],
+    )
+    return folder
+
+
+def test_full_models_rank_a_combustion_gas_or_the_lag_first(spark, full_models):
+    ranking = daily_models.feature_importances(spark, "no data is needed", models_dir=f"{full_models}/models")
+    firsts = dict(ranking.where("rank_no = 1").select("model", "feature").collect())
+    assert firsts.keys() == {"forest", "boosted"} and set(firsts.values()) <= {"co", "no2", "pm25_lag1"}
+
+
+def test_full_models_pass_their_audit(spark, sample_dir, full_models):
+    rounds = audit_booster(spark, f"{full_models}/models/boosted_full", sample_dir).toPandas().set_index("round_no")
+    assert sorted(rounds.index) == list(range(1, 501))
+    assert rounds.test_mae[500] == pytest.approx(report(full_models, "boosted_full_test_metrics")[0]["mae"])
+    assert DAILY_FEATURES[np.sum(rounds.feature_parts.tolist(), axis=0).argmax()] in ("co", "no2", "pm25_lag1")
+
+
+@pytest.mark.parametrize("name", ["forest_base", "forest_full", "boosted_full"])
+def test_full_models_beat_the_mean_on_held_out_days(spark, full_models, name):
+    scored = spark.read.parquet(f"{full_models}/{name}_predictions.parquet").toPandas()
     train, test = scored[scored.is_train], scored[~scored.is_train]
     assert abs(len(test) - len(scored) / 5) <= 1.5 * len(scored) ** 0.5
     assert test.residual.abs().mean() <= 0.6 * (test.pm25 - train.pm25.mean()).abs().mean()
@@ -183,3 +229,23 @@ def test_saved_trees_score_new_data_without_shifting_city_codes(spark, land, out
     assert later.where("city = 'Aardvark' AND city_id IS NULL AND NOT is_train AND pred_pm25 > 0").count() == 1
     assert_same_rows(spark.read.parquet(f"{later_dir}/cities_without_code.parquet"), [("Aardvark",), ("Unlisted",)])
     assert file_times(model_dir) == saved_files
+
+
+def test_a_saved_booster_is_audited_and_compared_without_another_fit(spark, land, out_dir, tmp_path, monkeypatch):
+    first = saved_booster_audit(spark, land, out_dir, spec=SMALL_BOOSTED)
+    rounds = first.toPandas().sort_values("round_no")
+    scored = spark.read.parquet(f"{out_dir}/boosted_full_predictions.parquet")
+    assert_same_rows(spark.read.parquet(f"{out_dir}/audited_predictions.parquet"), scored)
+    train, test = (scored.where(side).toPandas() for side in ("is_train", "NOT is_train"))
+    errors = [(train.residual**2).mean(), (test.residual**2).mean(), test.residual.abs().mean()]
+    assert rounds.iloc[-1, :6].tolist() == pytest.approx([12, 776, len(test), *errors])
+    assert (train.pm25.var(ddof=0) - rounds.error_removed.cumsum()).tolist() == pytest.approx(rounds.train_mse.tolist())
+    assert rounds.feature_parts.map(sum).tolist() == pytest.approx(rounds.error_removed.tolist())
+    assert report(out_dir, "audited_importances") == pytest.approx(report(out_dir, "boosted_full_importances"))
+
+    monkeypatch.delattr(Boosting, "fit")
+    models_dir = f"{out_dir}/models"
+    saved_files = file_times(models_dir)
+    assert_same_rows(saved_booster_audit(spark, land, str(tmp_path / "later"), f"{models_dir}/boosted_full"), first)
+    (compared,) = daily_models.model_comparison(spark, land, specs=[SMALL_BOOSTED], models_dir=models_dir).collect()
+    assert compared.mae == pytest.approx(errors[2]) and file_times(models_dir) == saved_files
