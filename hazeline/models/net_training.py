@@ -10,11 +10,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.models.backprop import Adam, as_layers, gradient, initial_parameters, predict
@@ -89,7 +89,9 @@ def _descend(
 
     Like Spark ML's own optimisers, this loops over a cached RDD of matrices, which needs no query plan per step.
     """
-    blocks = shards.rdd.mapPartitions(_blocks).cache()
+    width = len(shards.columns)
+    packed = shards.mapInArrow(_packed_blocks, "block binary")
+    blocks = packed.rdd.map(lambda row: np.frombuffer(row.block).reshape(-1, width)).cache()
     adam = Adam(initial_parameters(sizes, recipe.seed), recipe.weight_decay)
     n_steps, error_sums = recipe.passes * recipe.batches, []
     try:
@@ -105,10 +107,12 @@ def _descend(
     return adam.parameters, error_sums
 
 
-def _blocks(rows: Iterable[Row]) -> Iterator[np.ndarray]:
-    rows = iter(rows)
-    while block := list(islice(rows, _ROWS_PER_BLOCK)):
-        yield np.array(block, float)
+def _packed_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Arrow batches as the bytes of matrices, so that no row ever becomes a Python object."""
+    for batch in batches:
+        matrix = np.column_stack([column.to_numpy() for column in batch.columns])
+        for low in range(0, len(matrix), _ROWS_PER_BLOCK):
+            yield pa.record_batch({"block": [matrix[low : low + _ROWS_PER_BLOCK].tobytes()]})
 
 
 def _block_sums(parameters: np.ndarray, sizes: Sequence[int], batch_no: int, block: np.ndarray) -> np.ndarray:

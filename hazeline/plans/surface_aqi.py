@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,9 +12,10 @@ from hazeline.models.net_training import LARGE_NET, SMALL_NET, NetRecipe, train_
 from hazeline.models.scaling import Scale, fit_scales
 from hazeline.models.split import with_split
 from hazeline.operators.feeds import residual_points
+from hazeline.operators.imputation import fill_with_city_median
 from hazeline.operators.rollups import daily_means
 from hazeline.operators.statistics import regression_metrics
-from hazeline.plans.daily import merge_days
+from hazeline.plans.daily import merge_filled_days
 from hazeline.plans.monthly import direct_monthly_database, join_and_fill, monthly_database
 from hazeline.plans.satellite import store_satellite_database
 from hazeline.plans.scoring import (
@@ -30,9 +31,12 @@ from hazeline.plans.stations import months_of_days
 from hazeline.schema import CITY_MONTH, CORE_MEASURES, MONTHLY_FEATURES, PREDICTION, TARGET
 from hazeline.sinks.outputs import Outputs
 from hazeline.sources.tables import Tables
+from hazeline.storage import materialize
 
 DECEMBER = 12
 
+_SUMMARY = [*CITY_MONTH, TARGET, "is_train", *AQI_COLUMNS]
+
 
 def surface_aqi_job(
     spark: SparkSession,
@@ -46,14 +50,27 @@ def surface_aqi_job(
     Without ``impute_target``, the days on which no PM2.5 was measured are left out, so the net learns no medians.
     """
     tables, out = Tables(spark, data_dir), Outputs(spark, out_dir)
+    scored = publish_surface_aqi(tables, lambda: store_satellite_database(tables, out), out, recipe, impute_target)
+    return scored.select(*_SUMMARY)
+
+
+def publish_surface_aqi(
+    tables: Tables, satellite: Callable[[], DataFrame], out: Outputs, recipe: NetRecipe, impute_target: bool = True
+) -> DataFrame:
+    """Store the daily table, the net, its reports and maps; return the scored city-months with all their measures.
+
+    ``satellite`` stores and returns the satellite table. The net needs neither weather nor fires, so the daily table
+    is merged and stored while it trains.
+    """
     means = daily_means(tables.readings, CORE_MEASURES)
-    usable = means if impute_target else means.dropna(subset=TARGET)
-    ground, satellite = concurrently(
-        spark,
-        lambda: months_of_days(merge_days(tables, usable).store(out)),
-        lambda: store_satellite_database(tables, out),
+    filled = fill_with_city_median(means if impute_target else means.dropna(subset=TARGET), CORE_MEASURES)
+    days, sampled = concurrently(out.spark, lambda: materialize(filled), satellite)
+    scored, _ = concurrently(
+        out.spark,
+        lambda: _train_and_publish(join_and_fill(months_of_days(days), sampled), recipe, MAP_MONTHS, tables, out),
+        lambda: merge_filled_days(tables, days).store(out),
     )
-    return _train_and_publish(join_and_fill(ground, satellite), recipe, MAP_MONTHS, tables, out)
+    return scored
 
 
 def direct_monthly_aqi_job(
@@ -68,7 +85,8 @@ def direct_monthly_aqi_job(
     Without ``impute_target``, the months in which no PM2.5 was measured are left out.
     """
     months = direct_monthly_database(spark, data_dir, impute_target)
-    return _train_and_publish(months, recipe, [DECEMBER], Tables(spark, data_dir), Outputs(spark, out_dir))
+    scored = _train_and_publish(months, recipe, [DECEMBER], Tables(spark, data_dir), Outputs(spark, out_dir))
+    return scored.select(*_SUMMARY)
 
 
 def dense_net_training(
@@ -115,4 +133,4 @@ def _train_and_publish(
         lambda: out.table("validation_points", residual_points(held_out, CITY_MONTH)),
         lambda: store_aqi_markers(scored, map_months, out),
     )
-    return scored.select(*CITY_MONTH, TARGET, "is_train", *AQI_COLUMNS)
+    return scored
