@@ -9,8 +9,9 @@ from __future__ import annotations
 import logging
 from datetime import date
 from functools import partial, reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.concurrency import concurrently
@@ -29,31 +30,65 @@ from hazeline.storage import stored
 
 log = logging.getLogger(__name__)
 
+_IMPORTED = {
+    "readings": "station_readings",
+    "fires": "fire_detections",
+    "weather": "weather_grid",
+    "pixels": "raster_pixels",
+    "grids": "raster_grids",
+}
 
-def geotiff_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Read monthly GeoTIFF files into ``raster_grids`` and ``raster_pixels``; where they overlap the newest wins."""
-    out = Outputs(spark, out_dir)
-    files = delivered_files(Tables(spark, data_dir), "geotiff_files").where(raster_pollutant().isin(*SATELLITE_COLUMNS))
+
+class Rasters(NamedTuple):
+    """Imported rasters: the placement of the ``files``, the pixels of each, one row per pixel, and the common grids."""
+
+    files: DataFrame
+    by_file: DataFrame
+    pixels: DataFrame
+    grids: DataFrame
+
+
+def import_rasters(tables: Tables, out: Outputs) -> Rasters:
+    """Write ``raster_grids`` and ``raster_pixels``. If files overlap, ``raster_file_pixels`` keeps those of each."""
+    files = _named(delivered_files(tables, "geotiff_files"), _is_raster_file(), out, "raster_files")
     headers = geotiff.read_headers(files).withColumns({"pollutant": raster_pollutant(), "month_no": raster_month()})
-    headers = _readable(stored(headers), out, "raster_files")
-    placed = geotiff.on_common_grids(headers)
+    headers = _readable(geotiff.with_misfits(stored(headers)), out, "raster_files")
+    placed = stored(geotiff.on_common_grids(headers))
     grids, overlapping, _ = concurrently(
-        spark,
+        out.spark,
         lambda: out.table("raster_grids", geotiff.common_grids(placed)),
         lambda: geotiff.any_overlap(placed, RASTER_PARTITIONS),
-        lambda: report_absent_rasters(headers, out),
+        lambda: report_absent_rasters(placed, out),
     )
-    pixels = strip_pixels(place_strips(geotiff.read_strips(placed), grids))
-    pixels = newest_pixels(pixels) if overlapping else pixels
-    return out.table("raster_pixels", pixels.select(*PIXEL_KEY, "density"), RASTER_PARTITIONS)
+    decoded = strip_pixels(place_strips(geotiff.read_strips(placed), grids))
+    by_file = out.table("raster_file_pixels" if overlapping else "raster_pixels", decoded, RASTER_PARTITIONS)
+    pixels = out.table("raster_pixels", newest_pixels(by_file), RASTER_PARTITIONS) if overlapping else by_file
+    return Rasters(placed, by_file, pixels.select(*PIXEL_KEY, "density"), grids)
 
 
-def netcdf_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Read NetCDF weather files into ``weather_grid``, one row per time and cell."""
+def geotiff_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Read monthly GeoTIFF files into ``raster_grids`` and ``raster_pixels``; where they overlap the newest wins."""
+    return import_rasters(Tables(spark, data_dir), Outputs(spark, out_dir)).pixels
+
+
+def binary_raster_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Import monthly GeoTIFF files, and trace every pixel to its file and to its pollutant's grid."""
+    rasters = import_rasters(Tables(spark, data_dir), Outputs(spark, out_dir))
+    placed = rasters.by_file.join(F.broadcast(rasters.grids), "pollutant")
+    return placed.select("file_path", *PIXEL_KEY, "density", *rasters.grids.columns[1:])
+
+
+def binary_weather_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Import NetCDF weather files, and trace every time and cell to its file."""
     out = Outputs(spark, out_dir)
-    files = delivered_files(Tables(spark, data_dir), "netcdf_files").where(is_weather_file())
+    files = _named(delivered_files(Tables(spark, data_dir), "netcdf_files"), is_weather_file(), out, "weather_files")
     shapes = _readable(stored(netcdf.read_shapes(files)), out, "weather_files")
-    return out.table("weather_grid", netcdf.read_weather(shapes))
+    return out.profiled_table("weather_grid", netcdf.read_weather(shapes))
+
+
+def netcdf_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Read NetCDF weather files into ``weather_grid``, one row per time and cell."""
+    return binary_weather_ingest(spark, data_dir, out_dir).drop("file_path")
 
 
 def import_raw_folder(
@@ -65,47 +100,66 @@ def import_raw_folder(
     delivered on ``delivered_on`` (yyyy-mm-dd), or else each on its own day. The cities are the table ``cities`` of
     ``data_dir`` if there is one, else the built-in list. Files of no known name are listed in ``skipped_files``.
     """
-    tables, out = Tables(spark, data_dir), Outputs(spark, out_dir)
+    out = Outputs(spark, out_dir)
+    import_tree(Tables(spark, data_dir), out, delivered_on=delivered_on)
+    named = [
+        Tables(spark, out.folder).read(table).select(F.lit(name).alias("source_table"), "*")
+        for name, table in _IMPORTED.items()
+    ]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named).drop("station_id", "delivered_on")
+
+
+def import_tree(
+    tables: Tables, out: Outputs, cities: DataFrame | None = None, delivered_on: str | None = None
+) -> Rasters:
+    """Write all source tables as :func:`import_raw_folder` describes, with other ``cities`` if those are given."""
     delivery = F.lit(date.fromisoformat(delivered_on)) if delivered_on else F.col("ts").cast("date")
+    if cities is None:
+        cities = tables.cities if tables.has("cities") else indian_cities(out.spark)
 
-    def readings() -> DataFrame:
+    def readings() -> None:
         parsed = parse_station_files(read_landing(tables))
         rows = parsed.accepted.select(
             "city", F.xxhash64("city").alias("station_id"), "ts", delivery.alias("delivered_on"), *ALL_MEASURES
         )
-        return store_with_rejects(out, "station_readings", rows, parsed.rejected).drop("station_id", "delivered_on")
+        store_with_rejects(out, "station_readings", rows, parsed.rejected)
 
-    def fires() -> DataFrame:
+    def fires() -> None:
         parsed = parse_fire_files(read_landing(tables))
-        return store_with_rejects(out, "fire_detections", parsed.accepted.drop("file_path"), parsed.rejected)
+        store_with_rejects(out, "fire_detections", parsed.accepted.drop("file_path"), parsed.rejected)
 
-    *imported, _, _ = concurrently(
-        spark,
+    rasters, *_ = concurrently(
+        out.spark,
+        lambda: import_rasters(tables, out),
         readings,
         fires,
-        lambda: netcdf_ingest(spark, data_dir, out.folder),
-        lambda: geotiff_ingest(spark, data_dir, out.folder),
-        lambda: out.table("cities", tables.cities if tables.has("cities") else indian_cities(spark)),
-        lambda: out.report("skipped_files", {"files": out.table("skipped_files", _stray_files(tables)).count()}),
+        lambda: netcdf_ingest(out.spark, tables.folder, out.folder),
+        lambda: out.table("cities", cities),
+        lambda: out.report("skipped_files", {"files": out.counted_table("skipped_files", _stray_files(tables))}),
     )
-    imported.append(Tables(spark, out.folder).read("raster_grids"))
-    named = [
-        table.select(F.lit(name).alias("source_table"), "*")
-        for name, table in zip(("readings", "fires", "weather", "pixels", "grids"), imported, strict=True)
-    ]
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
+    return rasters
+
+
+def _is_raster_file() -> Column:
+    return F.coalesce(raster_pollutant().isin(*SATELLITE_COLUMNS), F.lit(False))
+
+
+def _named(files: DataFrame, has_right_name: Column, out: Outputs, name: str) -> DataFrame:
+    """The files that have the right name. The others are listed in ``<name>_skipped``."""
+    if count := out.counted_table(f"{name}_skipped", files.where(~has_right_name).select("file_path")):
+        log.info("%d files have other names; see %s_skipped", count, name)
+    return files.where(has_right_name)
 
 
 def _readable(files: DataFrame, out: Outputs, name: str) -> DataFrame:
     """The files without a ``problem``. The others are listed in ``<name>_rejected``, with a warning."""
-    rejected = out.table(f"{name}_rejected", files.where("problem IS NOT NULL").select("file_path", "problem"))
-    if count := rejected.count():
-        log.warning("%d files could not be read; see %s_rejected", count, name)
+    rejected = files.where("problem IS NOT NULL").select("file_path", "problem")
+    if count := out.counted_table(f"{name}_rejected", rejected):
+        log.warning("%d files could not be used; see %s_rejected", count, name)
     return files.where("problem IS NULL")
 
 
 def _stray_files(tables: Tables) -> DataFrame:
     packed = [tables.read(name).select("file_path") for name in ("geotiff_files", "netcdf_files") if tables.has(name)]
-    raster = F.when(raster_pollutant().isin(*SATELLITE_COLUMNS), raster_pollutant())
-    has_no_known_name = F.coalesce(station_city(), fire_area(), raster).isNull() & ~is_weather_file()
+    has_no_known_name = F.coalesce(station_city(), fire_area()).isNull() & ~_is_raster_file() & ~is_weather_file()
     return reduce(DataFrame.union, packed, landing_paths(tables)).where(has_no_known_name)

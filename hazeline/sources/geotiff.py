@@ -30,8 +30,8 @@ SAMPLES_PER_TASK = 8_000_000
 MAX_BLOCK_BYTES = 8 * 1024**2
 # Holds a whole LZW code table, and unpacks to about ten megabytes at most.
 _READ_BYTES = 8 * 1024
-# Files of one pollutant may be off its pixel lattice by this share of a pixel.
-_ALIGNMENT_TOLERANCE = 1e-6
+# A file whose edges are further than this share of a pixel from its pollutant's lattice is not merely rounded.
+MAX_MISFIT = 0.25
 
 # Tag numbers from the TIFF 6.0 and GeoTIFF 1.1 specifications, and GDAL's no-data tag.
 _TAGS = {
@@ -95,29 +95,37 @@ def read_headers(files: DataFrame) -> DataFrame:
     return files.mapInArrow(headers, _HEADER)
 
 
+def with_misfits(headers: DataFrame) -> DataFrame:
+    """Give a ``problem`` to each file that is off the pixel lattice that most of its ``pollutant``'s files share.
+
+    A vote picks the lattice, so a stray file cannot displace the others. ``headers`` is scanned twice.
+    """
+    sizes = [F.round(F.log(size), 3) for size in ("dx", "dy")]
+    phases = [F.pmod(F.rint(F.expr(edge) / MAX_MISFIT), F.lit(1 / MAX_MISFIT)) for edge in ("x0 / dx", "y0 / dy")]
+    votes = headers.where("problem IS NULL").groupBy("pollutant", "crs", *sizes, *phases).agg(
+        (-F.count("*")).alias("rank"), F.min(F.struct("file_path", "x0", "dx", "y0", "dy", "crs")).alias("lattice")
+    )
+    lattices = votes.groupBy("pollutant").agg(F.min(F.struct("rank", "lattice"))["lattice"].alias("lattice"))
+
+    misfits = []
+    for offset, size, count in (("x0 - lattice.x0", "dx", "n_cols"), ("lattice.y0 - y0", "dy", "n_rows")):
+        near_edge = F.expr(f"({offset}) / lattice.{size}")
+        near_misfit = near_edge - F.rint(near_edge)
+        misfits += [F.abs(near_misfit), F.abs(near_misfit + F.expr(f"({size} / lattice.{size} - 1) * {count}"))]
+    is_off = (F.greatest(*misfits) > MAX_MISFIT) | F.expr("crs != lattice.crs")
+    problem = F.coalesce("problem", F.when(is_off, "not on the grid of its pollutant's other files"))
+    return headers.join(F.broadcast(lattices), "pollutant", "left").withColumn("problem", problem).drop("lattice")
+
+
 def on_common_grids(headers: DataFrame) -> DataFrame:
     """Add each file's ``row_shift`` and ``col_shift`` on the smallest grid around its ``pollutant``'s files.
 
-    Fails on a file that is not on that grid's lattice, since its pixels would silently land elsewhere.
-    ``headers`` is scanned twice, so it should be checkpointed.
+    Shifts are rounded to whole pixels. ``headers`` is scanned twice, so it should be checkpointed.
     """
-    lattices = headers.groupBy("pollutant").agg(
-        F.struct(*[F.min(name).alias(name) for name in ("x0", "dx", "dy")], F.max("y0").alias("y0")).alias("grid")
-    )
-    dx, dy = F.col("grid.dx"), F.col("grid.dy")
-    rows, cols = (F.col("grid.y0") - F.col("y0")) / dy, (F.col("x0") - F.col("grid.x0")) / dx
-    misfit = F.greatest(
-        F.abs(rows - F.rint(rows)),
-        F.abs(cols - F.rint(cols)),
-        (F.col("dx") / dx - 1) * F.col("n_cols"),
-        (F.col("dy") / dy - 1) * F.col("n_rows"),
-    )
-    problem = F.raise_error(F.concat("file_path", F.lit(" is not on the grid of its pollutant's other files")))
-    shifts = {
-        name: F.when(misfit <= _ALIGNMENT_TOLERANCE, F.rint(shift).cast("long")).otherwise(problem)
-        for name, shift in (("row_shift", rows), ("col_shift", cols))
-    }
-    return headers.join(F.broadcast(lattices), "pollutant").withColumns(shifts).drop("grid")
+    corners = headers.groupBy("pollutant").agg(F.min("x0").alias("west"), F.max("y0").alias("north"))
+    offsets = {"row_shift": "(north - y0) / dy", "col_shift": "(x0 - west) / dx"}
+    shifts = {name: F.rint(F.expr(offset)).cast("long") for name, offset in offsets.items()}
+    return headers.join(F.broadcast(corners), "pollutant").withColumns(shifts).drop("west", "north")
 
 
 def common_grids(placed: DataFrame) -> DataFrame:
@@ -187,14 +195,18 @@ def _read_tags(uri: str, content: bytes | None) -> tuple[str, dict[str, list]]:
         pointer, counter = (struct.Struct(order + code) for code in ("QQ" if is_big else "IH"))
         entry = struct.Struct(order + ("HHQ8s" if is_big else "HHI4s"))
         (directory,) = pointer.unpack_from(start, pointer.size)
+        if directory >= file.size():
+            raise ValueError(f"{uri} is cut off")
         (entries,) = counter.unpack(file.read_at(counter.size, directory))
         tags = {name: [value] for name, value in _DEFAULTS.items()}
         for tag, kind, count, data in entry.iter_unpack(file.read_at(entries * entry.size, directory + counter.size)):
             if tag in _TAGS:
                 dtype = np.dtype(order + _FIELD_TYPES[kind])
                 if count * dtype.itemsize > pointer.size:
-                    data = file.read_at(count * dtype.itemsize, pointer.unpack(data)[0])
+                    data = file.read_at(count * dtype.itemsize, min(pointer.unpack(data)[0], file.size()))
                 tags[_TAGS[tag]] = np.frombuffer(data, dtype, count).tolist()
+        if np.add(tags["offsets"], tags["lengths"]).max() > file.size():
+            raise ValueError(f"{uri} is cut off")
     return order, tags
 
 

@@ -32,6 +32,7 @@ CELLS_PER_TASK = 4_000_000
 _TYPES = {1: "i1", 2: "S1", 3: "i2", 4: "i4", 5: "f4", 6: "f8", 7: "u1", 8: "u2", 9: "u4", 10: "i8", 11: "u8"}
 _AXES = (("valid_time", "time"), ("latitude", "lat"), ("longitude", "lon"))
 _SHAPES = "file_path string, content binary, steps long, cells long, problem string"
+_CELLS = f"file_path string, {SCHEMAS['weather_grid']}"
 
 
 class _Variable(NamedTuple):
@@ -52,8 +53,9 @@ def read_shapes(files: DataFrame) -> DataFrame:
 
 
 def read_weather(shapes: DataFrame) -> DataFrame:
-    """The files of :func:`read_shapes` in the layout of ``weather_grid``. A variable that a file lacks is null.
+    """The files of :func:`read_shapes` as ``file_path`` and the columns of ``weather_grid``.
 
+    The coordinate variables give the rows, and a weather variable that a file lacks is null.
     A loose file is shared out by time steps. A packed one is a single row already, and is read by one task.
     """
     cells = shapes.agg(F.sum(F.col("steps") * F.col("cells"))).first()[0] or 0
@@ -64,7 +66,7 @@ def read_weather(shapes: DataFrame) -> DataFrame:
         .withColumn("stride", F.when(F.col("content").isNull(), loose_stride).otherwise(F.col("steps")))
         .withColumn("first", F.explode(F.sequence(F.lit(0), F.col("steps") - 1, "stride")))
     )
-    return nan_to_null(shares.repartition(tasks, "file_path", "first").mapInArrow(_cells, SCHEMAS["weather_grid"]))
+    return nan_to_null(shares.repartition(tasks, "file_path", "first").mapInArrow(_cells, _CELLS))
 
 
 def _shapes(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -72,7 +74,10 @@ def _shapes(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa
         uri = row["file_path"]
         try:
             with open_file(uri, row["content"]) as file:
-                steps, rows, cols = (axis.shape[0] for axis in _axes(uri, _read_header(uri, file)))
+                variables = _read_header(uri, file)
+                steps, rows, cols = (axis.shape[0] for axis in _axes(uri, variables))
+                if max(map(_end, variables.values())) > file.size():
+                    raise ValueError(f"{uri} is cut off")
             shape = row | {"steps": steps, "cells": rows * cols}
         except (ValueError, LookupError) as problem:
             shape = {"file_path": uri, "problem": repr(problem)}
@@ -92,18 +97,26 @@ def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 instant = pd.Timestamp(epoch) + pd.Timedelta(_read_values(file, time, step, 1)[0], unit)
                 weather = {name: _read_values(file, variables.get(name), step, lat.size) for name in WEATHER_VARIABLES}
                 valid_time = np.full(lat.size, instant.round("ms").to_datetime64(), "datetime64[us]")
-                yield pa.record_batch({"valid_time": valid_time, "lat": lat, "lon": lon, **weather})
+                place = {"file_path": pa.repeat(uri, lat.size), "valid_time": valid_time, "lat": lat, "lon": lon}
+                yield pa.record_batch(place | weather)
 
 
 def _axes(uri: str, variables: dict[str, _Variable]) -> list[_Variable]:
-    """The time, latitude and longitude variables that the weather variables are laid out on."""
-    layouts = {variables[name].dimensions for name in WEATHER_VARIABLES if name in variables}
-    dimensions = layouts.pop() if len(layouts) == 1 else ()
-    if len(dimensions) != 3 or any(name not in known for name, known in zip(dimensions, _AXES, strict=True)):
-        raise ValueError(f"{uri} has no weather variables by time, latitude and longitude")
+    """The coordinate variables of time, latitude and longitude, on which any weather variable must be laid out."""
+    dimensions = tuple(next((name for name in known if name in variables), None) for known in _AXES)
+    if None in dimensions:
+        raise ValueError(f"{uri} lacks a time, latitude or longitude")
+    if any(variables[name].dimensions != dimensions for name in WEATHER_VARIABLES if name in variables):
+        raise ValueError(f"{uri} has weather variables that are not by time, latitude and longitude")
     return [variables[name] for name in dimensions]
 
 
+def _end(variable: _Variable) -> int:
+    """The first byte after a variable's values."""
+    slices, *rest = variable.shape or (1,)
+    return slices and variable.begin + (slices - 1) * variable.stride + math.prod(rest) * variable.dtype.itemsize
+
+
 def _read_values(file: pa.NativeFile, variable: _Variable | None, index: int, count: int) -> np.ndarray:
     """``count`` unpacked values from slice ``index`` on, with NaN for missing ones."""
     if variable is None:

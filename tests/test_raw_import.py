@@ -1,4 +1,5 @@
 import os
+import re
 import tracemalloc
 import zlib
 from datetime import date, datetime, timedelta
@@ -6,7 +7,6 @@ from datetime import date, datetime, timedelta
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from hazeline.plans import daily, hotspots, raw_import
@@ -112,11 +112,25 @@ def test_cut_outs_share_one_grid_and_the_newest_wins(spark, data):
     assert_same_rows(pixels, [(0, 0, 1.0), (0, 1, 1.0), (1, 0, 2.0), (1, 1, None), (1, 2, 4.0)])
 
 
-def test_a_raster_off_the_grid_is_refused(spark, data):
-    data.add_file("CO_2024_Month_1.tif", encoders.geotiff(np.ones((2, 2))))
-    data.add_file("CO_2024_Month_2.tif", encoders.geotiff(np.ones((2, 2)), corner=(70.5, 30)))
-    with pytest.raises(PySparkException, match="Month_2.tif is not on the grid"):
-        raw_import.geotiff_ingest(spark, data.path)
+def test_rounded_corners_lose_no_file_and_stray_files_are_set_aside(spark, data, out_dir):
+    def tiff(value: float, col: float, row: int = 0, pixel: float = 1 / 30) -> bytes:
+        corner = round(70 + col / 30, 6), round(30 - row / 30, 6)
+        return encoders.geotiff(np.array([[value]]), corner, (pixel, 1 / 30))
+
+    usable = {"b": tiff(1.0, 0), "c": tiff(2.0, 1), "d": tiff(3.0, 5, row=2), "e": tiff(np.nan, 1)}
+    stray = {"a": tiff(9.0, -2.5), "coarse": tiff(9.0, -3, pixel=0.1), "cut": tiff(9.0, 2)[:40]}
+    files = [(f"{folder}/CO_2024_Month_1.tif", content) for folder, content in (usable | stray).items()]
+    data.add("geotiff_files", [*files, ("CO_2024_Month_13.tif", usable["b"])])
+
+    grid = (70.0, 1 / 30, 30.0, 1 / 30, 3, 6, "EPSG:4326")
+    pixels = {"b": (0, 0, 1.0), "c": (0, 1, 2.0), "d": (2, 5, 3.0), "e": (0, 1, None)}
+    expected = [(f"{folder}/CO_2024_Month_1.tif", "CO", 1, *pixel, *grid) for folder, pixel in pixels.items()]
+    assert_same_rows(raw_import.binary_raster_ingest(spark, data.path, out_dir), expected)
+    assert_same_rows(Tables(spark, out_dir).pixels, [("CO", 1, *pixels[folder]) for folder in "bde"])
+    rejected = spark.read.parquet(f"{out_dir}/raster_files_rejected.parquet").collect()
+    off_the_grid = {path.partition("/")[0]: "not on the grid" in problem for path, problem in rejected}
+    assert off_the_grid == {"a": True, "coarse": True, "cut": False}
+    assert_same_rows(spark.read.parquet(f"{out_dir}/raster_files_skipped.parquet"), [("CO_2024_Month_13.tif",)])
 
 
 def weather_file(start: str, **layout) -> bytes:
@@ -144,6 +158,46 @@ def test_every_netcdf_variant_gives_the_long_table(spark, data):
     assert_same_rows(grid.select("valid_time", "lat", "lon", "t2m", "blh", "u10"), expected)
 
 
+def test_files_without_weather_keep_their_rows_and_a_cut_off_one_is_set_aside(spark, data, out_dir):
+    axes = {
+        "valid_time": (np.array([86_400], "i4"), {"units": "seconds since 1970-01-01"}),
+        "latitude": (np.array([28.5, 28.25]), {}),
+        "longitude": (np.array([77.0]), {}),
+    }
+    contents = {
+        "bare": encoders.netcdf(axes),
+        "rain": encoders.netcdf(axes | {"tp": (np.ones((1, 2, 1), "f4"), {})}),
+        "cut": weather_file("2024-01-01")[:-8],
+    }
+    data.add("netcdf_files", [(f"{folder}/{WEATHER_FILE}", content) for folder, content in contents.items()])
+    expected = [
+        (f"{folder}/{WEATHER_FILE}", datetime(1970, 1, 2), lat, 77.0, *[None] * 6)
+        for folder in ("bare", "rain")
+        for lat in (28.5, 28.25)
+    ]
+    assert_same_rows(raw_import.binary_weather_ingest(spark, data.path, out_dir), expected)
+    assert "cut off" in spark.read.parquet(f"{out_dir}/weather_files_rejected.parquet").first().problem
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "name", "signatures"),
+    [
+        (
+            raw_import.binary_raster_ingest,
+            "geotiff_files",
+            r"(HCHO|NO2|SO2|CO)_2024_Month_([1-9]|1[0-2])\.tif",
+            (b"II*\0", b"MM\0*"),
+        ),
+        (raw_import.binary_weather_ingest, "netcdf_files", WEATHER_FILE, (b"CDF\1", b"CDF\2")),
+    ],
+    ids=["rasters", "weather"],
+)
+def test_every_sample_file_with_the_right_name_and_signature_is_read(spark, sample_dir, job, table, name, signatures):
+    files = Tables(spark, sample_dir).read(table).collect()
+    proper = [(path,) for path, content in files if re.fullmatch(f"(.*/)?{name}", path) and content[:4] in signatures]
+    assert_same_rows(job(spark, sample_dir).select("file_path").distinct(), proper)
+
+
 def test_netcdf_4_is_set_aside_with_advice(spark, data, out_dir):
     # Only the signature of an HDF5 file, made up for the test.
     data.add_file(WEATHER_FILE, b"\x89HDF\r\n\x1a\n")
