@@ -22,6 +22,12 @@ def _daily_by_cell(grid: DataFrame) -> DataFrame:
     return daily_means(grid, WEATHER_VARIABLES, keys=_CELL, time="valid_time", count_as="time_steps")
 
 
+def monthly_by_cell(grid: DataFrame) -> DataFrame:
+    """Per grid cell and month of the year, the mean of each variable's daily means."""
+    by_month = _daily_by_cell(grid).groupBy(*_CELL, F.month("obs_date").alias("month_no"))
+    return by_month.agg(*[F.avg(variable).alias(variable) for variable in WEATHER_VARIABLES])
+
+
 @dataclass(frozen=True)
 class CityWeather:
     """Each city's nearest grid cell, and the daily means of those cells; a shared cell is averaged only once."""
