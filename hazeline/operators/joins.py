@@ -36,17 +36,18 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if fits_broadcast(df) else df
 
 
-def prefilter(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
+def prefilter(rows: DataFrame, wanted: DataFrame, keys: list[str], how: str = "left_semi") -> DataFrame:
     """Every row whose keys are in ``wanted`` and few others, without a shuffle of ``rows``. An exact join must follow.
 
     What is broadcast is a blocked Bloom filter, at most ``BLOOM_FILTER_WORDS`` rows however many keys there are.
+    With ``left_anti``, it gives all the other rows instead.
     """
     hashed = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
     word = F.pmod("_hash", F.lit(BLOOM_FILTER_WORDS))
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(_hash, {shift}) & 63))" for shift in (40, 46, 52)))
     bloom = wanted.select(hashed.alias("_hash")).groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     passes = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
-    return rows.withColumn("_hash", hashed).join(F.broadcast(bloom), passes, "left_semi").drop("_hash")
+    return rows.withColumn("_hash", hashed).join(F.broadcast(bloom), passes, how).drop("_hash")
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
@@ -54,6 +55,14 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str =
     return rows.join(F.broadcast(lookup), keys, how) if fits_broadcast(lookup) else salted_join(rows, lookup, keys, how)
 
 
+def sparse_left_join(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
+    """A left :func:`lookup_join` for wide ``rows`` of which few have a match. Those that cannot are never shuffled."""
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), keys, "left")
+    possible = salted_join(prefilter(rows, lookup, keys), lookup, keys, "left")
+    return possible.unionByName(prefilter(rows, lookup, keys, "left_anti"), allowMissingColumns=True)
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """An inner or left equi-join in which no key of ``rows`` can overload one task.
 
