@@ -18,6 +18,7 @@ ship_with_tasks(__name__)
 ALPHABET = string.ascii_letters + string.digits + "+/_.=-"
 OTHER, END = len(ALPHABET), len(ALPHABET) + 1
 _SYMBOLS = bytes(ALPHABET.index(chr(code)) if chr(code) in ALPHABET else OTHER for code in range(256))
+_STRETCH = 256
 
 
 class Automaton(NamedTuple):
@@ -28,20 +29,32 @@ class Automaton(NamedTuple):
 
 
 def costs_in_bits(automata: Sequence[Automaton], strings: Sequence[str]) -> np.ndarray:
-    """Minus the binary logarithm of the probability that each automaton (row) gives each string (column)."""
+    """Minus the binary logarithm of the probability that each automaton (row) gives each string (column).
+
+    A long string is cut into stretches that are read side by side, each from a guessed state. A stretch is read again
+    until it begins in the state in which the one before it ends, so the result is exact.
+    """
     firsts = running_total([len(one.costs) for one in automata])[:-1]
     successors = np.vstack([one.successors + first for one, first in zip(automata, firsts, strict=True)]).ravel()
     costs = np.vstack([one.costs for one in automata]).ravel()
 
-    lengths = np.array(list(map(len, strings)))
-    width = int(lengths.max()) + 1
-    padded = np.frombuffer(b"".join(_symbols(one).ljust(width, b"\0") for one in strings), np.uint8)
-    states, totals = firsts[:, None], np.zeros((len(automata), len(strings)))
-    for place, symbols in enumerate(padded.reshape(-1, width).T):
-        moves = states * (END + 1) + symbols
-        totals += costs[moves] * (place <= lengths)
-        states = successors[moves]
-    return totals
+    cuts = [(one, low) for one in map(_symbols, strings) for low in range(0, len(one), _STRETCH)]
+    stretches = [one[low : low + _STRETCH] for one, low in cuts]
+    opens_string, lengths = np.array([low == 0 for _, low in cuts]), np.array(list(map(len, stretches)))
+    width = int(lengths.max())
+    padded = np.frombuffer(b"".join(one.ljust(width, b"\0") for one in stretches), np.uint8).reshape(-1, width)
+
+    entries, exits = np.tile(firsts[:, None], (2, 1, len(stretches)))
+    totals, unread = np.zeros(entries.shape), np.arange(len(stretches))
+    while len(unread):
+        states, sums, ends = entries[:, unread], 0.0, lengths[unread]
+        for place, symbols in enumerate(padded[unread].T):
+            moves = states * (END + 1) + symbols
+            states, sums = successors[moves], sums + costs[moves] * (place < ends)
+        exits[:, unread], totals[:, unread] = states, sums
+        handed_on = np.where(opens_string, entries, np.roll(exits, 1, axis=1))
+        entries, unread = handed_on, np.flatnonzero((handed_on != entries).any(axis=0))
+    return np.add.reduceat(totals, np.flatnonzero(opens_string), axis=1)
 
 
 class _State:

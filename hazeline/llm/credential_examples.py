@@ -28,7 +28,7 @@ CREDENTIAL_FORMATS = {
     "stripe": ("sk_live_{base62:24-40}", "rk_live_{base62:24-40}"),
     "jwt": ("eyJhbGciOi{url:10-26}.eyJ{url:30-150}.{url:43}",),
     "upperhex": ("{HEX:32}", "{HEX:40}", "{HEX:64}"),
-    "random": ("{base62:24-48}", "{base64:40}", "{base64:43}="),
+    "random": ("{base62:24-48}", "{base64:40}", "{base64:43}=", "{url:32-64}"),
 }
 # {word} is a word of the language; {Word} and {WORD} are its other cases.
 HARMLESS_FORMATS = {

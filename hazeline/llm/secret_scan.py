@@ -22,7 +22,6 @@ from hazeline.llm.automata import Automaton, costs_in_bits, infer_automaton
 from hazeline.llm.batches import as_text, in_parts
 from hazeline.llm.credential_examples import CREDENTIAL_FORMATS, HARMLESS_FORMATS, examples_of
 from hazeline.llm.samples import bounded_sample
-from hazeline.storage import stored
 from hazeline.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -55,21 +54,20 @@ class Span(NamedTuple):
 
 
 class Format(NamedTuple):
-    """An automaton, with the lengths and the cost per character that its examples make plausible."""
+    """An automaton, with the least length and the cost per character that its examples make plausible."""
 
     automaton: Automaton
     shortest: int
-    longest: int
     max_bits_per_character: float
 
     @classmethod
     def fit(cls, examples: Sequence[str]) -> Format:
         automaton, lengths = infer_automaton(examples), np.array(list(map(len, examples)))
         dearest = (costs_in_bits([automaton], examples) / lengths).max()
-        return cls(automaton, lengths.min(), 3 * lengths.max(), 1.1 * dearest)
+        return cls(automaton, lengths.min(), 1.1 * dearest)
 
     def fits(self, bits: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        return (self.shortest <= lengths) & (lengths <= self.longest) & (bits <= self.max_bits_per_character * lengths)
+        return (self.shortest <= lengths) & (bits <= self.max_bits_per_character * lengths)
 
 
 class SecretModel(NamedTuple):
@@ -80,8 +78,7 @@ class SecretModel(NamedTuple):
     def kinds(self, tokens: Sequence[str]) -> dict[str, str]:
         """The likeliest format of each token that is a secret."""
         names, formats = zip(*self.credentials.items(), strict=True)
-        longest = max(one.longest for one in formats)
-        tokens = sorted({token for token in tokens if len(token) <= longest and not _UUID.fullmatch(token)}, key=len)
+        tokens = sorted({token for token in tokens if not _UUID.fullmatch(token)}, key=len)
         found = {}
         for low in range(0, len(tokens), _TOKENS_AT_ONCE):
             some = tokens[low : low + _TOKENS_AT_ONCE]
@@ -99,7 +96,7 @@ def labelled_tokens(docs: DataFrame, text_col: str = "text") -> DataFrame:
     examples = in_parts(
         lambda texts: list(map(_examples, texts.to_pylist())), "array<struct<kind: string, token: string>>"
     )
-    return stored(docs.select(F.inline(examples(as_text(text_col)))))
+    return docs.select(F.inline(examples(as_text(text_col))))
 
 
 def fit_secret_model(
@@ -109,14 +106,13 @@ def fit_secret_model(
 
     Each kind is learned from at most ``max_examples`` distinct tokens of at most ``max_example_chars``. The kind
     ``harmless`` holds counterexamples, and rows with a null are left out. A secret must be ``2 ** margin_bits``
-    times likelier in its format than as a harmless token.
+    times likelier in its format than as a harmless token. The examples are cached only during the fit, and are
+    never written to shared storage.
     """
     examples = defaultdict(list, {kind: examples_of(forms, max_examples) for kind, forms in CREDENTIAL_FORMATS.items()})
     if labelled is not None:
         usable = labelled.select("kind", "token").where(F.length("token").between(1, max_example_chars))
-        if usable.select("kind").distinct().count() > MAX_KINDS:
-            raise ValueError(f"there are more than {MAX_KINDS} kinds of tokens")
-        for kind, token in sorted(bounded_sample(usable, max_examples, by="kind").collect()):
+        for kind, token in _sampled(usable, max_examples):
             examples[kind].append(token)
     own = examples.pop(HARMLESS, [])
     harmless = [own, [token.upper() for token in own if token.isalpha()]]
@@ -131,7 +127,7 @@ def scan_secrets(docs: DataFrame, model: SecretModel, text_col: str = "text") ->
     The fixed patterns give the kinds ``assign`` (the value, of 12 or more characters, given to a password, secret,
     token or API key), ``access`` (AKIA and 14 or more capitals or digits) and ``hex`` (16 or more hex digits). The
     model adds tokens that no such span covers, as ``like_<format>``. Spans are ordered by start, then by kind in
-    this order.
+    this order. Texts and tokens of any length are scored whole.
     """
     scan = in_parts(lambda texts: _scan(texts.to_pylist(), model), "array<struct<kind: string, start: int, end: int>>")
     return docs.withColumn("secrets", scan(as_text(text_col)))
@@ -147,6 +143,16 @@ def redact_secrets(docs: DataFrame, model: SecretModel, marker: str = "[SECRET]"
     return docs.withColumn(text_col, F.when(F.col(text_col).isNotNull(), cleaned))
 
 
+def _sampled(tokens: DataFrame, max_examples: int) -> list[tuple[str, str]]:
+    tokens.persist()
+    try:
+        if tokens.select("kind").distinct().count() > MAX_KINDS:
+            raise ValueError(f"there are more than {MAX_KINDS} kinds of tokens")
+        return sorted(bounded_sample(tokens, max_examples, by="kind").collect())
+    finally:
+        tokens.unpersist()
+
+
 def _scan(texts: Sequence[str], model: SecretModel) -> list[list[Span]]:
     runs = [list(_long_runs(text)) for text in texts]
     candidates = [list(_candidates(*pair)) for pair in zip(texts, runs, strict=True)]
