@@ -4,12 +4,13 @@ For every length that an item has, a window of that length slides over the docum
 looked up among the items of that length by multi-index hashing, which returns every fingerprint within a Hamming
 radius. The exact weighted Jaccard similarity of their shingles then decides.
 
-The index goes to the documents, which are never shuffled.
+The index goes to the documents, which are neither shuffled nor copied.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from hazeline.llm.batches import as_text, in_parts, ranges, running_total
 from hazeline.llm.characters import mix, words
 from hazeline.llm.hamming import HammingIndex
+from hazeline.operators.joins import sparse_left_join
 from hazeline.storage import materialize, stored
 from hazeline.tasks import share, ship_with_tasks
 
@@ -34,12 +36,13 @@ _PROBES_AT_ONCE = 128
 class Matching(NamedTuple):
     """What counts as a leak.
 
-    At a similarity of 0.8, fingerprints are about 10 of 64 bits apart, and more than 20 once in thousands.
+    One changed word spoils as many shingles as a shingle has words. With three, that leaves an item of fifteen words
+    a similarity of about 0.6. Its fingerprint is then about 15 of 64 bits away, and more than 24 once in 300.
     """
 
-    shingle_words: int = 5
-    min_similarity: float = 0.8
-    radius: int = 20
+    shingle_words: int = 3
+    min_similarity: float = 0.6
+    radius: int = 24
 
 
 class Shingles(NamedTuple):
@@ -80,18 +83,22 @@ def mark_leaks(
     """Add ``leaks``: the ``item_id`` and best ``similarity`` of each item that a text contains, ordered by id.
 
     ``benchmark`` has an integer ``item_id`` and a ``text``; repeated rows count once. Case, punctuation and spacing
-    are ignored. A document shorter than an item is compared whole, and a text with fewer words than a shingle
-    matches nothing.
+    are ignored. A document of any length is read whole, and one shorter than an item is compared as it is. An item
+    with fewer words than a shingle is one shingle, and only one without any word matches nothing.
 
     An index is built from at most ``max_index_bytes`` of items, besides the longest. A larger benchmark takes
-    several passes over the documents, with the same result.
+    several passes over the documents, with the same result. Those passes store only their hits.
     """
-    marked = docs.withColumn(leaks_col, F.array().cast(_LEAKS))
-    for pass_no, items in enumerate(_bounded_parts(benchmark, max_index_bytes)):
-        found = _leaks(items, matching, as_text(text_col))
-        marked = stored(marked) if pass_no else marked
-        marked = marked.withColumn(leaks_col, F.sort_array(F.concat(leaks_col, found)))
-    return marked
+    text, parts = as_text(text_col), _bounded_parts(benchmark, max_index_bytes)
+    if len(parts) < 2:
+        return docs.withColumn(leaks_col, F.sort_array(_leaks(parts[0], matching, text) if parts else _no_leaks()))
+
+    key = F.sha2(text, 256).alias("key")
+    passes = (docs.select(key, F.explode(_leaks(items, matching, text)).alias("leak")) for items in parts)
+    hits = reduce(DataFrame.union, map(stored, passes)).groupBy("key").agg(F.collect_set("leak").alias("leaks"))
+    joined = sparse_left_join(docs.select(key, F.struct("*").alias("row")), materialize(hits), ["key"])
+    leaks = F.sort_array(F.coalesce("leaks", _no_leaks()))
+    return joined.select(F.col("row").withField(f"`{leaks_col}`", leaks).alias("row")).select("row.*")
 
 
 def drop_contaminated(
@@ -113,7 +120,7 @@ class ItemIndex:
         sizes = np.diff(self.items.offsets)
         self.members = {size: np.flatnonzero(sizes == size) for size in np.unique(sizes[sizes > 0]).tolist()}
         self.indexes = {size: HammingIndex(prints[members]) for size, members in self.members.items()}
-        self.longest = max(self.members, default=0)
+        self.shortest, self.longest = min(self.members, default=1), max(self.members, default=0)
 
         self.vocabulary = np.sort(self.items.hashes)
         self.shift = 60 - len(self.vocabulary).bit_length()
@@ -151,7 +158,9 @@ class ItemIndex:
         weight_before = running_total(shingles.weights)
         known_before = running_total(shingles.weights * self._is_known(shingles.hashes))
         reach = np.minimum(np.arange(len(shingles.hashes)) + self.longest, len(shingles.hashes))
-        possible = np.flatnonzero(known_before[reach] > known_before[:-1])
+        own_text_ends = np.repeat(shingles.offsets[1:], np.diff(shingles.offsets))
+        lightest = weight_before[np.minimum(np.arange(len(reach)) + self.shortest, own_text_ends)] - weight_before[:-1]
+        possible = np.flatnonzero((known_before[reach] - known_before[:-1]) / lightest >= self.matching.min_similarity)
         for low in range(0, len(possible), _WINDOWS_AT_ONCE):
             starts = possible[low : low + _WINDOWS_AT_ONCE]
             text_nos = np.searchsorted(shingles.offsets, starts, "right") - 1
@@ -199,6 +208,20 @@ def _bounded_parts(benchmark: DataFrame, max_bytes: int) -> list[DataFrame]:
 
 
 def _leaks(items: DataFrame, matching: Matching, text: Column) -> Column:
+    """Items that are shorter than a shingle get an index for each number of words."""
     local = items.toArrow()
-    index = share(items.sparkSession, ItemIndex(local["item_id"].to_pylist(), local["text"].to_pylist(), matching))
-    return in_parts(lambda texts: index.value.search(texts.to_pylist()), _LEAKS)(text)
+    widths = np.diff(words(local["text"].to_pylist()).offsets).clip(1, matching.shingle_words)
+    by_width = [
+        ItemIndex(*local.filter(widths == width).to_pydict().values(), matching._replace(shingle_words=width))
+        for width in np.unique(widths).tolist()
+    ]
+    indexes = share(items.sparkSession, by_width)
+
+    def search(texts: list[str]) -> list[list[tuple[int | None, float]]]:
+        return [sum(found, []) for found in zip(*(index.search(texts) for index in indexes.value), strict=True)]
+
+    return in_parts(lambda texts: search(texts.to_pylist()), _LEAKS)(text)
+
+
+def _no_leaks() -> Column:
+    return F.array().cast(_LEAKS)

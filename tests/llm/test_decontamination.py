@@ -14,16 +14,16 @@ from tests.llm.prose import made_up_text, made_up_words
 ITEMS = [made_up_text(n_words, n_words) for n_words in (5, 14, 30, 31, 60, 90, 120)]
 
 
-def weighted_shingles(words: list[str]) -> Counter:
+def weighted_shingles(words: list[str], width: int) -> Counter:
     weights = Counter()
-    for n in range(len(words) - 4):
-        weights[tuple(words[n : n + 5])] += sum(min(len(word), 12) for word in words[n : n + 5])
+    for n in range(len(words) - width + 1):
+        weights[tuple(words[n : n + width])] += sum(min(len(word), 12) for word in words[n : n + width])
     return weights
 
 
-def best_similarity(text: str, item: str) -> float:
-    words, size, wanted = text.split(), len(item.split()), weighted_shingles(item.split())
-    windows = (weighted_shingles(words[n : n + size]) for n in range(max(1, len(words) - size + 1)))
+def best_similarity(text: str, item: str, width: int) -> float:
+    words, size, wanted = text.split(), len(item.split()), weighted_shingles(item.split(), width)
+    windows = (weighted_shingles(words[n : n + size], width) for n in range(max(1, len(words) - size + 1)))
     return max((window & wanted).total() / (window | wanted).total() for window in windows)
 
 
@@ -43,12 +43,14 @@ def benchmark_of(spark, rows):
     return small_table(spark, rows, "item_id long, text string")
 
 
+@pytest.mark.parametrize("matching", [Matching(), Matching(5, 0.8, 20)], ids=["default", "strict"])
 @pytest.mark.parametrize("at_once", [17, 8192])
-def test_matches_equal_a_comparison_of_all_windows_with_all_items(monkeypatch, at_once):
+def test_matches_equal_a_comparison_of_all_windows_with_all_items(monkeypatch, at_once, matching):
     monkeypatch.setattr(decontamination, "_WINDOWS_AT_ONCE", at_once)
     texts = texts_with_edited_items()
-    expected = [{n: best for n, item in enumerate(ITEMS) if (best := best_similarity(t, item)) >= 0.8} for t in texts]
-    assert list(map(dict, ItemIndex(range(len(ITEMS)), ITEMS, Matching()).search(texts))) == expected
+    similarities = [[best_similarity(text, item, matching.shingle_words) for item in ITEMS] for text in texts]
+    expected = [{n: best for n, best in enumerate(row) if best >= matching.min_similarity} for row in similarities]
+    assert list(map(dict, ItemIndex(range(len(ITEMS)), ITEMS, matching).search(texts))) == expected
     assert sum(0 < sum(found.values()) < 1 for found in expected) > 10 and {} in expected
 
 
@@ -58,25 +60,27 @@ def test_exactly_the_windows_within_the_radius_are_verified(radius):
         return Shingles.of([" ".join(words)], 5).votes(slice(None)).sum(axis=0) > 0
 
     item, texts = ITEMS[-1].split(), texts_with_edited_items()
-    for text, found in zip(texts, ItemIndex([0], ITEMS[-1:], Matching(radius=radius)).search(texts), strict=True):
+    for text, found in zip(texts, ItemIndex([0], ITEMS[-1:], Matching(5, 0.8, radius)).search(texts), strict=True):
         words = text.split()
         windows = [words[n : n + len(item)] for n in range(max(1, len(words) - len(item) + 1))]
         near = [" ".join(window) for window in windows if np.sum(signs(window) != signs(item)) <= radius]
-        best = max((best_similarity(window, ITEMS[-1]) for window in near), default=0)
+        best = max((best_similarity(window, ITEMS[-1], 5) for window in near), default=0)
         assert found == [(0, best)] * (best >= 0.8)
 
 
 @pytest.mark.parametrize("max_index_bytes", [900, 1 << 20])
 def test_odd_rows_in_one_pass_or_several(spark, documents, max_index_bytes):
-    extra = [(7, None), (8, ""), (9, "too few words"), (2, ITEMS[2])]
+    extra = [(7, None), (8, ""), (9, "Name the largest planet"), (2, ITEMS[2]), (12, "Define entropy.")]
     extra += [(10, "Die große Straße ist naß"), (11, "這是一道考試題目")]
     benchmark = benchmark_of(spark, [*enumerate(ITEMS), *extra])
     expected = [
         (None, []),
         ("", []),
-        ("too few words", []),
+        ("name the entropy, define the largest planet", []),
         (ITEMS[4][:170], []),
         (ITEMS[4][170:], []),
+        ("Name the largest planet", [9]),
+        ("First define entropy, then name the largest planet.", [9, 12]),
         ("Ja! DIE GROSSE STRASSE,\nIST NASS.", [10]),
         ("前面這是一道考試題目後面", [11]),
         (f"{ITEMS[3]} and {ITEMS[2]} {ITEMS[2]}", [2, 3]),
@@ -103,3 +107,11 @@ def test_sample_documents_that_quote_an_item_are_found(spark, sample_dir, sample
     expected = {doc_id: any(item in text for item in items) for doc_id, text in texts.items()}
     assert any(expected.values())
     assert {row.doc_id: row.contaminated for row in benchmark_leaks(spark, sample_dir).collect()} == expected
+
+
+def test_sample_items_are_found_with_one_word_changed(sample):
+    items = [item["text"] for item in sample("benchmark")]
+    edited = [[*words[: len(words) // 2], "changed", *words[len(words) // 2 + 1 :]] for words in map(str.split, items)]
+    texts = [" ".join([*made_up_words(30, n), *words, *made_up_words(30, -n)]) for n, words in enumerate(edited)]
+    found = ItemIndex(range(len(items)), items, Matching()).search(texts)
+    assert np.mean([n in dict(leaks) for n, leaks in enumerate(found)]) >= 0.9
