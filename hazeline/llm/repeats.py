@@ -6,6 +6,7 @@ array with another. Shuffling a row per suffix would cost many times the corpus,
 1. Spark buckets the windows by a q-gram that they contain, their anchor. A bucket with a single run of windows is
    finished, as a bucket of one is in any suffix sort. That settles most of a corpus without moving its text.
 2. The text under the other runs is sent to their buckets, where bucket-pointer refinement sorts it in full.
+   A bucket too large for a task is first split again, by anchors that take in the grams at later offsets.
 
 Both levels report only the windows that are unique, and those that remain are the repeated ones. So a passage that
 fills a third of the corpus is summed up before each shuffle and never joined back.
@@ -32,7 +33,7 @@ from hazeline.llm.batches import (
     running_total,
     whole_groups,
 )
-from hazeline.llm.suffix_buckets import anchor_runs, bucket_pointers
+from hazeline.llm.suffix_buckets import AnchorRuns, anchor_runs, bucket_pointers
 from hazeline.operators.joins import lookup_join
 from hazeline.storage import materialize
 from hazeline.tasks import ship_with_tasks
@@ -53,7 +54,8 @@ def remove_repeats(
     A byte of the UTF-8 text is removed if it lies in a string of ``min_bytes`` that also starts anywhere else, in
     the same document or another. All occurrences go, overlapping ones too, and no match crosses documents. Spans
     are maximal, from ``start`` up to ``end``. They may cut through a character, so ``kept`` is binary; read it with
-    ``make_valid_utf8``. Repeated rows are copies of each other, and texts under ``min_bytes`` stay whole.
+    ``make_valid_utf8``. Repeated rows are copies of each other, and texts under ``min_bytes`` stay whole. Those of
+    any greater length are searched whole.
 
     ``max_bucket`` bounds the runs that one task sorts together, and has no effect on the result.
     """
@@ -70,9 +72,10 @@ def remove_repeats(
     in_order = texts.sortWithinPartitions(*_DOCUMENT)
     pieces = in_order.mapInArrow(lambda rows: _pieces(rows, min_bytes), f"{_RUNS}, anchor long, piece binary")
     pieces = lookup_join(pieces, crowded, ["anchor"], "left")
-    buckets = pieces.where("crowded IS NULL").drop("crowded").repartition("anchor").sortWithinPartitions("anchor")
-    unique = buckets.mapInArrow(lambda rows: _unique_in_buckets(rows, min_bytes), _RUNS)
-    unique = unique.union(_unique_in_crowds(pieces.where("crowded"), min_bytes))
+    weighed = pieces.withColumn("weight", F.lit(1).cast("long"))
+    unique = _refined(weighed.where("crowded IS NULL"), min_bytes)
+    if crowded.count():
+        unique = unique.union(_refined(_split_crowds(weighed.where("crowded"), min_bytes, max_bucket), min_bytes))
 
     judged = texts.join(unique.groupBy(*_DOCUMENT).agg(F.collect_list("run").alias("refined")), _DOCUMENT, "left")
     cut = in_parts(
@@ -106,14 +109,27 @@ def _summed(runs: DataFrame, *keys: str) -> DataFrame:
     return runs.groupBy(*keys).agg(F.sum("weight").alias("weight"), *origin)
 
 
-def _unique_in_crowds(pieces: DataFrame, length: int) -> DataFrame:
-    """Refine the buckets that are too large for a task across the cluster, by a 128-bit digest of each window."""
-    distinct = _summed(pieces.withColumn("weight", F.lit(1)), "piece")
-    windows = distinct.withColumn("skip", F.explode(F.sequence(F.lit(0), F.octet_length("piece") - length)))
-    window = F.substring("piece", F.col("skip") + 1, length)
-    single = F.shiftleft(F.shiftright("run", 32) + F.col("skip"), 32) + 1
-    digested = windows.withColumns({"high": F.xxhash64(window), "low": F.xxhash64(F.lit(1), window), "run": single})
-    return _summed(digested, "high", "low").where("weight = 1").select(*_DOCUMENT, "run")
+def _refined(pieces: DataFrame, length: int) -> DataFrame:
+    buckets = pieces.select(*_DOCUMENT, "run", "anchor", "piece", "weight").repartition("anchor")
+    return buckets.sortWithinPartitions("anchor").mapInArrow(lambda rows: _unique_in_buckets(rows, length), _RUNS)
+
+
+def _split_crowds(pieces: DataFrame, length: int, max_bucket: int) -> DataFrame:
+    """Deal the distinct pieces of overfull buckets into buckets that a task can sort.
+
+    An anchor of nearly a window's length parts the windows that only begin or end in a common passage. Where a bucket
+    is still overfull, the whole window is the anchor, which leaves only copies together, and those count once.
+    """
+
+    def by_anchors_of(q: int, some: DataFrame) -> DataFrame:
+        in_order = some.select(*_DOCUMENT, "run", "piece", "weight").sortWithinPartitions("piece")
+        schema = f"{_RUNS}, anchor long, piece binary, weight long"
+        return _summed(in_order.mapInArrow(lambda rows: _recut(rows, length, q), schema), "anchor", "piece")
+
+    finer = by_anchors_of(length - length // 12, _summed(pieces, "piece"))
+    overfull = finer.groupBy("anchor").count().where(F.col("count") > max_bucket)
+    finer = finer.join(overfull, "anchor", "left")
+    return finer.where("count IS NULL").drop("count").unionByName(by_anchors_of(length, finer.where("count > 0")))
 
 
 def _runs(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -134,17 +150,31 @@ def _pieces(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.Recor
         passages, begins = data[ranges(starts, sizes)], running_total(sizes)[:-1]
         shifts = starts - offsets[doc_no] - begins
         for runs in anchor_runs(passages, begins, begins + ends - starts, length):
-            n_windows = runs.ends - runs.starts
-            rows = _run_rows(docs, doc_no[runs.owners], runs.starts + shifts[runs.owners], n_windows)
-            piece = binary_array(passages[ranges(runs.starts, n_windows + length - 1)], n_windows + length - 1)
-            yield pa.record_batch(rows | {"anchor": runs.anchors, "piece": piece})
+            rows = _run_rows(docs, doc_no[runs.owners], runs.starts + shifts[runs.owners], runs.ends - runs.starts)
+            yield pa.record_batch(rows | _anchored(passages, runs, length))
+
+
+def _recut(batches: Iterable[pa.RecordBatch], length: int, q: int) -> Iterator[pa.RecordBatch]:
+    """Pieces cut into the shorter ones whose windows share an anchor of ``q`` bytes."""
+    for pieces in (batch[part] for batch in batches for part in parts(batch["piece"])):
+        data, offsets = flat_bytes(pieces["piece"])
+        shifts = (pieces["run"].to_numpy() >> 32) - offsets[:-1]
+        for runs in anchor_runs(data, offsets[:-1], _window_ends(offsets, length), length, q):
+            rows = _run_rows(pieces, runs.owners, runs.starts + shifts[runs.owners], runs.ends - runs.starts)
+            yield pa.record_batch(rows | _anchored(data, runs, length) | {"weight": pieces["weight"].take(runs.owners)})
+
+
+def _anchored(data: np.ndarray, runs: AnchorRuns, length: int) -> dict:
+    sizes = runs.ends - runs.starts + length - 1
+    return {"anchor": runs.anchors, "piece": binary_array(data[ranges(runs.starts, sizes)], sizes)}
 
 
 def _unique_in_buckets(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Sort the suffixes of whole buckets and report the windows that end up alone. Equal pieces are sorted once."""
     for pieces in whole_groups(batches, ["anchor"]):
         piece_codes = pc.dictionary_encode(pieces["piece"]).indices
-        _, distinct, copies = np.unique(piece_codes, return_index=True, return_counts=True)
+        _, distinct = np.unique(piece_codes, return_index=True)
+        copies = np.bincount(piece_codes, pieces["weight"].to_numpy())
         anchors = pieces["anchor"].to_numpy()[distinct]
         undecided = np.isin(anchors, anchors[copies == 1])
         if not undecided.any():

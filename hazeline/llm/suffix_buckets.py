@@ -61,13 +61,15 @@ def bucket_pointers(data: np.ndarray, room: np.ndarray, depth: int) -> np.ndarra
     return pointers
 
 
-def anchor_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: int) -> Iterator[AnchorRuns]:
+def anchor_runs(
+    data: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: int, q: int | None = None
+) -> Iterator[AnchorRuns]:
     """Give an anchor to every window of ``length`` bytes that begins in one of the ascending, disjoint ranges.
 
-    The anchor is the smallest hash among the window's q-grams, q being at most a third of its length. Equal
-    windows have equal anchors, and neighbouring windows mostly share theirs, so one row stands for dozens.
+    The anchor is the smallest hash among the window's q-grams, q being by default at most a third of its length.
+    Equal windows have equal anchors, and neighbouring windows mostly share theirs, so one row stands for dozens.
     """
-    q = 1 << max(0, (length // 3).bit_length() - 1)
+    q = q or 1 << max(0, (length // 3).bit_length() - 1)
     borders = np.concatenate([starts, ends])
     for low in range(0, len(data) - length + 1, _WINDOWS_AT_ONCE):
         hashes = _gram_hashes(data[low : low + _WINDOWS_AT_ONCE + length - 1], q)
@@ -85,11 +87,12 @@ def anchor_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, length:
 
 
 def _gram_hashes(data: np.ndarray, q: int) -> np.ndarray:
-    """A polynomial hash of every q-gram, for q a power of two."""
+    """A hash of every q-gram, from those of a shorter gram at its start and of one at a later offset."""
     hashes, width = data.astype(np.uint64) * np.uint64(_HASH_BASE), 1
     while width < q:
-        hashes = hashes[:-width] * np.uint64(pow(_HASH_BASE, width, 2**64)) + hashes[width:]
-        width *= 2
+        offset = min(width, q - width)
+        hashes = hashes[:-offset] * np.uint64(pow(_HASH_BASE, width, 2**64)) + hashes[offset:]
+        width += offset
     return hashes
 
 
