@@ -2,8 +2,8 @@
 
 Vectors are rotated so that their signs lose as little as possible (iterative quantisation; Gong and Lazebnik,
 2011) and kept as bits. Spark deals all rows into blocks of bounded size by a hash of their content and id, so a
-popular vector crowds no block. Each block is indexed, asked for every code within a query's Hamming radius, and
-what it finds is ranked by true distance.
+popular vector crowds no block. A task encodes and indexes its block once, and the queries then stream past it. Each
+asks for every code within its Hamming radius, and what it finds is ranked by true distance.
 
 The more rows there are, the closer a query's neighbours lie. The radius is therefore measured on the whole table,
 and the share of the rows that a query has to rank falls as the table grows.
@@ -12,13 +12,17 @@ and the share of the rows that a query has to rank falls as the table grows.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
+from functools import reduce
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hazeline.llm.batches import run_starts
 from hazeline.llm.hamming import HammingIndex, hamming_distances
 from hazeline.llm.samples import bounded_sample
 from hazeline.operators.frames import small_table
@@ -29,6 +33,7 @@ ship_with_tasks(__name__)
 
 _ROTATION_ROUNDS = 30
 _QUERY = ["id", "hash"]
+_TURN = ["block", "asks"]
 
 
 class BinaryCoder(NamedTuple):
@@ -79,44 +84,42 @@ def nearest_neighbours(
     learned from at most ``max_fit_rows`` vectors; every row is indexed. The radius is set so that it holds the
     share ``recall`` of the true neighbours, among all rows, of at most ``max_trials`` trial rows. A query that
     finds fewer than ``k`` rows in it is asked again with a wider one. A task holds about ``block_rows`` rows and
-    as many queries.
+    one batch of queries.
 
-    A row takes no part if its integer id is null, or its vector is null, zero, not wholly finite or not of the
-    most common length. Rows with the same id and vector count once, and such a row is not its own neighbour.
+    A row takes no part if its integer id is null, or its vector is null, zero or not wholly finite. Vectors of
+    different lengths have no distance, so each length is searched apart. Rows with the same id and vector count
+    once, and such a row is not its own neighbour.
     """
     if k < 1 or n_bits < 64 or n_bits % 64:
         raise ValueError("k must be positive and n_bits a positive multiple of 64")
     spark = rows.sparkSession
-    indexed = stored(_usable(rows, id_col, vector_col))
-    commonest = indexed.groupBy("length").count().orderBy(F.desc("count"), "length").first()
-    if commonest is None:
-        return small_table(spark, [], "query_id long, rank int, vec_id long, score double")
-    length, n_rows = commonest
-    indexed = indexed.where(F.col("length") == length)
-    asked = stored(_usable(queries, id_col, vector_col).where(F.col("length") == length))
-
-    sample = _matrix(bounded_sample(indexed.select("vector"), max_fit_rows).toArrow())
-    coder = BinaryCoder.fit(np.unique(sample, axis=0), n_bits, k)
-    n_row_blocks = max(math.ceil(n_rows / block_rows), min(spark.sparkContext.defaultParallelism, n_rows // 4096))
-    blocks = _Blocks(indexed, n_row_blocks, block_rows, coder, k)
-
-    margin = blocks.margin_for(recall, stored(bounded_sample(indexed, max_trials)))
-    found = blocks.search(asked, margin)
-    if margin < 0:
-        found = stored(found)
-        answered = found.where(F.col("rank") == k).select(*_QUERY)
-        again = stored(asked.join(answered, _QUERY, "left_anti"))
-        if again.count():
-            found = found.join(again, _QUERY, "left_anti").unionByName(blocks.search(again, 0))
-    return found.select(F.col("id").alias("query_id"), "rank", "vec_id", "score")
+    usable, usable_queries = (stored(_usable(table, id_col, vector_col)) for table in (rows, queries))
+
+    def of_length(length: int, n_rows: int) -> DataFrame:
+        indexed, asked = (table.where(F.col("length") == length) for table in (usable, usable_queries))
+        sample = _matrix(bounded_sample(indexed.select("vector"), max_fit_rows).toArrow())
+        n_blocks = max(math.ceil(n_rows / block_rows), min(spark.sparkContext.defaultParallelism, n_rows // 4096))
+        blocks = _Blocks(indexed, n_blocks, BinaryCoder.fit(np.unique(sample, axis=0), n_bits, k), k)
+
+        margin = blocks.margin_for(recall, stored(bounded_sample(indexed, max_trials)))
+        found = blocks.search(asked, margin)
+        if margin < 0:
+            found = stored(found)
+            again = stored(asked.join(found.where(F.col("rank") == k).select(*_QUERY), _QUERY, "left_anti"))
+            if again.count():
+                found = found.join(again, _QUERY, "left_anti").unionByName(blocks.search(again, 0))
+        return found.select(F.col("id").alias("query_id"), "rank", "vec_id", "score")
+
+    lengths = usable.groupBy("length").count().join(usable_queries.select("length").distinct(), "length").collect()
+    nothing = small_table(spark, [], "query_id long, rank int, vec_id long, score double")
+    return reduce(DataFrame.union, [of_length(*row) for row in sorted(lengths)], nothing)
 
 
 class _Blocks(NamedTuple):
-    """All rows in ``n_blocks`` blocks, each of which meets the queries ``block_queries`` at a time."""
+    """All rows in ``n_blocks`` blocks. A search moves each row once, however many queries there are."""
 
     rows: DataFrame
     n_blocks: int
-    block_queries: int
     coder: BinaryCoder
     k: int
 
@@ -128,12 +131,11 @@ class _Blocks(NamedTuple):
     def search(self, asked: DataFrame, margin: int | None) -> DataFrame:
         """Each query's best rows within ``margin`` bits beyond the coder's radius, or without a margin, of all."""
         coder, k = self.coder, self.k
-        n_asked_blocks = max(math.ceil(asked.count() / self.block_queries), 1)
-        rows = self.rows.withColumn("rows_no", _own_block(self.n_blocks)).withColumn("asked_no", _each(n_asked_blocks))
-        asked = asked.withColumn("rows_no", _each(self.n_blocks)).withColumn("asked_no", _own_block(n_asked_blocks))
-        meetings = asked.groupBy("rows_no", "asked_no").cogroup(rows.groupBy("rows_no", "asked_no"))
-        found = meetings.applyInArrow(
-            lambda some_queries, some_rows: _search_block(some_queries, some_rows, coder, k, margin),
+        rows = self.rows.selectExpr("*", f"int(pmod(hash, {self.n_blocks})) AS block", "0 AS asks")
+        asked = asked.selectExpr("*", f"explode(sequence(0, {self.n_blocks - 1})) AS block", "1 AS asks")
+        in_turn = rows.unionByName(asked).repartitionById(self.n_blocks, "block").sortWithinPartitions(*_TURN)
+        found = in_turn.mapInArrow(
+            lambda batches: _search_blocks(batches, coder, k, margin),
             "id long, hash long, vec_id long, score double, excess long",
         )
         rank = F.row_number().over(Window.partitionBy(*_QUERY).orderBy("score", "vec_id"))
@@ -150,35 +152,46 @@ def _usable(df: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     )
 
 
-def _own_block(n_blocks: int) -> Column:
-    return F.pmod("hash", F.lit(n_blocks)).cast("int")
-
-
-def _each(n_blocks: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
-
-
-def _search_block(queries: pa.Table, rows: pa.Table, coder: BinaryCoder, k: int, margin: int | None) -> pa.Table:
-    """The best ``k`` of one block of rows for each query of one block, with their bits in ``excess`` of its radius."""
-    ids, hashes = rows["id"].to_numpy(), rows["hash"].to_numpy()
-    query_ids, query_hashes = queries["id"].to_numpy(), queries["hash"].to_numpy()
-    best = np.full((len(queries), k), -1)
-    scores, excesses = np.zeros(best.shape), np.zeros_like(best)
-    if len(queries) and len(rows):
-        vectors, query_vectors = _matrix(rows), _matrix(queries)
-        index = HammingIndex(coder.encode(vectors))
-        for n, code in enumerate(coder.encode(query_vectors)):
-            radius = coder.radius(code)
-            near = np.arange(len(rows)) if margin is None else index.within(code[None], max(0, radius + margin))[1]
-            near = near[(ids[near] != query_ids[n]) | (hashes[near] != query_hashes[n])]
-            distances = _distances(vectors[near], query_vectors[n])
-            order = _smallest(distances, ids[near], k)
+def _search_blocks(
+    batches: Iterable[pa.RecordBatch], coder: BinaryCoder, k: int, margin: int | None
+) -> Iterator[pa.RecordBatch]:
+    """Index each block's rows, and answer the queries that follow them batch by batch."""
+    stretches = (
+        pa.table(batch[low:high])
+        for batch in batches
+        for low, high in pairwise([*run_starts(*(batch[name].to_numpy() for name in _TURN)), len(batch)])
+    )
+    indexed_no = block = None
+    for (block_no, asks), tables in groupby(stretches, lambda table: [table[name][0].as_py() for name in _TURN]):
+        if not asks:
+            indexed_no, block = block_no, _IndexedBlock(pa.concat_tables(tables), coder)
+        elif block_no == indexed_no:
+            for queries in tables:
+                yield from block.search(queries, k, margin).to_batches()
+
+
+class _IndexedBlock:
+    def __init__(self, rows: pa.Table, coder: BinaryCoder):
+        self.ids, self.hashes, self.vectors = rows["id"].to_numpy(), rows["hash"].to_numpy(), _matrix(rows)
+        self.coder, self.index = coder, HammingIndex(coder.encode(self.vectors))
+
+    def search(self, queries: pa.Table, k: int, margin: int | None) -> pa.Table:
+        """The block's best ``k`` for each query, with their bits in ``excess`` of its radius."""
+        query_ids, query_hashes, query_vectors = queries["id"].to_numpy(), queries["hash"].to_numpy(), _matrix(queries)
+        best, everything = np.full((len(queries), k), -1), np.arange(len(self.ids))
+        scores, excesses = np.zeros(best.shape), np.zeros_like(best)
+        for n, code in enumerate(self.coder.encode(query_vectors)):
+            radius = self.coder.radius(code)
+            near = everything if margin is None else self.index.within(code[None], max(0, radius + margin))[1]
+            near = near[(self.ids[near] != query_ids[n]) | (self.hashes[near] != query_hashes[n])]
+            distances = _distances(self.vectors[near], query_vectors[n])
+            order = _smallest(distances, self.ids[near], k)
             best[n, : len(order)], scores[n, : len(order)] = near[order], distances[order]
-            excesses[n, : len(order)] = hamming_distances(index.codes[near[order]], code) - radius
-    filled = best >= 0
-    query_no, _ = np.nonzero(filled)
-    columns = [query_ids[query_no], query_hashes[query_no], ids[best[filled]], scores[filled], excesses[filled]]
-    return pa.table(columns, [*_QUERY, "vec_id", "score", "excess"])
+            excesses[n, : len(order)] = hamming_distances(self.index.codes[near[order]], code) - radius
+        filled = best >= 0
+        query_no, _ = np.nonzero(filled)
+        found = [self.ids[best[filled]], scores[filled], excesses[filled]]
+        return pa.table([query_ids[query_no], query_hashes[query_no], *found], [*_QUERY, "vec_id", "score", "excess"])
 
 
 def _smallest(distances: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:

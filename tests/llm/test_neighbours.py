@@ -88,6 +88,13 @@ def test_unusable_rows_take_no_part_and_few_rows_are_all_returned(spark):
     assert sorted(map(tuple, found)) == [(1, 1, 2, 2.0), (1, 2, 3, 2.0), (1, 3, 4, 5.0)]
 
 
+def test_each_length_of_vector_is_searched_apart(spark):
+    rows = [(1, [1.0]), (2, [3.0]), (3, [4.0]), (4, [1.0, 1.0]), (5, [4.0, 5.0])]
+    table = small_table(spark, rows, SCHEMA)
+    found = nearest_neighbours(table, table, k=1).select("query_id", "vec_id", "score").collect()
+    assert sorted(map(tuple, found)) == [(1, 2, 2.0), (2, 3, 1.0), (3, 2, 1.0), (4, 5, 5.0), (5, 4, 5.0)]
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_no_other_row_gives_no_neighbour(spark, rows):
     table = small_table(spark, rows, SCHEMA)
