@@ -9,12 +9,14 @@ import re
 from collections import Counter
 from html import unescape
 from typing import NamedTuple
+from zlib import crc32
 
 from hazeline.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# The regions of a page: the tags that mark each, and the words that do so in a class, id or role.
+# The regions of a page: the tags that mark each, and the words that hint at it in a class, id or role,
+# the more usual ones first.
 REGIONS = {
     "content": ("article main", "article main content post entry story prose"),
     "menu": ("nav menu", "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar skip"),
@@ -30,6 +32,9 @@ REGIONS = {
 PATH_TAGS = "article main h1 h2 h3 h4 h5 h6 p div section li dl table blockquote pre figure a label address".split()
 PATH_NAMES = (*(f"<{tag}>" for tag in PATH_TAGS), *REGIONS)
 BIT = {name: 1 << place for place, name in enumerate(PATH_NAMES)}
+FURNITURE = sum(BIT[region] for region in REGIONS if region != "content")
+# Every tag, and every word of a class or id, is hashed to one of this many bits.
+NAME_BITS = 128
 
 # HTML elements by how they are parsed and shown.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -65,6 +70,34 @@ _HIDDEN = 1 << len(PATH_NAMES)
 _TAG_BITS = {tag: BIT[f"<{tag}>"] for tag in PATH_TAGS} | dict.fromkeys(_NOT_PROSE, _HIDDEN)
 _TAG_REGIONS = {tag: BIT[region] for region, (tags, _) in REGIONS.items() for tag in tags.split()}
 _WORD_REGIONS = {word: BIT[region] for region, (_, words) in REGIONS.items() for word in words.split()}
+# Long words are also recognised where they are run together with others.
+_LONG_WORD = re.compile("|".join(word for word in _WORD_REGIONS if len(word) >= 6))
+
+
+class Element:
+    """An element with what its own tag and attributes say, and what it inherits from those above it.
+
+    ``marks`` are the regions that it names and ``names`` its hashed words. Elements with the same ``signature`` have
+    the same tags and classes all the way up.
+    """
+
+    def __init__(self, tag: str, attributes: str, parent: Element | None, number: int):
+        # The classes of html and body describe the page's layout, not a region of it.
+        words, classes, self.id, hidden = _read_attributes("" if tag in ("html", "body") else attributes)
+        self.tag, self.parent, self.number, self.is_named = tag, parent, number, bool(words)
+        self.marks, self.names = _TAG_REGIONS.get(tag, 0), _name_bit(f"<{tag}")
+        self.is_tagged_furniture = bool(self.marks & FURNITURE & ~BIT["form"])
+        for word in words:
+            known = _LONG_WORD.search(word)
+            self.marks |= _WORD_REGIONS.get(known[0] if known else word, 0)
+            self.names |= _name_bit(word)
+        self.path, self.region = self.marks | hidden | _TAG_BITS.get(tag, 0), self.marks
+        self.depth = self.block_depth = self.signature = 0
+        if parent:
+            self.path, self.region, self.depth = self.path | parent.path, self.marks or parent.region, parent.depth + 1
+            self.block_depth = parent.block_depth if tag in _INLINE else self.depth
+            self.signature = hash((parent.signature, tag, classes))
+            self.is_tagged_furniture |= parent.is_tagged_furniture
 
 
 class Block(NamedTuple):
@@ -80,14 +113,7 @@ class Block(NamedTuple):
     link_share: float
     parent: int
     climb: int
-
-
-class _Element(NamedTuple):
-    tag: str
-    path: int
-    region: int
-    number: int
-    block_depth: int
+    element: Element
 
 
 def leaf_blocks(html: str) -> list[Block]:
@@ -109,9 +135,9 @@ class _Page:
 
     def __init__(self):
         self.blocks: list[Block] = []
-        self.stack = [_Element("", 0, 0, 0, 0)]
+        self.stack = [Element("", "", None, 0)]
         self.n_open = Counter()
-        self.leaves: list[tuple[str, _Element]] = []
+        self.leaves: list[tuple[str, Element]] = []
         self.n_elements = self.last_depth = self.least_depth = 0
 
     def add_text(self, text: str) -> None:
@@ -129,14 +155,9 @@ class _Page:
                 self._pop()
         if tag in _VOID or tag in _NOT_PROSE and attributes.endswith("/"):
             return
-        # The classes of html and body describe the page's layout, not a region of it.
-        marks = _TAG_REGIONS.get(tag, 0) | (_marks(attributes) if attributes and tag not in ("html", "body") else 0)
-        above = self.stack[-1]
-        path = above.path | marks | _TAG_BITS.get(tag, 0)
-        block_depth = above.block_depth if tag in _INLINE else len(self.stack)
         self.n_elements += 1
         self.n_open[tag] += 1
-        self.stack.append(_Element(tag, path, marks or above.region, self.n_elements, block_depth))
+        self.stack.append(Element(tag, attributes, self.stack[-1], self.n_elements))
 
     def close(self, tag: str) -> None:
         """An end tag without an open element is ignored, and that of an inline element ends no block."""
@@ -159,7 +180,8 @@ class _Page:
             depth = self.stack[-1].block_depth
             region = self.leaves[0][1].region & path or self.stack[depth].region
             parent, climb = self.stack[max(depth - 1, 0)].number, self.last_depth - self.least_depth
-            self.blocks.append(Block(text, path, region, min(1.0, link_length / len(text)), parent, climb))
+            link_share = min(1.0, link_length / len(text))
+            self.blocks.append(Block(text, path, region, link_share, parent, climb, self.stack[depth]))
             self.last_depth = self.least_depth = depth
         self.leaves = []
 
@@ -168,17 +190,22 @@ class _Page:
         self.least_depth = min(self.least_depth, len(self.stack) - 1)
 
 
-def _marks(attributes: str) -> int:
-    """The regions that an element's attributes name, and whether they hide it."""
-    marks = 0
+def _read_attributes(attributes: str) -> tuple[list[str], tuple[str, ...], str, int]:
+    """The words that name an element, those of its class alone, its id, and the bit that says that it is hidden."""
+    words, classes, element_id, hidden = [], (), "", 0
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in ("class", "id", "role", "itemprop"):
-            for word in _NAME_WORD.findall(value):
-                marks |= _WORD_REGIONS.get(word.lower(), 0)
+            found = tuple(map(str.lower, _NAME_WORD.findall(value)))
+            words += found
+            classes, element_id = found if name == "class" else classes, value if name == "id" else element_id
         elif name == "hidden" or name == "style" and _HIDING_STYLE.search(value):
-            marks |= _HIDDEN
-    return marks
+            hidden = _HIDDEN
+    return words, classes, element_id, hidden
+
+
+def _name_bit(word: str) -> int:
+    return 1 << crc32(word.encode()) % NAME_BITS
 
 
 def _decoded(text: str) -> str:

@@ -1,7 +1,8 @@
 """Labelled pages to train on: paragraphs set into random site layouts, where the main text is known by design.
 
 A layout names its regions with HTML5 tags, with class names or not at all, so that a model learns to use such
-names where they exist and the shape and order of the blocks where they do not.
+names where they exist and the shape and order of the blocks where they do not. Some names mean nothing to the model,
+and some mislead: an article is tagged with its topics, and its sections are named after their headings.
 """
 
 from __future__ import annotations
@@ -23,6 +24,10 @@ _PHRASES = {
     "form": ("Search", "Your email address", "Sign up"),
 }
 _SYLLABLES = "the and of to in is a er on re at en ti or al it st ar ing ly co de ma po un ver tion".split()
+# Words that sites put before or after the name of a region, and before the topics and options of an article.
+_AFFIXES = "site page post entry main top area wrap wrapper box list container inner section block body".split()
+_MODIFIERS = "has with no category tag topic type layout".split()
+_FURNITURE_WORDS = [word for region, (_, words) in REGIONS.items() if region != "content" for word in words.split()]
 
 
 class Layout:
@@ -32,6 +37,7 @@ class Layout:
         self.random = random.Random(seed)
         self.paragraphs = paragraphs if self._chance(0.5) else ()
         self.naming = self.random.choices(["tags", "classes", "none"], [4, 4, 2])[0]
+        self.styled_share = self.random.choice([0, 0, 0.3, 0.9])
         self.main_texts: set[str] = set()
         self.html = self._page()
 
@@ -44,49 +50,76 @@ class Layout:
         before = around({"notice": 0.3, "header": 0.6, "menu": 0.85, "advert": 0.35, "form": 0.2, "sidebar": 0.15})
         after = around({"comments": 0.45, "sidebar": 0.5, "advert": 0.3, "form": 0.2, "menu": 0.2})
         middle = self._article(named=unnamed != "article") + after
-        if unnamed == "nothing" and self._chance(0.55):
-            middle = self._region("content", around({"menu": 0.3, "advert": 0.2, "sidebar": 0.2}) + middle)
+        if unnamed != "article" and self._chance(0.55):
+            middle = self._region("content", around({"menu": 0.3, "advert": 0.2, "sidebar": 0.2}) + middle, topics=0.1)
         page = before + middle + around({"footer": 0.9}) + around({"notice": 0.15})
         # Some sites wrap the whole page in a form, or in an element named after its layout.
-        wrappers = {"{}": 28, "<div>{}</div>": 10, "<form>{}</form>": 1, '<div class="with-sidebar">{}</div>': 1}
-        return self.random.choices(list(wrappers), list(wrappers.values()))[0].format(page)
+        wrapper = self.random.choices([None, "div", "form"], [26, 13, 1])[0]
+        return self._element(wrapper, page, self._topics(0.25)) if wrapper else page
 
     def _article(self, named: bool = True) -> str:
-        headline = self._main(self.random.choice(["h1", "h1", "h1", "h2"]), self._words(1, 12))
-        if self._chance(0.2):
-            headline = self._region("header", headline)
-        paragraph = "div" if self._chance(0.12) else "p"
-        length = self.random.choice([1, 1, 2, 3, 4, 6, 9, 14, 22])
-        body = "".join(self._article_part(paragraph) for _ in range(length))
+        headline = self._main(self.random.choice(["h1", "h1", "h1", "h2"]), self._words(1, 12), self._styles())
         if self._chance(0.3):
-            body = self._region("content", body) if self._chance(0.5) else f"<section>{body}</section>"
-        extras = self._some({"footer": 0.12, "sidebar": 0.12, "comments": 0.12}) if self.naming != "none" else ""
-        return self._region("content", (headline if self._chance(0.9) else "") + body + extras, named)
+            headline = self._region("header", headline, self._chance(0.7))
+        opening = self._main("p", self._prose(), self._styles()) if self._chance(0.15) else ""
+        tag, styles = "div" if self._chance(0.12) else "p", self._styles()
+        frame = self._box("{}") if self._chance(0.1) else "{}"
+
+        def parts(n: int) -> str:
+            return "".join(self._article_part(frame.format(self._main(tag, self._prose(), styles))) for _ in range(n))
 
-    def _article_part(self, paragraph: str) -> str:
-        part = self._main(paragraph, self._prose())
+        if self._chance(0.2):
+            sections = (self._section(parts(self.random.randint(1, 3))) for _ in range(self.random.randint(1, 4)))
+            body = parts(self.random.randint(0, 4)) + "".join(sections)
+        else:
+            length = self.random.choice([1, 1, 2, 3, 4, 6, 9, 14, 22])
+            body = parts(length)
+            # A box of its own kind belongs to the article if the article goes on after it, and else is an add-on.
+            if length > 1 and self._chance(0.15):
+                body += self._box(f"<p>{escape(self._prose())}</p>")
+        if self._chance(0.6 if opening else 0.3):
+            body = self._region("content", body) if self._chance(0.5) else self._box(body)
+        extras = self._some({"footer": 0.12, "sidebar": 0.12}) if self.naming != "none" else ""
+        extras += self._some({"comments": 0.25})
+        return self._region("content", headline * self._chance(0.9) + opening + body + extras, named, topics=0.3)
+
+    def _section(self, inner: str) -> str:
+        words = [self.random.choice(_FURNITURE_WORDS)] * self._chance(0.6) + [self._made_up_name()] * self._chance(0.6)
+        words = words or [self._made_up_name()]
+        heading = self._main(self.random.choice(["h2", "h2", "h3"]), " ".join(words).capitalize())
+        tag = self.random.choice(["section", "section", "div"])
+        return f'<{tag} id="{"-".join(words)}">{heading}{inner}</{tag}>'
+
+    def _article_part(self, part: str) -> str:
         match self.random.randrange(24):
             case 0 | 1:
                 return self._main(self.random.choice(["h2", "h2", "h3", "h4", "h5", "h6"]), self._words(1, 8)) + part
             case 2:
                 outer, inner = self.random.choice([("ul", "li"), ("ol", "li"), ("dl", "dd"), ("table", "td")])
                 items = [self._main(inner, self._words(1, 14)) for _ in range(self.random.randint(2, 6))]
-                return f"{part}<{outer}>{''.join(items)}</{outer}>"
+                return part + self._element(outer, "".join(items))
             case 3:
-                return part + self._main(self.random.choice(["blockquote", "pre", "figure"]), self._prose())
+                inset = self._main(self.random.choice(["blockquote", "pre", "figure"]), self._prose(), self._styles())
+                return part + (self._element("div", inset) if self._chance(0.3) else inset)
             case 4:
                 return "<{0}>{1}</{0}>".format(self.random.choice(["blockquote", "div", "section"]), part)
             case 5 | 6:
                 named = ["advert", "advert", "sidebar", "notice", "form", "menu"]
                 return part + self._furniture("menu" if self.naming == "none" else self.random.choice(named))
+            case 7:
+                rows = ["th"] * self._chance(0.6) + ["td"] * self.random.randint(1, 3)
+                cells = ["".join(self._main(tag, self._words(1, 3)) for _ in range(2)) for tag in rows]
+                return f"{part}<table><tr>{'<tr>'.join(cells)}</table>"
+            case 8:
+                return self._box(self._main("p", self._prose())) + part
         return part
 
-    def _main(self, tag: str, text: str) -> str:
+    def _main(self, tag: str, text: str, classes: str = "") -> str:
         self.main_texts.add(text)
         words = escape(text).split(" ")
         if len(words) > 5 and self._chance(0.2):
             words[1:3] = [f'<a href="/">{words[1]} {words[2]}</a>']
-        return f"<{tag}>{' '.join(words)}</{tag}>"
+        return f'<{tag} class="{classes}">{" ".join(words)}</{tag}>'
 
     def _some(self, chances: dict[str, float], named_share: float = 1) -> str:
         regions = [region for region, chance in chances.items() if self._chance(chance)]
@@ -111,20 +144,36 @@ class Layout:
                 teaser = self._region("content", title + prose) if prose and self._chance(0.5) else title + prose
                 inner = teaser + self._links() * (not prose or self._chance(0.5))
             case "comments":
-                inner = title + "".join(self._comment() for _ in range(self.random.randint(1, 5)))
+                return self._comments(title, named)
             case "form":
                 inner = title + f"<label>{line}</label><input>" * self._chance(0.7) + line
+            case "footer" if self._chance(0.08):
+                return f"<address>{escape(self._words(1, 8))}</address>"
             case "footer":
                 inner = self._links() * self._chance(0.4) + prose + line
             case _:
                 inner = prose or line
         return self._region(region, inner, named)
 
-    def _comment(self) -> str:
+    def _comments(self, title: str, named: bool) -> str:
+        signature = self._element(self.random.choice(["div", "div", "b", "h4", "h5", "footer"]), "{who}")
         signed = self.naming == "none" or self._chance(0.6)
-        parts = f"<div>{escape(self._words(1, 4))}</div>" * signed + f"<p>{escape(self._prose())}</p>"
-        tag = self.random.choice(["div", "li", "article" if self.naming == "tags" else "div"])
-        return f"<{tag}>{parts}</{tag}>"
+        form = signature * signed + self._element("p" if self._chance(0.8) else "div", "{says}")
+        form += '<a href="/">Reply</a>' * self._chance(0.2)
+        if self._chance(0.1):
+            form = "<dt>{who}</dt><dd>{says}</dd>"
+        elif signed or self._chance(0.5):
+            form = self._element(self.random.choice(["div", "li", "article" if self.naming == "tags" else "div"]), form)
+        n = self.random.randint(1, 5)
+        inner = "".join(form.format(who=escape(self._words(1, 4)), says=escape(self._prose())) for _ in range(n))
+        if form.startswith(("<dt", "<li")):
+            inner = self._element("dl" if form.startswith("<dt") else "ul", inner)
+        if self._chance(0.25):
+            name = self._made_up_name() if signed and self._chance(0.6) else "comments"
+            return '<{0} id="{1}"><h2>{1}</h2>{2}</{0}>'.format(self.random.choice(["section", "div"]), name, inner)
+        if self._chance(0.4):
+            return self._element(self.random.choice(["div", "div", "section"]), title + inner, self._made_up_name())
+        return self._region("comments", title + inner, named)
 
     def _links(self) -> str:
         longest = self.random.choice([1, 2, 9])
@@ -132,15 +181,36 @@ class Layout:
         links = [f'<a href="/">{escape(text)}</a>' for text in texts[: self.random.randint(2, 7)]]
         return f"<ul><li>{'<li>'.join(links)}</ul>" if self._chance(0.7) else f"<div>{' | '.join(links)}</div>"
 
-    def _region(self, region: str, inner: str, named: bool = True) -> str:
+    def _region(self, region: str, inner: str, named: bool = True, topics: float = 0) -> str:
         naming = self.naming if named else "none"
         tags, names = map(str.split, REGIONS[region])
+        (name,) = self.random.choices(names, [1 / rank for rank in range(2, len(names) + 2)])
+        name = self.random.choice(["{0}", "{0}", "{0}-{1}", "{1}-{0}"]).format(name, self.random.choice(_AFFIXES))
         if naming == "tags" and tags and self._chance(0.85):
-            return "<{0}>{1}</{0}>".format(self.random.choice(tags), inner)
-        name = "" if naming == "none" else f' class="{self.random.choice(names)}"'
-        return "<{0}{1}>{2}</{0}>".format(self.random.choices(["div", "section", "table"], [16, 3, 1])[0], name, inner)
+            return self._element(self.random.choice(tags), inner, name * self._chance(0.3), self._topics(topics))
+        tag = self.random.choices(["div", "section", "table"], [16, 3, 1])[0]
+        return self._element(tag, inner, name * (naming != "none"), self._topics(topics))
+
+    def _element(self, tag: str, inner: str, *classes: str) -> str:
+        return f'<{tag} class="{" ".join([*classes, self._styles()])}">{inner}</{tag}>'
+
+    def _box(self, inner: str) -> str:
+        return self._element("div", inner, self._made_up_name())
+
+    def _topics(self, probability: float) -> str:
+        n = self.random.randint(1, 2) * self._chance(probability)
+        return " ".join(f"{self.random.choice(_MODIFIERS)}-{word}" for word in self.random.sample(_FURNITURE_WORDS, n))
+
+    def _styles(self) -> str:
+        n = self.random.randint(1, 5) if self._chance(self.styled_share) else 0
+        return " ".join(self._made_up_name() for _ in range(n))
+
+    def _made_up_name(self) -> str:
+        return "".join(self.random.choices(_SYLLABLES, k=3))
 
     def _prose(self) -> str:
+        if self._chance(0.08):
+            return self._words(1, 4)
         if self.paragraphs:
             return self.random.choice(self.paragraphs)
         return " ".join(self._words(1, 20) + "." for _ in range(self.random.randint(1, 5)))

@@ -1,8 +1,8 @@
 """The main text of web pages, by a recurrent block labeller (after Leonhardt, Anand and Khosla, 2020).
 
-A page is a sequence of leaf blocks, each a vector of its tag path, its hashed words and its shape. A bidirectional
-LSTM reads the whole sequence and says of every block whether it belongs to the article. Pages are labelled where
-they are read, with no shuffle.
+A page is a sequence of leaf blocks, each a vector of its tag path with the hashed names on it, its hashed words, its
+shape and its place in the page. A bidirectional LSTM reads the whole sequence and says of every block whether it
+belongs to the article. Pages are labelled where they are read, with no shuffle.
 """
 
 from __future__ import annotations
@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from hazeline.llm.batches import as_text, in_parts, running_total
 from hazeline.llm.characters import words
-from hazeline.llm.html_blocks import BIT, PATH_NAMES, PATH_TAGS, REGIONS, Block, leaf_blocks
+from hazeline.llm.html_blocks import BIT, FURNITURE, NAME_BITS, PATH_NAMES, PATH_TAGS, Block, leaf_blocks
 from hazeline.llm.html_layouts import Layout
+from hazeline.llm.html_story import Standing, standings
 from hazeline.llm.lstm import BiLstm
 from hazeline.llm.samples import bounded_sample
 from hazeline.tasks import ship_with_tasks
@@ -25,11 +26,12 @@ from hazeline.tasks import ship_with_tasks
 ship_with_tasks(__name__)
 
 WORD_BUCKETS = 64
-_FURNITURE = sum(BIT[region] for region in REGIONS if region != "content")
 _SENTENCE_ENDS = (".", "!", "?", "。", '"', "”")
 # Training cuts pages into stretches of this many blocks and takes this many of them for a step.
 _STRETCH_BLOCKS = 64
-_STRETCHES_PER_STEP = 24
+_STRETCHES_PER_STEP = 32
+# A real page is drawn this many times as often as a layout.
+_OWN_PAGE_WEIGHT = 2
 
 
 def fit_block_labeller(
@@ -37,8 +39,8 @@ def fit_block_labeller(
     *,
     max_fit_pages: int = 400,
     max_fit_page_bytes: int = 200_000,
-    n_layouts: int = 1600,
-    n_steps: int = 600,
+    n_layouts: int = 3000,
+    n_steps: int = 900,
     html_col: str = "html",
     main_text_col: str | None = None,
 ) -> BiLstm:
@@ -54,13 +56,15 @@ def fit_block_labeller(
     labelled = [page for row in sorted(sample) if any((page := _labelled(*row))[1])]
 
     paragraphs = [block.text for blocks, labels in labelled for block in compress(blocks, labels)]
+    labelled *= _OWN_PAGE_WEIGHT
     for layout in (Layout(paragraphs, seed) for seed in range(n_layouts)):
         labelled.append(_labelled(layout.html, "\n".join(layout.main_texts)))
     stretches = []
     for blocks, labels in labelled:
         cuts = range(_STRETCH_BLOCKS, len(blocks), _STRETCH_BLOCKS)
-        stretches += zip(np.split(block_vectors([blocks]), cuts), np.split(np.float32(labels), cuts), strict=True)
-    return BiLstm.untrained(stretches[0][0].shape[1]).trained(_batches(stretches), np.linspace(0.02, 0.001, n_steps))
+        vectors = block_vectors([blocks]).astype(np.float16)
+        stretches += zip(np.split(vectors, cuts), np.split(np.float32(labels), cuts), strict=True)
+    return BiLstm.untrained(stretches[0][0].shape[1]).trained(_batches(stretches), np.linspace(0.015, 0, n_steps))
 
 
 def extract_main_text(pages: DataFrame, labeller: BiLstm, html_col: str = "html") -> DataFrame:
@@ -74,9 +78,9 @@ def extract_main_text(pages: DataFrame, labeller: BiLstm, html_col: str = "html"
 
 
 def block_vectors(pages: Sequence[Sequence[Block]]) -> np.ndarray:
-    """One row for each block of each page: its hashed words, then its path and region, then its shape."""
+    """One row for each block of each page: its hashed words, its path and regions, its shape and its standing."""
     page_no = np.repeat(np.arange(len(pages)), [len(blocks) for blocks in pages])
-    texts, *numbers = zip(*[block for blocks in pages for block in blocks], strict=True)
+    texts, *numbers, _ = zip(*[block for blocks in pages for block in blocks], strict=True)
     paths, regions, link_shares, parents, climbs = map(np.array, numbers)
 
     hashes, _, offsets = words(texts)
@@ -99,8 +103,16 @@ def block_vectors(pages: Sequence[Sequence[Block]]) -> np.ndarray:
         np.bincount(family, plain)[family] / (np.bincount(page_no, plain)[page_no] + 1),
     ]
     path_bits = paths[:, None] >> np.arange(len(PATH_NAMES)) & 1
-    region_bits = regions[:, None] >> np.arange(len(PATH_TAGS), len(PATH_NAMES)) & 1
-    return np.hstack([bags, path_bits, region_bits, np.transpose(shape)], dtype=np.float32)
+    placed = [standing for blocks in pages for standing in standings(blocks)]
+    region_bits = [
+        np.array(bits)[:, None] >> np.arange(len(PATH_TAGS), len(PATH_NAMES)) & 1
+        for bits in (regions, [one.branch.regions for one in placed])
+    ]
+    names = np.frombuffer(b"".join(one.branch.names.to_bytes(NAME_BITS // 8) for one in placed), np.uint8)
+    name_bits = np.unpackbits(names).reshape(-1, NAME_BITS).astype(np.float32)
+    name_bits /= np.sqrt(name_bits.sum(axis=1, keepdims=True) + 8)
+    places = [(one.in_story, *one.numbers) for one in placed]
+    return np.hstack([bags, name_bits, path_bits, *region_bits, np.transpose(shape), places], dtype=np.float32)
 
 
 def _main_texts(htmls: Sequence[str], labeller: BiLstm) -> list[str]:
@@ -116,15 +128,16 @@ def _main_texts(htmls: Sequence[str], labeller: BiLstm) -> list[str]:
 def _labelled(html: str, main_text: str | None) -> tuple[list[Block], list[bool]]:
     blocks = leaf_blocks(html)
     if main_text is None:
-        return blocks, [_is_named_content(block.path) for block in blocks]
+        return blocks, list(map(_is_named_content, blocks, standings(blocks)))
     lines = {" ".join(line.split()) for line in main_text.splitlines()}
     return blocks, [block.text in lines for block in blocks]
 
 
-def _is_named_content(path: int) -> bool:
-    """In the content region and no other; an article's own header may hold its headline."""
-    excused = BIT["header"] if path & (BIT["<h1>"] | BIT["<h2>"]) else 0
-    return bool(path & BIT["content"]) and not path & _FURNITURE & ~excused
+def _is_named_content(block: Block, standing: Standing) -> bool:
+    """In a story that is named as content, and in no other region within it; a header may hold its headline."""
+    excused = BIT["header"] if block.path & (BIT["<h1>"] | BIT["<h2>"]) else 0
+    is_furniture = standing.branch.regions & FURNITURE & ~excused
+    return bool(block.path & BIT["content"]) and standing.in_story and not is_furniture
 
 
 def _batches(stretches: Sequence[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -132,6 +145,6 @@ def _batches(stretches: Sequence[tuple[np.ndarray, np.ndarray]]) -> Iterator[tup
     random = np.random.default_rng(0)
     while True:
         drawn = [stretches[n] for n in random.integers(len(stretches), size=_STRETCHES_PER_STEP)]
-        vectors, labels = (np.concatenate(parts) for parts in zip(*drawn, strict=True))
+        vectors, labels = (np.concatenate(parts, dtype=np.float32) for parts in zip(*drawn, strict=True))
         vectors[random.random(len(vectors)) < 0.5, :WORD_BUCKETS] = 0
         yield vectors, np.array([len(labels) for _, labels in drawn]), labels
