@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from hazeline.llm.batches import PART_BYTES, as_bytes, in_parts, run_starts, whole_groups
 from hazeline.operators.components import component_roots, local_roots
 from hazeline.operators.frames import content_hash
-from hazeline.operators.joins import lookup_join, prefilter
+from hazeline.operators.joins import lookup_join, prefilter, sparse_left_join
 from hazeline.storage import materialize
 from hazeline.tasks import ship_with_tasks
 
@@ -60,7 +60,7 @@ def simhash_components(
 
     Fingerprints are linked when they differ in at most ``max_distance`` bits. ``component_id`` is the smallest
     id reachable over links, and null only if all those ids are. ``max_bucket`` bounds the fingerprints that are
-    compared with each other at once, and has no effect on the result.
+    compared with each other at once, and has no effect on the result. Texts of any length are read whole.
     """
     prints = materialize(docs.select(F.col(id_col).alias("id"), _fingerprints(text_col, shingle_words)))
     members = _with_roots(prints, max_distance, max_bucket)
@@ -81,7 +81,8 @@ def drop_near_duplicates(
     """Exactly one row of each component of :func:`simhash_components`, with all its columns.
 
     The row with the smallest id stays, a null id being the last choice. Between rows with equal ids a hash of
-    their content decides, and a repeated row stays once.
+    their content decides, and a repeated row stays once. Texts of any length are read whole, and only those that may
+    be copies are ever shuffled.
     """
     key = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), content_hash(docs).alias("hash"))
     prints = materialize(docs.select(key.alias("key"), _fingerprints(text_col, shingle_words)))
@@ -91,7 +92,7 @@ def drop_near_duplicates(
     surplus = materialize(copies.where("key != first OR count > 1").selectExpr("key", "key = first AS stays_once"))
 
     rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    kept = lookup_join(rows, surplus, ["key"], "left").where("stays_once IS NULL")
+    kept = sparse_left_join(rows, surplus, ["key"]).where("stays_once IS NULL")
     repeated = surplus.where("stays_once")
     if repeated.count():
         kept = kept.union(lookup_join(prefilter(rows, repeated, ["key"]), repeated, ["key"]).dropDuplicates(["key"]))
