@@ -1,4 +1,7 @@
-"""Judge URLs by host and path rules and, where no rule fits, by a weighted vocabulary. Nothing is shuffled."""
+"""Judge URLs by host and path rules and, where no rule fits, by a weighted vocabulary.
+
+A few rules become one expression, and nothing is shuffled. A blocklist of any size is given as a table and joined.
+"""
 
 from __future__ import annotations
 
@@ -15,11 +18,15 @@ from pyspark.sql import functions as F
 
 from hazeline.llm.batches import as_text, in_parts
 from hazeline.llm.url_terms import SOFT_TERMS, STRICT_TERMS
+from hazeline.operators.joins import lookup_join, sparse_left_join
+from hazeline.storage import materialize
 from hazeline.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+# No domain name, and so no rule, has more labels than this.
+_MAX_LABELS = 127
 _SEPARATORS = re.compile(r"[\W_]+")
 
 
@@ -33,7 +40,7 @@ class UrlRule(NamedTuple):
 
 def judge_urls(
     pages: DataFrame,
-    rules: Iterable[UrlRule] = (),
+    rules: Iterable[UrlRule] | DataFrame = (),
     *,
     strict_terms: Iterable[str] = STRICT_TERMS,
     soft_terms: Mapping[float, Iterable[str]] = SOFT_TERMS,
@@ -45,7 +52,8 @@ def judge_urls(
     The host follows the first ``://`` and has A-Z lowered; a null URL or one without ``://`` has an empty host
     and path. The longest fitting rule decides between ``allow`` and ``block``; among equally long ones, blocking
     wins. Without a rule, a URL is blocked for one strict term, or for two or more distinct soft terms, given by
-    weight, that together weigh at least ``soft_limit``. A null URL holds no term and is allowed.
+    weight, that together weigh at least ``soft_limit``. A null URL holds no term and is allowed, and one of any
+    length is read whole. A table of ``rules`` has the fields of :class:`UrlRule`; its rows with a null are ignored.
     """
     url = as_text(url_col)
     host = F.translate(F.regexp_extract(url, _HOST_AND_PATH, 1), string.ascii_uppercase, string.ascii_lowercase)
@@ -57,7 +65,11 @@ def judge_urls(
     found = {name: hits[name] for name in ("strict_hits", "soft_hits", "soft_weight")}
     scanned = pages.withColumns({"host": host, "path": F.regexp_extract(url, _HOST_AND_PATH, 2), **found})
 
-    rule = _longest_rule(rules, F.col("host"), F.col("path"))
+    if isinstance(rules, DataFrame):
+        fitting = _longest_rules(scanned.select("host", "path"), rules)
+        scanned, rule = sparse_left_join(scanned.drop("rule"), fitting, ["host", "path"]), F.col("rule")
+    else:
+        rule = _longest_rule(rules, F.col("host"), F.col("path"))
     rejected = (F.size("strict_hits") > 0) | (F.size("soft_hits") > 1) & (F.col("soft_weight") >= soft_limit)
     verdict = F.coalesce(rule["verdict"], F.when(rejected, "block").otherwise("allow"))
     return scanned.withColumns({"rule": rule["name"], "verdict": verdict})
@@ -75,6 +87,27 @@ def _longest_rule(rules: Iterable[UrlRule], host: Column, path: Column) -> Colum
     return F.coalesce(*fitting, F.lit(None).cast("struct<name: string, verdict: string>"))
 
 
+def _longest_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """The ``rule`` of each host and path that has one.
+
+    A URL asks for each of its domains, and there for its path cut to each length that the domain's rules have. So a
+    domain with very many rules costs each of its URLs only a few lookups.
+    """
+    rules = rules.select("verdict", F.lower("host").alias("domain"), F.col("path").alias("prefix")).dropna()
+    if wrong := rules.where("verdict NOT IN ('allow', 'block')").first():
+        raise ValueError(f"a rule must allow or block: {wrong}")
+    rules = materialize(rules.groupBy("domain", "prefix").agg(F.max("verdict").alias("verdict")))
+    lengths = materialize(rules.select("domain", F.length("prefix").alias("length")).distinct())
+
+    n_labels = f"least(regexp_count(host, '[.]') + 1, {_MAX_LABELS})"
+    domains = F.expr(f"transform(sequence(1, {n_labels}), n -> substring_index(host, '.', -n))")
+    asked = lookup_join(urls.distinct().withColumn("domain", F.explode(domains)), lengths, ["domain"])
+    fitting = lookup_join(asked.withColumn("prefix", F.left("path", "length")), rules, ["domain", "prefix"])
+    name = F.concat("domain", "prefix")
+    ranked = F.struct(F.length(name).alias("length"), "verdict", "domain", name.alias("name"))
+    return materialize(fitting.groupBy("host", "path").agg(F.max(ranked).alias("rule")))
+
+
 def _automaton(strict_terms: Iterable[str], soft_terms: Mapping[float, Iterable[str]]) -> ahocorasick.Automaton:
     """One Aho-Corasick automaton for all terms. Strict terms have no weight."""
     automaton = ahocorasick.Automaton()

@@ -10,11 +10,12 @@ STRICT_TERMS = (
 
 # These also have harmless uses. The weights of a URL's distinct terms are added up, and by default it takes 2.
 SOFT_TERMS = {
+    1.5: ("spam",),
     1.0: (
         "adult", "sex", "sexy", "erotic", "nude", "nudes", "naked", "escort", "escorts", "fetish", "hookup",
         "bet", "bets", "betting", "gamble", "gambling", "poker", "roulette", "slots", "jackpot", "lottery",
         "pill", "pills", "steroids", "meds", "crack", "cracked", "nulled", "torrent", "replica",
-        "spam", "ads", "adserver", "popup", "popunder", "track", "tracker", "affiliate", "backlinks",
+        "ads", "adserver", "popup", "popunder", "track", "tracker", "affiliate", "backlinks",
         "free", "cheap", "bonus", "win", "prize",
     ),
     0.5: (

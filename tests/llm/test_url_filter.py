@@ -66,3 +66,15 @@ def test_hits_equal_a_search_for_each_term(spark, sample_dir, sample):
     soft = [term for terms in SOFT_TERMS.values() for term in terms]
     expected = {p["page_id"]: (terms_in(p["url"], STRICT_TERMS), terms_in(p["url"], soft)) for p in sample("pages")}
     assert {r.page_id: (r.strict_hits, r.soft_hits) for r in url_verdicts(spark, sample_dir).collect()} == expected
+
+
+def test_a_table_of_rules_decides_as_a_list_does(spark, no_broadcasts):
+    rules = [UrlRule("block", "Example.org", f"/{n}") for n in range(1, 30)]
+    rules += [UrlRule("allow", "org"), UrlRule("allow", "example.org", "/12"), UrlRule("allow", "a.example.org", "/2")]
+    hosts = ("example.org", "A.example.org", "badexample.org", "example.org.net", "x." * 500 + "org")
+    urls = [None, "none", *(f"https://{host}{path}" for host in hosts for path in ("", "/", "/123", "/25", "/casino"))]
+    pages = small_table(spark, [(url, "mine", 0) for url in urls * 2], "url string, rule string, domain int")
+    table = small_table(spark, [*rules, *rules, (None, "net", "/")], "verdict string, host string, path string")
+    from_list = judge_urls(pages, rules)
+    from_table = judge_urls(pages, table).select(from_list.columns)
+    assert sorted(from_table.collect(), key=repr) == sorted(from_list.collect(), key=repr)
