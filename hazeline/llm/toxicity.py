@@ -22,7 +22,7 @@ from hazeline.llm.batches import as_text, in_parts
 from hazeline.llm.folding import Folder
 from hazeline.llm.toxic_terms import SEED_EXCEPTIONS, SEED_TERMS
 from hazeline.operators.frames import small_table
-from hazeline.storage import stored
+from hazeline.storage import scratch
 from hazeline.tasks import share, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -121,17 +121,18 @@ def fit_lexicon(
     fold = in_parts(lambda texts: list(map(folder.fold, texts.to_pylist())), "string")
     labels = labelled.select(as_text(text_col).alias("text"), F.col(label_col).cast("boolean").alias("toxic")).dropna()
     texts = labels.withColumn("text", fold("text"))
-    texts = stored(texts.withColumn("size", F.octet_length("text")))
-    sizes = dict(texts.groupBy("toxic").agg(F.sum("size")).collect())
-    if not (sizes.get(True) and sizes.get(False)):
-        return seed
-
-    toxic_share = sizes[True] / (sizes[True] + sizes[False])
-    proposed = seed._replace(weights=dict.fromkeys(_proposals(texts, toxic_share, max_terms), 0.0) | seed.weights)
-    uses = stored(_different_uses(texts, proposed))
-    lexicon = proposed._replace(exceptions=sorted({*seed.exceptions, *_exceptions(uses, toxic_share, max_terms)}))
-    lexicon = lexicon._replace(weights=_weights(uses, lexicon, toxic_share))
-    return lexicon._replace(threshold=_best_threshold(texts, lexicon))
+    with scratch(labelled.sparkSession) as store:
+        texts = store(texts.withColumn("size", F.octet_length("text")))
+        sizes = dict(texts.groupBy("toxic").agg(F.sum("size")).collect())
+        if not (sizes.get(True) and sizes.get(False)):
+            return seed
+
+        toxic_share = sizes[True] / (sizes[True] + sizes[False])
+        proposed = seed._replace(weights=dict.fromkeys(_proposals(texts, toxic_share, max_terms), 0.0) | seed.weights)
+        uses = store(_different_uses(texts, proposed))
+        lexicon = proposed._replace(exceptions=sorted({*seed.exceptions, *_exceptions(uses, toxic_share, max_terms)}))
+        lexicon = lexicon._replace(weights=_weights(uses, lexicon, toxic_share))
+        return lexicon._replace(threshold=_best_threshold(texts, lexicon))
 
 
 def _of_each_text(spark: SparkSession, lexicon: Lexicon, method: Callable, returns: str) -> Callable[..., Column]:
