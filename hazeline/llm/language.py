@@ -88,7 +88,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
 
     A rejected text keeps its nearest language; ties go to the language that sorts first. A text without a letter
     is ``und``, scores 0 and is rejected. A model that had nothing to learn from calls every text ``und``, but has
-    no ground to reject one that has a letter.
+    no ground to reject one that has a letter. A text of any length is read whole, a stretch at a time.
     """
     nearest = _nearest(docs.sparkSession, model, as_text(text_col))
     return docs.withColumns({name: nearest[name] for name in ("lang_pred", "score", "rejected")})

@@ -63,6 +63,7 @@ def write_shards(rows: DataFrame, folder: str, n_shards: int, key_col: str = "do
 
     Rows with one key are ordered by a hash of their content, and repeated rows are all kept. Many tasks write
     each shard, and even the copies of a single row are parted. Input columns ``shard`` and ``slot`` are dropped.
+    A row is stored whole, however long its text.
     """
     rows = rows.drop("shard", "slot")
     order = [F.col("shard"), F.col(key_col), content_hash(rows)]

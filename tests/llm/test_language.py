@@ -1,5 +1,7 @@
+import math
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -53,6 +55,39 @@ def test_a_language_in_two_scripts_gets_a_centroid_for_each(spark, documents):
     assert min(row.score for row in identify_languages(unseen, single).collect()) < 0.75
 
 
+def test_scores_equal_cosines_of_plain_tf_idf_vectors(spark, documents):
+    def grams(text):
+        padded, places = f" {text} ", [n for n, letter in enumerate(text, 1) if letter != " "]
+        return Counter(gram for n in places for gram in (padded[n], padded[n - 1 : n + 1], padded[n - 1 : n + 2]))
+
+    def unit(weights):
+        return Counter({gram: weight / math.hypot(*weights.values()) for gram, weight in weights.items()})
+
+    def vector(text):
+        idf = {gram: 1 + math.log((1 + len(rows)) / (1 + frequencies[gram])) for gram in grams(text)}
+        return unit({gram: (1 + math.log(count)) * idf[gram] for gram, count in grams(text).items()})
+
+    rows = [("x", "abba cab"), ("x", "baa abc abc"), ("y", "cede dec"), ("y", "bed cede")]
+    rows += [("z", text) for lang, text in rows if lang == "y"]
+    frequencies = Counter(gram for _, text in rows for gram in grams(text))
+    centroids = {own: unit(sum((vector(text) for lang, text in rows if lang == own), Counter())) for own in "xy"}
+    texts = {"cab baba": "x", "deed": "y", "a bed cede": "y"}
+    cosines = [sum(weight * centroids[lang][gram] for gram, weight in vector(t).items()) for t, lang in texts.items()]
+
+    model = fit_languages(small_table(spark, rows, "lang string, text string"), centroids_per_language=1)
+    found = identify_languages(documents(list(texts)), model).collect()
+    assert [row.score for row in found] == pytest.approx(cosines, abs=1e-4)
+    # The languages y and z have the same texts, and the tie goes to the first.
+    assert [row.lang_pred for row in found] == list(texts.values())
+
+
+def test_held_out_documents_do_not_reach_the_model(spark, tmp_path):
+    held_out = [zlib.crc32(str(n).encode()) % 5 == 0 for n in range(30)]
+    rows = [(n, babble("xyz" if held else "abc", n), "hidden" if held else "seen") for n, held in enumerate(held_out)]
+    small_table(spark, rows, "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
+    assert any(held_out) and {row.lang_pred for row in document_languages(spark, str(tmp_path)).collect()} == {"seen"}
+
+
 def test_long_texts_are_counted_alike_in_stretches(monkeypatch):
     texts = ["", babble("abcé", 1), "7", babble("xyz", 2)]
     at_once = language._count_ngrams(texts)

@@ -77,5 +77,46 @@ def test_a_stopped_run_resumes_and_new_documents_start_it_over(spark, tmp_path,
     assert kept() == [2, 7] and ran == [0, 1, 1, 0, 1]
 
 
+def test_a_changed_stage_or_tokenizer_is_redone(spark, tmp_path, documents, monkeypatch):
+    def keep_all(spark, docs, sf_dir):
+        return docs
+
+    def keep_first(spark, docs, sf_dir):
+        return docs.where("doc_id = 0")
+
+    def tables_after(first_stage):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("kept", first_stage), ("tokens", corpus_pipeline.tokenize)])
+        corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
+        return [json.loads((tmp_path / "out" / f"{name}.json").read_text())["table"] for name in ("kept", "tokens")]
+
+    library = Tokenizer.from_file(default_tokenizer())
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    library.save(default_tokenizer())
+    documents(["a", "b"]).write.parquet(f"{tmp_path}/documents.parquet")
+    small_table(spark, [], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert tables_after(keep_all) == ["kept", "tokens"]
+    library.add_special_tokens(["<new>"])
+    library.save(default_tokenizer())
+    assert tables_after(keep_all) == ["kept", "tokens-2"]
+    assert tables_after(keep_first) == ["kept-2", "tokens-3"]
+
+
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("language_id", [None, 2, 2]),
+        ("near_dedup", [None, 0, 2]),
+        ("decontamination", [None, 0, 1, 2, 2]),
+        ("secret_scan", [None, 0, 1, 2, 2]),
+        ("bpe_encoding", [None, 0, 1, 2, 2]),
+    ],
+)
+def test_each_stage_on_nulls_and_a_very_long_text(spark, sample_dir, clean, name, kept):
+    rows = [(None, " ".join(clean[1:]) * 5, "en"), (0, None, "en"), (1, "", None), *[(2, clean[0], None)] * 2]
+    docs = small_table(spark, rows, "doc_id long, text string, lang string")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, sample_dir).collect()
+    assert sorted((row.doc_id for row in result), key=repr) == sorted(kept, key=repr)
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert run_on(spark, tmp_path, [], None) == [[]] * 5

@@ -53,9 +53,21 @@ def test_the_report_describes_every_stored_document(spark, sample_dir, sample):
     assert sorted(row[:4] for row in rows) == sorted(expected)
     assert {row.shard for row in rows} == set(range(24))
     assert all(row.grown_shard in (row.shard, 24) for row in rows)
+    assert sum(row.grown_shard == 24 for row in rows) == pytest.approx(len(rows) / 25, rel=0.5)
     assert_gapless(rows)
 
 
+def test_the_report_equals_plain_jumps_even_for_null_and_very_long_texts(spark, documents, tmp_path):
+    texts = [None, "", "é" * 2_000_000, *["text"] * 97]
+    docs = documents(texts)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    keys = [key % 2**64 for (key,) in docs.selectExpr("xxhash64(string(doc_id))").collect()]
+    records = zip([(text or "").encode() for text in texts], keys, strict=True)
+    expected = [(len(text) + 8, zlib.crc32(text), jump_one(key, 24), jump_one(key, 25)) for text, key in records]
+    rows = sorted(document_shards(spark, str(tmp_path)).collect())
+    assert [(row.size, row.text_crc32, row.shard, row.grown_shard) for row in rows] == expected
+
+
 def test_slots_follow_the_key_over_many_files_and_a_hot_key_is_parted(spark, documents, out_dir, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.files.maxRecordsPerFile", "20")
