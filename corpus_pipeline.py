@@ -2,11 +2,17 @@
 
 ``DATA_DIR`` holds the tables ``documents`` and ``benchmark``. Each stage works on all that the one before it kept,
 and is stored as Parquet, so that neither a lost executor nor a stopped run costs more than the stage under way.
+
+Every stage reads texts of any length whole and turns an empty table into an empty one. All but the last hand on the
+columns that they are given, whatever their names, with any nulls in them.
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
+from collections.abc import Callable
+from hashlib import sha256
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,28 +30,47 @@ from hazeline.storage import exists, join_path, new_run_folder, read_json, write
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter or are far from every language in the ``lang`` column."""
+    """Drop the documents that have no letter or are far from every language in the ``lang`` column.
+
+    A null or empty text has no letter. A document with a null ``lang`` teaches nothing but is judged like any other.
+    Repeated rows stay or go together, however long they are, and other columns are left alone.
+    """
     return drop_rejected(docs, fit_languages(docs))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    Whole texts are compared, and null and empty ones are copies of each other. A null id is the last choice, a hash
+    decides between equal ids, and a repeated row stays once. Other columns are left alone.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item."""
+    """Drop the documents that contain a benchmark item, or one with a few words changed, anywhere in their text.
+
+    Null and empty texts stay, repeated rows stay or go together, and other columns are left alone.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a marker. No document is dropped, and ``n_chars`` follows the new text."""
+    """Replace credentials of any length by a marker. No row is dropped, and a null text stays null.
+
+    If there is a column ``n_chars``, it follows the new text. Other columns are left alone.
+    """
     redacted = redact_secrets(docs, fit_secret_model(labelled_tokens(docs)))
+    if "n_chars" not in docs.columns:
+        return redacted
     return redacted.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's ``doc_id``, its token ``ids``, the text ``decoded`` from them, and ``n_tokens``."""
+    """Each document's ``doc_id``, its token ``ids``, the text ``decoded`` from them, and ``n_tokens``.
+
+    A null or empty text has no tokens, and a very long one is encoded in parallel. Repeated rows each get theirs.
+    """
     return bpe.encode(docs, default_tokenizer(), with_decoded=True).withColumn("n_tokens", F.size("ids").cast("long"))
 
 
@@ -62,14 +87,16 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     """Apply all stages to ``documents``, storing each in ``out_dir`` or in a new folder on shared storage.
 
     A finished stage leaves ``<name>.json``, with its table and the documents that it read and kept. A rerun on the
-    same ``out_dir`` goes on after the last finished stage, or starts over if the input files have changed. No table
-    is ever replaced: the first attempt writes ``<name>.parquet``, the next ``<name>-2.parquet``.
+    same ``out_dir`` goes on after the last finished stage, or starts over if the input files have changed. A stage
+    whose settings, code or tokenizer have changed is redone, and so are those after it. No table is ever replaced:
+    the first attempt writes ``<name>.parquet``, the next ``<name>-2.parquet``.
     """
     out_dir = out_dir or new_run_folder(spark)
     docs = read_table(spark, sf_dir, "documents")
-    inputs = [*map(Tables(spark, sf_dir).fingerprint, ("documents", "benchmark")), default_tokenizer()]
+    inputs = [Tables(spark, sf_dir).fingerprint(table) for table in ("documents", "benchmark")]
     n_read = docs.count()
     for name, stage in STAGES:
+        inputs = [*inputs, _recipe(spark, stage)]
         record_path = join_path(out_dir, f"{name}.json")
         record = read_json(spark, record_path)
         if record is None or record["inputs"] != inputs:
@@ -83,6 +110,14 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     return docs
 
 
+def _recipe(spark: SparkSession, stage: Callable) -> str:
+    """A digest of the stage and of the operator modules that it calls, which hold all of its settings."""
+    called = {inspect.getmodule(value) for value in inspect.getclosurevars(stage).globals.values()}
+    sources = sorted(inspect.getsource(module) for module in called if module and module.__package__ == bpe.__package__)
+    vocabulary = bpe.load_tokenizer(spark, default_tokenizer()).to_str() if stage is tokenize else None
+    return sha256(repr([inspect.getsource(stage), sources, vocabulary]).encode()).hexdigest()
+
+
 def _unused_table(spark: SparkSession, out_dir: str, name: str) -> str:
     attempts = (f"{name}-{attempt}" if attempt > 1 else name for attempt in count(1))
     return next(table for table in attempts if not exists(spark, join_path(out_dir, f"{table}.parquet")))
