@@ -45,7 +45,9 @@ def as_layers(parameters: np.ndarray, sizes: Sequence[int]) -> list[Layer]:
 def _activations(layers: Sequence[Layer], x: np.ndarray) -> list[np.ndarray]:
     values = [x]
     for weights, biases in layers[:-1]:
-        values.append(np.maximum(values[-1] @ weights + biases, 0))
+        sums = values[-1] @ weights
+        sums += biases
+        values.append(np.maximum(sums, 0, out=sums))
     weights, biases = layers[-1]
     return [*values, values[-1] @ weights + biases]
 
@@ -54,15 +56,17 @@ def predict(layers: Sequence[Layer], x: np.ndarray) -> np.ndarray:
     return _activations(layers, x)[-1][:, 0]
 
 
-def gradient(layers: Sequence[Layer], x: np.ndarray, y: np.ndarray, into: Sequence[Layer]) -> None:
-    """Write the gradient of the mean squared error into layers of the same shapes."""
+def gradient(layers: Sequence[Layer], x: np.ndarray, y: np.ndarray, into: Sequence[Layer]) -> np.ndarray:
+    """Write the gradient of the mean squared error into layers of the same shapes, and give the predictions."""
     *values, output = _activations(layers, x)
     delta = (output - y[:, None]) * (2 / len(y))
     for depth in reversed(range(len(layers))):
         np.matmul(values[depth].T, delta, out=into[depth][0])
         delta.sum(axis=0, out=into[depth][1])
         if depth:
-            delta = (delta @ layers[depth][0].T) * (values[depth] > 0)
+            delta = delta @ layers[depth][0].T
+            delta *= values[depth] > 0
+    return output[:, 0]
 
 
 class Adam:

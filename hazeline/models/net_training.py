@@ -24,7 +24,7 @@ from hazeline.models.shards import deal
 from hazeline.models.split import SEED, is_held_out
 from hazeline.operators.frames import small_table
 from hazeline.schema import TARGET
-from hazeline.tasks import ship_with_tasks
+from hazeline.tasks import share, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -92,12 +92,15 @@ def _descend(
     width = len(shards.columns)
     packed = shards.mapInArrow(_packed_blocks, "block binary")
     blocks = packed.rdd.map(lambda row: np.frombuffer(row.block).reshape(-1, width)).cache()
+    # Sent once, so that a step carries only the weights and not the code.
+    block_sums = share(shards.sparkSession, _block_sums)
     adam = Adam(initial_parameters(sizes, recipe.seed), recipe.weight_decay)
     n_steps, error_sums = recipe.passes * recipe.batches, []
     try:
         for step in range(n_steps + 1):
             batch_no = step % recipe.batches
-            sums = blocks.map(partial(_block_sums, adam.parameters, sizes, batch_no)).treeReduce(np.add, depth=3)
+            of_block = partial(lambda *arguments: block_sums.value(*arguments), adam.parameters, sizes, batch_no)
+            sums = blocks.map(of_block).treeReduce(np.add, depth=3)
             if step and not batch_no:
                 error_sums.append(sums[-4:].reshape(2, 2))
             if step < n_steps:
@@ -119,11 +122,13 @@ def _block_sums(parameters: np.ndarray, sizes: Sequence[int], batch_no: int, blo
     """The summed gradient of the block's rows in one batch. With the first batch, the errors of all rows follow."""
     x, y, batch = block[:, :-2], block[:, -2], block[:, -1]
     layers, sums, chosen = as_layers(parameters, sizes), np.zeros(len(parameters) + 4), batch == batch_no
+    predicted = np.empty(len(block))
     if chosen.any():
-        gradient(layers, x[chosen], y[chosen], as_layers(sums, sizes))
+        predicted[chosen] = gradient(layers, x[chosen], y[chosen], as_layers(sums, sizes))
         sums *= chosen.sum()
     if not batch_no:
-        misses, validates = np.abs(predict(layers, x) - y), batch == _VALIDATION
+        predicted[~chosen] = predict(layers, x[~chosen])
+        misses, validates = np.abs(predicted - y), batch == _VALIDATION
         sums[-4:] = [np.sum(misses[part] ** power) for part in (~validates, validates) for power in (2, 1)]
     return sums
 
