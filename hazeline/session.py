@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import sys
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -19,16 +21,33 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Training runs thousands of short jobs, and each sets aside a whole block to broadcast its task.
+    "spark.broadcast.blockSize": "512k",
     # A whole job compiles more than the default hundred classes, and a recompiled class starts out slow again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column makes plans with dozens of measures slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# This saves each Python task some 20 ms. A cluster's temporary folders may have paths too long for such a socket.
+LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"} if sys.platform == "linux" else {}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session; leave ``master`` out under ``spark-submit``."""
-    builder = SparkSession.builder.appName("hazeline").config(map={**SETTINGS, **(settings or {})})
+    local = LOCAL_SETTINGS if master and master.startswith("local") else {}
+    builder = SparkSession.builder.appName("hazeline").config(map={**SETTINGS, **local, **(settings or {})})
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+@contextmanager
+def overridden(spark: SparkSession, setting: str, value: str | int) -> Iterator[None]:
+    """Give one of the session's settings another value for the length of a block."""
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from hazeline.operators.frames import observed
 from hazeline.schema import CORE_MEASURES
+from hazeline.session import overridden
 from hazeline.sinks.outputs import Outputs, replacing
 from hazeline.sources.tables import Tables
 from hazeline.storage import join_path, read_json, write_json
@@ -22,6 +23,7 @@ from hazeline.streaming.runner import run_stream
 # Event time is a reading's date as written, free of any zone. It counts from year 1, since a watermark starts at zero.
 _FIRST_DAY = "0001-01-01"
 _MICROS_PER_DAY = 24 * 3600 * 10**6
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def closed_days(readings: DataFrame, wait_days: int = 2) -> DataFrame:
@@ -118,7 +120,11 @@ class _Feed:
         return self.out.spark.read.schema(self._days.schema).parquet(self._table)
 
     def _run(self) -> None:
-        run_stream(self._days.writeStream.format("parquet").option("path", self._table), self.out, "closed_days", None)
+        """Adaptive execution does not merge a stream's partitions, so the small state gets just one for each core."""
+        spark, writer = self.out.spark, self._days.writeStream.format("parquet").option("path", self._table)
+        partitions = min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism)
+        with overridden(spark, _PARTITIONS, partitions):
+            run_stream(writer, self.out, "closed_days", None)
 
     def _run_empty_batch(self) -> None:
         """A load's watermark acts only in the batch after it. Spark adds that batch itself, but not after a restart."""
