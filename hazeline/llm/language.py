@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from hazeline.llm.batches import as_text, in_parts, parts, run_starts
 from hazeline.llm.characters import MARK, characters
 from hazeline.llm.samples import bounded_sample
+from hazeline.operators.frames import small_table
+from hazeline.operators.joins import sparse_left_join
+from hazeline.storage import materialize, scratch
 from hazeline.tasks import share, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -60,8 +63,67 @@ def fit_languages(
     and rejection floors come from all rows. A floor lies the share ``tolerance`` below the mean cosine of the
     language's texts of similar size, and at least four standard deviations below it.
     """
+    rows = _teaching_rows(labelled, text_col, label_col)
+    model = _fit_centroids(rows, centroids_per_language, max_fit_rows)
+    scores = rows.select("lang", _nearest(rows.sparkSession, model, F.col("text")).alias("nearest"))
+    return model._replace(floors=_floors(scores.select("lang", "nearest.*"), model.languages, tolerance))
+
+
+def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+    """Add ``lang_pred``, the cosine ``score`` from 0 to 1, and whether the text is ``rejected``.
+
+    A rejected text keeps its nearest language; ties go to the language that sorts first. A text without a letter
+    is ``und``, scores 0 and is rejected. A model that had nothing to learn from calls every text ``und``, but has
+    no ground to reject one that has a letter. A text of any length is read whole, a stretch at a time.
+    """
+    nearest = _nearest(docs.sparkSession, model, as_text(text_col))
+    return docs.withColumns({name: nearest[name] for name in ("lang_pred", "score", "rejected")})
+
+
+def drop_rejected(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+    """The rows that :func:`identify_languages` does not reject, with their columns unchanged."""
+    return docs.where(~_nearest(docs.sparkSession, model, as_text(text_col))["rejected"])
+
+
+def drop_unknown_languages(
+    docs: DataFrame,
+    *,
+    centroids_per_language: int = 4,
+    max_fit_rows: int = 1000,
+    tolerance: float = 0.5,
+    text_col: str = "text",
+    label_col: str = "lang",
+) -> DataFrame:
+    """The rows of ``drop_rejected(docs, fit_languages(docs))``, for a corpus that is judged by its own labels.
+
+    Each text meets the centroids only once: its stored cosine first helps to set the floors and is then held against
+    them. Rejected texts are found again by their digests, and only those that may be among them are ever shuffled.
+    """
+    spark, digest = docs.sparkSession, F.sha2(as_text(text_col), 256).alias("digest")
+    model = _fit_centroids(_teaching_rows(docs, text_col, label_col), centroids_per_language, max_fit_rows)
+    label, nearest = F.col(label_col).cast("string"), _nearest(spark, model, as_text(text_col))
+    with scratch(spark) as store:
+        scores = store(docs.select(digest, label.alias("lang"), nearest.alias("nearest")))
+        scores = scores.select("digest", "lang", "nearest.*")
+        floors = [
+            (language, size_class, float(np.interp(size_class, *curve)))
+            for language, curve in _floors(scores, model.languages, tolerance).items()
+            for size_class in range(N_FEATURES.bit_length() + 1)
+        ]
+        floors = F.broadcast(small_table(spark, floors, "lang_pred string, size_class int, floor double"))
+        rejected = scores.join(floors, ["lang_pred", "size_class"], "left").where("rejected OR score <= floor")
+        rejected = materialize(rejected.select("digest", F.lit(True).alias("goes")).distinct())
+    rows = docs.select(digest, F.struct("*").alias("row"))
+    return sparse_left_join(rows, rejected, ["digest"]).where("goes IS NULL").select("row.*")
+
+
+def _teaching_rows(labelled: DataFrame, text_col: str, label_col: str) -> DataFrame:
     rows = labelled.select(F.col(label_col).cast("string").alias("lang"), as_text(text_col).alias("text"))
-    rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    return rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+
+
+def _fit_centroids(rows: DataFrame, centroids_per_language: int, max_fit_rows: int) -> LanguageModel:
+    """A model that has no floors yet."""
     n_texts, n_languages = rows.agg(F.count("*"), F.count_distinct("lang")).first()
     if n_languages * centroids_per_language > MAX_CENTROIDS:
         raise ValueError(f"{n_languages} languages need more than {MAX_CENTROIDS} centroids")
@@ -79,24 +141,7 @@ def fit_languages(
     )
     found = sorted(clustered.collect())
     centroids = np.frombuffer(b"".join(row.centroid for row in found), np.float32).reshape(-1, N_FEATURES)
-    model = LanguageModel(idf, [row.lang for row in found], np.ascontiguousarray(centroids.T), {})
-    return model._replace(floors=_floors(rows, model, tolerance))
-
-
-def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """Add ``lang_pred``, the cosine ``score`` from 0 to 1, and whether the text is ``rejected``.
-
-    A rejected text keeps its nearest language; ties go to the language that sorts first. A text without a letter
-    is ``und``, scores 0 and is rejected. A model that had nothing to learn from calls every text ``und``, but has
-    no ground to reject one that has a letter. A text of any length is read whole, a stretch at a time.
-    """
-    nearest = _nearest(docs.sparkSession, model, as_text(text_col))
-    return docs.withColumns({name: nearest[name] for name in ("lang_pred", "score", "rejected")})
-
-
-def drop_rejected(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """The rows that :func:`identify_languages` does not reject, with their columns unchanged."""
-    return docs.where(~_nearest(docs.sparkSession, model, as_text(text_col))["rejected"])
+    return LanguageModel(idf, [row.lang for row in found], np.ascontiguousarray(centroids.T), {})
 
 
 def _nearest(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
@@ -117,14 +162,13 @@ def _judge(model: LanguageModel, features: np.ndarray, values: np.ndarray) -> tu
     return language, score, bool(score <= floor), size_class
 
 
-def _floors(rows: DataFrame, model: LanguageModel, tolerance: float) -> dict[str, tuple[list[float], list[float]]]:
+def _floors(scores: DataFrame, languages: list[str], tolerance: float) -> dict[str, tuple[list[float], list[float]]]:
     """Texts that are nearest to another language than their label's are left out as mislabelled."""
-    nearest = _nearest(rows.sparkSession, model, F.col("text"))
-    own_score = F.when(nearest["lang_pred"] == F.col("lang"), nearest["score"])
-    scores = rows.select("lang", nearest["size_class"].alias("size_class"), own_score.alias("score"))
-    floor = F.avg("score") - F.greatest(tolerance * F.avg("score"), 4 * F.stddev_pop("score"))
-    floors = {language: ([0], [0.0]) for language in model.languages}
-    for language, size_class, cosine in sorted(scores.groupBy("lang", "size_class").agg(F.round(floor, 4)).collect()):
+    own_score = F.when(F.col("lang_pred") == F.col("lang"), F.col("score"))
+    floor = F.avg(own_score) - F.greatest(tolerance * F.avg(own_score), 4 * F.stddev_pop(own_score))
+    by_size = scores.groupBy("lang_pred", "size_class").agg(F.round(floor, 4))
+    floors = {language: ([0], [0.0]) for language in languages}
+    for language, size_class, cosine in sorted(by_size.collect()):
         if cosine is not None and size_class:
             floors[language][0].append(size_class)
             floors[language][1].append(max(0.0, cosine))

@@ -8,7 +8,7 @@ import pytest
 
 from hazeline.llm import language
 from hazeline.llm.jobs import document_languages, read_table
-from hazeline.llm.language import drop_rejected, fit_languages, identify_languages
+from hazeline.llm.language import drop_rejected, drop_unknown_languages, fit_languages, identify_languages
 from hazeline.operators.frames import small_table
 
 
@@ -44,6 +44,18 @@ def test_texts_without_letters_and_foreign_texts_are_rejected(documents, model,
     assert drop_rejected(docs, model).collect() == docs.collect()[5:]
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_judging_a_corpus_in_one_pass_equals_fitting_and_then_dropping(spark, sample, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    known = [(doc["text"], doc["lang"]) for doc in sample("documents")]
+    odd = [(None, "en"), ("", None), ("12 3", "de"), (babble("жщюяфы", 0), None), (babble("qxjkwzvyfp", 0), None)]
+    rows = [*known, *odd, *odd, known[0], (known[1][0] * 300, None)]
+    docs = small_table(spark, rows, "text string, lang string").selectExpr("*", "1 AS digest", "2 AS row", "3 AS goes")
+    kept = drop_unknown_languages(docs).collect()
+    assert Counter(kept) == Counter(drop_rejected(docs, fit_languages(docs)).collect())
+    assert len(kept) > 0.98 * len(known) and not {row[:2] for row in kept} & set(odd)
+
+
 def test_a_language_in_two_scripts_gets_a_centroid_for_each(spark, documents):
     styles = [("two", "abcde"), ("two", "абвгд"), ("two", "abcde"), ("one", "vwxyz")]
     rows = [(lang, babble(letters, seed)) for seed, (lang, letters) in enumerate(styles * 15)]
@@ -101,3 +113,5 @@ def test_nothing_to_learn_from(documents):
     assert identify_languages(documents([]), model).collect() == []
     rows = identify_languages(documents(["word", "1"]), model).collect()
     assert [row[2:] for row in rows] == [("und", 0.0, False), ("und", 0.0, True)]
+    unlabelled = documents(["word", "1"]).selectExpr("*", "string(NULL) AS lang")
+    assert [row.text for row in drop_unknown_languages(unlabelled).collect()] == ["word"]
