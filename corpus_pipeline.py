@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from hazeline.llm import bpe
 from hazeline.llm.decontamination import drop_contaminated
 from hazeline.llm.jobs import default_tokenizer, read_table
-from hazeline.llm.language import drop_rejected, fit_languages
+from hazeline.llm.language import drop_unknown_languages
 from hazeline.llm.secret_scan import fit_secret_model, labelled_tokens, redact_secrets
 from hazeline.llm.simhash import drop_near_duplicates
 from hazeline.session import build_session
@@ -35,7 +35,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     A null or empty text has no letter. A document with a null ``lang`` teaches nothing but is judged like any other.
     Repeated rows stay or go together, however long they are, and other columns are left alone.
     """
-    return drop_rejected(docs, fit_languages(docs))
+    return drop_unknown_languages(docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
