@@ -62,7 +62,7 @@ def build_parser(jobs: Mapping[str, Job], program: str) -> argparse.ArgumentPars
             elif isinstance(default, tuple) and isinstance(default[0], int):
                 command.add_argument(flag, type=int, nargs="+", default=default, help="default: %(default)s")
             elif default is None and option != "out_dir":
-                command.add_argument(flag)
+                command.add_argument(flag, type=int if parameter.annotation == "int | None" else str)
     return parser
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from datetime import date, timedelta
 from itertools import count, takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.operators.frames import observed
@@ -18,7 +18,7 @@ from hazeline.session import overridden
 from hazeline.sinks.outputs import Outputs, replacing
 from hazeline.sources.tables import Tables
 from hazeline.storage import join_path, read_json, write_json
-from hazeline.streaming.runner import run_stream
+from hazeline.streaming.runner import run_stream, set_aside
 
 # Event time is a reading's date as written, free of any zone. It counts from year 1, since a watermark starts at zero.
 _FIRST_DAY = "0001-01-01"
@@ -40,20 +40,25 @@ def closed_days(readings: DataFrame, wait_days: int = 2) -> DataFrame:
 
 
 def stream_watermarked_days(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, wait_days: int = 2
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, wait_days: int = 2, max_lead_days: int | None = None
 ) -> DataFrame:
     """Append each city's daily means to a table once, when readings from two days after that day's end have come.
 
     Each month's deliveries are one load and one micro-batch, so what is late does not depend on the table's files.
     A rerun on the same ``out_dir`` resumes, and takes what was delivered after the last day that it knows; a day's
-    deliveries must therefore appear in the table together. The report counts the late and the undated readings.
+    deliveries must therefore appear in the table together.
+
+    One monitor whose clock runs far ahead would close every day for all cities. With ``max_lead_days``, a reading
+    dated more than so many days after its delivery is ``ahead`` and takes no part. The report counts such readings
+    and the ``late`` and ``undated`` ones, and the table ``closed_days_left_out`` keeps each with that ``reason``.
     """
     readings = Tables(spark, data_dir).readings
-    feed = _Feed(Outputs(spark, out_dir), readings.select("city", "ts", *CORE_MEASURES).limit(0), wait_days)
+    feed = _Feed(Outputs(spark, out_dir), _inbox_rows(readings, F.lit("")).limit(0), wait_days)
     feed.catch_up()
     for first, last in _monthly_loads(readings, feed.delivered_through):
-        feed.add(readings.where(F.col("delivered_on").between(first, last)), last)
-    totals = {name: sum(load[name] for load in feed.loads) for name in ("readings", "undated", "late")}
+        feed.add(readings.where(F.col("delivered_on").between(first, last)), last, max_lead_days)
+    counted = ["readings", "undated", "late", *(["ahead"] if any("ahead" in load for load in feed.loads) else [])]
+    totals = {name: sum(load.get(name, 0) for load in feed.loads) for name in counted}
     feed.out.report("closed_days", {"loads": len(feed.loads), **totals, "first_open_day": feed.first_open_day})
     return feed.published()
 
@@ -65,6 +70,10 @@ def _monthly_loads(readings: DataFrame, after: str) -> list[tuple[str, str]]:
     return sorted((str(first), str(last)) for _, first, last in months)
 
 
+def _inbox_rows(readings: DataFrame, reason: Column) -> DataFrame:
+    return readings.select("city", "station_id", "ts", "delivered_on", *CORE_MEASURES, reason.alias("reason"))
+
+
 class _Feed:
     """Hands loads to the stream through an inbox, one at a time and only while the stream is stopped.
 
@@ -79,7 +88,7 @@ class _Feed:
         if any(load["wait_days"] != wait_days for load in self.loads):
             raise FileExistsError(f"{self._table} was begun with another wait; start over in a new output folder")
         stream = out.spark.readStream.schema(no_readings.schema).parquet(join_path(self._inbox, "load-*"))
-        self._days = closed_days(stream, wait_days)
+        self._days = closed_days(stream.where("reason IS DISTINCT FROM 'ahead'"), wait_days)
 
     @property
     def delivered_through(self) -> str:
@@ -96,17 +105,23 @@ class _Feed:
             self._run()
             self._run_empty_batch()
 
-    def add(self, load: DataFrame, delivered_through: str) -> None:
+    def add(self, load: DataFrame, delivered_through: str, max_lead_days: int | None) -> None:
         """Take in one load. Its readings are counted as it is written, since Spark counts late groups, not rows."""
         day = F.col("ts").cast("date")
+        faults = {"undated": day.isNull(), "late": day < F.lit(self.first_open_day)}
+        if max_lead_days is not None:
+            faults["ahead"] = F.datediff(day, "delivered_on") > max_lead_days
+        reason = F.coalesce(*[F.when(applies, name) for name, applies in faults.items()])
         counted, counts = observed(
-            load.select(*self._no_readings.columns),
+            _inbox_rows(load, reason),
             readings=F.count("*"),
-            undated=F.count_if(day.isNull()),
-            late=F.count_if(day < F.lit(self.first_open_day)),
-            latest_day=F.max(day).cast("string"),
+            latest_day=F.max(F.when(F.col("reason").isNull(), day)).cast("string"),
+            **{name: F.count_if(F.col("reason") == name) for name in faults},
         )
-        replacing(counted).parquet(join_path(self._inbox, f"load-{len(self.loads)}"))
+        folder = join_path(self._inbox, f"load-{len(self.loads)}")
+        replacing(counted).parquet(folder)
+        left_out = self.out.spark.read.schema(counted.schema).parquet(folder).where("reason IS NOT NULL")
+        set_aside(self.out, "closed_days_left_out", len(self.loads), left_out)
         record = counts.get | {"delivered_through": delivered_through, "wait_days": self._wait_days}
         write_json(self.out.spark, self._record_path(len(self.loads)), record)
         self.loads.append(record)

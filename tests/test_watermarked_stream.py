@@ -32,6 +32,7 @@ PUBLISHED = [
     ("A", date(2024, 1, 27), 3, 10.0),
     ("A", date(2024, 1, 28), 2, 30.0),
 ]
+LEFT_OUT = [("A", 99.0, "undated"), ("A", 900.0, "late"), ("A", 900.0, "late"), ("a", 900.0, "late")]
 
 
 @pytest.fixture(autouse=True)
@@ -39,6 +40,10 @@ def few_state_partitions(configure):
     configure("spark.sql.shuffle.partitions", "2")
 
 
+def left_out(spark, out_dir):
+    return spark.read.parquet(f"{out_dir}/closed_days_left_out.parquet").select("city", "pm25", "reason")
+
+
 def test_days_close_once_and_leave_the_state(spark, data, out_dir, configure):
     configure("spark.sql.session.timeZone", "Asia/Kolkata")
     first = stream_watermarked_days(spark, data.add("station_readings", JANUARY).path, out_dir)
@@ -63,6 +68,16 @@ def test_a_stop_while_a_load_is_handed_over(spark, data, out_dir, completed):
         stream_watermarked_days(spark, data.path, out_dir)
     assert_matches_sql(stream_watermarked_days(spark, data.path, out_dir), WATERMARKED_DAYS, data.path)
     assert report(out_dir, "closed_days")["readings"] == 12
+    assert_same_rows(left_out(spark, out_dir), LEFT_OUT)
+
+
+def test_a_clock_that_runs_ahead_closes_no_days(spark, data, out_dir):
+    data.add("station_readings", [*JANUARY, reading("Fast", "2031-01-01 00:00", "2024-01-29", pm25=7), *FEBRUARY])
+    days = stream_watermarked_days(spark, data.path, out_dir, max_lead_days=1)
+    assert_same_rows(days.select(days.columns[:4]), PUBLISHED)
+    assert_same_rows(left_out(spark, out_dir), [*LEFT_OUT, ("Fast", 7.0, "ahead")])
+    counts = {"loads": 2, "readings": 13, "undated": 1, "late": 3, "ahead": 1, "first_open_day": "2024-01-30"}
+    assert report(out_dir, "closed_days") == counts
 
 
 def test_a_stop_between_a_load_and_the_batch_that_closes_its_days(spark, data, out_dir, configure, monkeypatch):
