@@ -30,6 +30,19 @@ SELECT city, obs_date, count(*) AS readings, {each("avg({c}) AS {c}", CORE_MEASU
 FROM dated JOIN loads USING (load)
 WHERE obs_date + 1 <= last_watermark AND coalesce(obs_date + 1 > watermark_before, true) GROUP BY ALL"""
 
+POLLUTION_EPISODES = f"""
+SELECT *, {aqi("peak_pm25")} AS peak_aqi, {band("round(peak_pm25, 9)", PM25_LIMITS, CATEGORIES)} AS peak_category
+FROM (
+    SELECT city, min(obs_date) AS first_day, max(obs_date) AS last_day, count(*) AS days, avg(pm25) AS mean_pm25,
+        max(pm25) AS peak_pm25
+    FROM (
+        SELECT *, obs_date - (row_number() OVER (PARTITION BY city ORDER BY obs_date))::INT AS run
+        FROM ({WATERMARKED_DAYS}) WHERE round(pm25, 9) > 90)
+    GROUP BY city, run)
+WHERE last_day + 2 <= (SELECT max(ts) - INTERVAL 48 HOURS FROM station_readings)"""
+
+WATERMARKED_FIRE_COUNTS = f"SELECT * FROM ({DAILY_FIRE_COUNTS}) QUALIFY acq_date + 1 <= max(acq_date) OVER () - 2"
+
 READING_AQI = f"""
 SELECT city, station_id, ts, pm25, {aqi("pm25")} AS aqi, {band("pm25", PM25_LIMITS, CATEGORIES)} AS aqi_category
 FROM ({READINGS})"""

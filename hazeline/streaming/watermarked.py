@@ -6,6 +6,7 @@ to its table as it closes, so whoever reads the table never has to look at a row
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from datetime import date, timedelta
 from itertools import count, takewhile
 
@@ -14,16 +15,13 @@ from pyspark.sql import functions as F
 
 from hazeline.operators.frames import observed
 from hazeline.schema import CORE_MEASURES
-from hazeline.session import overridden
 from hazeline.sinks.outputs import Outputs, replacing
 from hazeline.sources.tables import Tables
 from hazeline.storage import join_path, read_json, write_json
-from hazeline.streaming.runner import run_stream, set_aside
+from hazeline.streaming.event_days import FIRST_DAY, append_final_rows, by_day, day_of_window
+from hazeline.streaming.runner import set_aside
 
-# Event time is a reading's date as written, free of any zone. It counts from year 1, since a watermark starts at zero.
-_FIRST_DAY = "0001-01-01"
-_MICROS_PER_DAY = 24 * 3600 * 10**6
-_PARTITIONS = "spark.sql.shuffle.partitions"
+Summary = Callable[..., DataFrame]
 
 
 def closed_days(readings: DataFrame, wait_days: int = 2) -> DataFrame:
@@ -31,12 +29,9 @@ def closed_days(readings: DataFrame, wait_days: int = 2) -> DataFrame:
 
     A day closes once any reading is ``wait_days`` past its end. Later readings for it, and undated ones, are dropped.
     """
-    clock = F.timestamp_micros(F.expr(f"unix_date(date(ts)) - unix_date(DATE '{_FIRST_DAY}')") * _MICROS_PER_DAY)
-    dated = readings.where("ts IS NOT NULL").withColumn("clock", clock).withWatermark("clock", f"{wait_days} days")
     means = [F.avg(measure).alias(measure) for measure in CORE_MEASURES]
-    days = dated.groupBy("city", F.window("clock", "1 day")).agg(F.count("*").alias("readings"), *means)
-    obs_date = F.expr(f"DATE '{_FIRST_DAY}' + int(unix_micros(window.start) div {_MICROS_PER_DAY})")
-    return days.select("city", obs_date.alias("obs_date"), "readings", *CORE_MEASURES)
+    days = by_day(readings, "ts", wait_days, "city").agg(F.count("*").alias("readings"), *means)
+    return days.select("city", day_of_window().alias("obs_date"), "readings", *CORE_MEASURES)
 
 
 def stream_watermarked_days(
@@ -52,14 +47,24 @@ def stream_watermarked_days(
     dated more than so many days after its delivery is ``ahead`` and takes no part. The report counts such readings
     and the ``late`` and ``undated`` ones, and the table ``closed_days_left_out`` keeps each with that ``reason``.
     """
-    readings = Tables(spark, data_dir).readings
-    feed = _Feed(Outputs(spark, out_dir), _inbox_rows(readings, F.lit("")).limit(0), wait_days)
+    readings, out = Tables(spark, data_dir).readings, Outputs(spark, out_dir)
+    return publish_by_load(readings, out, "closed_days", closed_days, {"wait_days": wait_days}, max_lead_days)
+
+
+def publish_by_load(
+    readings: DataFrame, out: Outputs, name: str, summary: Summary, settings: Mapping, max_lead_days: int | None
+) -> DataFrame:
+    """Pass the loads that are new through ``summary(stream, **settings)``, and give the table that it appends to.
+
+    The ``settings`` include ``wait_days``, and must stay the same for as long as the table is continued.
+    """
+    feed = _Feed(out, name, _inbox_rows(readings, F.lit("")).limit(0), summary, settings)
     feed.catch_up()
     for first, last in _monthly_loads(readings, feed.delivered_through):
         feed.add(readings.where(F.col("delivered_on").between(first, last)), last, max_lead_days)
     counted = ["readings", "undated", "late", *(["ahead"] if any("ahead" in load for load in feed.loads) else [])]
     totals = {name: sum(load.get(name, 0) for load in feed.loads) for name in counted}
-    feed.out.report("closed_days", {"loads": len(feed.loads), **totals, "first_open_day": feed.first_open_day})
+    out.report(name, {"loads": len(feed.loads), **totals, "first_open_day": feed.first_open_day})
     return feed.published()
 
 
@@ -80,24 +85,25 @@ class _Feed:
     A load counts once its record is written, after its files. Spark's checkpoint and file sink do the rest.
     """
 
-    def __init__(self, out: Outputs, no_readings: DataFrame, wait_days: int):
-        self.out, self._no_readings, self._wait_days = out, no_readings, wait_days
-        self._inbox, self._table = out.claim("closed_days_inbox"), out.claim("closed_days.parquet")
+    def __init__(self, out: Outputs, name: str, no_readings: DataFrame, summary: Summary, settings: Mapping):
+        self.out, self._name, self._no_readings, self._settings = out, name, no_readings, settings
+        self._inbox, self._table = out.claim(f"{name}_inbox"), out.claim(f"{name}.parquet")
         records = (read_json(out.spark, self._record_path(number)) for number in count())
         self.loads: list[dict] = list(takewhile(bool, records))
-        if any(load["wait_days"] != wait_days for load in self.loads):
-            raise FileExistsError(f"{self._table} was begun with another wait; start over in a new output folder")
+        for setting, value in settings.items():
+            if any(load[setting] != value for load in self.loads):
+                raise FileExistsError(f"{self._table} was begun with another {setting}; use a new output folder")
         stream = out.spark.readStream.schema(no_readings.schema).parquet(join_path(self._inbox, "load-*"))
-        self._days = closed_days(stream.where("reason IS DISTINCT FROM 'ahead'"), wait_days)
+        self._rows = summary(stream.where("reason IS DISTINCT FROM 'ahead'"), **settings)
 
     @property
     def delivered_through(self) -> str:
-        return self.loads[-1]["delivered_through"] if self.loads else _FIRST_DAY
+        return self.loads[-1]["delivered_through"] if self.loads else FIRST_DAY
 
     @property
     def first_open_day(self) -> str | None:
         latest = max(filter(None, [load["latest_day"] for load in self.loads]), default=None)
-        return latest and str(date.fromisoformat(latest) - timedelta(self._wait_days))
+        return latest and str(date.fromisoformat(latest) - timedelta(self._settings["wait_days"]))
 
     def catch_up(self) -> None:
         """Finish whatever a stopped run left undone."""
@@ -121,8 +127,8 @@ class _Feed:
         folder = join_path(self._inbox, f"load-{len(self.loads)}")
         replacing(counted).parquet(folder)
         left_out = self.out.spark.read.schema(counted.schema).parquet(folder).where("reason IS NOT NULL")
-        set_aside(self.out, "closed_days_left_out", len(self.loads), left_out)
-        record = counts.get | {"delivered_through": delivered_through, "wait_days": self._wait_days}
+        set_aside(self.out, f"{self._name}_left_out", len(self.loads), left_out)
+        record = counts.get | {"delivered_through": delivered_through, **self._settings}
         write_json(self.out.spark, self._record_path(len(self.loads)), record)
         self.loads.append(record)
         self._run()
@@ -132,14 +138,10 @@ class _Feed:
     def published(self) -> DataFrame:
         if not self.loads:
             self._run_empty_batch()
-        return self.out.spark.read.schema(self._days.schema).parquet(self._table)
+        return self.out.spark.read.schema(self._rows.schema).parquet(self._table)
 
     def _run(self) -> None:
-        """Adaptive execution does not merge a stream's partitions, so the small state gets just one for each core."""
-        spark, writer = self.out.spark, self._days.writeStream.format("parquet").option("path", self._table)
-        partitions = min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism)
-        with overridden(spark, _PARTITIONS, partitions):
-            run_stream(writer, self.out, "closed_days", None)
+        append_final_rows(self._rows, self.out, self._name)
 
     def _run_empty_batch(self) -> None:
         """A load's watermark acts only in the batch after it. Spark adds that batch itself, but not after a restart."""
