@@ -17,11 +17,12 @@ from hazeline.llm.language import LanguageModel
 from hazeline.llm.lstm import BiLstm
 from hazeline.llm.secret_scan import Format, SecretModel
 from hazeline.llm.toxicity import Lexicon
+from hazeline.llm.whitening import Centre, Whitener, Whitening
 from hazeline.storage import exists, read_json, write_json
 
-Model = TypeVar("Model", BiLstm, LanguageModel, Lexicon, SecretModel)
+Model = TypeVar("Model", BiLstm, LanguageModel, Lexicon, SecretModel, Whitening)
 
-_RECORDS = {kind.__name__: kind for kind in (dict, Automaton, BiLstm, Format, LanguageModel, Lexicon, SecretModel)}
+_RECORDS = {kind.__name__: kind for kind in (*Model.__constraints__, dict, Automaton, Centre, Format, Whitener)}
 
 
 def save_model(spark: SparkSession, model: Model, file: str) -> None:

@@ -21,13 +21,15 @@ from pyspark.sql.types import DataType
 
 from hazeline.operators.frames import small_table
 from hazeline.operators.joins import salted_join
-from hazeline.storage import stored
+from hazeline.storage import scratch, stored
 from hazeline.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 # The covariance matrix is collected, and takes 128 MB at this length.
 MAX_DIMENSIONS = 4096
+STEPS_PER_UNIT = 64
+ORIGIN = 1_000_000
 
 _MAX_LONG = 2**63 - 1
 # Rows find their distinct vector again by a 128-bit digest, so that the join moves no vectors.
@@ -69,13 +71,28 @@ class Whitener(NamedTuple):
         return self.centre.offsets(x) @ self.axes / np.sqrt(self.variances)
 
 
+class Whitening(NamedTuple):
+    """All that it takes to whiten later vectors, such as queries, alike: the grid and a whitener for each length."""
+
+    steps_per_unit: int
+    origin: int
+    whiteners: list[Whitener]
+
+    def of_length(self, length: int) -> Whitener:
+        for whitener in self.whiteners:
+            if len(whitener.centre.sums) == length:
+                return whitener
+        raise ValueError(f"the whitening was not fitted on vectors of {length} entries")
+
+
 def whiten(
     rows: DataFrame,
     n_components: int = 32,
     *,
+    fitted: Whitening | None = None,
     count_copies: bool = True,
-    steps_per_unit: int = 64,
-    origin: int = 1_000_000,
+    steps_per_unit: int = STEPS_PER_UNIT,
+    origin: int = ORIGIN,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
 ) -> DataFrame:
@@ -87,23 +104,24 @@ def whiten(
     the mean times ``n ** 2``, or null beyond a long. ``identity_error`` is measured on the results: the largest
     difference between their weighted covariance and the identity.
 
+    With a ``fitted`` whitening, nothing is fitted, and its grid and components hold. ``identity_error`` then shows how
+    far these rows have drifted from those of the fit. A vector length that it does not know is an error.
+
     A row takes no part if its vector is null, or has an entry that is null, not finite or beyond 2 ** 61 steps. Null
     and repeated ids stay. Vectors of different lengths are whitened apart. Axes without variance are left out, so
     ``whitened`` is empty if all vectors are equal or empty. Axes of equal variance may come in any order.
     """
-    points = stored(_on_grid(rows, id_col, vector_col, steps_per_unit, origin))
-    weight = F.count("*") if count_copies else F.max(F.lit(1).cast("long"))
-    distinct = stored(points.groupBy("x", "length", *_KEY).agg(weight.alias("weight")))
-    lengths = sorted(row.length for row in distinct.select("length").distinct().take(MAX_DIMENSIONS + 2))
+    grid = (fitted.steps_per_unit, fitted.origin) if fitted else (steps_per_unit, origin)
+    points = stored(_on_grid(rows, vector_col, *grid, F.col(id_col).alias("id")))
+    distinct = stored(_distinct(points, count_copies))
+    lengths = _lengths(distinct)
     if not lengths:
         nothing = small_table(rows.sparkSession, [], _RESULT)
         return nothing.select(F.lit(None).cast(points.schema["id"].dataType).alias(id_col), "*")
-    if lengths[-1] > MAX_DIMENSIONS:
-        raise ValueError(f"vectors may have at most {MAX_DIMENSIONS} entries")
 
     def of_length(length: int) -> DataFrame:
         vectors = distinct.where(F.col("length") == length)
-        whitener = fit_whitener(vectors, n_components)
+        whitener = fitted.of_length(length) if fitted else fit_whitener(vectors, n_components)
         results = stored(vectors.select(*_KEY, "weight", _whitened(whitener).alias("result")))
         results = results.select(*_KEY, "weight", "result.*")
         joined = salted_join(points.where(F.col("length") == length).select("id", *_KEY), results, _KEY)
@@ -119,6 +137,22 @@ def whiten(
     return reduce(DataFrame.union, map(of_length, lengths))
 
 
+def fit_whitening(
+    rows: DataFrame,
+    n_components: int = 32,
+    *,
+    count_copies: bool = True,
+    steps_per_unit: int = STEPS_PER_UNIT,
+    origin: int = ORIGIN,
+    vector_col: str = "embedding",
+) -> Whitening:
+    """The fit of :func:`whiten` alone, on all usable rows, to be saved or used on others. It leaves no tables."""
+    with scratch(rows.sparkSession) as store:
+        distinct = store(_distinct(_on_grid(rows, vector_col, steps_per_unit, origin), count_copies))
+        by_length = [distinct.where(F.col("length") == length) for length in _lengths(distinct)]
+        return Whitening(steps_per_unit, origin, [fit_whitener(vectors, n_components) for vectors in by_length])
+
+
 def fit_whitener(vectors: DataFrame, n_components: int) -> Whitener:
     """Fit on a stored table of at least one integer vector ``x``, all of one length, each with a whole ``weight``."""
     n, *sums = map(int, _summed(vectors, "x", _exact_sums, "decimal(38, 0)"))
@@ -133,12 +167,24 @@ def fit_whitener(vectors: DataFrame, n_components: int) -> Whitener:
     return Whitener(centre, axes[:, leading] * signs, variances[leading], covariance.trace())
 
 
-def _on_grid(rows: DataFrame, id_col: str, vector_col: str, steps_per_unit: int, origin: int) -> DataFrame:
-    vectors = rows.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
+def _on_grid(rows: DataFrame, vector_col: str, steps_per_unit: int, origin: int, *kept: Column) -> DataFrame:
+    vectors = rows.select(*kept, F.col(vector_col).cast("array<double>").alias("vector"))
     usable = vectors.where(F.forall("vector", lambda entry: F.abs(entry) < 2.0**61 / steps_per_unit))
     x = F.transform("vector", lambda entry: F.floor(entry * steps_per_unit) + origin)
     keys = {"length": F.size("x"), "high": F.xxhash64("x"), "low": F.xxhash64(F.size("x"), "x")}
-    return usable.select("id", x.alias("x")).withColumns(keys)
+    return usable.withColumn("x", x).drop("vector").withColumns(keys)
+
+
+def _distinct(points: DataFrame, count_copies: bool) -> DataFrame:
+    weight = F.count("*") if count_copies else F.max(F.lit(1).cast("long"))
+    return points.groupBy("x", "length", *_KEY).agg(weight.alias("weight"))
+
+
+def _lengths(vectors: DataFrame) -> list[int]:
+    lengths = sorted(row.length for row in vectors.select("length").distinct().take(MAX_DIMENSIONS + 2))
+    if lengths and lengths[-1] > MAX_DIMENSIONS:
+        raise ValueError(f"vectors may have at most {MAX_DIMENSIONS} entries")
+    return lengths
 
 
 def _summed(

@@ -2,7 +2,8 @@ import numpy as np
 import pytest
 
 from hazeline.llm.jobs import whitened_embeddings
-from hazeline.llm.whitening import Centre, whiten
+from hazeline.llm.model_files import load_model, save_model
+from hazeline.llm.whitening import Centre, Whitening, fit_whitening, whiten
 from hazeline.operators.frames import small_table
 
 VECTORS = np.random.default_rng(0).normal(size=(60, 5)) @ np.random.default_rng(1).normal(size=(5, 5))
@@ -50,6 +51,39 @@ def test_odd_rows(spark):
     assert whiten(table(spark, [])).columns == list(found[0].asDict())
 
 
+@pytest.mark.parametrize("count_copies", [True, False])
+def test_later_vectors_are_whitened_by_a_saved_fit(spark, tmp_path, count_copies):
+    corpus, later, file = np.vstack([VECTORS[:40], VECTORS[:5]]), 3 * VECTORS[40:], f"{tmp_path}/whitening.json"
+    odd = [(None, None), (1, []), (2, [1.0, 2.0])]
+    rows = table(spark, [*enumerate(corpus.tolist()), *odd])
+    save_model(spark, fit_whitening(rows.drop("vec_id"), 3, count_copies=count_copies, origin=0), file)
+    fitted = load_model(spark, Whitening, file)
+
+    found = sorted(whiten(table(spark, enumerate(later.tolist())), fitted=fitted).collect())
+    whitened, deviations, explained = plainly(later, corpus if count_copies else VECTORS[:40], 3)
+    assert_equal_but_for_signs(np.array([row.whitened for row in found]), whitened)
+    assert [row.deviation for row in found] == deviations and found[0].explained == pytest.approx(explained)
+    assert found[0].identity_error == pytest.approx(np.abs(np.cov(whitened.T, bias=True) - np.eye(3)).max())
+    assert [row.whitened for row in whiten(table(spark, odd), fitted=fitted).collect()] == [[], []]
+
+
+def test_a_fit_refuses_vectors_of_a_length_that_it_has_not_seen(spark):
+    fitted = fit_whitening(table(spark, []))
+    assert whiten(table(spark, []), fitted=fitted).collect() == []
+    with pytest.raises(ValueError, match="vectors of 2 entries"):
+        whiten(table(spark, [(1, [1.0, 2.0])]), fitted=fitted)
+
+
+def test_a_second_delivery_gets_the_values_of_the_first(spark, tmp_path):
+    def report(name: str, vectors: np.ndarray) -> dict:
+        table(spark, enumerate(vectors.tolist())).write.parquet(f"{tmp_path}/{name}/embeddings.parquet")
+        rows = whitened_embeddings(spark, f"{tmp_path}/{name}", 2, f"{tmp_path}/whitening.json").collect()
+        return {(row.vec_id, row.component): row.whitened for row in rows if row.vec_id < 3}
+
+    first = report("first", VECTORS)
+    assert len(first) == 6 and report("second", VECTORS[:3]) == pytest.approx(first)
+
+
 def test_a_distant_mean_costs_no_precision(spark):
     steps = np.floor(VECTORS * 4) * 8
     rows = sorted(whiten(table(spark, enumerate((steps + 2.0**54).tolist()))).collect())
