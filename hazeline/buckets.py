@@ -31,6 +31,14 @@ def is_bucketed(spark: SparkSession, path: str) -> bool:
     return read_json(spark, join_path(path, LAYOUT)) is not None
 
 
+def bucket_count(spark: SparkSession, path: str) -> int:
+    """The number of buckets of a folder that :func:`write_bucketed` has finished writing."""
+    layout = read_json(spark, join_path(path, LAYOUT))
+    if layout is None:
+        raise FileNotFoundError(f"{path} holds no complete bucketed table")
+    return layout["buckets"]
+
+
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A Parquet file or folder, together with its bucketing if :func:`write_bucketed` wrote it."""
     layout = read_json(spark, join_path(path, LAYOUT))

@@ -4,13 +4,19 @@ from hazeline.operators.regions_sql import labelled_regions
 from hazeline.plans.satellite_sql import PIXELS, city_samples
 from hazeline.plans.stations_sql import MONTHLY_MEANS_DIRECT, READINGS
 
-ZSCORES = f"""
-SELECT *, coalesce(round(zscore, 9) > 2, false) AS is_hotspot
-FROM (
-    SELECT *, CASE WHEN count(DISTINCT density) OVER w > 1
-        THEN (density - avg(density) OVER w) / stddev_pop(density) OVER w END AS zscore
-    FROM (SELECT * REPLACE (if(density >= 0, density, NULL) AS density) FROM ({PIXELS}))
-    WINDOW w AS (PARTITION BY pollutant, pixel_row, pixel_col))"""
+
+def zscores(pixels: str) -> str:
+    """The pixels with their z-scores and hotspot flags."""
+    return f"""
+    SELECT *, coalesce(round(zscore, 9) > 2, false) AS is_hotspot
+    FROM (
+        SELECT *, CASE WHEN count(DISTINCT density) OVER w > 1
+            THEN (density - avg(density) OVER w) / stddev_pop(density) OVER w END AS zscore
+        FROM (SELECT * REPLACE (if(density >= 0, density, NULL) AS density) FROM ({pixels}))
+        WINDOW w AS (PARTITION BY pollutant, pixel_row, pixel_col))"""
+
+
+ZSCORES = zscores(PIXELS)
 
 HCHO_ZSCORES = f"SELECT * EXCLUDE (pollutant) FROM ({ZSCORES}) WHERE pollutant = 'HCHO'"
 

@@ -21,6 +21,7 @@ from hazeline.sources.tables import Tables
 
 # About 100 MB of Parquet. A bucket is read by one task.
 ROWS_PER_BUCKET = 10_000_000
+STORE_ORDER = ["pollutant", *PIXEL, "month_no"]
 
 
 def pixel_store_job(
@@ -41,7 +42,7 @@ def store_pixels(pixels: DataFrame, store: Outputs) -> str:
     spark = store.spark
     wanted = max(math.ceil(pixels.count() / ROWS_PER_BUCKET), spark.sparkContext.defaultParallelism)
     n_buckets = min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
-    write_bucketed(pixels, store.claim("raster_pixels.parquet"), PIXEL, ["pollutant", *PIXEL, "month_no"], n_buckets)
+    write_bucketed(pixels, store.claim("raster_pixels.parquet"), PIXEL, STORE_ORDER, n_buckets)
     return store.folder
 
 
