@@ -16,6 +16,7 @@ from hazeline.models.split import with_split
 from hazeline.models.trees import BOOSTING_ROWS_PER_TASK, Boosting, Forest, TreeModel
 from hazeline.plans import daily, daily_models, daily_sql
 from hazeline.plans.booster_audit import audit_booster, saved_booster_audit
+from hazeline.plans.held_out import held_out_importances
 from hazeline.schema import BASE_FEATURES, CITY_DAY, DAILY_FEATURES, WEATHER_VARIABLES
 from tests.compare import assert_matches_sql, assert_same_rows, from_pandas
 from tests.folders import NAN, DataFolder, map_features, reading, report
@@ -185,6 +186,18 @@ def test_importances_find_the_feature_that_matters(spark, land):
         assert features.is_top.tolist() == [True] * 15 + [False] * 5
 
 
+def test_shuffling_the_feature_that_matters_raises_the_held_out_error_most(spark, land, out_dir):
+    ranking = held_out_importances(spark, land, out_dir, spec=SMALL_FORESTS[2])
+    first, second, *others = ranking.orderBy("rank_no").collect()
+    assert {row.feature for row in (first, second, *others)} == set(DAILY_FEATURES)
+    assert first.feature == "co" and first.mse_increase > 20 * max(second.mse_increase, first.test_mse)
+
+    model_dir = f"{out_dir}/models/forest_full"
+    saved = file_times(model_dir)
+    assert_same_rows(held_out_importances(spark, land, model_dir=model_dir), ranking)
+    assert file_times(model_dir) == saved
+
+
 def test_models_are_compared_on_their_stored_held_out_days(spark, land, out_dir):
     results = daily_models.model_comparison(spark, land, out_dir, [*SMALL_FORESTS, SMALL_BOOSTED]).collect()
     sizes = [(row.feature_count, row.complete_rows) for row in results]
