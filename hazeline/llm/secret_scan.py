@@ -121,15 +121,18 @@ def fit_secret_model(
     return SecretModel(credentials, [infer_automaton(tokens) for tokens in harmless if tokens], margin_bits)
 
 
-def scan_secrets(docs: DataFrame, model: SecretModel, text_col: str = "text") -> DataFrame:
+def scan_secrets(docs: DataFrame, model: SecretModel, text_col: str = "text", *, with_names: bool = False) -> DataFrame:
     """Add ``secrets``, a list of ``kind``, ``start`` and ``end`` in code points; empty for a null text.
 
     The fixed patterns give the kinds ``assign`` (the value, of 12 or more characters, given to a password, secret,
     token or API key), ``access`` (AKIA and 14 or more capitals or digits) and ``hex`` (16 or more hex digits). The
     model adds tokens that no such span covers, as ``like_<format>``. Spans are ordered by start, then by kind in
-    this order. Texts and tokens of any length are scored whole.
+    this order. Texts and tokens of any length are scored whole. ``with_names`` makes an ``assign`` span the whole
+    assignment, from the name to the end of the value.
     """
-    scan = in_parts(lambda texts: _scan(texts.to_pylist(), model), "array<struct<kind: string, start: int, end: int>>")
+    scan = in_parts(
+        lambda texts: _scan(texts.to_pylist(), model, with_names), "array<struct<kind: string, start: int, end: int>>"
+    )
     return docs.withColumn("secrets", scan(as_text(text_col)))
 
 
@@ -153,13 +156,13 @@ def _sampled(tokens: DataFrame, max_examples: int) -> list[tuple[str, str]]:
         tokens.unpersist()
 
 
-def _scan(texts: Sequence[str], model: SecretModel) -> list[list[Span]]:
+def _scan(texts: Sequence[str], model: SecretModel, with_names: bool = False) -> list[list[Span]]:
     runs = [list(_long_runs(text)) for text in texts]
     candidates = [list(_candidates(*pair)) for pair in zip(texts, runs, strict=True)]
     kinds = model.kinds([token for found in candidates for _, token in found])
     results = []
     for text, own_runs, found in zip(texts, runs, candidates, strict=True):
-        spans = _base_spans(text, own_runs)
+        spans = _base_spans(text, own_runs, with_names)
         starts, reaches = [span.start for span in spans], [0, *accumulate((span.end for span in spans), max)]
         added_to = 0
         for start, token in found:
@@ -178,9 +181,10 @@ def _long_runs(text: str) -> Iterator[tuple[int, int]]:
         yield start, end
 
 
-def _base_spans(text: str, runs: Sequence[tuple[int, int]]) -> list[Span]:
+def _base_spans(text: str, runs: Sequence[tuple[int, int]], with_names: bool = False) -> list[Span]:
     assignments = _ASSIGNMENT.finditer(text) if "=" in text or ":" in text else ()
-    spans = [Span("assign", *match.span(1)) for match in assignments if len(match[1]) >= _MIN_ASSIGNED]
+    group = 0 if with_names else 1
+    spans = [Span("assign", *match.span(group)) for match in assignments if len(match[1]) >= _MIN_ASSIGNED]
     for kind, pattern in _PATTERNS.items():
         spans += [Span(kind, *match.span()) for run in runs for match in pattern.finditer(text, *run)]
     return sorted(spans, key=lambda span: span.start)
