@@ -7,6 +7,8 @@ from datetime import date, datetime, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from hazeline.concurrency import concurrently
@@ -85,6 +87,21 @@ def test_the_learners_are_fitted_with_their_stated_settings(spark, curve):
     assert (boosted.getSubsamplingRate(), boosted.getFeatureSubsetStrategy()) == (0.8, "0.8")
 
 
+@pytest.mark.parametrize(
+    ("learner", "kind"), [(Forest(3), RandomForestRegressor), (Boosting(3), GBTRegressor)], ids=["forest", "boosted"]
+)
+def test_learners_read_stored_vectors_and_learn_what_one_pipeline_does(spark, curve, monkeypatch, learner, kind):
+    fits, fit, rows = [], kind.fit, from_pandas(spark, curve)
+    monkeypatch.setattr(kind, "fit", lambda estimator, df: fits.append((estimator, df)) or fit(estimator, df))
+    model = learner.fit(rows, ["id"], ["a", "b"])
+    [(estimator, vectors)] = fits
+    assert vectors._jdf.queryExecution().optimizedPlan().nodeName() == "LogicalRDD"
+
+    dealt = shards.deal(rows, ["id"], ["a", "b", "pm25"], len(curve), BOOSTING_ROWS_PER_TASK)
+    in_one = Pipeline(stages=[*model.fitted.stages[:-1], estimator]).fit(dealt)
+    assert_same_rows(model.score(rows), replace(model, fitted=in_one).score(rows))
+
+
 def test_shares_follow_the_error_that_a_worked_ensemble_removes(spark):
     # PM2.5 is 20 a + 10 b, of variance 100 + 25. The first stump removes the 100. Each of the others splits on b
     # and takes a tenth off residuals of 5, so their squares go from 25 to 20.25 and 16.4025.
