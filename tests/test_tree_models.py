@@ -1,8 +1,11 @@
 """The daily models: their mechanics on made-up tables with small ensembles, and their accuracy at full size."""
 
 import shutil
+from contextlib import suppress
 from dataclasses import replace
 from datetime import date, datetime, timedelta
+from functools import partial
+from threading import Barrier, BrokenBarrierError
 
 import numpy as np
 import pandas as pd
@@ -102,6 +105,23 @@ def test_learners_read_stored_vectors_and_learn_what_one_pipeline_does(spark, cu
     assert_same_rows(model.score(rows), replace(model, fitted=in_one).score(rows))
 
 
+@pytest.mark.parametrize(("rows_per_core", "side_by_side"), [(BOOSTING_ROWS_PER_TASK, False), (10, True)])
+def test_fits_take_turns_only_if_each_fills_the_cores(spark, monkeypatch, rows_per_core, side_by_side):
+    both_fitting, met = Barrier(2, timeout=60 if side_by_side else 8), []
+
+    def wait_for_the_other() -> None:
+        with suppress(BrokenBarrierError):
+            met.append(both_fitting.wait())
+
+    for kind in (RandomForestRegressor, GBTRegressor):
+        monkeypatch.setattr(kind, "fit", lambda learner, df, fit=kind.fit: wait_for_the_other() or fit(learner, df))
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(rows_per_core * cores).selectExpr("id", "id % 5 AS a", "double(a) AS pm25")
+    learners = (Forest(1, depth=1), Boosting(1, depth=1))
+    concurrently(spark, *[partial(learner.fit, rows, ["id"], ["a"]) for learner in learners])
+    assert bool(met) == (side_by_side and cores > 1)
+
+
 def test_shares_follow_the_error_that_a_worked_ensemble_removes(spark):
     # PM2.5 is 20 a + 10 b, of variance 100 + 25. The first stump removes the 100. Each of the others splits on b
     # and takes a tenth off residuals of 5, so their squares go from 25 to 20.25 and 16.4025.
