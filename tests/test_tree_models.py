@@ -105,6 +105,25 @@ def test_learners_read_stored_vectors_and_learn_what_one_pipeline_does(spark, cu
     assert_same_rows(model.score(rows), replace(model, fitted=in_one).score(rows))
 
 
+def test_the_booster_stores_its_errors_every_third_round_and_learns_the_same_trees(spark, curve, monkeypatch):
+    context, fits, fit = spark.sparkContext, [], GBTRegressor.fit
+
+    def jobs_and_trees(estimator: GBTRegressor, vectors) -> tuple[int, list[str]]:
+        group = f"{estimator.uid} every {estimator.getCheckpointInterval()}"
+        context.setLocalProperty("spark.jobGroup.id", group)
+        trees = fit(estimator, vectors).toDebugString.splitlines()[1:]
+        context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return len(context.statusTracker().getJobIdsForGroup(group)), trees
+
+    monkeypatch.setattr(GBTRegressor, "fit", lambda estimator, df: fits.append((estimator, df)) or fit(estimator, df))
+    Boosting(trees=8, depth=2).fit(from_pandas(spark, curve), ["id"], ["a", "b"])
+    [(estimator, vectors)] = fits
+    jobs, trees = jobs_and_trees(estimator, vectors)
+    jobs_without, trees_without = jobs_and_trees(estimator.setCheckpointInterval(-1), vectors)
+    assert jobs - jobs_without == 2 and trees == trees_without
+
+
 @pytest.mark.parametrize(("rows_per_core", "side_by_side"), [(BOOSTING_ROWS_PER_TASK, False), (10, True)])
 def test_fits_take_turns_only_if_each_fills_the_cores(spark, monkeypatch, rows_per_core, side_by_side):
     both_fitting, met = Barrier(2, timeout=60 if side_by_side else 8), []
